@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: ColumnOrName) -> Column:
+    """The value, for ``withColumn``, evaluated once per row however it is filtered later.
+
+    Catalyst gives each filter on a derived column its own copy of the derivation, which is costly
+    for a parser. It moves no filter through a generator, and this one yields a single row.
+    """
+    return F.explode(F.array(value))

@@ -29,10 +29,15 @@ class Box:
         return within_parallels & as_column(longitude).between(self.west, self.east)
 
 
+def haversine(origin: Position, target: Position) -> Column:
+    """A value from 0 to 1 that rises with the distance between two (latitude, longitude) pairs."""
+    lat_a, lon_a, lat_b, lon_b = map(as_column, (*origin, *target))
+    north, east = (F.sin(F.radians(step) / 2) for step in (lat_b - lat_a, lon_b - lon_a))
+    return north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
+
+
 def great_circle_km(origin: Position, target: Position) -> Column:
-    """The distance between two (latitude, longitude) positions, by the haversine formula."""
-    (lat_a, lon_a), (lat_b, lon_b) = map(F.radians, origin), map(F.radians, target)
-    north, east = F.sin((lat_b - lat_a) / 2), F.sin((lon_b - lon_a) / 2)
-    haversine = north**2 + F.cos(lat_a) * F.cos(lat_b) * east**2
-    # Rounding can push the haversine of antipodes past 1; the factor is one ulp short of it.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.abs(haversine)) * math.nextafter(1, 0))
+    """The distance between two (latitude, longitude) pairs along the surface."""
+    # Rounding can push the haversine of antipodes just past 1.
+    half_chord = F.sqrt(F.abs(haversine(origin, target))) * math.nextafter(1, 0)
+    return 2 * EARTH_RADIUS_KM * F.asin(half_chord)

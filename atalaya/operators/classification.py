@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.functions import computed_once
 from atalaya.operators.frequency import count_by
 from atalaya.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def fit_classifier(
     the distinct combinations rather than over the table.
     """
     categories = _categories(features)
-    labelled = df.withColumns(categories | {"_label": outcome.cast("double")})
+    labelled = df.withColumns(categories).withColumn("_label", computed_once(outcome.cast("double")))
     examples = materialize(count_by(labelled.where("_label IS NOT NULL"), [*categories, "_label"]))
     rows, positives = examples.selectExpr(
         "zeroifnull(sum(total))", "zeroifnull(sum(total * _label))"

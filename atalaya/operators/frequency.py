@@ -65,7 +65,8 @@ def tally(
     """Count by several named sets of columns in one pass over the rows.
 
     Gives ``groups``, ``facet``, the set's values as text in ``value_1``, ``value_2``, ... (null
-    where the set is shorter than the longest) and ``total``.
+    where the set is shorter than the longest) and ``total``. Rows are first counted by all the
+    columns together, so it is those counts that are copied once per set.
     """
     width = max(1, *map(len, facets.values()))
     values = [f"value_{position}" for position in range(1, width + 1)]
@@ -77,7 +78,6 @@ def tally(
     stacked = F.stack(F.lit(len(facets)), *cells).alias("facet", *values)
     return (
         count_by(df, list(used))
-        .where("total > 0")
         .select(*groups, stacked, "total")
         .groupBy(*groups, "facet", *values)
         .agg(F.sum("total").alias("total"))

@@ -1,25 +1,70 @@
-"""Connected components."""
+"""Iterative operators on graphs. Each pass is checkpointed, so a lost executor costs one pass."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for a table of two node columns; a component is its smallest node.
+def connected_components(edges: DataFrame, part: Column | None = None) -> DataFrame:
+    """``(node, component)`` for edges between the bigint columns ``node`` and ``other``.
 
-    The smallest nodes themselves get no row. Edges are rewired until each component is a star,
-    which takes a logarithmic number of passes even for one long chain and never adds edges (Kiveris
-    et al., "Connected Components in MapReduce and Beyond", SoCC 2014).
+    A component is named by its smallest node, which itself gets no row. Edges are rewired until each
+    component is a star, which takes a logarithmic number of passes even for one long chain and never
+    adds edges (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014). ``part``
+    can group the edges into closely knit sets of bounded size, which are made into stars first.
     """
-    links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = materialize(links.where("node > other").distinct())
+    if part is not None:
+        edges = _stars_within(edges, part)
+    links = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    links = materialize(links.where("node > other"))
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
+def first_without_overlap(claims: DataFrame, claimant: str, item: Sequence[str]) -> DataFrame:
+    """The claimants that get all their items, if they are served in rising order, all or nothing.
+
+    Rather than going through them one by one, each pass serves all that are first in line for every
+    one of their items, and dismisses those that wanted any of these.
+    """
+    per_item, per_claimant = Window.partitionBy(*item), Window.partitionBy(claimant)
+    waiting, served = claims.select(claimant, *item), []
+    while not served or not waiting.isEmpty():
+        judged = materialize(
+            waiting.withColumn("_first", F.col(claimant) == F.min(claimant).over(per_item))
+            .withColumn("_served", F.bool_and("_first").over(per_claimant))
+            .withColumn("_taken", F.bool_or("_served").over(per_item))
+            .withColumn("_settled", F.bool_or("_taken").over(per_claimant))
+            .where("_served OR NOT _settled")
+        )
+        served.append(judged.where("_served").select(claimant))
+        waiting = judged.where("NOT _settled").select(claimant, *item)
+    return reduce(DataFrame.union, served).distinct()
+
+
+def _stars_within(edges: DataFrame, part: Column) -> DataFrame:
+    # Defined here so that it is sent to executors whole and they need not import this package.
+    def to_stars(table: pa.Table) -> pa.Table:
+        pairs = np.stack([table["node"].to_numpy(), table["other"].to_numpy()])
+        nodes = np.unique(pairs)
+        ends, root = np.searchsorted(nodes, pairs), np.arange(len(nodes))
+        while np.ptp(root[ends], axis=0).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.table({"node": nodes, "other": nodes[root]})
+
+    parts = edges.select("node", "other", part.alias("_part")).groupBy("_part")
+    return parts.applyInArrow(to_stars, "node bigint, other bigint")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 

@@ -32,7 +32,7 @@ def lookup_join(
     The table is computed once and measured. Within the session's broadcast limit, ``rows`` are not
     shuffled at all; adaptive execution would find that out only after shuffling them. Beyond it,
     the busiest keys are salted. A stream cannot be searched for busy keys in advance, so there
-    adaptive execution splits them. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    adaptive execution splits them. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     table = materialize(table)
     if _size_in_bytes(table) <= broadcast_limit(table.sparkSession):

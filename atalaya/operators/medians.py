@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atalaya.operators.frequency import with_total
 from atalaya.operators.joins import GROUP_ROWS_PER_TASK, lookup_join, split_crowded
 from atalaya.operators.ordering import with_running_totals
 
@@ -43,9 +42,9 @@ def _median_by_position(
         .groupBy(*groups, value.alias("_value"))
         .agg(F.sum(copies).alias("total"))
     )
-    placed = with_running_totals(histogram, ["_value"], {"through": "total"}, groups)
-    # One value straddles the halfway mark, or two values meet at it.
-    middle = with_total(placed, groups, "size").where(
-        "size BETWEEN 2 * (through - total) AND 2 * through"
+    placed = with_running_totals(
+        histogram, ["_value"], {"through": "total"}, groups, overall={"size": "total"}
     )
+    # One value straddles the halfway mark, or two values meet at it.
+    middle = placed.where("size BETWEEN 2 * (through - total) AND 2 * through")
     return middle.groupBy(*groups).agg(F.avg("_value"))

@@ -1,11 +1,14 @@
 """Rows as keyed JSON messages, and back. Both directions work on streams too."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, StructField, StructType
 
+from atalaya.functions import computed_once
 from atalaya.functions.text import has_text
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -39,8 +42,7 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     elements = F.from_json(wrapped, ArrayType(schema), _STRICT_JSON)
     return (
-        # A generator keeps later filters from being given their own copies of the parser.
-        messages.withColumn("_elements", F.explode(F.array(elements)))
+        messages.withColumn("_elements", computed_once(elements))
         .withColumn("_payload", F.expr("IF(size(_elements) = 2, get(_elements, 0), NULL)"))
         .select(*messages.columns, *map(_member, schema), F.isnotnull("_payload").alias("readable"))
     )
@@ -56,10 +58,7 @@ def may_mention(words: Sequence[str]) -> Column:
         raise ValueError(f"expected ASCII letters and digits, got {words!r}")
     escapes = sorted({f"\\u{ord(letter):04x}"[:-1] for word in words for letter in word})
     text = F.col("msg_value").cast("string")
-    found = F.lit(False)
-    for needle in (*words, *escapes):
-        found |= text.contains(needle)
-    return found
+    return reduce(or_, map(text.contains, (*words, *escapes)))
 
 
 def _member(field: StructField) -> Column:

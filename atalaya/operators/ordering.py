@@ -28,29 +28,38 @@ def top_within(
 def with_running_totals(
     df: DataFrame,
     order: Sequence[ColumnOrName],
-    totals: Mapping[str, ColumnOrName],
+    running: Mapping[str, ColumnOrName],
     groups: Sequence[str] = (),
+    overall: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
-    """Add, under each name in ``totals``, the sum of its value up to and including the row."""
-    blocks, block_keys = _in_even_blocks(df, groups, order), [*groups, "_block"]
+    """Add named sums: ``running`` ones up to and including the row, ``overall`` ones of its group."""
+    overall, block_keys = overall or {}, [*groups, "_block"]
+    blocks = _in_even_blocks(df, groups, order)
     sums = blocks.groupBy(block_keys).agg(
-        *(F.sum(value).alias(f"_{name}") for name, value in totals.items())
+        *(F.sum(value).alias(name) for name, value in {**running, **overall}.items())
     )
     earlier = _rows_up_to(-1, groups, ["_block"])
-    carried = sums.withColumns({f"_{name}": F.sum(f"_{name}").over(earlier) for name in totals})
+    everywhere = _rows_up_to(Window.unboundedFollowing, groups, ["_block"])
+    carried = sums.withColumns(
+        {name: F.zeroifnull(F.sum(name).over(earlier)) for name in running}
+        | {name: F.sum(name).over(everywhere) for name in overall}
+    )
     so_far = _rows_up_to(0, block_keys, order)
-    running = {
-        name: F.sum(value).over(so_far) + F.zeroifnull(f"_{name}") for name, value in totals.items()
-    }
-    joined = join_groups(blocks, carried, block_keys)
-    return joined.withColumns(running).select(*df.columns, *totals)
+    return (
+        join_groups(blocks, carried, block_keys)
+        .withColumns({name: F.col(name) + F.sum(running[name]).over(so_far) for name in running})
+        .drop("_block")
+    )
 
 
 def with_ordinal(
-    df: DataFrame, order: Sequence[ColumnOrName], groups: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    groups: Sequence[str] = (),
+    overall: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1, in ``ordinal``."""
-    numbered = with_running_totals(df, order, {"ordinal": F.lit(1)}, groups)
+    """Number the rows of each group from 1, in ``ordinal``, and add any ``overall`` sums of it."""
+    numbered = with_running_totals(df, order, {"ordinal": F.lit(1)}, groups, overall)
     return numbered.withColumn("ordinal", F.col("ordinal").cast("int"))
 
 
@@ -69,7 +78,7 @@ def with_previous(
     df: DataFrame,
     groups: Sequence[str],
     order: Sequence[str],
-    value: ColumnOrName,
+    value: Column,
     names: Sequence[str],
     block: Column | None = None,
 ) -> DataFrame:
@@ -80,11 +89,12 @@ def with_previous(
     of a block get their predecessors from a second window that sees only the edges of blocks.
     """
     blocks = _in_even_blocks(df, groups, order) if block is None else df.withColumn("_block", block)
+    blocks = blocks.withColumn("_value", value)
     inside = Window.partitionBy(*groups, "_block").orderBy(*order)
     across = Window.partitionBy(*groups).orderBy(*order)
 
     def lags(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(value, steps).over(window) for steps, name in enumerate(names, 1)}
+        return {name: F.lag("_value", steps).over(window) for steps, name in enumerate(names, 1)}
 
     edges = {
         "_head": F.lag("_block", len(names)).over(inside).isNull(),
@@ -92,7 +102,7 @@ def with_previous(
     }
     local = blocks.withColumns(lags(inside) | edges)
     heads = local.where("_head OR _tail").withColumns(lags(across)).where("_head")
-    return local.where("NOT _head").unionByName(heads).drop("_block", *edges)
+    return local.where("NOT _head").unionByName(heads).drop("_block", "_value", *edges)
 
 
 def with_earlier_max(

@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.operators.frequency import count_by
+
 # 2**14 HyperLogLog registers give a standard error of 0.8%; small counts are all but exact.
 _REGISTER_BITS = 14
 
@@ -34,29 +37,26 @@ def distinct_cube(df: DataFrame, dimensions: Sequence[str], column: str) -> Data
     return cube.where("total > 0")
 
 
-def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float, error: float) -> DataFrame:
-    """The combinations of the keys that hold at least ``share`` of the rows.
+def heavy_hitters(df: DataFrame, keys: Sequence[str], share: Fraction, name: str) -> DataFrame:
+    """The combinations of the keys that hold at least ``share`` of the rows, with their count.
 
-    ``total_estimate`` is never too low, and too high by less than ``error`` of the rows; so none
-    that reaches the share is missed, and none below ``share - error`` is listed. Each task sends
-    one Misra-Gries sketch, however many combinations it saw.
+    Counting all combinations would shuffle nearly every row. Instead each task sends one
+    Misra-Gries sketch of their hashes, which cannot miss a frequent one, and a second scan counts
+    only those candidates.
     """
-    if not 0 < 2 * error <= share:
-        raise ValueError("error must be positive and at most half of share")
-    tracked, listed = math.ceil(3.5 / error), math.ceil(1 / (share - error))
-    items = df.select(
-        F.to_json(F.struct(*keys)).alias("item"),
-        (F.spark_partition_id() % _MERGE_TASKS).alias("merger"),
-    )
-    sketches = items.groupBy("merger").agg(
-        F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("rows")
+    # The sketch errs by at most 3.5 / tracked of the rows, here a quarter of the share, so every
+    # frequent hash is among the first `listed`.
+    tracked, listed = math.ceil(14 / share), math.ceil(2 / share)
+    hashed = df.select(*keys, F.xxhash64(*keys).alias("_hash"))
+    sketches = hashed.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(_hash, {tracked}) AS sketch"), F.count("*").alias("_rows")
     )
     merged = sketches.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("rows")
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("_rows").alias("_rows")
     )
-    return (
-        merged.selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {listed}))")
-        .where(F.col("count") / F.col("rows") >= share)
-        .select(F.from_json("item", df.select(*keys).schema).alias("item"), "count")
-        .selectExpr("item.*", "count AS total_estimate")
+    candidates = merged.selectExpr(
+        "_rows", f"explode(approx_top_k_estimate(sketch, {listed}).item) AS _hash"
     )
+    counts = count_by(hashed.join(F.broadcast(candidates), "_hash"), [*keys, "_rows"], name)
+    frequent = F.col(name) * share.denominator >= F.col("_rows") * share.numerator
+    return counts.where(frequent).drop("_rows")

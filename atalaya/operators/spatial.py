@@ -5,7 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atalaya.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, Box, great_circle_km
+from atalaya.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, Box, great_circle_km, haversine
+from atalaya.functions.numeric import floor_div
 from atalaya.operators.graph import connected_components
 from atalaya.operators.joins import lookup_join
 from atalaya.operators.ordering import top_within
@@ -38,28 +39,25 @@ def with_neighbourhood_sum(cells: DataFrame, value: str, name: str) -> DataFrame
     )
 
 
-def with_region(cells: DataFrame) -> DataFrame:
+def with_region(cells: DataFrame, tile_side: int = 256) -> DataFrame:
     """Add ``region_row`` and ``region_col``: the least cell reachable through sides and corners.
 
-    Unbroken runs within a grid row are united first, so the graph has a node per run, not per cell.
+    Regions are first found inside square tiles of cells, which leaves the distributed passes only
+    those that cross from tile to tile.
     """
-    along_row = Window.partitionBy("cell_row").orderBy("cell_col")
-    continues = F.lag("cell_col").over(along_row).eqNullSafe(F.col("cell_col") - 1)
-    run_start = F.max(F.when(~F.col("_continues"), F.col("cell_col"))).over(along_row)
-    runs = materialize(
-        cells.withColumn("_continues", continues)
-        .withColumn("region_col", run_start)
-        .withColumn("node", F.expr("struct(cell_row AS region_row, region_col)"))
-        .select(*cells.columns, "node")
-    )
-    touched = runs.withColumn("_east", _steps(-1, 1)).selectExpr(
-        "cell_row + 1 AS cell_row", "cell_col + _east AS cell_col", "node AS below"
-    )
-    components = connected_components(runs.join(touched, list(CELL)).select("node", "below"))
-    return (
-        runs.join(components, "node", "left")
-        .withColumn("_region", F.coalesce("component", "node"))
-        .select(*cells.columns, "_region.*")
+    # A number per cell that sorts by row and then column, so that neighbours are fixed steps away.
+    row_step = 2**32
+    nodes = materialize(cells.withColumn("node", F.expr(f"cell_row * {row_step} + cell_col")))
+    ahead = f"explode(array(1, {row_step - 1}, {row_step}, {row_step + 1})) AS step"
+    edges = nodes.selectExpr("*", ahead).withColumn("other", F.expr("node + step"))
+    edges = edges.join(nodes.selectExpr("node AS other"), "other", "semi")
+    tile = F.xxhash64(*(floor_div(axis, tile_side) for axis in CELL))
+    least = F.coalesce("component", "node")
+    row = floor_div(least + row_step // 2, row_step)
+    return nodes.join(connected_components(edges, tile), "node", "left").select(
+        *cells.columns,
+        row.cast("int").alias("region_row"),
+        (least - row * row_step).cast("int").alias("region_col"),
     )
 
 
@@ -79,16 +77,14 @@ def with_nearest_site(
         name: F.least(F.floor((F.col(axis) - low) / (high - low) * side), F.lit(side - 1))
         for name, axis, (low, high) in zip(CELL, position, bounds, strict=True)
     }
-
-    def measured(site: Column) -> Column:
-        km = great_circle_km(position, (site[position[0]], site[position[1]]))
-        return F.struct(km.alias("km"), site.alias("site"))
-
     index = _candidate_sites(sites, position, area, levels)
+    gaps = F.transform("_candidates", lambda site: haversine(position, map(site.getField, position)))
     return (
         lookup_join(points.withColumns(cell), index, CELL)
-        .withColumn("_nearest", F.array_min(F.transform("_candidates", measured)))
-        .select(*points.columns, "_nearest.*")
+        .withColumn("_gaps", gaps)
+        .withColumn("site", F.expr("_candidates[array_position(_gaps, array_min(_gaps)) - 1]"))
+        .withColumn("km", great_circle_km(position, [f"site.{axis}" for axis in position]))
+        .select(*points.columns, "site", "km")
     )
 
 
@@ -150,4 +146,4 @@ def _candidate_sites(
             .withColumn("best_km", F.min("km").over(Window.partitionBy(*CELL)))
             .where(F.col("km") <= F.col("best_km") + diagonal_km)
         )
-    return candidates.groupBy(*CELL).agg(F.collect_list("site").alias("_candidates"))
+    return candidates.groupBy(*CELL).agg(F.sort_array(F.collect_list("site")).alias("_candidates"))

@@ -11,7 +11,7 @@ from atalaya.operators.frequency import tally
 from atalaya.plans.incidents import reports
 from atalaya.plans.incidents.deliveries import read_reports
 from atalaya.plans.incidents.preparation import REQUIRED, enrich, kept, log_row_counts
-from atalaya.sources.scratch import cached
+from atalaya.sources.scratch import cached, materialize
 from atalaya.sources.stored import store
 
 log = logging.getLogger(__name__)
@@ -45,23 +45,27 @@ def run_batch_analysis(
     is raised, and a table that was being written keeps its earlier rows.
     """
     enriched = enrich(read_reports(spark, source, layout))
+    log.info("cleaned table: %d columns\n%s", len(enriched.columns), enriched.schema.treeString())
+    reports.log_previews(kept(enriched))
     flagged = enriched.withColumn("complete", all_present(REQUIRED))
-    with cached(tally(flagged, reports.REPORTS, groups=["complete"])) as everything:
-        sizes = dict(everything.where("facet = 'overview'").select("complete", "total").collect())
-        rows_kept, rows_removed = sizes.get(True, 0), sizes.get(False, 0)
-        log_row_counts(rows_kept + rows_removed, rows_kept)
-        log.info("cleaned table: %d columns\n%s", len(enriched.columns), enriched.schema.treeString())
-        reports.log_previews(kept(enriched))
-
+    with cached(tally(flagged, reports.FACETS, groups=["complete"])) as everything:
+        rows_read, rows_kept = _rows_read_and_kept(everything)
+        log_row_counts(rows_read, rows_kept)
         counts = everything.where("complete").drop("complete")
-        ranked = reports.rank_facets(counts)
-        in_order = reports.exploratory_reports(ranked).orderBy("report", "ordinal")
+        ranked = materialize(reports.rank_facets(counts))
         return BatchAnalysis(
-            rows_read=rows_kept + rows_removed,
-            rows_removed=rows_removed,
+            rows_read=rows_read,
+            rows_removed=rows_read - rows_kept,
             rows_kept=rows_kept,
             cleaned_schema=enriched.schema,
-            reports=store(in_order, f"{output}/reports", partition_by=["report"]),
+            reports=store(reports.exploratory_reports(ranked), f"{output}/reports", ["report"]),
             charts=reports.store_charts(reports.chart_series(ranked), output),
             summary=store(reports.quick_look(counts), f"{output}/summary"),
         )
+
+
+def _rows_read_and_kept(everything: DataFrame) -> tuple[int, int]:
+    any_facet = everything.where("facet = 'genero'")
+    return any_facet.selectExpr(
+        "zeroifnull(sum(total))", "zeroifnull(sum(total) FILTER (WHERE complete))"
+    ).first()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from atalaya.operators.cleaning import drop_incomplete
 from atalaya.operators.frequency import count_by
+from atalaya.operators.graph import first_without_overlap
 from atalaya.operators.joins import lookup_join
 from atalaya.operators.ordering import with_ordinal
 from atalaya.operators.spatial import nearest_neighbours
@@ -22,8 +23,6 @@ from atalaya.plans.domain import PLACE, POSITION
 from atalaya.plans.incidents.preparation import dated
 from atalaya.sources.scratch import materialize
 
-_CANDIDATE = ("centre", "size", "first_day", "last_day")
-
 
 def find_outbreaks(
     cleaned: DataFrame,
@@ -57,23 +56,31 @@ def find_outbreaks(
     members = zones.groupBy("centre").agg(
         F.expr("sort_array(collect_list(struct(ordinal, municipio_id, km))) AS members")
     )
-    candidates = candidates.join(members, "centre").withColumn(
-        "members", F.expr("slice(members, 1, size)")
+    ranked = materialize(
+        with_ordinal(materialize(candidates), [F.desc("score"), "size", "centre", "first_day", "last_day"])
+        .withColumnRenamed("ordinal", "place")
+        .join(members, "centre")
+        .withColumn("members", F.expr("slice(members, 1, size)"))
     )
-    centres = municipalities.selectExpr("municipio_id AS centre", *PLACE)
-    outbreaks = _strongest_without_overlap(candidates).join(centres, "centre")
-    return with_ordinal(outbreaks, [F.desc("score"), *_CANDIDATE]).selectExpr(
-        "ordinal",
-        *PLACE,
-        "members.municipio_id AS municipio_ids",
-        "array_max(members.km) AS radius_km",
-        "date_from_unix_date(first_day) AS first_date",
-        "date_from_unix_date(last_day) AS last_date",
-        "observed",
-        "expected",
-        "observed / expected AS relative_risk",
-        "score AS log_likelihood_ratio",
-        f"exp({log_candidates}D - score) AS p_value",
+    claims = ranked.withColumn("municipio_id", F.explode("members.municipio_id"))
+    claims = claims.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    return (
+        ranked.join(first_without_overlap(claims, "place", ["municipio_id", "day"]), "place")
+        .join(municipalities.selectExpr("municipio_id AS centre", *PLACE), "centre")
+        .orderBy("place")
+        .selectExpr(
+            *PLACE,
+            "array_join(members.municipio_id::array<string>, ',') AS municipio_ids",
+            "size AS municipalities",
+            "array_max(members.km) AS radius_km",
+            "date_from_unix_date(first_day) AS first_date",
+            "date_from_unix_date(last_day) AS last_date",
+            "observed",
+            "expected",
+            "observed / expected AS relative_risk",
+            "score AS log_likelihood_ratio",
+            f"exp({log_candidates}D - score) AS p_value",
+        )
     )
 
 
@@ -114,8 +121,10 @@ def _score_candidates(
     start = F.expr(f"struct(day, nation_through - nation AS nation_before, {before})")
     by_size = ", ".join(f"{size}, through_{size} - start.before_{size}, ever_{size}" for size in sizes)
     return (
-        running.withColumn("starts", F.collect_list(start).over(whole.rangeBetween(1 - run_days, 0)))
+        running.withColumn("start", start)
+        .withColumn("starts", F.array([F.lag("start", n).over(whole) for n in range(run_days)]))
         .withColumn("start", F.explode("starts"))
+        .where(f"day - start.day < {run_days}")
         .selectExpr(
             "centre",
             "start.day AS first_day",
@@ -123,28 +132,7 @@ def _score_candidates(
             f"(nation_through - start.nation_before) / {reports}D AS time_share",
             f"stack({zone_size}, {by_size}) AS (size, observed, ever)",
         )
-        .selectExpr(*_CANDIDATE, "observed", "ever * time_share AS expected")
+        .selectExpr("* EXCEPT (ever, time_share)", "ever * time_share AS expected")
         .where("observed > expected")
         .withColumn("score", F.expr("observed * (ln(observed) - ln(expected) - 1) + expected"))
     )
-
-
-def _strongest_without_overlap(candidates: DataFrame) -> DataFrame:
-    """Take the candidates that are the best on all their municipality-days, drop those that overlap
-    them, and repeat with the rest. Of equal candidates the smallest zone wins."""
-    cell = ["municipio_id", "day"]
-    cells = materialize(
-        candidates.selectExpr("struct(score, -size AS smallness, struct(*) AS candidate) AS claim")
-        .withColumn("municipio_id", F.explode("claim.candidate.members.municipio_id"))
-        .withColumn("day", F.explode(F.sequence("claim.candidate.first_day", "claim.candidate.last_day")))
-    )
-    chosen = []
-    while not chosen or not cells.isEmpty():
-        leads = F.col("claim") == F.max("claim").over(Window.partitionBy(cell))
-        judged = cells.withColumn("leads", leads).withColumn(
-            "wins", F.bool_and("leads").over(Window.partitionBy("claim"))
-        )
-        chosen.append(materialize(judged.where("wins")))
-        beaten = cells.join(chosen[-1], cell, "semi")
-        cells = materialize(cells.join(beaten, "claim", "anti"))
-    return reduce(DataFrame.union, (won.select("claim.candidate.*") for won in chosen)).distinct()

@@ -28,9 +28,10 @@ def top_municipalities_by_department(kept: DataFrame, limit: int = 10) -> DataFr
 def concentration(kept: DataFrame, core_percent: int = 80) -> DataFrame:
     """All places by thefts with running totals. The core is the fewest that reach ``core_percent``."""
     ranked = with_running_totals(
-        with_total(count_by(kept, PLACE), [], "in_country"),
+        count_by(kept, PLACE),
         most_frequent_first(PLACE),
-        {"ordinal": F.lit(1), "running_total": "total"},
+        running={"ordinal": F.lit(1), "running_total": "total"},
+        overall={"in_country": "total"},
     )
     return ranked.select(
         *PLACE,

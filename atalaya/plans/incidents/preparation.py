@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.functions import computed_once
 from atalaya.functions.temporal import hour_band
 from atalaya.functions.text import contains_any_case
 from atalaya.operators.cleaning import (
@@ -70,7 +71,7 @@ def clean(reports: DataFrame) -> DataFrame:
 
 def dated(cleaned: DataFrame) -> DataFrame:
     """The cleaned reports that have a real date."""
-    return cleaned.where("fecha IS NOT NULL")
+    return cleaned.withColumn("fecha", computed_once("fecha")).where("fecha IS NOT NULL")
 
 
 def has_real_hour() -> Column:

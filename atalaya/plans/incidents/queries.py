@@ -5,6 +5,7 @@ location or other parameters, call the functions that these queries call.
 """
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -247,8 +248,8 @@ def incident_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_incident_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the combinations of place, time and weapon that hold one report in 2,000."""
-    profile = [*PLACE, "hora_hecho", "arma_medio"]
-    return sketches.heavy_hitters(_kept(spark, data_dir), profile, share=0.0005, error=0.0001)
+    kept, profile = _kept(spark, data_dir), [*PLACE, "hora_hecho", "arma_medio"]
+    return sketches.heavy_hitters(kept, profile, Fraction(1, 2000), "total_estimate")
 
 
 # Places

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from atalaya.functions.labels import position_of, recode
 from atalaya.functions.numeric import percent
 from atalaya.functions.text import contains_any_case
-from atalaya.operators.frequency import most_frequent_first, tally, with_total
+from atalaya.operators.frequency import most_frequent_first, tally
 from atalaya.operators.ordering import top_within, with_ordinal
 from atalaya.plans.incidents.preparation import CAPITAL, REQUIRED, TIME_BANDS
 from atalaya.sources.stored import store
 
 log = logging.getLogger(__name__)
 
-# The columns that each report counts by. A report is named after them.
-REPORTS = {
-    "overview": (),
+# The columns that each facet counts by. Each gives a report, named after them.
+FACETS = {
     "departamento": ("departamento",),
     "genero": ("genero",),
     "grupo_etario": ("grupo_etario",),
@@ -33,6 +32,7 @@ REPORTS = {
     "municipio+departamento": ("municipio", "departamento"),
     "genero+arma_medio": ("genero", "arma_medio"),
 }
+REPORTS = {"overview": (), **FACETS}
 RANKINGS = ("departamento", "municipio+departamento", "genero+arma_medio")
 DISTRIBUTIONS = ("genero", "grupo_etario", "arma_medio", "zona", "franja_horaria")
 RANKING_LENGTH = 10
@@ -50,29 +50,33 @@ SUMMARY_DEPARTMENTS = 5
 
 
 def tally_facets(cleaned: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The tally of the facets with these report names."""
-    return tally(cleaned, {name: REPORTS[name] for name in names})
+    """The tally of the named facets."""
+    return tally(cleaned, {name: FACETS[name] for name in names})
 
 
 def rank_facets(counts: DataFrame) -> DataFrame:
-    """Number each facet's rows in ``ordinal``, cut the rankings to length, and add ``kept``.
+    """Number each facet's rows in ``ordinal``, add their sum as ``kept``, and cut the rankings.
 
-    Weekdays go by their number, the unknown one first; everything else goes by frequency. The tally
-    must include the gender facet, whose counts add up to the number of kept reports.
+    Weekdays go by their number, the unknown one first; everything else goes by frequency. Weapons
+    are free text, so their facet can be too long for one task.
     """
     facet, values = F.col("facet"), [name for name in counts.columns if name.startswith("value_")]
     weekday = F.when(facet == "dia_semana", F.col("value_1")).asc_nulls_first()
-    ranked = with_ordinal(counts, [weekday, *most_frequent_first(values)], ["facet"])
-    listed = ranked.where(~facet.isin(*RANKINGS) | (F.col("ordinal") <= RANKING_LENGTH))
-    return with_total(listed, [], "kept", source=ranked.where(facet == "genero"))
+    order = [weekday, *most_frequent_first(values)]
+    ranked = with_ordinal(counts, order, ["facet"], overall={"kept": "total"})
+    return ranked.where(~facet.isin(*RANKINGS) | (F.col("ordinal") <= RANKING_LENGTH))
 
 
 def exploratory_reports(ranked: DataFrame) -> DataFrame:
     """All reports as one long table; ``named_report`` picks one out under its own columns."""
     share = F.when(F.col("facet").isin(*DISTRIBUTIONS), percent("total", "kept"))
-    return ranked.withColumn("porcentaje", share).selectExpr(
+    facets = ranked.withColumn("porcentaje", share).selectExpr(
         "facet AS report", "ordinal", "value_1", "value_2", "total", "porcentaje"
     )
+    overview = ranked.selectExpr(
+        "'overview' AS report", "1 AS ordinal", "zeroifnull(max(kept)) AS total"
+    )
+    return facets.unionByName(overview, allowMissingColumns=True)
 
 
 def named_report(reports: DataFrame, name: str) -> DataFrame:
@@ -117,7 +121,7 @@ def quick_look(counts: DataFrame) -> DataFrame:
     )
     leading = top_within(
         counts.where(facet == "departamento"),
-        [],
+        ["facet"],
         most_frequent_first(["value_1"]),
         SUMMARY_DEPARTMENTS,
     ).selectExpr("'top_departamento' AS topic", "value_1 AS label", "ordinal", "total")

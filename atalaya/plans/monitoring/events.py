@@ -59,7 +59,8 @@ def validation_feed(messages: DataFrame, output: str) -> Feed:
     They go to the stored tables ``valid_events`` and ``quarantine``. Reading the feed gives the
     verdict on every message.
     """
-    judged = judge(messages)
+    # Only quarantined messages keep their bytes, so that a cached micro-batch stays small.
+    judged = judge(messages).withColumn("msg_value", F.expr("IF(verdict = 'ok', NULL, msg_value)"))
     event, evidence = [*MESSAGE_ID, *EVENT_COLUMNS], [*MESSAGE.names, "verdict"]
     valid, quarantine = (
         StoredTable(messages.sparkSession, f"{output}/{name}", judged.select(columns).schema)

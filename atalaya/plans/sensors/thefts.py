@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.functions import computed_once
 from atalaya.functions.temporal import SECONDS_PER_DAY, epoch_date, minute_of_day
 from atalaya.operators.cleaning import drop_incomplete
 from atalaya.operators.frequency import count_by
-from atalaya.operators.joins import as_of_join
+from atalaya.operators.joins import as_of_join, lookup_join
 from atalaya.plans.domain import PLACE, UTC_OFFSET_HOURS, is_alert
+from atalaya.plans.incidents.preparation import dated
+from atalaya.sources.scratch import materialize
 
 
 def alerts_vs_thefts_daily(readings: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Events, alerts and thefts of each place on each local day on which it has readings."""
     place_and_day = [*PLACE, "fecha"]
-    events = (
+    events = materialize(
         drop_incomplete(readings, [*PLACE, "event_epoch"])
         .withColumn("fecha", epoch_date("event_epoch", UTC_OFFSET_HOURS))
         .groupBy(place_and_day)
         .agg(F.count("*").alias("total_eventos"), F.count_if(is_alert()).alias("alertas"))
     )
-    thefts = count_by(cleaned, place_and_day, "total_hurtos")
+    # Reports span years and readings weeks, so most reports need not be shuffled.
+    on_those_days = lookup_join(dated(cleaned), events.select("fecha").distinct(), ["fecha"], "semi")
+    thefts = count_by(on_those_days, place_and_day, "total_hurtos")
     return events.join(thefts, place_and_day, "left").fillna({"total_hurtos": 0})
 
 
@@ -33,7 +38,7 @@ def thefts_after_alerts(
     local_seconds = (
         F.unix_date("fecha").cast("long") * SECONDS_PER_DAY + minute_of_day("hora_hecho") * 60
     )
-    timed = cleaned.withColumn("epoch", local_seconds - UTC_OFFSET_HOURS * 3600)
+    timed = cleaned.withColumn("epoch", computed_once(local_seconds - UTC_OFFSET_HOURS * 3600))
     thefts = count_by(timed.where("epoch IS NOT NULL"), [*PLACE, "epoch"], "total_hurtos")
     alerts = (
         drop_incomplete(readings.where(is_alert()), [*PLACE, "event_epoch"])

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from atalaya.functions import computed_once
 from atalaya.functions.temporal import is_clock_time, iso_date
 from atalaya.functions.text import WHOLE_NUMBER, matches, whole_number
 
@@ -50,7 +51,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, without a byte-order mark, as ``(file_id, header)``."""
-    header = F.regexp_replace("line_text", r"\A﻿", "").alias("header")
+    header = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "").alias("header")
     return lines.where("line_no = 1").select("file_id", header)
 
 
@@ -63,8 +64,8 @@ def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     fields = F.from_csv("line_text", _as_text([*names, "_misfit"]).toDDL(), options)
     return (
         _records(lines)
-        # A generator keeps later filters from being given their own copies of the parser.
-        .select("*", F.inline(F.array(fields)))
+        .withColumn("_fields", computed_once(fields))
+        .select(*lines.columns, "_fields.*")
         .withColumn("right_width", F.isnull("_misfit"))
         .drop("_misfit")
     )

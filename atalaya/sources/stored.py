@@ -10,7 +10,7 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,18 +34,17 @@ class _Folder(NamedTuple):
 class StoredTable:
     """A table that one writer at a time appends to, upserts into or replaces.
 
-    With ``keys``, a row supersedes earlier rows of its key; without, rows accumulate. ``schema``
-    makes the table readable before its first write. Once ``max_folders`` folders are in use the
-    newest are merged, so that a feed can run for months without slowing its readers. Superseded
-    folders that this object wrote are deleted after ``retention_seconds``; those of earlier runs
-    are only listed by ``obsolete_folders``.
+    With ``keys``, a row supersedes earlier rows of its key; without, rows accumulate. Once
+    ``max_folders`` folders are in use the newest are merged, so that a feed can run for months
+    without slowing its readers. Superseded folders that this object wrote are deleted after
+    ``retention_seconds``; those of earlier runs are only listed by ``obsolete_folders``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | None = None,
+        schema: StructType,
         keys: Sequence[str] = (),
         max_folders: int = 16,
         retention_seconds: float = 3600,
@@ -58,18 +57,25 @@ class StoredTable:
         self.retention_seconds = retention_seconds
         self._own_folders_last_used: dict[str, float] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with the schema and keys of its last write."""
+        folders = _in_use(spark, path)
+        if not folders:
+            raise FileNotFoundError(f"no complete write under {path}")
+        layout = spark.read.parquet(folders[0].path).schema["_instalment"].metadata
+        return cls(spark, path, StructType.fromDDL(layout["schema"]), layout["keys"])
+
     def read(self) -> DataFrame:
         """The rows as of the last complete write. Filters on the keys reach the files."""
-        folders = self._in_use()
-        if folders:
-            return self._current(folders).where("NOT _deleted").drop("_instalment", "_deleted")
-        if self.schema is None:
-            raise FileNotFoundError(f"no complete write under {self.path}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        folders = _in_use(self.spark, self.path)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._current(folders).where("NOT _deleted").select(self.schema.names)
 
     def next_instalment(self) -> int:
         """One more than the number of the last complete write; 0 for a new table."""
-        return max((folder.last + 1 for folder in self._committed()), default=0)
+        return max((folder.last + 1 for folder in _committed(self.spark, self.path)), default=0)
 
     def write(
         self, rows: DataFrame, instalment: int | None = None, removing: DataFrame | None = None
@@ -96,7 +102,8 @@ class StoredTable:
 
     def obsolete_folders(self) -> list[str]:
         """The superseded folders, which a retention job may delete."""
-        return sorted(folder.path for folder in set(self._committed()) - set(self._in_use()))
+        committed = set(_committed(self.spark, self.path))
+        return sorted(folder.path for folder in committed - set(_in_use(self.spark, self.path)))
 
     def _claim(self, instalment: int | None) -> int | None:
         """The number to write under, or None if that instalment is stored already."""
@@ -108,29 +115,16 @@ class StoredTable:
 
     def _save(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()):
         name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+        layout = {"schema": self.schema.toNullable().toDDL(), "keys": self.keys}
+        rows = rows.withMetadata("_instalment", layout)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
         self._own_folders_last_used[name] = time.monotonic()
 
-    def _committed(self) -> list[_Folder]:
-        found = map(_COMMITTED.fullmatch, filesystem.find(self.spark, self.path, "*/_SUCCESS"))
-        return [_Folder(int(match[2]), int(match[3]), match[1]) for match in found if match]
-
-    def _in_use(self) -> list[_Folder]:
-        """The folders that no wider one stands for, newest first."""
-        folders = []
-        for folder in sorted(self._committed(), key=lambda folder: (-folder.last, folder)):
-            if not folders or folder.last < folders[-1].first:
-                folders.append(folder)
-        return folders
-
     def _current(self, folders: Sequence[_Folder]) -> DataFrame:
         """What the folders say last about each key, deletions included."""
-        reader = self.spark.read
-        if self.schema is not None:
-            stamped = StructType(list(self.schema)).add("_instalment", "long")
-            reader = reader.schema(stamped.add("_deleted", "boolean"))
-        rows = reader.parquet(*(folder.path for folder in folders))
+        stamped = StructType(list(self.schema)).add("_instalment", "long").add("_deleted", "boolean")
+        rows = self.spark.read.schema(stamped).parquet(*(folder.path for folder in folders))
         if not self.keys or len(folders) == 1:
             return rows
         others = F.struct(*(name for name in rows.columns if name not in self.keys))
@@ -139,7 +133,7 @@ class StoredTable:
         return merged.select(*self.keys, "_newest.*").select(rows.columns)
 
     def _tidy(self) -> None:
-        folders = self._in_use()
+        folders = _in_use(self.spark, self.path)
         self._expire_own_folders(in_use=folders)
         if len(folders) < self.max_folders:
             return
@@ -169,7 +163,21 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     """Replace the table at ``path`` with ``rows`` and return them as read from there."""
     table = StoredTable(rows.sparkSession, path, rows.schema)
     table.replace(rows, partition_by=partition_by)
-    return table.read().select(rows.columns)
+    return table.read()
+
+
+def _committed(spark: SparkSession, path: str) -> list[_Folder]:
+    found = map(_COMMITTED.fullmatch, filesystem.find(spark, path, "*/_SUCCESS"))
+    return [_Folder(int(match[2]), int(match[3]), match[1]) for match in found if match]
+
+
+def _in_use(spark: SparkSession, path: str) -> list[_Folder]:
+    """The folders that no wider one stands for, newest first."""
+    folders = []
+    for folder in sorted(_committed(spark, path), key=lambda folder: (-folder.last, folder)):
+        if not folders or folder.last < folders[-1].first:
+            folders.append(folder)
+    return folders
 
 
 def _stamp(rows: DataFrame, instalment: int, deleted: bool = False) -> DataFrame:
