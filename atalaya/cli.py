@@ -207,9 +207,7 @@ def _deliveries(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame
 
 def _topic(args: argparse.Namespace) -> Topic:
     start = {"starting_offsets": args.starting_offsets} if args.starting_offsets else {}
-    return open_topic(
-        args.topic, fail_on_data_loss=args.fail_on_data_loss, options=dict(args.option), **start
-    )
+    return open_topic(args.topic, options=dict(args.option), **start)
 
 
 def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
@@ -234,7 +232,6 @@ def _add_subscription(parser: argparse.ArgumentParser) -> argparse.ArgumentParse
         choices=("earliest", "latest"),
         help="by default latest for a broker and earliest for a folder",
     )
-    parser.add_argument("--fail-on-data-loss", action="store_true", help="stop at lost offsets")
     _add_pairs(parser, "--option", "an option of the Kafka or file source")
     _add_progress(parser)
     return parser

@@ -1,15 +1,15 @@
 """Probabilities of a yes-or-no outcome from categorical features."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions import computed_once
+from atalaya.functions import array_literal, computed_once
 from atalaya.operators.frequency import count_by
 from atalaya.sources.scratch import materialize
 
@@ -22,21 +22,23 @@ _PRIOR_ROWS = 4.0
 
 @dataclass(frozen=True)
 class Classifier:
-    """A logistic model of hashed features. Without both outcomes to learn from, there is no model
-    and every row gets the ``base_rate``."""
+    """A logistic model with a weight per hash bucket of its named features."""
 
     features: Mapping[str, Column]
-    buckets: int
-    base_rate: float
-    model: LogisticRegressionModel | None
+    intercept: float
+    weights: Sequence[float]
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the probability of the outcome. Null and unseen values count as average."""
-        if self.model is None:
-            return df.withColumn(name, F.lit(self.base_rate))
-        categories = _categories(self.features)
-        scored = self.model.transform(_hashed(df.withColumns(categories), categories, self.buckets))
-        return scored.select(*df.columns, vector_to_array("_probability")[1].alias(name))
+        """Add the probability of the outcome, to a table or a stream. Unseen values are neutral.
+
+        The weights are looked up in a plain expression, which needs no vectors and stays in compiled
+        code. ``hash`` puts a bigint in the same bucket as ``HashingTF`` did in training.
+        """
+        size = F.lit(len(self.weights))
+        buckets = (F.pmod(F.hash(token), size) for token in _tokens(self.features).values())
+        log_odds = sum((F.col("_weights")[bucket] for bucket in buckets), self.intercept)
+        weighted = df.withColumn("_weights", computed_once(array_literal(self.weights, "double")))
+        return weighted.select(*df.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
 
 def fit_classifier(
@@ -44,35 +46,28 @@ def fit_classifier(
 ) -> Classifier:
     """Learn the boolean ``outcome`` from the rows where it is not null.
 
-    Rows with the same features and outcome are counted first, so the optimiser's passes run over
-    the distinct combinations rather than over the table.
+    Rows with the same features and outcome are counted first, so the optimiser's passes run over the
+    distinct combinations rather than over the table. Unless both outcomes occur, the model is a
+    constant.
     """
-    categories = _categories(features)
-    labelled = df.withColumns(categories).withColumn("_label", computed_once(outcome.cast("double")))
-    examples = materialize(count_by(labelled.where("_label IS NOT NULL"), [*categories, "_label"]))
+    tokens = _tokens(features)
+    labelled = df.withColumns(tokens).withColumn("label", computed_once(outcome.cast("double")))
+    examples = materialize(count_by(labelled.where("label IS NOT NULL"), [*tokens, "label"]))
     rows, positives = examples.selectExpr(
-        "zeroifnull(sum(total))", "zeroifnull(sum(total * _label))"
+        "zeroifnull(sum(total))", "zeroifnull(sum(total * label))"
     ).first()
-    model = None
-    if 0 < positives < rows:
-        model = LogisticRegression(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="total",
-            probabilityCol="_probability",
-            predictionCol="",
-            rawPredictionCol="",
-            regParam=_PRIOR_ROWS / rows,
-            standardization=False,
-            tol=1e-4,
-        ).fit(_hashed(examples, categories, buckets))
-    return Classifier(features, buckets, (positives + 1) / (rows + 2), model)
-
-
-def _categories(features: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"_{name}": value.cast("string") for name, value in features.items()}
-
-
-def _hashed(df: DataFrame, categories: Mapping[str, Column], buckets: int) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="_features", numFeatures=buckets)
-    return hasher.transform(df)
+    if not 0 < positives < rows:
+        return Classifier(features, math.log((positives + 1) / (rows - positives + 1)), [0.0])
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
+    regression = LogisticRegression(
+        weightCol="total", regParam=_PRIOR_ROWS / rows, standardization=False, tol=1e-4
+    )
+    model = regression.fit(hashing.transform(examples.withColumn("tokens", F.array(*tokens))))
+    return Classifier(features, model.intercept, model.coefficients.toArray().tolist())
+
+
+def _tokens(features: Mapping[str, Column]) -> dict[str, Column]:
+    """A number per feature that stands for its name and value; null is a value too."""
+    return {
+        f"_{name}": F.xxhash64(F.lit(name), value.cast("string")) for name, value in features.items()
+    }

@@ -4,13 +4,13 @@ MLlib's estimator takes no starting centres from Python and fits one start at a
 number of starts advance in the same pass over the points, and only their centres are collected.
 """
 
-import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.functions import array_literal
 from atalaya.functions.numeric import unit_hash
 
 Centres = list[list[float]]
@@ -34,7 +34,7 @@ def cluster_means(points: DataFrame, features: Sequence[str], centres: Centres)
     A centre without points stays where it is.
     """
     given = points.sparkSession.range(0, 1, 1, 1).select(
-        F.posexplode(_literal([centres])[0]).alias("cluster", "centre")
+        F.posexplode(array_literal(centres, "array<double>")).alias("cluster", "centre")
     )
     moved = given.join(_summarise(points, features, [centres]), "cluster", "left")
     centre = F.coalesce("mean", "centre")
@@ -132,8 +132,9 @@ def _assign(points: DataFrame, features: Sequence[str], starts: Sequence[Centres
         )
         for cluster in range(len(starts[0]))
     )
+    each_start = F.posexplode(array_literal(starts, "array<array<double>>"))
     return (
-        points.select("*", F.posexplode(_literal(starts)).alias("start", "_centres"))
+        points.select("*", each_start.alias("start", "_centres"))
         .selectExpr("*", f"CAST(array({distances}) AS array<double>) AS _distances")
         .selectExpr(
             "*",
@@ -141,7 +142,3 @@ def _assign(points: DataFrame, features: Sequence[str], starts: Sequence[Centres
             "int(array_position(_distances, array_min(_distances)) - 1) AS cluster",
         )
     )
-
-
-def _literal(starts: Sequence[Centres]) -> Column:
-    return F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")

@@ -16,7 +16,10 @@ from atalaya.streaming.windows import window_stats, within_times_of
 
 _KEYS = ("window_start", "departamento")
 _SUMS = "struct<messages: bigint, temp_sum: double, temp_count: bigint>"
-_SCHEMA = f"window_start timestamp_ntz, departamento string, live {_SUMS}, backlog {_SUMS}"
+_SCHEMA = f"""
+    window_start timestamp_ntz, departamento string,
+    total_eventos bigint, backfilled bigint, temp_promedio double, live {_SUMS}, backlog {_SUMS}
+"""
 
 
 class DepartmentStatistics:
@@ -45,27 +48,31 @@ class DepartmentStatistics:
 
     def read(self) -> DataFrame:
         """The statistics of both sides together, with the number of ``backfilled`` messages."""
-
-        def both(field: str) -> str:
-            return f"zeroifnull(live.{field}) + zeroifnull(backlog.{field})"
-
-        return self._table.read().selectExpr(
-            *_KEYS,
-            f"{both('messages')} AS total_eventos",
-            "zeroifnull(backlog.messages) AS backfilled",
-            f"try_divide({both('temp_sum')}, {both('temp_count')}) AS temp_promedio",
-        )
+        return self._table.read().drop("live", "backlog")
 
     def _in_backlog(self) -> Column:
         return F.col(TIME) < F.lit(self._start.isoformat()).cast("timestamp_ntz")
 
     def _upsert(self, sums: DataFrame, carry: str) -> None:
         if self._table.next_instalment() == 0:
-            self._table.write(sums.withColumn(carry, F.lit(None).cast(_SUMS)))
+            self._table.write(_with_statistics(sums.withColumn(carry, F.lit(None).cast(_SUMS))))
             return
         with cached(sums):
             stored = self._table.read().where(within_times_of(sums, "window_start"))
-            self._table.write(join_groups(sums, stored.select(*_KEYS, carry), _KEYS, "left"))
+            both_sides = join_groups(sums, stored.select(*_KEYS, carry), _KEYS, "left")
+            self._table.write(_with_statistics(both_sides))
+
+
+def _with_statistics(sides: DataFrame) -> DataFrame:
+    def both(field: str) -> str:
+        return f"zeroifnull(live.{field}) + zeroifnull(backlog.{field})"
+
+    return sides.selectExpr(
+        "*",
+        f"{both('messages')} AS total_eventos",
+        "zeroifnull(backlog.messages) AS backfilled",
+        f"try_divide({both('temp_sum')}, {both('temp_count')}) AS temp_promedio",
+    )
 
 
 def _sums(messages: DataFrame, side: str, lateness: str | None = None) -> DataFrame:

@@ -32,6 +32,8 @@ def to_messages(readings: DataFrame, replay: bool = False) -> DataFrame:
 
 def publish_readings(readings: DataFrame, topic: Topic, replay: bool = False) -> int:
     """Send the readings to the topic, and return their number once all are delivered."""
-    sent = topic.publish(to_messages(readings, replay))
+    messages = to_messages(readings, replay)
+    topic.publish(messages)
+    sent = messages.count()
     log.info("messages sent: %d", sent)
     return sent

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.functions.temporal import from_instant
@@ -57,14 +57,13 @@ class KafkaTopic:
         records = spark.readStream.format("kafka").options(**self.source_options()).load()
         return from_kafka_records(records)
 
-    def publish(self, messages: DataFrame) -> int:
-        """Send the messages, wait until the broker has them all, and return their number.
+    def publish(self, messages: DataFrame) -> None:
+        """Send the messages and wait until the broker has them all.
 
         The producer stamps the record time. A retried task sends its messages again.
         """
-        records, sent = _counted(messages.selectExpr("msg_key AS key", "msg_value AS value"))
+        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format("kafka").options(**self.sink_options()).save()
-        return sent.get["rows"]
 
 
 @dataclass(frozen=True)
@@ -74,26 +73,25 @@ class FolderTopic:
 
     path: str
     starting_offsets: StartingOffsets = "earliest"
-    fail_on_data_loss: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, progress: str) -> DataFrame:
-        """The messages as a stream.
+        """The messages as a stream, which carries on if files expire before it reads them.
 
         Starting at ``latest`` notes the end offsets under ``progress`` the first time, so that a
         restart skips the same backlog and nothing that came while the consumer was down.
         """
         messages = (
             spark.readStream.schema(MESSAGE)
-            .options(ignoreMissingFiles=not self.fail_on_data_loss, **self.options)
+            .options(ignoreMissingFiles=True, **self.options)
             .parquet(filesystem.streamable(spark, self.path))
         )
         if self.starting_offsets == "earliest":
             return messages
-        start = StoredTable(spark, f"{progress}/starting_offsets")
+        ends = self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("skip_through"))
+        start = StoredTable(spark, f"{progress}/starting_offsets", ends.schema)
         if start.next_instalment() == 0:
-            last_offset = F.max("msg_offset").alias("skip_through")
-            start.replace(self.read(spark).groupBy("msg_partition").agg(last_offset))
+            start.replace(ends)
         return (
             messages.join(start.read(), "msg_partition", "left")
             .where("skip_through IS NULL OR msg_offset > skip_through")
@@ -104,8 +102,8 @@ class FolderTopic:
         """The messages that are there now."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
-    def publish(self, messages: DataFrame) -> int:
-        """Append the messages and return their number. One publisher may run at a time.
+    def publish(self, messages: DataFrame) -> None:
+        """Append the messages. One publisher may run at a time.
 
         Each task is a partition of the topic, which needs no shuffle and lets no key fill one
         partition. Offsets start above all that are stored.
@@ -117,9 +115,7 @@ class FolderTopic:
             "msg_partition": F.spark_partition_id().cast("long"),
             "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset,
         }
-        records, sent = _counted(messages.withColumns(position).select(MESSAGE.names))
-        records.write.mode("append").parquet(self.path)
-        return sent.get["rows"]
+        messages.withColumns(position).select(MESSAGE.names).write.mode("append").parquet(self.path)
 
     def _next_offset(self, spark: SparkSession) -> int:
         if not filesystem.find(spark, self.path, "*.parquet"):
@@ -145,8 +141,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("partition").cast("long"), "offset", "key", "value", from_instant("timestamp")
     ).toDF(*MESSAGE.names)
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation

@@ -2,7 +2,7 @@ import pytest
 
 from atalaya.session import build_session
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, sample_folder, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +12,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Tests run thousands of short plans once each, which the optimising compiler only slows.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     with build_session("tests", "local[*]", overrides) as session:
@@ -21,15 +23,21 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small tables like large ones: no broadcasts, and no merging of small partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
+@pytest.fixture
+def two_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, odd_folder):
+    return sample_folder("sf0.01") if request.param == "sample" else odd_folder
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())

@@ -1,25 +1,33 @@
 """Building small tables, and comparing results."""
 
-import io
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from atalaya import schemas
+from atalaya.plans.catalogue import with_shared_steps
 
 START = datetime(2024, 12, 20, 18)
 
+# Small tables are planned like large ones: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_folder(scale: str) -> str:
     """The data folder of the sample tables at a scale such as ``sf0.01``."""
@@ -36,6 +44,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may read the shared steps of the library's SQL."""
+    return duckdb_over(data_dir).sql(with_shared_steps(statement)).fetchall()
+
+
 def arrow_table(schema: StructType, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows given as tuples, or as mappings that may leave columns out."""
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
@@ -56,6 +69,15 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def write_csv_files(folder: Path, lines: Iterable[tuple[int, int, str]]) -> str:
+    """Write rows of a table of lines out as one CSV file per delivery."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for file_id, _, text in lines:
+        with open(folder / f"{file_id}.csv", "a", encoding="utf-8") as file:
+            print(text, file=file)
+    return str(folder)
+
+
 def at(seconds: float) -> datetime:
     """A record time, in seconds from ``START``."""
     return START + timedelta(seconds=seconds)
@@ -90,19 +112,36 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as a DuckDB statement over the data folder."""
-    actual, expected = result.toArrow(), pa.table(duckdb_over(data_dir).sql(statement))
+    expected = pa.table(duckdb_over(data_dir).sql(statement))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert_same_rows(actual, expected)
 
 
 def physical_plan(df: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """The text of ``explain("formatted")``."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def side_by_side(spark: SparkSession, work: Callable, cases: Iterable) -> Iterator[dict]:
+    """Futures of ``work(session, case)`` by case, each with a session of its own.
+
+    Jobs on small tables mostly wait for the scheduler, so running several at once saves minutes.
+    """
+    pool = ThreadPoolExecutor(min(8, os.cpu_count()))
+    try:
+        yield {case: pool.submit(work, spark.newSession(), case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_cases(request: pytest.FixtureRequest) -> list:
+    """The ``case`` parameters of those tests that will run and use the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return [item.callspec.params["case"] for item in users]
 
 
 @contextmanager

@@ -5,31 +5,49 @@ import re
 import pytest
 
 from atalaya.plans.catalogue import equivalent_sql, named_queries
-from tests.support import assert_matches_sql, physical_plan, sample_folder
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    physical_plan,
+    sample_folder,
+    selected_cases,
+    settings,
+    side_by_side,
+)
 
 QUERIES, SQL = named_queries(), equivalent_sql()
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_sql_on_the_sample_tables(spark, name):
-    data_dir = sample_folder("sf0.01")
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, SQL[name])
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+def cases(names, *kinds):
+    listed = [(name, kind) for kind in kinds for name in sorted(names)]
+    return pytest.mark.parametrize("case", listed, ids="-".join)
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_sql_on_odd_rows_without_broadcasts(spark, as_if_large, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, SQL[name])
+@pytest.fixture(scope="module")
+def query_results(request, spark, odd_folder, empty_folder):
+    folders = {"sample": sample_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
 
+    def run(session, case):
+        name, kind = case
+        with settings(session, AS_IF_LARGE if kind == "odd" else {}):
+            result = QUERIES[name](session, folders[kind])
+            return folders[kind], result.toArrow(), physical_plan(result)
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_runs_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if name in SQL:
-        assert_matches_sql(result, empty_folder, SQL[name])
-    else:
-        assert result.collect() == []
+    with side_by_side(spark, run, selected_cases(request)) as futures:
+        yield futures
+
+
+@cases(SQL, "sample", "odd", "empty")
+def test_matches_its_sql_without_cross_joins_or_python(query_results, case):
+    data_dir, rows, plan = query_results[case].result()
+    assert_matches_sql(rows, data_dir, SQL[case[0]])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+@cases(QUERIES.keys() - SQL.keys(), "empty")
+def test_estimates_and_models_give_nothing_for_empty_tables(query_results, case):
+    _, rows, _ = query_results[case].result()
+    assert rows.num_rows == 0
 
 
 def test_top_departments_prunes_pushes_down_and_avoids_a_full_sort(spark):
