@@ -24,6 +24,7 @@ FEEDS = {
     "events": events.events_feed,
     "validation": events.validation_feed,
     "window_by_type": statistics.by_type_feed,
+    "window_by_department": statistics.by_department_feed,
     "window_by_sensor": statistics.by_sensor_feed,
     "window_finalized": statistics.finalized_feed,
     "alerts_by_type": statistics.alerts_by_type_feed,

@@ -15,7 +15,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:
-    """A possibly long or nested list as one literal; ``lit`` would call the JVM for each element."""
+    """A long or nested list as one literal; ``lit`` would call the JVM for each element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 

@@ -31,8 +31,8 @@ class Classifier:
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Add the probability of the outcome, to a table or a stream. Unseen values are neutral.
 
-        The weights are looked up in a plain expression, which needs no vectors and stays in compiled
-        code. ``hash`` puts a bigint in the same bucket as ``HashingTF`` did in training.
+        The weights are looked up in a plain expression, which needs no vectors and stays in
+        compiled code. ``hash`` puts a bigint in the same bucket as ``HashingTF`` did in training.
         """
         size = F.lit(len(self.weights))
         buckets = (F.pmod(F.hash(token), size) for token in _tokens(self.features).values())
@@ -46,8 +46,8 @@ def fit_classifier(
 ) -> Classifier:
     """Learn the boolean ``outcome`` from the rows where it is not null.
 
-    Rows with the same features and outcome are counted first, so the optimiser's passes run over the
-    distinct combinations rather than over the table. Unless both outcomes occur, the model is a
+    Rows with the same features and outcome are counted first, so the optimiser's passes run over
+    the distinct combinations rather than over the table. Unless both outcomes occur, the model is a
     constant.
     """
     tokens = _tokens(features)
@@ -69,5 +69,6 @@ def fit_classifier(
 def _tokens(features: Mapping[str, Column]) -> dict[str, Column]:
     """A number per feature that stands for its name and value; null is a value too."""
     return {
-        f"_{name}": F.xxhash64(F.lit(name), value.cast("string")) for name, value in features.items()
+        f"_{name}": F.xxhash64(F.lit(name), value.cast("string"))
+        for name, value in features.items()
     }

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 from itertools import combinations
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,12 +136,11 @@ def outcome_rules(
     rules = with_total(rules, conditions, "_matching")
     rules = with_total(rules, [outcome], "_with_outcome", source=finest)
     rules = with_total(rules, [], "_all", source=finest)
-    observed, by_chance = exact_product("total", "_all"), exact_product("_matching", "_with_outcome")
-    tests = (
-        F.col("total") * support.denominator >= F.col("_all") * support.numerator,
-        observed * lift.denominator >= by_chance * lift.numerator,
-    )
-    return rules.where(reduce(and_, tests)).select(
+    observed = exact_product("total", "_all")
+    by_chance = exact_product("_matching", "_with_outcome")
+    frequent = F.col("total") * support.denominator >= F.col("_all") * support.numerator
+    marked = observed * lift.denominator >= by_chance * lift.numerator
+    return rules.where(frequent & marked).select(
         *conditions,
         outcome,
         F.col("total").alias("support"),

@@ -89,6 +89,15 @@ def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     return count_by(df, df.columns, name).where(F.col(name) > 1)
 
 
+def overview(df: DataFrame) -> DataFrame:
+    """One row: the table's ``total_rows``, ``total_columns`` and ``columns`` with their types."""
+    return df.agg(
+        F.count("*").alias("total_rows"),
+        F.lit(len(df.columns)).alias("total_columns"),
+        F.lit(", ".join(map(" ".join, df.dtypes))).alias("columns"),
+    )
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """For each column: its type, rows, nulls, exact distinct values and commonest value."""
     names, types = zip(*df.dtypes, strict=True)

@@ -103,7 +103,7 @@ def _solve_on_cells(points: DataFrame, groups: Sequence[str], precision: float)
 
 
 def _solve(cells: Column, precision: float) -> Column:
-    """The best ``x`` and ``y`` for an array of cells, their ``mean`` distance and its lower ``bound``.
+    """The best ``x`` and ``y`` for an array of cells, with the ``mean`` distance and a ``bound``.
 
     This is the ellipsoid method, for all rows of a batch at once: an ellipse that holds the optimum
     is halved along the slope at its middle. Unlike Weiszfeld's iteration it neither stalls on a

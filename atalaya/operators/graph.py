@@ -14,10 +14,11 @@ from atalaya.sources.scratch import materialize
 def connected_components(edges: DataFrame, part: Column | None = None) -> DataFrame:
     """``(node, component)`` for edges between the bigint columns ``node`` and ``other``.
 
-    A component is named by its smallest node, which itself gets no row. Edges are rewired until each
-    component is a star, which takes a logarithmic number of passes even for one long chain and never
-    adds edges (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014). ``part``
-    can group the edges into closely knit sets of bounded size, which are made into stars first.
+    A component is named by its smallest node, which itself gets no row. Edges are rewired until
+    each component is a star, which takes a logarithmic number of passes even for one long chain and
+    never adds edges (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014).
+    ``part`` can group the edges into closely knit sets of bounded size, which are made into stars
+    first.
     """
     if part is not None:
         edges = _stars_within(edges, part)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from atalaya.operators.joins import GROUP_ROWS_PER_TASK, lookup_join, split_crowded
 from atalaya.operators.ordering import with_running_totals
 
+# How far a quartile of a normal distribution lies from its median, in standard deviations. That is
+# also its median absolute deviation.
+QUARTILE_IN_SIGMAS = 0.6745
+
 
 def with_medians(
     df: DataFrame,

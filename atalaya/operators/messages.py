@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FractionalType, StructField, StructType
+from pyspark.sql.types import ArrayType, FractionalType, StringType, StructField, StructType
 
 from atalaya.functions import computed_once
-from atalaya.functions.text import has_text
+from atalaya.functions.text import has_text, matches
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Text in which every string is closed and has no control character or unknown escape.
+_SOUND_STRINGS = r'(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+'
+
 
 def encode_messages(
     df: DataFrame, key: str, members: Sequence[str], keep: Sequence[str] = ()
@@ -41,9 +44,13 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     elements = F.from_json(wrapped, ArrayType(schema), _STRICT_JSON)
+    # The parser can step over a malformed string and leave it null, so nulls get a closer look.
+    first = F.get("_elements", 0)
+    texts = (first[field.name] for field in schema if isinstance(field.dataType, StringType))
+    intact = reduce(and_, map(F.isnotnull, texts), F.lit(True)) | matches(text, _SOUND_STRINGS)
     return (
         messages.withColumn("_elements", computed_once(elements))
-        .withColumn("_payload", F.expr("IF(size(_elements) = 2, get(_elements, 0), NULL)"))
+        .withColumn("_payload", computed_once(F.when((F.size("_elements") == 2) & intact, first)))
         .select(*messages.columns, *map(_member, schema), F.isnotnull("_payload").alias("readable"))
     )
 

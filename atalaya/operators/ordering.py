@@ -32,7 +32,7 @@ def with_running_totals(
     groups: Sequence[str] = (),
     overall: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
-    """Add named sums: ``running`` ones up to and including the row, ``overall`` ones of its group."""
+    """Add named sums: ``running`` ones through the row, and ``overall`` ones of its group."""
     overall, block_keys = overall or {}, [*groups, "_block"]
     blocks = _in_even_blocks(df, groups, order)
     sums = blocks.groupBy(block_keys).agg(
@@ -66,7 +66,8 @@ def with_ordinal(
 def with_count_rank(df: DataFrame, groups: Sequence[str], count: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the group with a greater ``count``, so ties share a rank.
 
-    Only the distinct counts are sorted, and counts that add up to n take fewer than sqrt(2n) values.
+    Only the distinct counts are sorted, and counts that add up to n take fewer than sqrt(2n)
+    values.
     """
     ties = df.groupBy(*groups, count).agg(F.count("*").alias("_ties"))
     ahead = F.sum("_ties").over(_rows_up_to(-1, groups, [F.desc(count)]))
@@ -130,7 +131,8 @@ def _in_even_blocks(
 ) -> DataFrame:
     """Cut the order into blocks of about one task each.
 
-    Range bounds come from a sample and would move if they were drawn again, so the result is stored.
+    Range bounds come from a sample and would move if they were drawn again, so the result is
+    stored.
     """
     ranges = df.repartitionByRange(*groups, *order)
     return materialize(ranges.withColumn("_block", F.spark_partition_id()))

@@ -42,8 +42,6 @@ def confirmed_events(
         )
     )
     moment, limit = F.col(time), interval(reach)
-    confirmed = (
-        F.col("_shared") | (F.col("_before") >= moment - limit) | (F.col("_after") <= moment + limit)
-    )
+    close = (F.col("_before") >= moment - limit) | (F.col("_after") <= moment + limit)
     claims = lookup_join(slotted.where(claim), evidence, slot_keys)
-    return claims.where(confirmed).select(events.columns)
+    return claims.where(F.col("_shared") | close).select(events.columns)

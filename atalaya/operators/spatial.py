@@ -28,8 +28,9 @@ def with_neighbourhood_sum(cells: DataFrame, value: str, name: str) -> DataFrame
     """Add the sum of ``value`` over the cell and the eight around it, in one shuffle."""
     details = F.struct(*(column for column in cells.columns if column not in CELL))
     spread = cells.withColumn("_north", _steps(-1, 1)).withColumn("_east", _steps(-1, 1))
+    receiver = F.expr("cell_row + _north AS cell_row"), F.expr("cell_col + _east AS cell_col")
     return (
-        spread.groupBy(F.expr("cell_row + _north AS cell_row"), F.expr("cell_col + _east AS cell_col"))
+        spread.groupBy(*receiver)
         .agg(
             F.max(F.when(F.expr("_north = 0 AND _east = 0"), details)).alias("_own"),
             F.sum(value).alias(name),
@@ -78,7 +79,7 @@ def with_nearest_site(
         for name, axis, (low, high) in zip(CELL, position, bounds, strict=True)
     }
     index = _candidate_sites(sites, position, area, levels)
-    gaps = F.transform("_candidates", lambda site: haversine(position, map(site.getField, position)))
+    gaps = F.transform("_candidates", lambda row: haversine(position, map(row.getField, position)))
     return (
         lookup_join(points.withColumns(cell), index, CELL)
         .withColumn("_gaps", gaps)
@@ -91,7 +92,7 @@ def with_nearest_site(
 def nearest_neighbours(
     sites: DataFrame, site_id: str, position: tuple[str, str], count: int, radius_km: float
 ) -> DataFrame:
-    """For each site as ``centre``: itself and the closest others within the radius, up to ``count``.
+    """For each site as ``centre``: the ``count`` closest sites within the radius, itself first.
 
     Gives ``centre``, ``site_id``, ``km`` and ``ordinal`` from 1. Sites meet only in adjoining cubes
     of a three-dimensional grid, which has no seam at the poles or the date line.

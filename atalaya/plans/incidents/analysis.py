@@ -41,8 +41,8 @@ def run_batch_analysis(
 
     ``layout`` is one of ``deliveries.LAYOUTS``. The input is scanned once: incomplete rows are
     tallied beside the kept ones, and only that tally is cached. The stored tables ``reports``,
-    ``charts`` and ``summary`` replace an earlier run's. On an error the cache is released, the error
-    is raised, and a table that was being written keeps its earlier rows.
+    ``charts`` and ``summary`` replace an earlier run's. On an error the cache is released, the
+    error is raised, and a table that was being written keeps its earlier rows.
     """
     enriched = enrich(read_reports(spark, source, layout))
     log.info("cleaned table: %d columns\n%s", len(enriched.columns), enriched.schema.treeString())

@@ -120,7 +120,7 @@ class DeliveredReports:
         self._table = StoredTable(spark, path, schema)
 
     def merge(self, files: DataFrame, lines: DataFrame) -> None:
-        """Apply deliveries in any order. Those that are stored or superseded are not even parsed."""
+        """Apply deliveries in any order. Stored or superseded ones are not even parsed."""
         offered = files.select(CSV_FILE.names)
         if self._table.next_instalment() == 0:
             fresh = materialize(_latest_per_name(offered))

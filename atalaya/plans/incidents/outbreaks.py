@@ -2,13 +2,12 @@
 
 This is a space-time permutation scan (Kulldorff et al., PLoS Medicine 2(3), 2005). A *zone* is a
 municipality with its nearest neighbours, and a *candidate* is a zone over a run of days. It is
-expected to have the zone's long-run share of the country's reports on those days, which accounts for
-the zone's size and for weekdays, seasons and trends. After the first count, the work depends on the
-catalogue and the calendar, not on the number of reports.
+expected to have the zone's long-run share of the country's reports on those days, which accounts
+for the zone's size and for weekdays, seasons and trends. After the first count, the work depends on
+the catalogue and the calendar, not on the number of reports.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,9 +35,9 @@ def find_outbreaks(
     """One row per outbreak, the strongest first; no two share a municipality on the same day.
 
     Zones have up to ``zone_size`` municipalities within ``radius_km`` of their centre, and runs up
-    to ``run_days`` days. ``p_value`` bounds the chance that any candidate scores so high by luck. In
-    large tables the slightest drift is significant, so an outbreak also needs ``min_relative_risk``
-    times its expected count.
+    to ``run_days`` days. ``p_value`` bounds the chance that any candidate scores so high by luck.
+    In large tables the slightest drift is significant, so an outbreak also needs
+    ``min_relative_risk`` times its expected count.
     """
     daily = materialize(
         count_by(dated(cleaned), [*PLACE, F.unix_date("fecha").alias("day")])
@@ -56,8 +55,9 @@ def find_outbreaks(
     members = zones.groupBy("centre").agg(
         F.expr("sort_array(collect_list(struct(ordinal, municipio_id, km))) AS members")
     )
+    strongest_first = [F.desc("score"), "size", "centre", "first_day", "last_day"]
     ranked = materialize(
-        with_ordinal(materialize(candidates), [F.desc("score"), "size", "centre", "first_day", "last_day"])
+        with_ordinal(materialize(candidates), strongest_first)
         .withColumnRenamed("ordinal", "place")
         .join(members, "centre")
         .withColumn("members", F.expr("slice(members, 1, size)"))
@@ -93,6 +93,16 @@ def _zones(municipalities: DataFrame, size: int, radius_km: float) -> DataFrame:
     return nearest_neighbours(located, "municipio_id", POSITION, size, radius_km).unionByName(alone)
 
 
+def _national_runs(daily: DataFrame, run_days: int) -> DataFrame:
+    """For each day, the array ``nation`` of all reports in the 1, 2, ... days that end with it."""
+    runs = ", ".join(f"sum(IF(back <= {back}, total, 0))" for back in range(run_days))
+    return (
+        daily.selectExpr("*", f"explode(sequence(0, {run_days - 1})) AS back")
+        .groupBy(F.expr("day + back AS day"))
+        .agg(F.expr(f"array({runs}) AS nation"))
+    )
+
+
 def _score_candidates(
     daily: DataFrame, zones: DataFrame, reports: int, zone_size: int, run_days: int
 ) -> DataFrame:
@@ -102,8 +112,6 @@ def _score_candidates(
     difference of two running totals, which are kept for all sizes of a zone in one row.
     """
     sizes = range(1, zone_size + 1)
-    calendar = daily.groupBy("day").agg(F.sum("total").alias("nation"))
-    calendar = calendar.withColumn("nation_through", F.sum("nation").over(Window.orderBy("day")))
     zone_days = (
         daily.join(zones, "municipio_id")
         .repartition("centre")
@@ -113,13 +121,13 @@ def _score_candidates(
     whole = Window.partitionBy("centre").orderBy("day")
     so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = lookup_join(zone_days, calendar, ["day"]).withColumns(
+    running = lookup_join(zone_days, _national_runs(daily, run_days), ["day"]).withColumns(
         {f"through_{size}": F.sum(f"on_{size}").over(so_far) for size in sizes}
         | {f"ever_{size}": F.sum(f"on_{size}").over(ever) for size in sizes}
     )
     before = ", ".join(f"through_{size} - on_{size} AS before_{size}" for size in sizes)
-    start = F.expr(f"struct(day, nation_through - nation AS nation_before, {before})")
-    by_size = ", ".join(f"{size}, through_{size} - start.before_{size}, ever_{size}" for size in sizes)
+    start = F.expr(f"struct(day, {before})")
+    by_size = ", ".join(f"{n}, through_{n} - start.before_{n}, ever_{n}" for n in sizes)
     return (
         running.withColumn("start", start)
         .withColumn("starts", F.array([F.lag("start", n).over(whole) for n in range(run_days)]))
@@ -129,7 +137,7 @@ def _score_candidates(
             "centre",
             "start.day AS first_day",
             "day AS last_day",
-            f"(nation_through - start.nation_before) / {reports}D AS time_share",
+            f"nation[day - start.day] / {reports}D AS time_share",
             f"stack({zone_size}, {by_size}) AS (size, observed, ever)",
         )
         .selectExpr("* EXCEPT (ever, time_share)", "ever * time_share AS expected")

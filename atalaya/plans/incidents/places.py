@@ -26,7 +26,7 @@ def top_municipalities_by_department(kept: DataFrame, limit: int = 10) -> DataFr
 
 
 def concentration(kept: DataFrame, core_percent: int = 80) -> DataFrame:
-    """All places by thefts with running totals. The core is the fewest that reach ``core_percent``."""
+    """All places by thefts, with running totals; the core is the fewest with ``core_percent``."""
     ranked = with_running_totals(
         count_by(kept, PLACE),
         most_frequent_first(PLACE),

@@ -146,6 +146,16 @@ def incident_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # The exploratory reports, one at a time
 
 
+def incident_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the cleaned table's number of rows, number of columns and schema."""
+    return frequency.overview(_cleaned(spark, data_dir))
+
+
+def count_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the thefts of every department, the most affected first."""
+    return frequency.ranked_counts(_kept(spark, data_dir), ["departamento"], "total_hurtos")
+
+
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten departments with most thefts."""
     kept = _kept(spark, data_dir)
@@ -189,6 +199,12 @@ def share_by_time_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.distribution(_cleaned(spark, data_dir), "franja_horaria", "porcentaje")
 
 
+def series_time_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count thefts by time of day, in the order of the day."""
+    cleaned = _cleaned(spark, data_dir)
+    return frequency.counts_in_order(cleaned, "franja_horaria", preparation.TIME_BANDS)
+
+
 def incident_weekday_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count thefts by day of the week, with the days named."""
     return breakdowns.weekday_counts(_cleaned(spark, data_dir))

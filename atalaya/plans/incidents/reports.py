@@ -105,7 +105,7 @@ def chart_series(ranked: DataFrame) -> DataFrame:
 
 
 def store_charts(series: DataFrame, output: str) -> DataFrame:
-    """Replace the stored table ``output/charts``, which has a folder per chart, and read it back."""
+    """Replace the stored table ``output/charts``, with a folder per chart, and read it back."""
     return store(series, f"{output}/charts", partition_by=["chart"])
 
 

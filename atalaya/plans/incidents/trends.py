@@ -62,13 +62,13 @@ def daily_spikes(
 def forecast_daily_counts(cleaned: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast each department's thefts from ``first_day`` on, beside the ``actual`` counts.
 
-    Only earlier reports are used. A department's days are too noisy to show a season, so its mean is
-    its recent share of a national forecast. The forecast is the median of a Poisson count with that
-    mean, which is the prediction with the least absolute error.
+    Only earlier reports are used. A department's days are too noisy to show a season, so its mean
+    is its recent share of a national forecast. The forecast is the median of a Poisson count with
+    that mean, which is the prediction with the least absolute error.
     """
     daily = materialize(count_by(dated(cleaned), ["departamento", "fecha"]))
     history = daily.withColumn("age", F.datediff(F.lit(first_day), "fecha")).where("age > 0")
-    history = history.withColumn("faded", F.expr(f"total * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS})"))
+    history = history.selectExpr("*", f"total * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS}) AS faded")
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     share = F.try_divide("faded", "nation.faded")
     mean = share * F.col("nation.level") * F.element_at("nation.weekdays", F.dayofweek("fecha"))

@@ -1,6 +1,6 @@
 """The sensor topic: publishing events, the live monitor, further feeds, and audits of the topic.
 
 A feed builder takes a stream of ``schemas.MESSAGE`` rows and an output folder, and returns a
-``Feed`` for ``run_feeds``. Windows go by the record time, ``kafka_timestamp``, because the clocks in
-the payloads can be far off.
+``Feed`` for ``run_feeds``. Windows go by the record time, ``kafka_timestamp``, because the clocks
+in the payloads can be far off.
 """

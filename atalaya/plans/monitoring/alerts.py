@@ -58,7 +58,7 @@ def theft_history(kept_reports: DataFrame, municipalities: DataFrame) -> DataFra
 
 
 def prioritised_alerts_feed(messages: DataFrame, output: str, history: DataFrame) -> Feed:
-    """Append each alert with the ``theft_history`` of its place, as it was when the feed started."""
+    """Append each alert with the ``theft_history`` of its place as of the feed's start."""
     alerts = decode_alerts(messages, PLACE).select(*MESSAGE_ID, *PLACE, "nivel_riesgo")
     enriched = lookup_join(alerts, history, PLACE, "left").fillna({"total_hurtos": 0})
     return append_feed("prioritised_alerts", enriched, output)
@@ -71,4 +71,4 @@ def top_municipalities_feed(
     alerts = drop_incomplete(decode_alerts(messages, PLACE), PLACE)
     place = ["municipio", "departamento"]
     counts = window_stats(alerts, TIME, place, {"alertas": F.count("*")}, "1 hour", None, lateness)
-    return ranking_feed("top_municipalities", counts, output, "window_start", place, "alertas", limit)
+    return ranking_feed("top_municipalities", counts, output, place, "alertas", limit)

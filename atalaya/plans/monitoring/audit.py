@@ -70,7 +70,7 @@ def clock_lag(messages: DataFrame, tolerance_seconds: int = 120) -> DataFrame:
     """
     members = ["sensor_id", "timestamp"]
     events = drop_incomplete(decode(messages, members), members)
-    lag = (time_slot(TIME, timedelta(seconds=1)) - F.col("timestamp")).alias("lag")
+    lag = F.try_subtract(time_slot(TIME, timedelta(seconds=1)), "timestamp").alias("lag")
     histogram = materialize(count_by(events, ["sensor_id", lag]))
     return (
         with_medians(histogram, ["sensor_id"], {"median_lag": F.col("lag")}, weight="total")

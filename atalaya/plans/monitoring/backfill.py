@@ -43,7 +43,7 @@ class DepartmentStatistics:
         return Feed("department_statistics", writer, AGGREGATE_INTERVAL, self.read)
 
     def backfill(self, archive: DataFrame) -> None:
-        """Merge in the messages before the start time; ``archive`` must hold whole minutes of them."""
+        """Merge in the messages before the start time; ``archive`` must hold whole minutes."""
         self._upsert(_sums(archive.where(self._in_backlog()), "backlog"), carry="live")
 
     def read(self) -> DataFrame:

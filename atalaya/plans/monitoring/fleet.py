@@ -55,7 +55,8 @@ def silences_feed(
     report is replaced at each trigger, since every open silence has grown by then.
     """
     events = decode(messages, ["sensor_id"]).select("sensor_id", TIME)
-    activity = SessionTable(f"{output}/activity", events, Sessions(["sensor_id"], TIME, longer_than))
+    spans = Sessions(["sensor_id"], TIME, gap=longer_than)
+    activity = SessionTable(f"{output}/activity", events, spans)
     schema = silences(activity.read(), longer_than).schema
     report = StoredTable(messages.sparkSession, f"{output}/silences", schema)
 
@@ -77,7 +78,8 @@ def escalations(events: DataFrame, within: timedelta) -> DataFrame:
     return (
         triples.where("first.level < second.level AND second.level < level")
         .where(F.col(TIME) <= F.col(f"first.{TIME}") + interval(within))
-        .selectExpr(*events.columns, f"first.{TIME} AS first_at", "first.nivel_riesgo AS from_level")
+        .select(*events.columns, f"first.{TIME}", "first.nivel_riesgo")
+        .toDF(*events.columns, "first_at", "from_level")
     )
 
 

@@ -1,4 +1,4 @@
-"""The streaming job: statistics per minute by event type and department, beside a feed of alerts."""
+"""The streaming job: statistics per minute by event type and department, and a feed of alerts."""
 
 from datetime import timedelta
 
@@ -26,7 +26,7 @@ ALERTS = "alertas_riesgo"
 
 
 def alerts_feed(messages: DataFrame, output: str | None) -> Feed:
-    """Deliver every high or critical risk event once, in full; to the console without ``output``."""
+    """Deliver every high or critical risk event once, in full; printed without ``output``."""
     alerts = decode_alerts(messages).select(*EVENT_COLUMNS)
     return append_feed(ALERTS, alerts, output) if output else console_feed(ALERTS, alerts, "append")
 

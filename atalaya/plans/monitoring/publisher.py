@@ -24,8 +24,8 @@ def to_messages(readings: DataFrame, replay: bool = False) -> DataFrame:
     readings without a time cannot be replayed and are left out.
     """
     if replay:
-        record_time = utc_timestamp(F.col("event_epoch") * 1_000_000)
-        readings = readings.where("event_epoch IS NOT NULL").withColumn(TIME, record_time)
+        record_time = utc_timestamp(F.try_multiply("event_epoch", F.lit(1_000_000)))
+        readings = readings.withColumn(TIME, record_time).where(F.isnotnull(TIME))
     payloads = readings.withColumnsRenamed(_MEMBER_NAMES)
     return encode_messages(payloads, "tipo_evento", SENSOR_PAYLOAD.names, [TIME] if replay else [])
 

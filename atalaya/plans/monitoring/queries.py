@@ -92,6 +92,11 @@ def stream_message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Windows
 
 
+def stream_window_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each department's number of events and mean temperature per minute."""
+    return _catch_up(spark, _topic(data_dir), statistics.by_department_feed)
+
+
 def stream_window_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each sensor's mean temperature and humidity per minute."""
     return _catch_up(spark, _topic(data_dir), statistics.by_sensor_feed)

@@ -1,8 +1,8 @@
 """Statistics of the sensor topic per window of record time.
 
-The plain functions take a stream or a table of messages. Where a feed takes ``lateness``, the default
-of None counts every message however late, and so keeps state for every window. A duration such as
-``"6 hours"`` bounds the state and drops what comes later than that.
+The plain functions take a stream or a table of messages. Where a feed takes ``lateness``, the
+default of None counts every message however late, and so keeps state for every window. A duration
+such as ``"6 hours"`` bounds the state and drops what comes later than that.
 """
 
 from collections.abc import Sequence
@@ -40,13 +40,21 @@ def minute_stats(
 
 
 def by_type_feed(messages: DataFrame, output: str, lateness: str | None = None) -> Feed:
-    """Keep each minute's statistics by event type current, writing only the windows that changed."""
-    return _upserted("window_by_type", minute_stats(messages, "tipo_evento", lateness=lateness), output)
+    """Keep each minute's statistics by event type current, writing only changed windows."""
+    stats = minute_stats(messages, "tipo_evento", lateness=lateness)
+    return _upserted("window_by_type", stats, output)
+
+
+def by_department_feed(messages: DataFrame, output: str, lateness: str | None = None) -> Feed:
+    """Keep each department's number of events and mean temperature per minute."""
+    stats = minute_stats(messages, "departamento", ["temp_promedio"], lateness=lateness)
+    return _upserted("window_by_department", stats, output)
 
 
 def by_sensor_feed(messages: DataFrame, output: str, lateness: str | None = None) -> Feed:
     """Keep each sensor's mean temperature and humidity per minute."""
-    return _upserted("window_by_sensor", minute_stats(messages, "sensor_id", lateness=lateness), output)
+    stats = minute_stats(messages, "sensor_id", lateness=lateness)
+    return _upserted("window_by_sensor", stats, output)
 
 
 def alerts_by_type_feed(messages: DataFrame, output: str, lateness: str | None = None) -> Feed:
@@ -75,7 +83,7 @@ def alert_rate_feed(messages: DataFrame, output: str, lateness: str | None = Non
 
 
 def active_sensors_feed(messages: DataFrame, output: str, lateness: str | None = None) -> Feed:
-    """Estimate the sensors behind each minute's events, to tell a wide event from a noisy sensor."""
+    """Estimate the sensors behind each minute's events, to tell many sensors from a noisy one."""
     events = decode(messages, ["tipo_evento", "sensor_id"])
     measures = _counts(alerts=False) | {"sensors": distinct_estimate("sensor_id")}
     stats = window_stats(events, TIME, ["tipo_evento"], measures, WINDOW, lateness=lateness)

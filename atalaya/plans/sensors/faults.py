@@ -1,38 +1,39 @@
 """Which sensors need repair.
 
 No faults are labelled, so the fleet defines what is normal. Each sensor is described by a few
-symptoms, and each symptom is scored by how far it lies beyond the fleet's, in standard deviations.
+symptoms, and each symptom is scored by how many standard deviations it lies above the fleet's. The
+norm comes from the median and the upper quartile, so up to a quarter of the fleet can share a fault
+without making it normal.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.operators.cleaning import all_present, drop_incomplete
+from atalaya.operators.medians import QUARTILE_IN_SIGMAS
 from atalaya.operators.ordering import with_ordinal
-from atalaya.plans.domain import COUNTRY, NORMAL_RANGES, POSITION, RISK_LEVELS, in_normal_range, is_alert
+from atalaya.plans import domain
+from atalaya.plans.domain import NORMAL_RANGES, POSITION, in_normal_range
 from atalaya.sources.scratch import materialize
 
-# A symptom counts from this many standard deviations, and calls for repair from the second figure.
-NOTABLE, REPAIR = 2.0, 4.0
+# In standard deviations: where a symptom starts to count, and where it alone calls for repair.
+NOTABLE, REPAIR = 2, 5
 
-# Levels in which only an excess is suspect, as SQL over a sensor's profile. Logarithms make ratios
-# into distances; the small constants keep them finite.
+# Symptoms that are levels, as SQL over a sensor's profile. Logarithms make ratios into distances;
+# the constants in them are the spreads, in degrees or percent, below which differences are noise.
 _LEVELS = {
     "chattering": "ln(readings)",
     "barely_reporting": "-ln(readings)",
-    "gone_silent": "ln(1 + silent_hours)",
-    "wandering_position": "ln(0.001 + position_scatter)",
+    "gone_silent": "silent_hours * readings / (active_hours + 24)",
+    "wandering_position": "ln(0.01 + position_scatter)",
     "stuck_temperature": "-ln(0.01 + temperature_spread)",
     "stuck_humidity": "-ln(0.01 + humidity_spread)",
     "reads_hot": "temperature_mean",
     "reads_cold": "-temperature_mean",
 }
 
-# The 95th percentile of a normal distribution, and the least deviation assumed of any level.
-_P95_IN_SIGMAS = 1.645
-_MIN_DEVIATION = 0.25
-
-# Spreads and means of fewer readings say nothing.
+# The least deviation assumed of a level, and the fewest readings that give a mean or spread.
+_MIN_DEVIATION = 0.3
 _MIN_READINGS = 10
 
 
@@ -42,92 +43,85 @@ def fault_scores(readings: DataFrame) -> DataFrame:
     ``fault_score`` adds up, as a root of squares, what the symptoms have beyond ``NOTABLE``.
     ``main_symptom`` is the strongest one and ``symptom_sigmas`` its score.
     """
-    failures = _failures()
-    profiles = materialize(_profiles(drop_incomplete(readings, ["sensor_id"]), failures))
-    scores = {name: _share_score(name) for name in failures} | {
-        name: _level_score(name) for name in _LEVELS
-    }
-    quantiles = (F.expr(f"percentile_approx({name}, array(0.5, 0.95)) AS {name}") for name in scores)
-    scored = profiles.withColumn("fleet", profiles.agg(F.struct(*quantiles)).scalar())
-    scored = scored.withColumns({name: F.zeroifnull(score) for name, score in scores.items()})
-    excess = " + ".join(f"pow(greatest({name} - {NOTABLE}D, 0), 2)" for name in scores)
-    symptoms = ", ".join(f"struct({name} AS sigmas, '{name}' AS name)" for name in scores)
-    ranked = scored.selectExpr("*", f"greatest({symptoms}) AS main").selectExpr(
-        "sensor_id",
-        f"sqrt({excess}) AS fault_score",
-        f"sqrt({excess}) >= {REPAIR - NOTABLE} AS needs_repair",
-        f"IF(main.sigmas >= {NOTABLE}, main.name, NULL) AS main_symptom",
-        "main.sigmas AS symptom_sigmas",
-        "readings",
-        "silent_hours",
+    flaws = _flaws()
+    profiles = _profiles(drop_incomplete(readings, ["sensor_id"]), flaws)
+    # After Anscombe's transform, luck gives any share of n readings a variance of 1 / (4n + 2).
+    shares = {name: f"asin(sqrt(({name} + 3 / 8) / (readings + 3 / 4)))" for name in flaws}
+    noise = dict.fromkeys(shares, "sqrt(1 / (4 * readings + 2))")
+    noise |= dict.fromkeys(_LEVELS, _MIN_DEVIATION)
+    symptoms = profiles.withColumns({name: F.expr(sql) for name, sql in (shares | _LEVELS).items()})
+    excess = " + ".join(f"pow(greatest({name} - {NOTABLE}, 0), 2)" for name in noise)
+    named = ", ".join(f"struct({name} AS sigmas, '{name}' AS name)" for name in noise)
+    ranked = (
+        _against_fleet(symptoms, noise)
+        .selectExpr("*", f"sqrt({excess}) AS fault_score", f"greatest({named}) AS main")
+        .selectExpr(
+            "sensor_id",
+            "fault_score",
+            f"fault_score >= {REPAIR - NOTABLE} AS needs_repair",
+            f"IF(main.sigmas >= {NOTABLE}, main.name, NULL) AS main_symptom",
+            "main.sigmas AS symptom_sigmas",
+            "readings",
+            "silent_hours",
+        )
     )
     order = [F.desc("fault_score"), F.desc("symptom_sigmas"), "sensor_id"]
     return with_ordinal(ranked, order).select("ordinal", *ranked.columns)
 
 
-def _failures() -> dict[str, Column]:
+def _flaws() -> dict[str, Column]:
     """What can be wrong with a single reading; a sensor's symptom is its share of such readings."""
     return {
         "wild_temperature": ~in_normal_range("temperatura"),
         "wild_humidity": ~in_normal_range("humedad"),
-        "off_the_map": ~COUNTRY.contains(*POSITION),
+        "off_the_map": ~domain.COUNTRY.contains(*POSITION),
         "missing_values": ~all_present(["event_epoch", *NORMAL_RANGES]),
         "wrong_clock": ~F.col("timely"),
-        "unknown_risk": ~F.col("nivel_riesgo").isin(*RISK_LEVELS).eqNullSafe(True),
-        "constant_alerts": is_alert(),
+        "unknown_risk": ~F.col("nivel_riesgo").isin(*domain.RISK_LEVELS).eqNullSafe(True),
+        "constant_alerts": domain.is_alert(),
     }
 
 
-def _profiles(readings: DataFrame, failures: dict[str, Column]) -> DataFrame:
-    """A row per sensor with a column per symptom. Levels ignore the values that count as wild."""
-    period = readings.agg(F.percentile_approx("event_epoch", [0.25, 0.75], 1000)).scalar()
+def _profiles(readings: DataFrame, flaws: dict[str, Column]) -> DataFrame:
+    """A row per sensor: its count of each flaw, and statistics of its plausible values."""
+    quartiles = readings.agg(F.percentile_approx("event_epoch", [0.25, 0.75], 1000)).scalar()
     # Tukey's outer fences reach a whole period before and after an evenly filled one.
-    timely = F.expr("event_epoch BETWEEN 4 * period[0] - 3 * period[1] AND 4 * period[1] - 3 * period[0]")
-    normal = {name: F.when(in_normal_range(name), F.col(name)) for name in NORMAL_RANGES}
+    timely = F.expr("event_epoch BETWEEN 4D * q[0] - 3D * q[1] AND 4D * q[1] - 3D * q[0]")
+    epoch = F.when(F.col("timely"), F.col("event_epoch"))
 
-    def if_enough(statistic, measure: str) -> Column:
-        return F.when(F.count(normal[measure]) >= _MIN_READINGS, statistic(normal[measure]))
+    def of_normal(statistic, measure: str) -> Column:
+        normal = F.when(in_normal_range(measure), F.col(measure))
+        return F.when(F.count(normal) >= _MIN_READINGS, statistic(normal))
 
     sensors = materialize(
-        readings.withColumn("period", period)
+        readings.withColumn("q", quartiles)
         .withColumn("timely", timely)
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("readings"),
-            F.expr("max(IF(timely, event_epoch, NULL)) AS last_epoch"),
-            F.hypot(*(if_enough(F.stddev, axis) for axis in POSITION)).alias("position_scatter"),
-            if_enough(F.avg, "temperatura").alias("temperature_mean"),
-            if_enough(F.stddev, "temperatura").alias("temperature_spread"),
-            if_enough(F.stddev, "humedad").alias("humidity_spread"),
-            *((F.count_if(failed) / F.count("*")).alias(name) for name, failed in failures.items()),
+            F.max(epoch).alias("last_epoch"),
+            ((F.max(epoch) - F.min(epoch)) / 3600).alias("active_hours"),
+            F.hypot(*(of_normal(F.stddev, axis) for axis in POSITION)).alias("position_scatter"),
+            of_normal(F.avg, "temperatura").alias("temperature_mean"),
+            of_normal(F.stddev, "temperatura").alias("temperature_spread"),
+            of_normal(F.stddev, "humedad").alias("humidity_spread"),
+            *(F.count_if(flawed).alias(name) for name, flawed in flaws.items()),
         )
     )
     # The present is when the more recent sensors last reported; a few fast clocks do not move it.
     now = sensors.agg(F.percentile_approx("last_epoch", 0.9)).scalar()
-    silent_hours = F.greatest(now - F.col("last_epoch"), F.lit(0)) / 3600
-    sensors = sensors.withColumn("silent_hours", F.when(F.isnotnull("last_epoch"), silent_hours))
-    return sensors.withColumns({name: F.expr(level) for name, level in _LEVELS.items()})
-
-
-def _level_score(name: str) -> Column:
-    median, deviation = _fleet_norm(name)
-    return F.expr(f"({name} - {median}) / greatest({deviation}, {_MIN_DEVIATION})")
-
-
-def _share_score(name: str) -> Column:
-    """As for a level, but allowing for luck: one bad reading in three proves less than 100 in 300.
-
-    The arcsine of the root of a share of n readings has a variance of 1 / 4n at any share.
-    """
-    own, median, high = (f"asin(sqrt({share}))" for share in (name, *_fleet_quantiles(name)))
-    between_sensors = f"pow(({high} - {median}) / {_P95_IN_SIGMAS}, 2)"
-    return F.expr(f"({own} - {median}) / sqrt({between_sensors} + 0.25 / readings)")
+    silent_seconds = F.greatest(now, "last_epoch") - F.col("last_epoch")
+    return sensors.withColumn("silent_hours", silent_seconds / 3600)
 
 
-def _fleet_quantiles(name: str) -> tuple[str, str]:
-    return f"fleet.{name}[0]", f"fleet.{name}[1]"
+def _against_fleet(symptoms: DataFrame, noise: dict[str, str | float]) -> DataFrame:
+    """Express each symptom in deviations, which combine the fleet's spread with its ``noise``."""
+    norms = ", ".join(f"percentile_approx({name}, array(0.5, 0.75)) AS {name}" for name in noise)
 
+    def sigmas(name: str) -> Column:
+        median = f"fleet.{name}[0]"
+        spread = f"(fleet.{name}[1] - {median}) / {QUARTILE_IN_SIGMAS}"
+        return F.expr(f"zeroifnull(({name} - {median}) / hypot({spread}, {noise[name]}))")
 
-def _fleet_norm(name: str) -> tuple[str, str]:
-    median, high = _fleet_quantiles(name)
-    return median, f"({high} - {median}) / {_P95_IN_SIGMAS}"
+    with_norms = symptoms.withColumn("fleet", symptoms.selectExpr(f"struct({norms})").scalar())
+    return with_norms.withColumns({name: sigmas(name) for name in noise})

@@ -44,7 +44,7 @@ def humidity_lines(readings: DataFrame) -> DataFrame:
 
 
 def impute_humidity(readings: DataFrame) -> DataFrame:
-    """The readings without humidity, with an estimate where temperature and department allow one."""
+    """The readings without humidity, estimated where temperature and department allow it."""
     lacking = readings.where("humedad IS NULL").select(
         "sensor_id", "event_epoch", "departamento", "temperatura"
     )

@@ -7,14 +7,11 @@ from atalaya.functions.labels import label_at, position_of
 from atalaya.functions.numeric import floor_div
 from atalaya.functions.temporal import SECONDS_PER_DAY, epoch_date
 from atalaya.operators.cleaning import drop_incomplete
-from atalaya.operators.medians import with_medians
+from atalaya.operators.medians import QUARTILE_IN_SIGMAS, with_medians
 from atalaya.operators.ordering import with_previous
 from atalaya.operators.sketches import distinct_cube
 from atalaya.plans.domain import RISK_LEVELS, is_alert
 
-# The median absolute deviation of a normal distribution, in standard deviations.
-_MAD_IN_SIGMAS = 0.6745
-
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -43,7 +40,7 @@ def temperature_outliers(readings: DataFrame, threshold: float = 3.5) -> DataFra
         ["sensor_id"],
         {"temp_median": F.col("temperatura"), "temp_mad": F.abs(deviation)},
     )
-    scored = centred.withColumn("score", F.try_divide(_MAD_IN_SIGMAS * deviation, "temp_mad"))
+    scored = centred.withColumn("score", F.try_divide(QUARTILE_IN_SIGMAS * deviation, "temp_mad"))
     return scored.where(F.abs("score") > threshold)
 
 
@@ -72,7 +69,7 @@ def risk_transitions(readings: DataFrame) -> DataFrame:
         .groupBy(F.col("previous.level").alias("from"), "level")
         .agg(
             F.count("*").alias("transitions"),
-            F.expr("avg(event_epoch - previous.event_epoch) AS mean_seconds"),
+            F.expr("avg(double(event_epoch) - previous.event_epoch) AS mean_seconds"),
         )
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from"))
@@ -96,8 +93,8 @@ def active_sensors(readings: DataFrame) -> DataFrame:
         .when(by_day, "day")
         .otherwise("all")
     )
-    cube = distinct_cube(dated, ["departamento", "fecha"], "sensor_id")
-    return cube.select(scope, "*").toDF("scope", "departamento", "fecha", "total_eventos", "sensors")
+    cube = distinct_cube(dated, ["departamento", "fecha"], "sensor_id").select(scope, "*")
+    return cube.toDF("scope", "departamento", "fecha", "total_eventos", "sensors")
 
 
 def climate_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:

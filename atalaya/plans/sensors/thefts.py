@@ -23,7 +23,8 @@ def alerts_vs_thefts_daily(readings: DataFrame, cleaned: DataFrame) -> DataFrame
         .agg(F.count("*").alias("total_eventos"), F.count_if(is_alert()).alias("alertas"))
     )
     # Reports span years and readings weeks, so most reports need not be shuffled.
-    on_those_days = lookup_join(dated(cleaned), events.select("fecha").distinct(), ["fecha"], "semi")
+    days = events.select("fecha").distinct()
+    on_those_days = lookup_join(dated(cleaned), days, ["fecha"], "semi")
     thefts = count_by(on_those_days, place_and_day, "total_hurtos")
     return events.join(thefts, place_and_day, "left").fillna({"total_hurtos": 0})
 

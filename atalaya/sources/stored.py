@@ -123,7 +123,7 @@ class StoredTable:
 
     def _current(self, folders: Sequence[_Folder]) -> DataFrame:
         """What the folders say last about each key, deletions included."""
-        stamped = StructType(list(self.schema)).add("_instalment", "long").add("_deleted", "boolean")
+        stamped = StructType([*self.schema]).add("_instalment", "long").add("_deleted", "boolean")
         rows = self.spark.read.schema(stamped).parquet(*(folder.path for folder in folders))
         if not self.keys or len(folders) == 1:
             return rows

@@ -88,7 +88,8 @@ class FolderTopic:
         )
         if self.starting_offsets == "earliest":
             return messages
-        ends = self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("skip_through"))
+        partitions = self.read(spark).groupBy("msg_partition")
+        ends = partitions.agg(F.max("msg_offset").alias("skip_through"))
         start = StoredTable(spark, f"{progress}/starting_offsets", ends.schema)
         if start.next_instalment() == 0:
             start.replace(ends)

@@ -32,7 +32,7 @@ class Feed:
     read: Callable[[], DataFrame] | None = None
 
     def start(self, progress: str, live: bool) -> StreamingQuery:
-        """Start or resume the feed, with its offsets and state in its own folder of ``progress``."""
+        """Start or resume the feed, with its offsets and state in a folder of ``progress``."""
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
         writer = self.writer.queryName(self.name).trigger(**trigger)
         return writer.option("checkpointLocation", f"{progress}/{self.name}").start()

@@ -14,19 +14,14 @@ from atalaya.streaming.windows import within_times_of
 
 
 def ranking_feed(
-    name: str,
-    counts: DataFrame,
-    output: str,
-    window: str,
-    keys: Sequence[str],
-    count: str,
-    limit: int,
+    name: str, counts: DataFrame, output: str, keys: Sequence[str], count: str, limit: int
 ) -> Feed:
-    """Keep the ``limit`` keys with the greatest streaming ``count`` in each ``window``.
+    """Keep the ``limit`` keys with the greatest ``count`` in each window of ``window_stats``.
 
     Counts only grow, so a key can enter a ranking only when its own count changes. Each trigger
     therefore ranks just the changed keys against the stored leaders.
     """
+    window = "window_start"
     columns = [window, "ordinal", *keys, count]
     schema = counts.withColumn("ordinal", F.lit(1)).select(columns).schema
     table = StoredTable(counts.sparkSession, f"{output}/{name}", schema, [window, "ordinal"])

@@ -72,8 +72,8 @@ class LocalRule:
 def rule_feed(name: str, events: DataFrame, output: str, rule: LocalRule) -> Feed:
     """Keep the events that match a rule in the stored table ``output/name``.
 
-    A match appears in the micro-batch that completes it, and is withdrawn if a late event breaks it.
-    The events themselves are kept beside it, in ``output/name_events``.
+    A match appears in the micro-batch that completes it, and is withdrawn if a late event breaks
+    it. The events themselves are kept beside it, in ``output/name_events``.
     """
     spark = events.sparkSession
     schema = events.schema
@@ -104,4 +104,5 @@ def _near(rows: DataFrame, arrivals: DataFrame, rule: LocalRule, slots: int) ->
     around = F.explode(F.sequence(slot - slots, slot + slots)).alias("_slot")
     wanted = arrivals.select(*rule.keys, around).distinct()
     in_range = rows.where(within_times_of(arrivals, rule.time, (slots + 1) * rule.reach))
-    return lookup_join(in_range.withColumn("_slot", slot), wanted, wanted.columns, "semi").drop("_slot")
+    slotted = in_range.withColumn("_slot", slot)
+    return lookup_join(slotted, wanted, wanted.columns, "semi").drop("_slot")

@@ -6,7 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.temporal import epoch_micros, from_instant, interval, to_instant, utc_timestamp
+from atalaya.functions.temporal import (
+    epoch_micros,
+    from_instant,
+    interval,
+    to_instant,
+    utc_timestamp,
+)
 
 
 def window_stats(

@@ -8,6 +8,7 @@ import io
 import random
 from datetime import UTC, datetime
 
+from atalaya.schemas import THEFT_REPORT
 from tests.support import message
 
 CAPITAL = ("CENTRO", "BOGOTÁ D.C.")
@@ -36,7 +37,7 @@ TIMES = [
 RISKS = [*["BAJO", "MEDIO", "ALTO", "CRITICO"] * 4, "alto", "CRÍTICO", "ALTO ", "", None]
 TYPES = ["HUMO", "HUMO", "HUMO", "CAÍDA", "CAÍDA", "humo", "", None]
 SENSORS = [1, 1, 1, 1, 2, 2, 3, 4, -5, None]
-HEADER = "DEPARTAMENTO,MUNICIPIO,FECHA_HECHO,HORA_HECHO,GENERO,GRUPO_ETARIO,ARMA_MEDIO,ZONA,CANTIDAD"
+HEADER = ",".join(THEFT_REPORT.names).upper()
 
 # Local midnight of the busiest day of thefts.
 MIDNIGHT = int(datetime(2024, 11, 20, 5, tzinfo=UTC).timestamp())
@@ -166,7 +167,8 @@ def sensor_messages() -> list[dict]:
         }
 
     unreadable = [None, b"", b"PING", b"42", b"[]", b"null", b"{}", b"\x80\xfe", b'{"sensor_id": 1']
-    rows = [message(0, pick(minutes) * 60 + pick([0, 0, 0, 30, 1e-6]), **payload()) for _ in range(400)]
+    seconds = [0, 0, 0, 30, 1e-6]
+    rows = [message(0, pick(minutes) * 60 + pick(seconds), **payload()) for _ in range(400)]
     rows += [message(0, 60 * pick(minutes), value) for value in unreadable]
     rows += [{**row, "msg_key": pick([None, b"OTRO"])} for row in rows[:30]]
     rows += [message(0, 492 * 60, b"PING")]

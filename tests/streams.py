@@ -43,7 +43,7 @@ class Rig:
         return rows_of(feed.read())
 
     def forget_last_commit(self, feed: str) -> None:
-        """Leave the progress as a crash would after the sink took a batch, so that it runs again."""
+        """Leave the progress as a crash would after the sink took a batch; it runs again."""
         commits = self.progress / feed / "commits"
         last = max(int(file.name) for file in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):

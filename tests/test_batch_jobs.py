@@ -77,7 +77,7 @@ def test_a_failing_batch_job_releases_its_cache(spark, tmp_path):
 
 
 def test_loading_reports_its_size(spark, tmp_path, log):
-    table = deliveries.load_reports(spark, delivery(tmp_path / "in", RECORDS), str(tmp_path / "out"))
+    table = deliveries.load_reports(spark, delivery(tmp_path / "in", RECORDS), f"{tmp_path}/out")
     assert table.schema == THEFT_REPORT
     assert "loaded 7 rows and 9 columns" in log.text
 

@@ -51,7 +51,8 @@ def test_a_file_loads_under_its_inferred_types(spark, tmp_path):
     ]
     lines = lines_of(spark, *texts)
     types = csv_files.infer_types(lines).orderBy("ordinal").collect()
-    assert [row.inferred_type for row in types] == "int bigint double date time string string".split()
+    names = [row.inferred_type for row in types]
+    assert names == ["int", "bigint", "double", "date", "time", "string", "string"]
     for table in (
         csv_files.read_csv_inferred(spark, write_csv_files(tmp_path, rows_of(lines))),
         csv_files.parse_lines_inferred(lines, file_id=1),

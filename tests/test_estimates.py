@@ -103,7 +103,7 @@ def test_the_sample_is_repeatable_weighted_and_balanced(spark, data_dir):
 
 def test_rows_of_rare_and_common_categories_are_equally_likely(spark):
     rows = spark.range(20_000).selectExpr("id div 10 AS stratum", "id % 10 AS seat")
-    rows = rows.selectExpr("*", "CASE WHEN seat = 0 THEN 'rare' WHEN seat < 8 THEN 'usual' END AS kind")
+    rows = rows.selectExpr("*", "IF(seat = 0, 'rare', IF(seat < 8, 'usual', NULL)) AS kind")
     drawn = stratified_sample(rows, ["stratum"], 3, F.col("seat"), ["kind"]).collect()
     assert set(Counter(row.stratum for row in drawn).values()) == {3}
     times_drawn = Counter(row.seat for row in drawn)

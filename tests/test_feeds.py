@@ -84,7 +84,8 @@ def test_copies_of_an_alert_are_recognised_after_a_restart(rig, odd_folder):
 
 def test_a_bounded_memory_of_copies_drops_those_within_it(rig):
     build = partial(alerts.distinct_alerts_feed, lateness="10 minutes")
-    found = rig.deliver(build, [reading(0, 0), reading(1, 5)], [reading(2, 60), reading(3, 9, sensor=2)])
+    rig.deliver(build, [reading(0, 0), reading(1, 5)])
+    found = rig.deliver(build, [reading(2, 60), reading(3, 9, sensor=2)])
     assert sorted(row[1] for row in found) == [1, 2]
 
 

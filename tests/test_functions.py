@@ -83,8 +83,8 @@ def test_timestamps_ignore_the_daylight_saving_of_the_session(spark):
 
 
 def test_great_circle_distance_along_the_equator(spark):
-    zero = F.lit(0.0)
-    found = evaluate(
-        spark, "double", [0.0, 1.0, 180.0], lambda east: geo.great_circle_km((zero, zero), (zero, east))
-    )
+    def from_origin(east):
+        return geo.great_circle_km((F.lit(0.0), F.lit(0.0)), (F.lit(0.0), east))
+
+    found = evaluate(spark, "double", [0.0, 1.0, 180.0], from_origin)
     assert found == pytest.approx({degrees: degrees * geo.KM_PER_DEGREE for degrees in found})

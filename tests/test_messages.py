@@ -29,6 +29,7 @@ def test_only_one_whole_json_object_is_readable(spark):
     values = [None, b"", b" ", b"42", b"null", b'[{"n": 1}]', b'{"n": 1', b'{"n": 1, "s": "a']
     values += [b'{"n": 1} x', b'{"n": 1}]', b'{"n": 1}, {}', b"{'n': 1}", b'{"n": 1, "x": NaN}']
     values += [b'{"n": 1, "s": "\xff"}']
+    values += [b'{"s": "\\u00c", "n": 1}', b'{"n": 1, "s": "a\n}']
     assert decoded(spark, values) == [UNREADABLE] * len(values)
 
 
@@ -43,7 +44,8 @@ def test_a_mistyped_member_nulls_only_itself(spark):
     assert decoded(spark, expected) == [(*members, True) for members in expected.values()]
 
 
-MEMBER = st.none() | st.booleans() | st.integers(-(2**32), 2**32) | st.floats(-1e30, 1e30) | st.text()
+NUMBER = st.integers(-(2**32), 2**32) | st.floats(-1e30, 1e30)
+MEMBER = st.none() | st.booleans() | NUMBER | st.text()
 OBJECT = st.fixed_dictionaries(
     {}, optional={"n": MEMBER, "x": MEMBER | st.lists(MEMBER), "s": st.text(), "other": MEMBER}
 )

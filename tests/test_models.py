@@ -25,7 +25,7 @@ QUERIES = named_queries()
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / negatives
 
 
 def spread(points, labels) -> float:
@@ -34,7 +34,7 @@ def spread(points, labels) -> float:
 
 
 def report(place, day=None, **others) -> dict:
-    return {"departamento": "D", "municipio": place, "genero": "G", "fecha_hecho": str(day), **others}
+    return dict(departamento="D", municipio=place, genero="G", fecha_hecho=str(day), **others)
 
 
 def test_the_armed_classifier_scores_every_later_report(spark, data_dir):
@@ -88,7 +88,8 @@ def test_the_forecast_beats_the_recent_mean(spark, scale):
 
 def test_the_forecast_does_not_see_the_days_that_it_predicts(spark):
     first_day, past = date(2024, 12, 4), odd_tables.theft_reports(500)
-    future = [("CENTRO", "M", "2024-12-06", None, "G")] * 50 + [("NUEVO", "M", "2024-12-04", "", "G")]
+    future = [("CENTRO", "M", "2024-12-06", None, "G")] * 50
+    future += [("NUEVO", "M", "2024-12-04", "", "G")]
     blind, informed = (
         forecast_daily_counts(clean(frame(spark, THEFT_REPORT, rows)), first_day).toArrow()
         for rows in (past, past + future)
@@ -102,7 +103,8 @@ def test_missing_humidity_lies_on_the_departments_line(spark, data_dir):
     columns = "sensor_id, event_epoch, departamento, temperatura, humedad"
     readings, training = exact_rows(data_dir, f"SELECT {columns} FROM sensor_readings"), {}
     for *_, department, temperature, humidity in readings:
-        if department is not None and 15 <= (temperature or 0) <= 35 and 40 <= (humidity or 0) <= 90:
+        normal = 15 <= (temperature or 0) <= 35 and 40 <= (humidity or 0) <= 90
+        if normal and department is not None:
             training.setdefault(department, []).append((temperature, humidity))
     lines = {
         department: np.poly1d(np.polyfit(*zip(*pairs), 1))
@@ -156,9 +158,10 @@ def test_outbreaks_are_found_and_a_national_surge_is_not_one(spark):
         for _ in range(count)
     ]
     rows += [report("unlisted", first)] * 99 + [report("T0", "sin fecha")] * 99
-    found = find_outbreaks(clean(frame(spark, THEFT_REPORT, rows)), frame(spark, MUNICIPALITY, towns))
+    cleaned = clean(frame(spark, THEFT_REPORT, rows))
+    found = find_outbreaks(cleaned, frame(spark, MUNICIPALITY, towns)).collect()
     assert_same_rows(
-        [(sorted(row.municipio_ids.split(",")), row.first_date, row.last_date) for row in found.collect()],
+        [(sorted(row.municipio_ids.split(",")), row.first_date, row.last_date) for row in found],
         [
             (["3", "4", "5"], first + timedelta(40), first + timedelta(42)),
             (["24"], first + timedelta(100), first + timedelta(100)),

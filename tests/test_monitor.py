@@ -52,7 +52,7 @@ def test_a_bounded_monitor_drops_late_messages_from_windows_but_not_from_alerts(
     rig = Rig(spark, tmp_path)
     rig.send(*([message(0, seconds, nivel_riesgo="ALTO")] for seconds in (600, 630, 20)))
     feeds = run(rig, bounded=True)
-    assert [row[:4] for row in rows_of(feeds[monitor.BY_TYPE].read())] == [(at(600), at(660), None, 2)]
+    assert rows_of(feeds[monitor.BY_TYPE].read()) == [(at(600), at(660), None, 2, None, None)]
     assert feeds[monitor.ALERTS].read().count() == 3
 
 
@@ -60,7 +60,8 @@ def test_live_feeds_all_stop_when_one_ends(spark, tmp_path):
     rig = Rig(spark, tmp_path)
     feeds = [replace(feed, interval="200 milliseconds") for feed in three_feeds(rig)]
     with ThreadPoolExecutor() as pool:
-        running, deadline = pool.submit(run_feeds, feeds, str(rig.progress), True), time.time() + 120
+        running = pool.submit(run_feeds, feeds, str(rig.progress), live=True)
+        deadline = time.time() + 120
         rig.send([message(0, 0, nivel_riesgo="ALTO")])
         while len(list(rig.progress.glob("*/commits/0"))) < 3 and time.time() < deadline:
             time.sleep(0.2)
@@ -134,7 +135,8 @@ def test_a_broker_topic_starts_at_the_latest_offsets_and_tolerates_loss():
 
 
 def test_the_connectors_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    position = "topic string, partition int, offset bigint"
+    schema = f"key binary, value binary, {position}, timestamp timestamp"
     records = frame(spark, schema, [(b"k", b"v", "sensors", 3, 9, at(1).replace(tzinfo=UTC))])
     messages = from_kafka_records(records)
     assert messages.schema == MESSAGE

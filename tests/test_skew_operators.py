@@ -1,4 +1,4 @@
-"""Operators that split large groups, against plain Python, with limits so low that they do split."""
+"""Operators that split large groups, against plain Python, with limits low enough to split."""
 
 import random
 import statistics
@@ -48,7 +48,8 @@ def test_running_totals_carry_across_blocks(rows, as_if_large):
 @pytest.mark.parametrize("block_width", [None, 1, 9, 200])
 def test_previous_rows_are_found_across_short_and_empty_blocks(rows, as_if_large, block_width):
     block = block_width and floor_div("position", block_width)
-    found = ordering.with_previous(rows, ["key"], ["position"], F.col("value"), ["one", "two"], block)
+    names = ["one_back", "two_back"]
+    found = ordering.with_previous(rows, ["key"], ["position"], F.col("value"), names, block)
     expected = []
     for group in groups_in_order():
         values = [None, None, *(value for *_, value in group)]

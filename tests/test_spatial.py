@@ -62,7 +62,8 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
 
 def test_a_claimant_is_not_held_back_by_one_that_lost(spark):
     claims = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c"), (5, "d")]
-    served = graph.first_without_overlap(frame(spark, "who int, item string", claims), "who", ["item"])
+    table = frame(spark, "who int, item string", claims)
+    served = graph.first_without_overlap(table, "who", ["item"])
     assert_same_rows(served, [(1,), (3,), (5,)])
 
 
