@@ -136,7 +136,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check delivered CSV files, quarantine bad records, and print a line per file."""
-    print_table(deliveries.validate_deliveries(*_deliveries(spark, args), args.output))
+    print_table(deliveries.validate_deliveries(*_deliveries(spark, args), args.output).report)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:

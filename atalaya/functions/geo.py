@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from atalaya.functions import ColumnOrName, as_column
 
 EARTH_RADIUS_KM = 6371.0
-KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
 
 Position = tuple[ColumnOrName, ColumnOrName]
 
@@ -29,6 +28,17 @@ class Box:
         return within_parallels & as_column(longitude).between(self.west, self.east)
 
 
+def unit_vector(position: Position) -> dict[str, Column]:
+    """The ``x``, ``y`` and ``z`` of a (latitude, longitude) pair on a sphere of radius 1."""
+    latitude, longitude = map(F.radians, position)
+    from_axis = F.cos(latitude)
+    return {
+        "x": from_axis * F.cos(longitude),
+        "y": from_axis * F.sin(longitude),
+        "z": F.sin(latitude),
+    }
+
+
 def haversine(origin: Position, target: Position) -> Column:
     """A value from 0 to 1 that rises with the distance between two (latitude, longitude) pairs."""
     lat_a, lon_a, lat_b, lon_b = map(as_column, (*origin, *target))

@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from atalaya.functions import array_literal, computed_once
 from atalaya.operators.frequency import count_by
+from atalaya.operators.joins import lookup_join
 from atalaya.sources.scratch import materialize
 
 # Hashing fixes the size of the model, however many categories there are, and needs no dictionary.
@@ -22,11 +24,13 @@ _PRIOR_ROWS = 4.0
 
 @dataclass(frozen=True)
 class Classifier:
-    """A logistic model with a weight per hash bucket of its named features."""
+    """A logistic model with a weight per hash bucket of its named features, and optionally a table
+    of ``offsets`` to the log-odds of single individuals."""
 
     features: Mapping[str, Column]
     intercept: float
     weights: Sequence[float]
+    offsets: DataFrame | None = None
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Add the probability of the outcome, to a table or a stream. Unseen values are neutral.
@@ -34,12 +38,25 @@ class Classifier:
         The weights are looked up in a plain expression, which needs no vectors and stays in
         compiled code. ``hash`` puts a bigint in the same bucket as ``HashingTF`` did in training.
         """
-        size = F.lit(len(self.weights))
+        size, rows = F.lit(len(self.weights)), df
         buckets = (F.pmod(F.hash(token), size) for token in _tokens(self.features).values())
         log_odds = sum((F.col("_weights")[bucket] for bucket in buckets), self.intercept)
-        weighted = df.withColumn("_weights", computed_once(array_literal(self.weights, "double")))
+        if self.offsets is not None:
+            rows = lookup_join(df, self.offsets, self.offsets.columns[:-1], "left")
+            log_odds += F.zeroifnull("_offset")
+        weighted = rows.withColumn("_weights", computed_once(array_literal(self.weights, "double")))
         return weighted.select(*df.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
+    def with_offsets(self, df: DataFrame, individual: Sequence[str], outcome: Column) -> Self:
+        """Also learn how far each individual strays from the model, by one penalised Newton step.
+
+        This is for keys that grow with the data, which would drown each other in hash buckets.
+        """
+        scored = replace(self, offsets=None).score(df.where(outcome.isNotNull()), "_p")
+        surprise, certainty = outcome.cast("double") - F.col("_p"), F.expr("_p * (1 - _p)")
+        offset = F.sum(surprise) / (F.sum(certainty) + _PRIOR_ROWS)
+        return replace(self, offsets=scored.groupBy(*individual).agg(offset.alias("_offset")))
+
 
 def fit_classifier(
     df: DataFrame, features: Mapping[str, Column], outcome: Column, buckets: int = HASH_BUCKETS

@@ -1,12 +1,13 @@
 """How categories occur together: cross tables, association, subtotals and rules."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 from itertools import combinations
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.functions.numeric import exact_product, percent
@@ -122,6 +123,14 @@ def outcome_rules(
     outcome at least ``lift`` times as likely. Both are compared exactly.
     """
     finest = materialize(count_by(df.where(F.isnotnull(outcome)), [*conditions, outcome]))
+    rows = finest.agg(F.sum("total")).first()[0] or 0
+    enough = math.ceil(support * rows)
+    # An outcome that is rare overall has no rule, so all those count together, under null. That
+    # leaves at most 1 / support outcomes beside any conditions.
+    common = F.col("_with_outcome") >= enough
+    pooled = with_total(finest, [outcome], "_with_outcome").withColumns(
+        {name: F.when(common, F.col(name)) for name in (outcome, "_with_outcome")}
+    )
     subsets = [
         [*subset, outcome]
         for size in range(1, len(conditions) + 1)
@@ -129,16 +138,18 @@ def outcome_rules(
     ]
     fixes_null = reduce(or_, ((F.grouping(name) == 0) & F.isnull(name) for name in conditions))
     rules = (
-        finest.groupingSets(subsets, *conditions, outcome)
-        .agg(F.sum("total").alias("total"), fixes_null.alias("_fixes_null"))
+        pooled.groupingSets(subsets, *conditions, outcome)
+        .agg(
+            F.sum("total").alias("total"),
+            F.max("_with_outcome").alias("_with_outcome"),
+            fixes_null.alias("_fixes_null"),
+        )
         .where("NOT _fixes_null")
+        .withColumn("_matching", F.sum("total").over(Window.partitionBy(*conditions)))
     )
-    rules = with_total(rules, conditions, "_matching")
-    rules = with_total(rules, [outcome], "_with_outcome", source=finest)
-    rules = with_total(rules, [], "_all", source=finest)
-    observed = exact_product("total", "_all")
+    observed = exact_product("total", F.lit(rows))
     by_chance = exact_product("_matching", "_with_outcome")
-    frequent = F.col("total") * support.denominator >= F.col("_all") * support.numerator
+    frequent = F.col("total") >= enough
     marked = observed * lift.denominator >= by_chance * lift.numerator
     return rules.where(frequent & marked).select(
         *conditions,

@@ -5,6 +5,7 @@ Null is a category like any other.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +61,17 @@ def with_total(
 
 
 def tally(
-    df: DataFrame, facets: Mapping[str, Sequence[str]], groups: Sequence[str] = ()
+    df: DataFrame,
+    facets: Mapping[str, Sequence[str]],
+    groups: Sequence[str] = (),
+    few_combinations: bool = True,
 ) -> DataFrame:
     """Count by several named sets of columns in one pass over the rows.
 
     Gives ``groups``, ``facet``, the set's values as text in ``value_1``, ``value_2``, ... (null
-    where the set is shorter than the longest) and ``total``. Rows are first counted by all the
-    columns together, so it is those counts that are copied once per set.
+    where the set is shorter than the longest) and ``total``. With ``few_combinations``, rows are
+    first counted by all the columns together, and only those counts are copied once per set. Turn
+    it off if a task would see nearly as many combinations as rows, since they would be shuffled.
     """
     width = max(1, *map(len, facets.values()))
     values = [f"value_{position}" for position in range(1, width + 1)]
@@ -74,11 +79,11 @@ def tally(
     for name, columns in facets.items():
         padded = [f"`{column}`" for column in columns] + ["NULL"] * (width - len(columns))
         cells += [F.lit(name), *(F.expr(f"string({column})") for column in padded)]
-    used = dict.fromkeys([*groups, *(column for columns in facets.values() for column in columns)])
+    used = list(dict.fromkeys(chain(groups, *facets.values())))
+    weighted = count_by(df, used) if few_combinations else df.selectExpr(*used, "1L AS total")
     stacked = F.stack(F.lit(len(facets)), *cells).alias("facet", *values)
     return (
-        count_by(df, list(used))
-        .select(*groups, stacked, "total")
+        weighted.select(*groups, stacked, "total")
         .groupBy(*groups, "facet", *values)
         .agg(F.sum("total").alias("total"))
     )

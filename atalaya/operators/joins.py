@@ -24,22 +24,33 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+class Lookup:
+    """A table with few rows per key, computed once and measured, for joining to many rows.
+
+    Within the session's broadcast limit, the many rows are not shuffled at all; adaptive execution
+    would find that out only after shuffling them. Beyond it, their busiest keys are salted. A
+    stream cannot be searched for busy keys in advance, so there adaptive execution splits them.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table = materialize(table)
+        self.keys = keys
+        self.is_small = _size_in_bytes(self.table) <= broadcast_limit(table.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An ``inner``, ``left``, ``semi`` or ``anti`` join, in which null equals null."""
+        if self.is_small:
+            return join_groups(rows, F.broadcast(self.table), self.keys, how)
+        if rows.isStreaming:
+            return join_groups(rows, self.table.hint("merge"), self.keys, how)
+        return _salted_join(rows, self.table, self.keys, how)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a table that has few rows per key; null equals null.
-
-    The table is computed once and measured. Within the session's broadcast limit, ``rows`` are not
-    shuffled at all; adaptive execution would find that out only after shuffling them. Beyond it,
-    the busiest keys are salted. A stream cannot be searched for busy keys in advance, so there
-    adaptive execution splits them. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
-    """
-    table = materialize(table)
-    if _size_in_bytes(table) <= broadcast_limit(table.sparkSession):
-        return join_groups(rows, F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        return join_groups(rows, table.hint("merge"), keys, how)
-    return _salted_join(rows, table, keys, how)
+    """Join the rows to a ``Lookup`` that is used only once."""
+    return Lookup(table, keys).join(rows, how)
 
 
 def split_crowded(

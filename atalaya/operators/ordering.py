@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from atalaya.functions import ColumnOrName
+from atalaya.functions import ColumnOrName, as_column
 from atalaya.operators.joins import join_groups
 from atalaya.sources.scratch import materialize
 
@@ -41,14 +41,16 @@ def with_running_totals(
     earlier = _rows_up_to(-1, groups, ["_block"])
     everywhere = _rows_up_to(Window.unboundedFollowing, groups, ["_block"])
     carried = sums.withColumns(
-        {name: F.zeroifnull(F.sum(name).over(earlier)) for name in running}
+        {name: F.sum(name).over(earlier) for name in running}
         | {name: F.sum(name).over(everywhere) for name in overall}
     )
-    so_far = _rows_up_to(0, block_keys, order)
+    values = {name: as_column(value) for name, value in running.items()}
+    so_far = _rows_up_to(0, block_keys, ["_own", *order])
     return (
-        join_groups(blocks, carried, block_keys)
-        .withColumns({name: F.col(name) + F.sum(running[name]).over(so_far) for name in running})
-        .drop("_block")
+        _behind_carried(blocks.withColumns(values), carried)
+        .withColumns({name: F.sum(name).over(so_far) for name in (*running, *overall)})
+        .where("_own")
+        .drop("_block", "_own")
     )
 
 
@@ -114,11 +116,22 @@ def with_earlier_max(
     ``block`` numbers bounded runs of consecutive rows, in rising order.
     """
     blocks, block_keys = df.withColumn("_block", block), [*groups, "_block"]
-    maxima = blocks.groupBy(block_keys).agg(F.max(value).alias("_max"))
-    carried = maxima.withColumn("_max", F.max("_max").over(_rows_up_to(-1, groups, ["_block"])))
-    local = blocks.withColumn(name, F.max(value).over(_rows_up_to(-1, block_keys, order)))
-    joined = join_groups(local, carried, block_keys)
-    return joined.withColumn(name, F.greatest(name, "_max")).drop("_block", "_max")
+    maxima = blocks.groupBy(block_keys).agg(F.max(value).alias(value))
+    carried = maxima.withColumn(value, F.max(value).over(_rows_up_to(-1, groups, ["_block"])))
+    return (
+        _behind_carried(blocks, carried)
+        .withColumn(name, F.max(value).over(_rows_up_to(-1, block_keys, ["_own", *order])))
+        .where("_own")
+        .drop("_block", "_own")
+    )
+
+
+def _behind_carried(blocks: DataFrame, carried: DataFrame) -> DataFrame:
+    """Give each block one more row, which stands for all earlier blocks; ``_own`` sorts it first.
+
+    It travels with the block's own shuffle, where a join would need a second one.
+    """
+    return blocks.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
 
 
 def _rows_up_to(last: int, groups: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:

@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.temporal import interval, time_slot
-from atalaya.operators.joins import join_groups, lookup_join
+from atalaya.functions.temporal import MICROSECOND, epoch_micros, time_slot
+from atalaya.operators.joins import lookup_join
+from atalaya.operators.ordering import top_within
 
 
 def confirmed_events(
@@ -15,33 +16,29 @@ def confirmed_events(
 ) -> DataFrame:
     """The events that meet ``claim`` and have an event of another ``source`` within ``reach``.
 
-    A self-join would pair all events of a busy key. Instead, time is cut into slots of ``reach``. A
-    slot with two sources confirms all its events. A slot with one needs just two times from other
-    sources: the last in the slot before and the first in the slot after.
+    A self-join would pair all events of a busy key. Instead, time is cut into slots of ``reach``,
+    and each slot gets at most six witnesses: two sources of its own, the last two of the slot
+    before and the first two of the slot after. Of two sources one is not the claimant's, so if any
+    event confirms a claim, a witness does.
     """
-    slot_keys = [*keys, "_slot"]
+    slot_keys, micros = [*keys, "_slot"], epoch_micros(time)
     slotted = events.withColumn("_slot", time_slot(time, reach))
-    slots = slotted.groupBy(slot_keys).agg(
-        F.min(source).alias("_source"), (F.min(source) < F.max(source)).alias("_shared")
-    )
-    spans = slotted.groupBy(*slot_keys, source).agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last")
-    )
-    offered = spans.selectExpr(
-        *keys,
-        source,
-        "stack(2, _slot + 1, _last, NULL, _slot - 1, NULL, _first) AS (_slot, _before, _after)",
-    )
-    foreign = F.col(source) != F.col("_source")
-    evidence = (
-        join_groups(slots, offered, slot_keys, "left")
-        .groupBy(*slot_keys, "_shared")
-        .agg(
-            F.max(F.when(foreign, F.col("_before"))).alias("_before"),
-            F.min(F.when(foreign, F.col("_after"))).alias("_after"),
+    offers = (
+        slotted.groupBy(*slot_keys, source)
+        .agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"))
+        .selectExpr("*", "explode(array(-1, 0, 1)) AS _step")
+        .selectExpr(
+            *keys, source, "_step", "_slot + _step AS _slot", "IF(_step > 0, _last, _first) AS _at"
         )
     )
-    moment, limit = F.col(time), interval(reach)
-    close = (F.col("_before") >= moment - limit) | (F.col("_after") <= moment + limit)
-    claims = lookup_join(slotted.where(claim), evidence, slot_keys)
-    return claims.where(F.col("_shared") | close).select(events.columns)
+    closest = top_within(offers, [*slot_keys, "_step"], [F.expr("-_step * _at"), source], limit=2)
+    witnesses = closest.groupBy(slot_keys).agg(
+        F.collect_list(F.struct(source, "_at")).alias("_witnesses")
+    )
+
+    def confirms(witness: Column) -> Column:
+        in_reach = F.abs(witness["_at"] - micros) <= reach // MICROSECOND
+        return (witness[source] != F.col(source)) & in_reach
+
+    claims = lookup_join(slotted.where(claim), witnesses, slot_keys)
+    return claims.where(F.exists("_witnesses", confirms)).select(events.columns)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atalaya.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, Box, great_circle_km, haversine
+from atalaya.functions.geo import EARTH_RADIUS_KM, Box, great_circle_km, haversine, unit_vector
 from atalaya.functions.numeric import floor_div
 from atalaya.operators.graph import connected_components
 from atalaya.operators.joins import lookup_join
@@ -17,6 +17,9 @@ CELL = ("cell_row", "cell_col")
 # Each level of the nearest-site index cuts a cell into this many rows and columns.
 _SPLIT = 4
 
+# More than the rounding error of a dot product of unit vectors.
+_ROUNDING = 1e-14
+
 
 def with_grid_cell(df: DataFrame, position: tuple[str, str], cells_per_degree: int) -> DataFrame:
     """Add ``cell_row`` and ``cell_col``: the scaled coordinates, rounded toward minus infinity."""
@@ -63,7 +66,7 @@ def with_region(cells: DataFrame, tile_side: int = 256) -> DataFrame:
 
 
 def with_nearest_site(
-    points: DataFrame, sites: DataFrame, position: tuple[str, str], area: Box, levels: int = 3
+    points: DataFrame, sites: DataFrame, position: tuple[str, str], area: Box, levels: int = 4
 ) -> DataFrame:
     """Add the nearest row of ``sites``, however far, as the struct ``site``, and its ``km``.
 
@@ -97,12 +100,7 @@ def nearest_neighbours(
     Gives ``centre``, ``site_id``, ``km`` and ``ordinal`` from 1. Sites meet only in adjoining cubes
     of a three-dimensional grid, which has no seam at the poles or the date line.
     """
-    latitude, longitude = map(F.radians, position)
-    axes = {
-        "_x": F.cos(latitude) * F.cos(longitude),
-        "_y": F.cos(latitude) * F.sin(longitude),
-        "_z": F.sin(latitude),
-    }
+    axes = unit_vector(position)
     cubes = {name: F.floor(axis * (EARTH_RADIUS_KM / radius_km)) for name, axis in axes.items()}
     located = sites.select(site_id, *position).withColumns(cubes)
     centres = located.toDF("centre", "_latitude", "_longitude", *axes)
@@ -121,30 +119,29 @@ def _steps(first: int, last: int) -> Column:
 def _candidate_sites(
     sites: DataFrame, position: tuple[str, str], area: Box, levels: int
 ) -> DataFrame:
-    """For each cell, the sites that are at most its diagonal further from its middle than the best.
+    """For each cell, the sites that the one nearest to its middle does not beat all over the cell.
 
-    By the triangle inequality no other site is nearest to any point of the cell. A cell inherits
-    its parent's candidates, so the lists shrink as the cells multiply.
+    A site ``b`` beats a site ``s`` wherever the dot product with ``b - s`` is positive, and within
+    a cell that product moves by at most the cell's radius times ``|b - s|``. A cell inherits its
+    parent's candidates, so the lists shrink as the cells multiply.
     """
     candidates = sites.selectExpr("0L AS cell_row", "0L AS cell_col", "struct(*) AS site")
-    site_position = tuple(f"site.{axis}" for axis in position)
+    candidates = candidates.withColumns(unit_vector([f"site.{axis}" for axis in position]))
+    apart = "sqrt(pow(best.x - x, 2) + pow(best.y - y, 2) + pow(best.z - z, 2))"
     for level in range(1, levels + 1):
         height = (area.north - area.south) / _SPLIT**level
         width = (area.east - area.west) / _SPLIT**level
+        radius = math.radians(math.hypot(height, width) / 2)
         middle = (
-            (F.col("cell_row") + 0.5) * height + area.south,
-            (F.col("cell_col") + 0.5) * width + area.west,
+            F.expr(f"(cell_row + 0.5D) * {height}D + {area.south}"),
+            F.expr(f"(cell_col + 0.5D) * {width}D + {area.west}"),
         )
-        diagonal_km = math.hypot(height, width) * KM_PER_DEGREE
         candidates = (
             candidates.withColumn("part", _steps(0, _SPLIT**2 - 1))
-            .selectExpr(
-                f"cell_row * {_SPLIT} + part div {_SPLIT} AS cell_row",
-                f"cell_col * {_SPLIT} + part % {_SPLIT} AS cell_col",
-                "site",
-            )
-            .withColumn("km", great_circle_km(middle, site_position))
-            .withColumn("best_km", F.min("km").over(Window.partitionBy(*CELL)))
-            .where(F.col("km") <= F.col("best_km") + diagonal_km)
+            .withColumn("cell_row", F.expr(f"cell_row * {_SPLIT} + part div {_SPLIT}"))
+            .withColumn("cell_col", F.expr(f"cell_col * {_SPLIT} + part % {_SPLIT}"))
+            .withColumn("dot", sum(F.col(axis) * at for axis, at in unit_vector(middle).items()))
+            .withColumn("best", F.expr("max(struct(dot, x, y, z))").over(Window.partitionBy(*CELL)))
+            .where(f"best.dot - dot <= {radius}D * {apart} + {_ROUNDING}")
         )
     return candidates.groupBy(*CELL).agg(F.sort_array(F.collect_list("site")).alias("_candidates"))

@@ -48,7 +48,8 @@ def run_batch_analysis(
     log.info("cleaned table: %d columns\n%s", len(enriched.columns), enriched.schema.treeString())
     reports.log_previews(kept(enriched))
     flagged = enriched.withColumn("complete", all_present(REQUIRED))
-    with cached(tally(flagged, reports.FACETS, groups=["complete"])) as everything:
+    everything = tally(flagged, reports.FACETS, groups=["complete"], few_combinations=False)
+    with cached(everything):
         rows_read, rows_kept = _rows_read_and_kept(everything)
         log_row_counts(rows_read, rows_kept)
         counts = everything.where("complete").drop("complete")

@@ -5,6 +5,7 @@ Deliveries are either plain files, or two tables: ``schemas.CSV_FILE`` lists the
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from atalaya.operators.joins import lookup_join
 from atalaya.plans.incidents.preparation import REQUIRED, clean
 from atalaya.schemas import CSV_FILE, CSV_LINE, THEFT_REPORT
 from atalaya.sources import csv_files
-from atalaya.sources.scratch import cached, materialize
+from atalaya.sources.scratch import materialize
 from atalaya.sources.stored import StoredTable, store
 from atalaya.streaming.feeds import Feed, upsert_feed
 
@@ -71,26 +72,42 @@ def classify_records(lines: DataFrame) -> DataFrame:
     return csv_files.split_lines(lines, THEFT_REPORT.names).withColumn("reason", reason)
 
 
-def validate_deliveries(files: DataFrame, lines: DataFrame, output: str) -> DataFrame:
-    """Check the listed files against the declared schema, and return a report per file.
+class Validation(NamedTuple):
+    """The typed good records, the others with their text and reason, and a report per file."""
 
-    Good records go to the typed stored table ``output/accepted``; each other one goes to
-    ``output/quarantine`` with its file, line number, text and reason. The report counts what those
-    two tables hold.
+    accepted: DataFrame
+    quarantine: DataFrame
+    report: DataFrame
+
+
+def validate_deliveries(files: DataFrame, lines: DataFrame, output: str) -> Validation:
+    """Check the listed files against the declared schema, and set the bad records aside.
+
+    One pass writes the stored table ``output``. Its folder ``part=accepted`` holds the good records
+    under the declared types, and ``part=quarantine`` each other one with its file, line number,
+    text and reason. The report counts what was stored.
     """
-    with cached(classify_records(lookup_join(lines, files, ["file_id"]))) as records:
-        good = csv_files.with_types(records.where("reason = 'accepted'"), THEFT_REPORT)
-        bad = records.where("reason != 'accepted'")
-        accepted = store(good.select(*_LINE_ID, *THEFT_REPORT.names), f"{output}/accepted")
-        quarantine = store(
-            bad.select("file_name", *_LINE_ID, "line_text", "reason"), f"{output}/quarantine"
-        )
-    declared = matches("header", "(?i)" + ",".join(THEFT_REPORT.names))
-    findings = (
-        quarantine.select("file_id", "reason")
-        .union(accepted.selectExpr("file_id", "'accepted'"))
-        .union(csv_files.headers(lines).where(declared).selectExpr("file_id", "'good_header'"))
+    records = classify_records(lookup_join(lines, files, ["file_id"]))
+    sorted_out = csv_files.with_types(records, THEFT_REPORT).selectExpr(
+        "file_name",
+        *_LINE_ID,
+        *THEFT_REPORT.names,
+        "IF(reason = 'accepted', NULL, line_text) AS line_text",
+        "reason",
+        "IF(reason = 'accepted', 'accepted', 'quarantine') AS part",
+    )
+    stored = store(sorted_out, output, partition_by=["part"])
+    return Validation(
+        accepted=stored.where("part = 'accepted'").select(*_LINE_ID, *THEFT_REPORT.names),
+        quarantine=stored.where("part = 'quarantine'").drop("part", *THEFT_REPORT.names),
+        report=_report_per_file(files, lines, stored),
     )
+
+
+def _report_per_file(files: DataFrame, lines: DataFrame, classified: DataFrame) -> DataFrame:
+    declared = matches("header", "(?i)" + ",".join(THEFT_REPORT.names))
+    good_headers = csv_files.headers(lines).where(declared).selectExpr("file_id", "'good_header'")
+    findings = classified.select("file_id", "reason").union(good_headers)
     classes = (*FLAWS, "accepted")
     counts = findings.groupBy("file_id").agg(
         *(F.expr(f"count_if(reason = '{name}') AS {name}") for name in ("good_header", *classes))
@@ -125,7 +142,7 @@ class DeliveredReports:
         if self._table.next_instalment() == 0:
             fresh = materialize(_latest_per_name(offered))
         else:
-            receipts = self._receipts()
+            receipts = _receipts(self._table.read())
             latest = _latest_per_name(offered.union(receipts))
             fresh = materialize(latest.join(receipts, "file_id", "anti").select(CSV_FILE.names))
         if not fresh.isEmpty():
@@ -142,12 +159,11 @@ class DeliveredReports:
         """Rewrite the table without its superseded deliveries, which readers otherwise skip."""
         self._table.replace(self._current())
 
-    def _receipts(self) -> DataFrame:
-        return self._table.read().where("line_no IS NULL").select(CSV_FILE.names)
-
     def _current(self) -> DataFrame:
-        latest = _latest_per_name(self._receipts()).select("file_id")
-        return lookup_join(self._table.read(), latest, ["file_id"], "semi")
+        stored = self._table.read()
+        receipts = _receipts(stored)
+        superseded = receipts.join(_latest_per_name(receipts), "file_id", "anti").select("file_id")
+        return lookup_join(stored, superseded, ["file_id"], "anti")
 
 
 def monthly_counts_feed(reports: DataFrame, output: str) -> Feed:
@@ -160,6 +176,10 @@ def monthly_counts_feed(reports: DataFrame, output: str) -> Feed:
     return upsert_feed("monthly_counts", counts, output, keys)
 
 
+def _receipts(stored: DataFrame) -> DataFrame:
+    return stored.where("line_no IS NULL").select(CSV_FILE.names)
+
+
 def _latest_per_name(deliveries: DataFrame) -> DataFrame:
     latest = F.max(F.struct("received_at", "file_id")).alias("latest")
     return (

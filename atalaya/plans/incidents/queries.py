@@ -73,7 +73,7 @@ def incident_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame
 def incident_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file, quarantine its bad records, and count them by flaw."""
     output = scratch_folder(spark, "validation")
-    return deliveries.validate_deliveries(*_deliveries(spark, data_dir), output)
+    return deliveries.validate_deliveries(*_deliveries(spark, data_dir), output).report
 
 
 def incident_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

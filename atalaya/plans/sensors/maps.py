@@ -19,13 +19,19 @@ def on_map(readings: DataFrame) -> DataFrame:
 
 def location_check(readings: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Per sensor and nearest municipality: the readings, and those that name another place."""
-    centres = drop_incomplete(municipalities, POSITION).select("municipio_id", *PLACE, *POSITION)
-    located = spatial.with_nearest_site(on_map(readings), centres, POSITION, COUNTRY)
-    names_it = F.expr("departamento <=> site.departamento AND municipio <=> site.municipio")
-    return located.groupBy("sensor_id", "site.municipio_id").agg(
-        F.count("*").alias("readings"),
-        F.count_if(~names_it).alias("named_otherwise"),
-        F.avg("km").alias("mean_km"),
+    centres = drop_incomplete(municipalities, POSITION).select("municipio_id", *POSITION)
+    names = municipalities.select("municipio_id", F.struct(*PLACE).alias("nearest"))
+    return (
+        spatial.with_nearest_site(on_map(readings), centres, POSITION, COUNTRY)
+        .groupBy("sensor_id", "site.municipio_id", F.struct(*PLACE).alias("named"))
+        .agg(F.count("*").alias("total"), F.sum("km").alias("km"))
+        .join(names, "municipio_id")
+        .groupBy("sensor_id", "municipio_id")
+        .agg(
+            F.expr("sum(total) AS readings"),
+            F.expr("sum(IF(named = nearest, 0, total)) AS named_otherwise"),
+            F.expr("sum(km) / sum(total) AS mean_km"),
+        )
     )
 
 

@@ -12,18 +12,19 @@ from atalaya.plans.domain import RISK_LEVELS, in_normal_range, is_alert
 def score_alerts(readings: DataFrame, first_epoch: int) -> DataFrame:
     """The readings from ``first_epoch`` on with ``p_alert``, learnt from the earlier ones.
 
-    The model never sees the risk level, so it also scores readings without a usable one.
+    The model sees the event's type, zone and hour, and each sensor's own record. It never sees the
+    scored reading's risk level, so it also scores readings without a usable one.
     """
     features = {
         "type": F.upper(F.trim("tipo_evento")),
         "zone": F.upper(F.trim("zona")),
         "hour": F.pmod(floor_div("event_epoch", 3600), F.lit(24)),
-        "sensor": F.col("sensor_id"),
     }
     outcome = F.when(F.col("nivel_riesgo").isin(*RISK_LEVELS), is_alert())
-    epoch = F.col("event_epoch")
-    classifier = fit_classifier(readings.where(epoch < first_epoch), features, outcome)
-    scored = classifier.score(readings.where(epoch >= first_epoch), "p_alert")
+    earlier = readings.where(F.col("event_epoch") < first_epoch)
+    classifier = fit_classifier(earlier, features, outcome, buckets=2**12)
+    classifier = classifier.with_offsets(earlier, ["sensor_id"], outcome)
+    scored = classifier.score(readings.where(F.col("event_epoch") >= first_epoch), "p_alert")
     return scored.select("sensor_id", "event_epoch", "tipo_evento", "nivel_riesgo", "p_alert")
 
 

@@ -5,10 +5,23 @@ import re
 from pyspark.sql import SparkSession
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern; none if the folder is missing."""
-    file_system, path = _locate(spark, f"{_escape(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if the folder is missing."""
+    file_system, path = _locate(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def streamable(spark: SparkSession, location: str) -> str:
@@ -27,7 +40,7 @@ def remove(spark: SparkSession, folder: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

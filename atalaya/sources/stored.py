@@ -6,10 +6,11 @@ number, and nothing is renamed or overwritten, which suits object stores.
 """
 
 import logging
+import math
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,12 @@ from atalaya.sources import filesystem
 
 log = logging.getLogger(__name__)
 
-_COMMITTED = re.compile(r"(.*/(\d+)-(\d+)-[0-9a-f]+)/_SUCCESS")
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+
+# Folders below the first size are always worth merging; no merge holds up a feed for more bytes
+# than the second.
+_SMALL_BYTES = 2**20
+_MERGE_BYTES = 2**35
 
 
 class _Folder(NamedTuple):
@@ -34,9 +40,9 @@ class _Folder(NamedTuple):
 class StoredTable:
     """A table that one writer at a time appends to, upserts into or replaces.
 
-    With ``keys``, a row supersedes earlier rows of its key; without, rows accumulate. Once
-    ``max_folders`` folders are in use the newest are merged, so that a feed can run for months
-    without slowing its readers. Superseded folders that this object wrote are deleted after
+    With ``keys``, a row supersedes earlier rows of its key; without, rows accumulate. Small
+    folders are merged ``merge_count`` or more at a time, so that a feed can run for months without
+    slowing its readers. Superseded folders that this object wrote are deleted after
     ``retention_seconds``; those of earlier runs are only listed by ``obsolete_folders``.
     """
 
@@ -46,36 +52,36 @@ class StoredTable:
         path: str,
         schema: StructType,
         keys: Sequence[str] = (),
-        max_folders: int = 16,
+        merge_count: int = 16,
         retention_seconds: float = 3600,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.max_folders = max_folders
+        self.merge_count = merge_count
         self.retention_seconds = retention_seconds
         self._own_folders_last_used: dict[str, float] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """An existing table, with the schema and keys of its last write."""
-        folders = _in_use(spark, path)
-        if not folders:
+        newest = next(_in_use(spark, path), None)
+        if newest is None:
             raise FileNotFoundError(f"no complete write under {path}")
-        layout = spark.read.parquet(folders[0].path).schema["_instalment"].metadata
+        layout = spark.read.parquet(newest.path).schema["_instalment"].metadata
         return cls(spark, path, StructType.fromDDL(layout["schema"]), layout["keys"])
 
     def read(self) -> DataFrame:
         """The rows as of the last complete write. Filters on the keys reach the files."""
-        folders = _in_use(self.spark, self.path)
+        folders = list(_in_use(self.spark, self.path))
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self._current(folders).where("NOT _deleted").select(self.schema.names)
 
     def next_instalment(self) -> int:
         """One more than the number of the last complete write; 0 for a new table."""
-        return max((folder.last + 1 for folder in _committed(self.spark, self.path)), default=0)
+        return next((folder.last + 1 for folder in _in_use(self.spark, self.path)), 0)
 
     def write(
         self, rows: DataFrame, instalment: int | None = None, removing: DataFrame | None = None
@@ -101,9 +107,9 @@ class StoredTable:
             self._tidy()
 
     def obsolete_folders(self) -> list[str]:
-        """The superseded folders, which a retention job may delete."""
-        committed = set(_committed(self.spark, self.path))
-        return sorted(folder.path for folder in committed - set(_in_use(self.spark, self.path)))
+        """The superseded and failed writes, which may be deleted while no writer is running."""
+        unused = set(_folders(self.spark, self.path)) - set(_in_use(self.spark, self.path))
+        return sorted(folder.path for folder in unused)
 
     def _claim(self, instalment: int | None) -> int | None:
         """The number to write under, or None if that instalment is stored already."""
@@ -133,22 +139,25 @@ class StoredTable:
         return merged.select(*self.keys, "_newest.*").select(rows.columns)
 
     def _tidy(self) -> None:
-        folders = _in_use(self.spark, self.path)
+        folders = list(_in_use(self.spark, self.path))
         self._expire_own_folders(in_use=folders)
-        if len(folders) < self.max_folders:
-            return
-        # An older folder joins only if it is no wider than the newer ones together, so a row is
-        # rewritten a logarithmic number of times.
-        newest = folders[:1]
-        for older in folders[1:]:
-            if older.last - older.first > newest[0].last - newest[-1].first:
-                break
-            newest.append(older)
-        if len(newest) > 1:
+        newest = self._worth_merging(folders) if len(folders) >= self.merge_count else []
+        if len(newest) >= self.merge_count:
             rows = self._current(newest)
             rows = rows.where("NOT _deleted") if newest == folders else rows
             self._save(rows, newest[-1].first, newest[0].last)
 
+    def _worth_merging(self, folders: Sequence[_Folder]) -> list[_Folder]:
+        """The newest folders, up to one that dwarfs them, so that a row is seldom rewritten."""
+        newest, total = [], 0
+        for folder in folders:
+            size = filesystem.size(self.spark, folder.path)
+            if total + size > _MERGE_BYTES or (newest and size > max(2 * total, _SMALL_BYTES)):
+                break
+            newest.append(folder)
+            total += size
+        return newest
+
     def _expire_own_folders(self, in_use: Sequence[_Folder]) -> None:
         now, needed = time.monotonic(), {folder.path.rpartition("/")[2] for folder in in_use}
         for name, last_used in list(self._own_folders_last_used.items()):
@@ -166,18 +175,18 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return table.read()
 
 
-def _committed(spark: SparkSession, path: str) -> list[_Folder]:
-    found = map(_COMMITTED.fullmatch, filesystem.find(spark, path, "*/_SUCCESS"))
-    return [_Folder(int(match[2]), int(match[3]), match[1]) for match in found if match]
+def _folders(spark: SparkSession, path: str) -> list[_Folder]:
+    names = map(_FOLDER_NAME.fullmatch, filesystem.children(spark, path))
+    return [_Folder(int(name[1]), int(name[2]), f"{path}/{name[0]}") for name in names if name]
 
 
-def _in_use(spark: SparkSession, path: str) -> list[_Folder]:
-    """The folders that no wider one stands for, newest first."""
-    folders = []
-    for folder in sorted(_committed(spark, path), key=lambda folder: (-folder.last, folder)):
-        if not folders or folder.last < folders[-1].first:
-            folders.append(folder)
-    return folders
+def _in_use(spark: SparkSession, path: str) -> Iterator[_Folder]:
+    """The complete folders that no wider one stands for, newest first."""
+    covered_from = math.inf
+    for folder in sorted(_folders(spark, path), key=lambda folder: (-folder.last, folder)):
+        if folder.last < covered_from and filesystem.exists(spark, f"{folder.path}/_SUCCESS"):
+            covered_from = folder.first
+            yield folder
 
 
 def _stamp(rows: DataFrame, instalment: int, deleted: bool = False) -> DataFrame:

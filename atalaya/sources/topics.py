@@ -119,7 +119,7 @@ class FolderTopic:
         messages.withColumns(position).select(MESSAGE.names).write.mode("append").parquet(self.path)
 
     def _next_offset(self, spark: SparkSession) -> int:
-        if not filesystem.find(spark, self.path, "*.parquet"):
+        if not filesystem.exists(spark, self.path):
             return 0
         return self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
 

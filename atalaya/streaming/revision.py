@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions.temporal import interval, time_slot
-from atalaya.operators.joins import join_groups, lookup_join
+from atalaya.operators.joins import Lookup, join_groups
 from atalaya.operators.sessions import Sessions
 from atalaya.sources.scratch import cached
 from atalaya.sources.stored import StoredTable
@@ -89,20 +89,30 @@ def rule_feed(name: str, events: DataFrame, output: str, rule: LocalRule) -> Fee
             return
         with cached(batch):
             history.write(batch, number)
+            near = _near(batch, rule)
             # An arrival sways events up to one slot away, and those depend on one slot more.
-            found = rule.find(_near(history.read(), batch, rule, slots=2))
-            stored = _near(matches.read(), batch, rule, slots=1)
-            with cached(_near(found, batch, rule, slots=1).select(schema.names)) as current:
-                matches.write(current.subtract(stored), number, removing=stored.subtract(current))
+            found = near(rule.find(near(history.read(), 2)), 1).select(schema.names)
+            stored = near(matches.read(), 1)
+            with cached(found):
+                matches.write(found.subtract(stored), number, removing=stored.subtract(found))
 
     return table_feed(name, events, "append", matches, deliver)
 
 
-def _near(rows: DataFrame, arrivals: DataFrame, rule: LocalRule, slots: int) -> DataFrame:
-    """The rows at most ``slots`` slots of the rule's reach from an arrival of the same keys."""
-    slot = time_slot(rule.time, rule.reach)
-    around = F.explode(F.sequence(slot - slots, slot + slots)).alias("_slot")
-    wanted = arrivals.select(*rule.keys, around).distinct()
-    in_range = rows.where(within_times_of(arrivals, rule.time, (slots + 1) * rule.reach))
-    slotted = in_range.withColumn("_slot", slot)
-    return lookup_join(slotted, wanted, wanted.columns, "semi").drop("_slot")
+def _near(arrivals: DataFrame, rule: LocalRule) -> Callable[[DataFrame, int], DataFrame]:
+    """A filter for rows within one or two slots of an arrival with the same keys."""
+    slot_keys, slot = [*rule.keys, "_slot"], time_slot(rule.time, rule.reach)
+    in_range = within_times_of(arrivals, rule.time, margin=3 * rule.reach)
+    distances = Lookup(
+        arrivals.selectExpr("*", "explode(sequence(-2, 2)) AS _step")
+        .withColumn("_slot", slot + F.col("_step"))
+        .groupBy(slot_keys)
+        .agg(F.expr("min(abs(_step)) AS _distance")),
+        slot_keys,
+    )
+
+    def near(rows: DataFrame, slots: int) -> DataFrame:
+        measured = distances.join(rows.where(in_range).withColumn("_slot", slot))
+        return measured.where(F.col("_distance") <= slots).select(rows.columns)
+
+    return near

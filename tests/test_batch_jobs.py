@@ -94,9 +94,9 @@ def test_cleaning_and_the_quick_look_log_what_they_see(spark, odd_folder, log):
 def test_validation_stores_each_record_once_with_its_evidence(spark, tmp_path):
     files = frame(spark, CSV_FILE, odd_tables.csv_files())
     lines = frame(spark, CSV_LINE, odd_tables.csv_lines())
-    report = deliveries.validate_deliveries(files, lines, str(tmp_path)).collect()
-    accepted = StoredTable.open(spark, f"{tmp_path}/accepted").read()
-    quarantine = StoredTable.open(spark, f"{tmp_path}/quarantine").read().collect()
+    accepted, *others = deliveries.validate_deliveries(files, lines, str(tmp_path))
+    quarantine, report = (table.collect() for table in others)
+    assert {part.name for part in tmp_path.glob("*/part=*")} == {"part=accepted", "part=quarantine"}
     assert accepted.drop("file_id", "line_no").schema == THEFT_REPORT
     assert ("b.csv", 2, 5, "COSTA,SOL,2024-02-29,23:59,MUJER,,,,dos", "bad_quantity") in quarantine
     stored = Counter((row.file_id, row.line_no) for row in (*accepted.collect(), *quarantine))

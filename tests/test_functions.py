@@ -87,4 +87,4 @@ def test_great_circle_distance_along_the_equator(spark):
         return geo.great_circle_km((F.lit(0.0), F.lit(0.0)), (F.lit(0.0), east))
 
     found = evaluate(spark, "double", [0.0, 1.0, 180.0], from_origin)
-    assert found == pytest.approx({degrees: degrees * geo.KM_PER_DEGREE for degrees in found})
+    assert found == pytest.approx({0.0: 0.0, 1.0: 111.194927, 180.0: 20015.086796})

@@ -67,6 +67,24 @@ def test_the_alert_classifier_scores_every_later_reading(spark, data_dir):
         assert known.p_alert.mean() == pytest.approx(alerts.mean(), abs=0.03)
 
 
+def test_a_classifier_recovers_planted_odds_on_held_out_rows(spark):
+    generator = np.random.default_rng(3)
+    effects, habits = {"low": -1.5, "high": 1.5, "": 0.5, None: -0.5}, generator.normal(0, 0.7, 30)
+    rows = []
+    for kind, who in [*product(effects, range(30))] * 100:
+        chance = 1 / (1 + np.exp(-effects[kind] - habits[who]))
+        outcome = None if generator.random() < 0.1 else bool(generator.random() < chance)
+        rows.append((kind, who, outcome, float(chance)))
+    schema = "kind string, who int, outcome boolean, chance double"
+    training, outcome = frame(spark, schema, rows[120:]), F.col("outcome")
+    classifier = fit_classifier(training, {"kind": F.col("kind")}, outcome)
+    classifier = classifier.with_offsets(training, ["who"], outcome)
+    unseen = [("new", 99, None, 0.5), ("?", None, None, 0.5)]
+    held_out = frame(spark, schema, rows[:120] + unseen)
+    errors = [abs(row.p - row.chance) for row in classifier.score(held_out, "p").collect()]
+    assert len(errors) == 122 and np.mean(errors) < 0.04 and max(errors) < 0.12
+
+
 def test_a_classifier_that_saw_one_outcome_gives_a_cautious_constant(spark):
     rows = spark.range(8)
     classifier = fit_classifier(rows, {"id": F.col("id")}, F.lit(True))

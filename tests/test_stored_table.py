@@ -51,7 +51,7 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
 
 
 def test_merging_folders_keeps_rows_and_deletions(spark, table):
-    table.max_folders, table.retention_seconds, expected = 3, 0, {}
+    table.merge_count, table.retention_seconds, expected = 3, 0, {}
     for number in range(8):
         written, removed = str(number % 5), str((number + 2) % 7)
         expected.pop(removed, None)
@@ -62,6 +62,18 @@ def test_merging_folders_keeps_rows_and_deletions(spark, table):
     assert len(list(Path(table.path).iterdir())) <= 5
 
 
+def test_a_large_backlog_is_not_rewritten_with_the_small_writes_after_it(spark, table):
+    table.merge_count, table.retention_seconds = 2, 0
+    table.write(spark.range(40_000).selectExpr("sha2(string(id), 256) AS key", "int(id) AS value"))
+    (backlog,) = Path(table.path).iterdir()
+    first_row = frame(spark, SCHEMA, table.read().take(1))
+    table.write(frame(spark, SCHEMA, []), removing=first_row)
+    for key in "ab":
+        table.write(frame(spark, SCHEMA, [(key, 1)]))
+    assert str(backlog) not in table.obsolete_folders() and backlog.exists()
+    assert table.read().count() == 40_001
+
+
 def test_folders_of_an_earlier_run_are_listed_but_never_deleted(spark, table):
     rows = frame(spark, SCHEMA, [("a", 1)])
     store(rows, table.path)
