@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from atalaya.plans.incidents import analysis, deliveries, preparation, reports
 from atalaya.plans.monitoring import alerts, backfill, events, fleet, monitor, publisher, statistics
 from atalaya.schemas import SENSOR_READING, THEFT_REPORT
 from atalaya.session import build_session
+from atalaya.sources import filesystem
 from atalaya.sources.csv_files import stream_csv
 from atalaya.sources.stored import StoredTable, store
 from atalaya.sources.tables import read_table
@@ -52,6 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("atalaya").setLevel(logging.INFO)
     with build_session(f"atalaya {args.command}", args.master, dict(args.conf)) as spark:
+        for stop_signal in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(stop_signal, signal.default_int_handler)
         try:
             args.run(spark, args)
         except KeyboardInterrupt:
@@ -108,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
     sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
 
-    command("show", _show, table="a stored table")
+    command("show", _show, table="the output of a job or feed")
     return parser
 
 
@@ -168,7 +172,9 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a topic with any of the further feeds."""
     offered = {"lateness": args.lateness} if args.lateness else {}
-    if args.history:
+    if "prioritised_alerts" in args.names:
+        if not args.history:
+            raise SystemExit("prioritised_alerts needs --history")
         thefts = preparation.kept(read_table(spark, args.history, "theft_reports"))
         catalogue = read_table(spark, args.history, "municipalities")
         offered["history"] = alerts.theft_history(thefts, catalogue)
@@ -198,8 +204,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the current rows of a stored table."""
-    print_table(StoredTable.open(spark, args.table).read())
+    """Print the current rows of a stored table, or of the folder that a feed appends to."""
+    if filesystem.exists(spark, f"{args.table}/_spark_metadata"):
+        print_table(spark.read.parquet(args.table))
+    else:
+        print_table(StoredTable.open(spark, args.table).read())
 
 
 def _deliveries(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:

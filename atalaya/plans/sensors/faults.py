@@ -21,10 +21,11 @@ NOTABLE, REPAIR = 2, 5
 
 # Symptoms that are levels, as SQL over a sensor's profile. Logarithms make ratios into distances;
 # the constants in them are the spreads, in degrees or percent, below which differences are noise.
+# Silence is the readings missed at the sensor's own rate; the root tames its long healthy tail.
 _LEVELS = {
     "chattering": "ln(readings)",
     "barely_reporting": "-ln(readings)",
-    "gone_silent": "silent_hours * readings / (active_hours + 24)",
+    "gone_silent": "sqrt(silent_hours * readings / (active_hours + 24))",
     "wandering_position": "ln(0.01 + position_scatter)",
     "stuck_temperature": "-ln(0.01 + temperature_spread)",
     "stuck_humidity": "-ln(0.01 + humidity_spread)",

@@ -26,9 +26,21 @@ _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50
 def build_session(
     name: str = "atalaya", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
+    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``.
+
+    Unless told otherwise, a local session shuffles into one partition per core: a stream would open
+    a state store for each of Spark's default 200.
+    """
     builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session's tasks all run in its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

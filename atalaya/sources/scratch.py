@@ -1,6 +1,5 @@
 """Intermediate results, kept where they outlive the loss of an executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from atalaya.session import is_local
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's own folder under ``spark.checkpoint.dir``.
@@ -17,7 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="atalaya-"))
     return context.getCheckpointDir()

@@ -4,6 +4,7 @@ Every stored sink takes each micro-batch exactly once, so a feed that is restart
 progress folder loses nothing and counts nothing twice.
 """
 
+import time
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from atalaya.sources.stored import StoredTable
 ROW_INTERVAL = "10 seconds"
 AGGREGATE_INTERVAL = "30 seconds"
 
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.05
 _ALL_ROWS = 2**31 - 1
 
 
@@ -49,10 +50,13 @@ def run_feeds(feeds: Sequence[Feed], progress: str, live: bool = False) -> None:
             running.append(feed.start(progress, live))
             stack.callback(running[-1].stop)
         while running:
-            ended = [query for query in running if query.awaitTermination(_POLL_SECONDS)]
-            if ended and live:
-                return
-            running = [query for query in running if query not in ended]
+            # Waiting in the JVM instead would turn an interrupt into a broken connection.
+            time.sleep(_POLL_SECONDS)
+            for query in [query for query in running if not query.isActive]:
+                query.awaitTermination()
+                running.remove(query)
+                if live:
+                    return
 
 
 def append_feed(name: str, rows: DataFrame, output: str, interval: str = ROW_INTERVAL) -> Feed:

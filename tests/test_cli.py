@@ -1,7 +1,9 @@
 """The commands, on the shared session, and once as a process of their own."""
 
+import signal
 import subprocess
 import sys
+import time
 from pathlib import Path
 
 import pytest
@@ -53,20 +55,24 @@ def test_commands_on_a_topic(spark, run, tmp_path, odd_folder):
     names = ("latest_state", "alert_rate", "prioritised_alerts")
     run("feed", topic, tmp_path, *names, "--lateness", "1 day", "--history", odd_folder, *progress)
     assert len(run("show", tmp_path / "latest_state")) == 1 + len(set(odd_tables.SENSORS) - {None})
-    assert not spark.read.parquet(str(tmp_path / "prioritised_alerts")).isEmpty()
+    assert len(run("show", tmp_path / "prioritised_alerts")) > 1
     run("backfill", topic, tmp_path / "stats", "2024-11-20T05:00:01", "--archive", topic, *progress)
     counted = sum(int(line.split("\t")[2]) for line in run("show", tmp_path / "stats")[1:])
     assert counted == spark.read.parquet(str(topic)).count()
 
 
-def test_the_monitor_prints_every_alert_in_full(spark, tmp_path):
+def test_a_live_monitor_prints_every_alert_in_full_and_ends_on_an_interrupt(spark, tmp_path):
     rig, place = Rig(spark, tmp_path), "a municipality with a name of more than twenty characters"
     rig.send([message(n, 0, nivel_riesgo="ALTO", municipio=place) for n in range(30)])
     command = [sys.executable, "-m", "atalaya", "--master", "local[2]"]
-    command += ["--conf", "spark.sql.shuffle.partitions=1"]
-    command += ["monitor", rig.folder, "--progress", rig.progress]
-    root = Path(atalaya.__file__).parents[1]
-    done = subprocess.run(command, cwd=root, capture_output=True, text=True, timeout=600)
-    assert done.returncode == 0, done.stderr
-    assert done.stdout.count(place) == 30
-    assert done.stdout.count("total_eventos") == 2
+    command += ["monitor", rig.folder, "--progress", rig.progress, "--live"]
+    root, log, deadline = Path(atalaya.__file__).parents[1], tmp_path / "log", time.time() + 300
+    with log.open("w") as output:
+        process = subprocess.Popen(command, cwd=root, stdout=output, stderr=output)
+    while len(list(rig.progress.glob("*/commits/0"))) < 3 and time.time() < deadline:
+        assert process.poll() is None, log.read_text()
+        time.sleep(0.2)
+    process.send_signal(signal.SIGINT)
+    assert process.wait(120) == 130, log.read_text()
+    assert log.read_text().count(place) == 30
+    assert log.read_text().count("total_eventos") == 2

@@ -87,7 +87,7 @@ def test_an_interrupt_stops_all_feeds(spark, tmp_path, monkeypatch):
     def interrupted(*_):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupted)
+    monkeypatch.setattr(StreamingQuery, "isActive", property(interrupted))
     with pytest.raises(KeyboardInterrupt):
         run(Rig(spark, tmp_path), live=True)
     assert spark.streams.active == []
