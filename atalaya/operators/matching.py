@@ -1,4 +1,4 @@
-"""Matching of misspelt names to a catalogue, without comparing every pair."""
+"""Matching of variant and misspelt names, without comparing every pair."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions.numeric import quotient
+from atalaya.functions.text import fold_name
+from atalaya.operators.frequency import tally
+from atalaya.operators.joins import Lookup
+from atalaya.sources.scratch import materialize
+
+
+def unify_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give labels that differ only in case, accents or outer spaces their commonest spelling.
+
+    Ties go to the first spelling by code point. Only the variants are looked up, so free text that
+    is spelt one way adds nothing to the lookup table.
+    """
+    counts = tally(df, {name: [name] for name in columns}).toDF("_column", "_written", "total")
+    spellings = materialize(counts.withColumn("key", fold_name("_written")))
+    usual = spellings.groupBy("_column", "key").agg(
+        F.expr("min(struct(-total, _written))._written AS _usual")
+    )
+    variants = spellings.join(usual, ["_column", "key"]).where("_written != _usual")
+    lookup = Lookup(variants.select("_column", "_written", "_usual"), ["_column", "_written"])
+    for name in columns:
+        found = lookup.join(df.withColumns({"_column": F.lit(name), "_written": df[name]}), "left")
+        df = found.withColumn(name, F.coalesce("_usual", name)).select(df.columns)
+    return df
 
 
 def closest_entry(

@@ -52,22 +52,10 @@ def find_outbreaks(
         (F.col("observed") >= min_relative_risk * F.col("expected"))
         & (F.col("score") >= log_candidates - math.log(significance))
     )
-    members = zones.groupBy("centre").agg(
-        F.expr("sort_array(collect_list(struct(ordinal, municipio_id, km))) AS members")
-    )
-    strongest_first = [F.desc("score"), "size", "centre", "first_day", "last_day"]
-    ranked = materialize(
-        with_ordinal(materialize(candidates), strongest_first)
-        .withColumnRenamed("ordinal", "place")
-        .join(members, "centre")
-        .withColumn("members", F.expr("slice(members, 1, size)"))
-    )
-    claims = ranked.withColumn("municipio_id", F.explode("members.municipio_id"))
-    claims = claims.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     return (
-        ranked.join(first_without_overlap(claims, "place", ["municipio_id", "day"]), "place")
+        _strongest_without_overlap(materialize(candidates), zones)
         .join(municipalities.selectExpr("municipio_id AS centre", *PLACE), "centre")
-        .orderBy("place")
+        .orderBy("ordinal")
         .selectExpr(
             *PLACE,
             "array_join(members.municipio_id::array<string>, ',') AS municipio_ids",
@@ -93,6 +81,21 @@ def _zones(municipalities: DataFrame, size: int, radius_km: float) -> DataFrame:
     return nearest_neighbours(located, "municipio_id", POSITION, size, radius_km).unionByName(alone)
 
 
+def _strongest_without_overlap(candidates: DataFrame, zones: DataFrame) -> DataFrame:
+    """The candidates that overlap no stronger one that is kept, with their zones' ``members``."""
+    members = zones.groupBy("centre").agg(
+        F.expr("sort_array(collect_list(struct(ordinal, municipio_id, km))) AS members")
+    )
+    ranked = materialize(
+        with_ordinal(candidates, [F.desc("score"), "size", "centre", "first_day", "last_day"])
+        .join(members, "centre")
+        .withColumn("members", F.expr("slice(members, 1, size)"))
+    )
+    claims = ranked.withColumn("municipio_id", F.explode("members.municipio_id"))
+    claims = claims.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    return ranked.join(first_without_overlap(claims, "ordinal", ["municipio_id", "day"]), "ordinal")
+
+
 def _national_runs(daily: DataFrame, run_days: int) -> DataFrame:
     """For each day, the array ``nation`` of all reports in the 1, 2, ... days that end with it."""
     runs = ", ".join(f"sum(IF(back <= {back}, total, 0))" for back in range(run_days))

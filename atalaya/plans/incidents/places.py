@@ -7,10 +7,11 @@ from atalaya.functions.numeric import percent, rate_per
 from atalaya.functions.text import fold_name
 from atalaya.operators.cleaning import drop_incomplete
 from atalaya.operators.frequency import count_by, most_frequent_first, with_total
-from atalaya.operators.matching import closest_entry
+from atalaya.operators.joins import lookup_join
+from atalaya.operators.matching import closest_entry, unify_spellings
 from atalaya.operators.ordering import top_within, with_count_rank, with_running_totals
 from atalaya.plans.domain import PLACE, RATE_RESIDENTS
-from atalaya.plans.incidents.preparation import dated
+from atalaya.plans.incidents.preparation import LABELS, dated
 
 
 def top_municipalities_by_department(kept: DataFrame, limit: int = 10) -> DataFrame:
@@ -76,3 +77,19 @@ def match_places(reports: DataFrame, municipalities: DataFrame, max_edits: int =
     catalogue = municipalities.withColumns(folded)
     found = closest_entry(spellings, catalogue, ["_department"], "_name", "municipio_id", max_edits)
     return found.drop(*folded)
+
+
+def standardize(reports: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """All reports with one spelling per label, so that variants no longer split any count.
+
+    A place that ``match_places`` finds takes the catalogue's names and gets its ``municipio_id``;
+    any other stays as written. The remaining labels take their commonest spelling.
+    """
+    listed = municipalities.select("municipio_id", F.struct(*PLACE).alias("listed"))
+    matched = match_places(reports, municipalities).join(listed, "municipio_id")
+    unified = unify_spellings(reports, [name for name in LABELS if name not in PLACE])
+    return (
+        lookup_join(unified, matched.select(*PLACE, *listed.columns), PLACE, "left")
+        .withColumns({name: F.coalesce(f"listed.{name}", name) for name in PLACE})
+        .drop("listed")
+    )

@@ -137,6 +137,11 @@ def incident_place_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.match_places(_raw(spark, data_dir), _catalogue(spark, data_dir))
 
 
+def incident_standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite all reports with the catalogue's place names and one spelling per label."""
+    return places.standardize(_raw(spark, data_dir), _catalogue(spark, data_dir))
+
+
 def incident_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 200 weighted reports from each department, for previews and local charts."""
     kept, identity = _kept(spark, data_dir), sampling.file_position()

@@ -8,18 +8,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.numeric import floor_div
+from atalaya.functions.numeric import floor_div, percent
 from atalaya.functions.temporal import interval, seconds_between, slot_start, time_slot
 from atalaya.operators.cleaning import drop_incomplete
 from atalaya.operators.frequency import count_by
 from atalaya.operators.joins import GROUP_ROWS_PER_TASK
 from atalaya.operators.medians import with_medians
-from atalaya.operators.ordering import with_earlier_max, with_previous
+from atalaya.operators.ordering import with_earlier_max, with_previous, with_running_totals
 from atalaya.plans.monitoring.events import MESSAGE_ID, TIME, decode
 from atalaya.sources.scratch import materialize
 
+_MINUTE = timedelta(minutes=1)
 
-def lost_offsets(messages: DataFrame, block_size: int = GROUP_ROWS_PER_TASK) -> DataFrame:
+
+def lost_offsets(messages: DataFrame) -> DataFrame:
     """Each run of offsets that is missing between two messages, with the record times around it."""
     neighbours = with_previous(
         messages.select(*MESSAGE_ID, TIME),
@@ -27,7 +29,7 @@ def lost_offsets(messages: DataFrame, block_size: int = GROUP_ROWS_PER_TASK) ->
         order=["msg_offset"],
         value=F.struct("msg_offset", TIME),
         names=["previous"],
-        block=floor_div("msg_offset", block_size),
+        block=floor_div("msg_offset", GROUP_ROWS_PER_TASK),
     )
     return neighbours.where("msg_offset - 1 > previous.msg_offset").selectExpr(
         "msg_partition",
@@ -40,27 +42,32 @@ def lost_offsets(messages: DataFrame, block_size: int = GROUP_ROWS_PER_TASK) ->
 
 
 def late_messages(
-    messages: DataFrame,
-    window: timedelta = timedelta(minutes=1),
-    allowance: timedelta = timedelta(minutes=2),
-    block_size: int = GROUP_ROWS_PER_TASK,
+    messages: DataFrame, window: timedelta = _MINUTE, allowance: timedelta = 2 * _MINUTE
 ) -> DataFrame:
     """The messages whose window had closed, going by the earlier messages of their partition."""
-    seen = with_earlier_max(
-        messages.select(*MESSAGE_ID, TIME),
-        groups=["msg_partition"],
-        order=["msg_offset"],
-        value=TIME,
-        name="newest_seen",
-        block=floor_div("msg_offset", block_size),
+    return (
+        _arrivals(messages, window)
+        .where(F.col("window_start") + interval(window + allowance) <= F.col("newest_seen"))
+        .withColumn("behind_seconds", seconds_between(TIME, "newest_seen"))
     )
-    return seen.select(
-        *MESSAGE_ID,
-        TIME,
-        slot_start(TIME, window).alias("window_start"),
-        "newest_seen",
-        seconds_between(TIME, "newest_seen").alias("behind_seconds"),
-    ).where(F.col("window_start") + interval(window + allowance) <= F.col("newest_seen"))
+
+
+def allowance_losses(messages: DataFrame) -> DataFrame:
+    """What each allowance for late messages would lose from windows of one minute.
+
+    A row per least ``allowance_minutes`` that keeps some ``messages``, with those still ``lost`` at
+    that allowance. It shows which ``lateness`` to give a feed.
+    """
+    minutes_behind = time_slot("newest_seen", _MINUTE) - time_slot(TIME, _MINUTE)
+    needed = F.greatest(minutes_behind, F.lit(0)).alias("allowance_minutes")
+    curve = with_running_totals(
+        count_by(_arrivals(messages, _MINUTE), [needed], "messages"),
+        order=["allowance_minutes"],
+        running={"kept": "messages"},
+        overall={"sent": "messages"},
+    ).withColumn("lost", F.expr("sent - kept"))
+    lost_pct = percent("lost", "sent", decimals=3).alias("lost_pct")
+    return curve.select("allowance_minutes", "messages", "lost", lost_pct)
 
 
 def clock_lag(messages: DataFrame, tolerance_seconds: int = 120) -> DataFrame:
@@ -83,3 +90,17 @@ def clock_lag(messages: DataFrame, tolerance_seconds: int = 120) -> DataFrame:
         )
         .withColumn("clock_off", F.abs("median_lag") > tolerance_seconds)
     )
+
+
+def _arrivals(messages: DataFrame, window: timedelta) -> DataFrame:
+    """Each message's ``window_start``, and the ``newest_seen`` time before it in its partition."""
+    seen = with_earlier_max(
+        messages.select(*MESSAGE_ID, TIME),
+        groups=["msg_partition"],
+        order=["msg_offset"],
+        value=TIME,
+        name="newest_seen",
+        block=floor_div("msg_offset", GROUP_ROWS_PER_TASK),
+    )
+    window_start = slot_start(TIME, window).alias("window_start")
+    return seen.select(*MESSAGE_ID, TIME, window_start, "newest_seen")

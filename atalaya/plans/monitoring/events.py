@@ -1,7 +1,6 @@
 """Sensor messages decoded into events: all of them, the alerts, or the valid ones."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +11,14 @@ from atalaya.operators.cleaning import first_failure
 from atalaya.operators.messages import decode_messages, may_mention
 from atalaya.plans.domain import ALERT_LEVELS, NORMAL_RANGES, RISK_LEVELS, in_normal_range, is_alert
 from atalaya.schemas import MESSAGE, SENSOR_PAYLOAD
-from atalaya.sources.scratch import cached
-from atalaya.sources.stored import StoredTable
-from atalaya.streaming.feeds import Feed, append_feed, table_feed
+from atalaya.streaming.feeds import Feed, append_feed
 
 TIME = "kafka_timestamp"
 MESSAGE_ID = ("msg_partition", "msg_offset")
 EVENT_COLUMNS = ("event_key", TIME, *SENSOR_PAYLOAD.names)
 
+_RAW = ("msg_key", "msg_value")
+
 
 def decode(messages: DataFrame, members: Sequence[str] = SENSOR_PAYLOAD.names) -> DataFrame:
     """Add the key as text, ``event_key``, and these members of the payload. No row is dropped."""
@@ -56,24 +55,20 @@ def events_feed(messages: DataFrame, output: str) -> Feed:
 def validation_feed(messages: DataFrame, output: str) -> Feed:
     """Pass good messages on, decoded, and quarantine the others with their bytes and verdict.
 
-    They go to the stored tables ``valid_events`` and ``quarantine``. Reading the feed gives the
-    verdict on every message.
+    The table has a folder per verdict, so one write commits both sides together. ``valid_events``
+    and ``quarantined`` each read only their own folders.
     """
-    # Only quarantined messages keep their bytes, so that a cached micro-batch stays small.
-    judged = judge(messages).withColumn("msg_value", F.expr("IF(verdict = 'ok', NULL, msg_value)"))
-    event, evidence = [*MESSAGE_ID, *EVENT_COLUMNS], [*MESSAGE.names, "verdict"]
-    valid, quarantine = (
-        StoredTable(messages.sparkSession, f"{output}/{name}", judged.select(columns).schema)
-        for name, columns in (("valid_events", event), ("quarantine", evidence))
-    )
-
-    def deliver(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            quarantine.write(batch.where("verdict != 'ok'").select(evidence), number)
-            valid.write(batch.where("verdict = 'ok'").select(event), number)
-
-    def verdicts() -> DataFrame:
-        passed = valid.read().selectExpr(*MESSAGE_ID, "'ok' AS verdict")
-        return passed.union(quarantine.read().select(passed.columns))
-
-    return replace(table_feed("validation", judged, "append", valid, deliver), read=verdicts)
+    evidence = {name: F.expr(f"IF(verdict = 'ok', NULL, {name})") for name in _RAW}
+    judged = judge(messages).withColumns(evidence)
+    rows = judged.select(*MESSAGE_ID, *EVENT_COLUMNS, *_RAW, "verdict")
+    return append_feed("validation", rows, output, partition_by=["verdict"])
+
+
+def valid_events(validated: DataFrame) -> DataFrame:
+    """The events that passed, from the table of ``validation_feed`` or a stream of it."""
+    return validated.where("verdict = 'ok'").select(*MESSAGE_ID, *EVENT_COLUMNS)
+
+
+def quarantined(validated: DataFrame) -> DataFrame:
+    """The messages that failed, as they were received, with their verdict."""
+    return validated.where("verdict != 'ok'").select(*MESSAGE.names, "verdict")

@@ -86,7 +86,8 @@ def stream_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass good messages on and quarantine the rest, giving the verdict on each."""
-    return _catch_up(spark, _topic(data_dir), events.validation_feed)
+    validated = _catch_up(spark, _topic(data_dir), events.validation_feed)
+    return validated.select(*MESSAGE_ID, "verdict")
 
 
 # Windows
@@ -196,6 +197,11 @@ def sensor_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_messages(_topic(data_dir).read(spark))
 
 
+def sensor_allowance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many messages each allowance for lateness would lose, to help choose one."""
+    return audit.allowance_losses(_topic(data_dir).read(spark))
+
+
 def sensor_clock_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each sensor's clock with the record times of its messages."""
     return audit.clock_lag(_topic(data_dir).read(spark))

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site per column expression costs a dozen round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Several feeds together run more distinct stages per trigger than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state lives off the heap, and a trigger uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

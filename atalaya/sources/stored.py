@@ -119,7 +119,9 @@ class StoredTable:
             return None
         return upcoming if instalment is None else instalment
 
-    def _save(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()):
+    def _save(
+        self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
+    ) -> None:
         name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex}"
         layout = {"schema": self.schema.toNullable().toDDL(), "keys": self.keys}
         rows = rows.withMetadata("_instalment", layout)
@@ -134,11 +136,13 @@ class StoredTable:
         if not self.keys or len(folders) == 1:
             return rows
         others = F.struct(*(name for name in rows.columns if name not in self.keys))
+        # Within an instalment, a row outranks the deletion of its key.
         newest = F.max_by(others, F.expr("2 * _instalment - int(_deleted)")).alias("_newest")
         merged = rows.groupBy(self.keys).agg(newest)
         return merged.select(*self.keys, "_newest.*").select(rows.columns)
 
     def _tidy(self) -> None:
+        """Delete expired folders and merge small ones. Deletions stay while older folders do."""
         folders = list(_in_use(self.spark, self.path))
         self._expire_own_folders(in_use=folders)
         newest = self._worth_merging(folders) if len(folders) >= self.merge_count else []

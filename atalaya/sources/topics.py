@@ -16,6 +16,8 @@ from atalaya.schemas import MESSAGE
 from atalaya.sources import filesystem
 from atalaya.sources.stored import StoredTable
 
+KAFKA_FORMAT = "kafka"
+
 StartingOffsets = Literal["earliest", "latest"]
 
 # monotonically_increasing_id() numbers the rows of a task in its low 33 bits.
@@ -54,8 +56,8 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages as a stream. The connector keeps its start in each feed's own progress."""
-        records = spark.readStream.format("kafka").options(**self.source_options()).load()
-        return from_kafka_records(records)
+        records = spark.readStream.format(KAFKA_FORMAT).options(**self.source_options()).load()
+        return _from_kafka_records(records)
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages and wait until the broker has them all.
@@ -63,7 +65,7 @@ class KafkaTopic:
         The producer stamps the record time. A retried task sends its messages again.
         """
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").options(**self.sink_options()).save()
+        records.write.format(KAFKA_FORMAT).options(**self.sink_options()).mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -137,7 +139,7 @@ def open_topic(address: str, **settings) -> Topic:
     return KafkaTopic(servers, name, **settings)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows under the names and types of ``schemas.MESSAGE``."""
     return records.select(
         F.col("partition").cast("long"), "offset", "key", "value", from_instant("timestamp")

@@ -59,13 +59,21 @@ def run_feeds(feeds: Sequence[Feed], progress: str, live: bool = False) -> None:
                     return
 
 
-def append_feed(name: str, rows: DataFrame, output: str, interval: str = ROW_INTERVAL) -> Feed:
+def append_feed(
+    name: str,
+    rows: DataFrame,
+    output: str,
+    interval: str = ROW_INTERVAL,
+    partition_by: Sequence[str] = (),
+) -> Feed:
     """Append each row once to the Parquet folder ``output/name``."""
     path = f"{output}/{name}"
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
-    return Feed(
-        name, writer, interval, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path)
-    )
+
+    def read() -> DataFrame:
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    return Feed(name, writer.partitionBy(*partition_by), interval, read)
 
 
 def upsert_feed(name: str, aggregate: DataFrame, output: str, keys: Sequence[str]) -> Feed:
@@ -99,11 +107,17 @@ def table_feed(
     """
 
     def deliver_once(batch: DataFrame, number: int) -> None:
-        if number >= table.next_instalment():
+        expected = table.next_instalment()
+        if number == expected:
             deliver(batch, number)
-        else:
+        elif number == expected - 1:
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise ValueError(
+                f"{table.path} expects batch {expected}, not {number}: "
+                "it was not written with this progress folder"
+            )
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(deliver_once)
     return Feed(name, writer, _interval(mode), table.read)

@@ -12,6 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from atalaya.functions.temporal import interval, time_slot
 from atalaya.operators.joins import Lookup, join_groups
@@ -78,7 +79,7 @@ def rule_feed(name: str, events: DataFrame, output: str, rule: LocalRule) -> Fee
     spark = events.sparkSession
     schema = events.schema
     if rule.details:
-        schema = schema.fromDDL(f"{schema.toDDL()}, {rule.details}")
+        schema = StructType.fromDDL(f"{schema.toDDL()}, {rule.details}")
     history = StoredTable(spark, f"{output}/{name}_events", events.schema)
     matches = StoredTable(spark, f"{output}/{name}", schema, [rule.time, *rule.identity])
 

@@ -1,16 +1,18 @@
-"""A folder topic that tests feed by hand."""
+"""Topics for tests: a folder that is fed by hand, and a stand-in for the Kafka connector."""
 
 import os
+import pickle
 from collections.abc import Callable, Iterable
+from datetime import UTC
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, datasource
 
 from atalaya.schemas import MESSAGE
 from atalaya.sources.topics import FolderTopic
 from atalaya.streaming.feeds import Feed, run_feeds
-from tests.support import arrow_table, rows_of
+from tests.support import START, arrow_table, rows_of
 
 
 class Rig:
@@ -48,3 +50,57 @@ class Rig:
         last = max(int(file.name) for file in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
+
+
+def kafka_stand_in() -> type[datasource.DataSource]:
+    """A format with the connector's options and columns; its "servers" are a folder of topics.
+
+    The classes are local so that Spark's workers receive them whole.
+    """
+
+    def load(path: Path) -> list[tuple]:
+        return pickle.loads(path.read_bytes()) if path.exists() else []
+
+    class Reader(datasource.DataSourceStreamReader):
+        def __init__(self, options):
+            self.path = Path(options["kafka.bootstrap.servers"], options["subscribe"])
+            self.skip_backlog = options["startingOffsets"] == "latest"
+
+        def initialOffset(self):
+            return self.latestOffset() if self.skip_backlog else {"offset": 0}
+
+        def latestOffset(self):
+            return {"offset": len(load(self.path))}
+
+        def partitions(self, start, end):
+            return [datasource.InputPartition(range(start["offset"], end["offset"]))]
+
+        def read(self, partition):
+            for offset in partition.value:
+                yield *load(self.path)[offset], self.path.name, 3, offset, START.replace(tzinfo=UTC)
+
+    class Writer(datasource.DataSourceWriter):
+        def __init__(self, options):
+            self.path = Path(options["kafka.bootstrap.servers"], options["topic"])
+
+        def write(self, rows):
+            for row in rows:
+                self.path.write_bytes(pickle.dumps([*load(self.path), (row.key, row.value)]))
+            return datasource.WriterCommitMessage()
+
+    class StandIn(datasource.DataSource):
+        @classmethod
+        def name(cls):
+            return "stand_in"
+
+        def schema(self):
+            position = "topic string, partition int, offset bigint"
+            return f"key binary, value binary, {position}, timestamp timestamp"
+
+        def streamReader(self, schema):
+            return Reader(self.options)
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
+
+    return StandIn

@@ -5,12 +5,13 @@ from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from atalaya.cli import FEEDS
 from atalaya.plans.incidents.deliveries import monthly_counts_feed
 from atalaya.plans.incidents.preparation import kept
 from atalaya.plans.incidents.queries import stream_incident_monthly_counts
-from atalaya.plans.monitoring import alerts, fleet, statistics
+from atalaya.plans.monitoring import alerts, events, fleet, statistics
 from atalaya.plans.monitoring.backfill import DepartmentStatistics
 from atalaya.schemas import SENSOR_PAYLOAD, THEFT_REPORT
 from atalaya.sources.csv_files import stream_csv
@@ -68,6 +69,18 @@ def test_instalments_and_a_crash_change_no_row(feed_results, case):
     assert_same_rows(cut, whole)
 
 
+def test_validation_decodes_good_messages_and_keeps_the_bytes_of_the_others(spark, rig):
+    good, unknown, cut_off = reading(0, 0), reading(1, 1, "alto"), message(2, 2, b'{"sensor')
+    rig.deliver(events.validation_feed, [good, unknown], [cut_off])
+    stored = spark.read.parquet(str(rig.output / "validation"))
+    passed = events.valid_events(stored).select("msg_offset", "event_key", "nivel_riesgo")
+    assert_same_rows(passed, [(0, "T", "ALTO")])
+    assert_same_rows(
+        events.quarantined(stored),
+        [(*unknown.values(), "unknown_risk"), (*cut_off.values(), "unreadable")],
+    )
+
+
 def test_copies_of_an_alert_are_recognised_after_a_restart(rig, odd_folder):
     messages, members = odd_tables.sensor_messages(), ", ".join(SENSOR_PAYLOAD.names)
     rig.deliver(alerts.distinct_alerts_feed, messages[:300])
@@ -113,6 +126,15 @@ def test_an_upsert_writes_only_the_windows_that_changed(spark, rig):
     assert_same_rows(spark.read.parquet(str(newest)).select("window_start"), [(at(60),)])
 
 
+def test_a_feed_refuses_an_output_that_is_out_of_step_with_its_progress(rig, tmp_path):
+    rig.deliver(statistics.by_type_feed, [reading(0, 0)], [reading(1, 1)])
+    rig.send([reading(2, 2)])
+    for folders in ((rig.output, tmp_path / "new"), (tmp_path / "empty", rig.progress)):
+        rig.output, rig.progress = folders
+        with pytest.raises(StreamingQueryException, match="not written with this progress"):
+            rig.deliver(statistics.by_type_feed)
+
+
 def test_a_late_alert_joins_two_episodes(rig):
     apart = [reading(0, 0), reading(1, 600, "CRITICO"), reading(2, 900.001)]
     assert len(rig.deliver(alerts.episodes_feed, apart)) == 3

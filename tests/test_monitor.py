@@ -1,9 +1,8 @@
-"""The monitor and its topics. Kafka's options and records are tested without a broker."""
+"""The monitor and its topics. A stand-in takes the place of the Kafka connector."""
 
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import UTC
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,10 +13,11 @@ from atalaya.plans.monitoring import monitor
 from atalaya.plans.monitoring.events import events_feed
 from atalaya.plans.monitoring.publisher import publish_readings
 from atalaya.schemas import MESSAGE, SENSOR_READING
-from atalaya.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
+from atalaya.sources import topics
+from atalaya.sources.topics import FolderTopic, KafkaTopic, open_topic
 from atalaya.streaming.feeds import append_feed, run_feeds
 from tests import odd_tables
-from tests.streams import Rig
+from tests.streams import Rig, kafka_stand_in
 from tests.support import assert_matches_sql, at, frame, message, rows_of
 
 pytestmark = pytest.mark.usefixtures("two_state_partitions")
@@ -134,10 +134,22 @@ def test_a_broker_topic_starts_at_the_latest_offsets_and_tolerates_loss():
         open_topic("kafka://a:9092")
 
 
-def test_the_connectors_records_become_messages(spark):
-    position = "topic string, partition int, offset bigint"
-    schema = f"key binary, value binary, {position}, timestamp timestamp"
-    records = frame(spark, schema, [(b"k", b"v", "sensors", 3, 9, at(1).replace(tzinfo=UTC))])
-    messages = from_kafka_records(records)
-    assert messages.schema == MESSAGE
-    assert rows_of(messages) == [(3, 9, b"k", b"v", at(1))]
+def test_publisher_and_monitor_speak_the_connectors_layout(spark, tmp_path, monkeypatch):
+    spark.dataSource.register(kafka_stand_in())
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", "stand_in")
+    topic = KafkaTopic(servers=str(tmp_path), name="sensors")
+
+    def publish(sensor):
+        reading = {"sensor_id": sensor, "tipo_evento": "CAÍDA", "nivel_riesgo": "ALTO"}
+        publish_readings(frame(spark, SENSOR_READING, [reading]), topic)
+
+    def consume():
+        feed = events_feed(topic.subscribe(spark, f"{tmp_path}/progress"), str(tmp_path))
+        run_feeds([feed], f"{tmp_path}/progress")
+        return [row[:5] for row in rows_of(feed.read())]
+
+    publish(1)
+    assert topic.subscribe(spark, f"{tmp_path}/progress").schema == MESSAGE
+    assert consume() == []
+    publish(2)
+    assert consume() == [(3, 1, "CAÍDA", at(0), 2)]
