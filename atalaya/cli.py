@@ -87,6 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("publish", _publish, readings="Parquet table of readings", topic=_TOPIC_HELP)
     sub.add_argument("--replay", action="store_true", help="use event times as record times")
+    sub.add_argument("--follow", metavar="PROGRESS", help="keep publishing files as they arrive")
     _add_pairs(sub, "--option", "an option of the Kafka sink")
 
     sub = _add_subscription(command("monitor", _monitor))
@@ -110,7 +111,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("data_dir", help=_DATA_DIR_HELP)
     sub.add_argument("--output", help="store the result here instead of printing it")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    sub.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in queries.items()
+    )
 
     command("show", _show, table="the output of a job or feed")
     return parser
@@ -159,9 +162,13 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send stored sensor readings to a topic as keyed JSON messages."""
-    readings = spark.read.schema(SENSOR_READING).parquet(args.readings)
     topic = open_topic(args.topic, options=dict(args.option))
-    publisher.publish_readings(readings, topic, args.replay)
+    if args.follow:
+        readings = spark.readStream.schema(SENSOR_READING).parquet(args.readings)
+        run_feeds([publisher.publishing_feed(readings, topic, args.replay)], args.follow, live=True)
+    else:
+        readings = spark.read.schema(SENSOR_READING).parquet(args.readings)
+        publisher.publish_readings(readings, topic, args.replay)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,8 +1,5 @@
 """Column expressions. All are built from Spark's own functions and give null for bad input."""
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +11,6 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
-    """A long or nested list as one literal; ``lit`` would call the JVM for each element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
 def computed_once(value: ColumnOrName) -> Column:
     """The value, for ``withColumn``, evaluated once per row however it is filtered later.
 

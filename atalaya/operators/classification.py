@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions import array_literal, computed_once
+from atalaya.functions import computed_once
 from atalaya.operators.frequency import count_by
 from atalaya.operators.joins import lookup_join
 from atalaya.sources.scratch import materialize
@@ -33,7 +34,7 @@ class Classifier:
     offsets: DataFrame | None = None
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the probability of the outcome, to a table or a stream. Unseen values are neutral.
+        """Add the probability of the outcome. Unseen values are neutral.
 
         The weights are looked up in a plain expression, which needs no vectors and stays in
         compiled code. ``hash`` puts a bigint in the same bucket as ``HashingTF`` did in training.
@@ -44,7 +45,8 @@ class Classifier:
         if self.offsets is not None:
             rows = lookup_join(df, self.offsets, self.offsets.columns[:-1], "left")
             log_odds += F.zeroifnull("_offset")
-        weighted = rows.withColumn("_weights", computed_once(array_literal(self.weights, "double")))
+        weights = df.sparkSession.createDataFrame(pa.table({"weights": [self.weights]}))
+        weighted = rows.withColumn("_weights", weights.scalar())
         return weighted.select(*df.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
     def with_offsets(self, df: DataFrame, individual: Sequence[str], outcome: Column) -> Self:

@@ -15,24 +15,21 @@ from atalaya.operators.frequency import count_by, tally, with_total
 from atalaya.operators.joins import join_groups
 from atalaya.sources.scratch import materialize
 
-_LABELS_PER_STRIP = 64
-
 
 def cross_table(df: DataFrame, row: str, column: str) -> DataFrame:
     """Every cell of the table of two columns, empty ones too, with its margins.
 
     Gives ``total``, ``row_total``, ``column_total`` and the count ``expected`` if the columns were
-    unrelated. The empty cells are laid out in strips of a few row labels, so that no list of labels
-    has to fit in one task.
+    unrelated. The result pairs labels, never input rows. Row labels are hashed into as many strips
+    as there are labels, and each column visits every strip, so no list has to fit in one task.
     """
     counts = materialize(count_by(df, [row, column]))
     rows = counts.groupBy(row).agg(F.sum("total").alias("row_total"))
     columns = counts.groupBy(column).agg(F.sum("total").alias("column_total"))
     labels, grand_total = rows.agg(F.count("*"), F.sum("row_total")).first()
-    strips = labels // _LABELS_PER_STRIP + 1
-    cells = columns.withColumn("_strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))).join(
-        rows.withColumn("_strip", F.pmod(F.hash(row), F.lit(strips))), "_strip"
-    )
+    strips = max(labels, 1)
+    visits = columns.selectExpr("*", f"explode(sequence(0, {strips - 1})) AS _strip")
+    cells = visits.join(rows.withColumn("_strip", F.pmod(F.hash(row), F.lit(strips))), "_strip")
     expected = F.col("row_total").cast("double") * F.col("column_total") / (grand_total or 1)
     return join_groups(cells, counts, [row, column], "left").select(
         row,

@@ -38,15 +38,15 @@ def first_without_overlap(claims: DataFrame, claimant: str, item: Sequence[str])
     per_item, per_claimant = Window.partitionBy(*item), Window.partitionBy(claimant)
     waiting, served = claims.select(claimant, *item), []
     while not served or not waiting.isEmpty():
-        judged = materialize(
+        marked = materialize(
             waiting.withColumn("_first", F.col(claimant) == F.min(claimant).over(per_item))
             .withColumn("_served", F.bool_and("_first").over(per_claimant))
             .withColumn("_taken", F.bool_or("_served").over(per_item))
             .withColumn("_settled", F.bool_or("_taken").over(per_claimant))
             .where("_served OR NOT _settled")
         )
-        served.append(judged.where("_served").select(claimant))
-        waiting = judged.where("NOT _settled").select(claimant, *item)
+        served.append(marked.where("_served").select(claimant))
+        waiting = marked.where("NOT _settled").select(claimant, *item)
     return reduce(DataFrame.union, served).distinct()
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.functions.numeric import floor_div
@@ -81,6 +81,7 @@ def as_of_join(
     payload = F.struct(*(name for name in history.columns if name not in keys)).alias("_offer")
     offers = materialize(history.select(*keys, time, payload))
     offers = offers.withColumn("_block", F.explode(F.array(block, block + 1)))
+    # Events of times without any history are dropped before they are shuffled.
     reachable = lookup_join(
         events.withColumn("_block", block), offers.select("_block").distinct(), ["_block"], "semi"
     )
@@ -109,7 +110,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     share = F.col("count") / busiest.agg(F.sum("count")).scalar()
     fan_outs = F.broadcast(busiest.select("_key", F.ceil(share * tasks).alias("_fan_out")))
 
-    def with_salt(side: DataFrame, salt) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         side = side.select("*", key_hash).join(fan_outs, "_key", "left").fillna({"_fan_out": 1})
         return side.withColumn("_salt", salt).drop("_key", "_fan_out")
 

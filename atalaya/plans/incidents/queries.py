@@ -66,7 +66,10 @@ def incident_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each delivered file's columns from its header and infer their types from its values."""
+    """Name each delivered file's columns from its header and infer their types from its values.
+
+    ``csv_files.read_csv_inferred`` and ``parse_lines_inferred`` load a file under these types.
+    """
     return csv_files.infer_types(read_table(spark, data_dir, "theft_csv_lines"))
 
 

@@ -33,7 +33,7 @@ def decode_alerts(messages: DataFrame, members: Sequence[str] = SENSOR_PAYLOAD.n
     return decode(likely, [*members, "nivel_riesgo"]).where(is_alert())
 
 
-def judge(messages: DataFrame) -> DataFrame:
+def with_verdict(messages: DataFrame) -> DataFrame:
     """Decode the messages and add ``verdict``: the first thing wrong with each, or ``ok``."""
     labelled = has_text("departamento") & has_text("tipo_evento") & has_text("nivel_riesgo")
     flaws = {
@@ -59,8 +59,8 @@ def validation_feed(messages: DataFrame, output: str) -> Feed:
     and ``quarantined`` each read only their own folders.
     """
     evidence = {name: F.expr(f"IF(verdict = 'ok', NULL, {name})") for name in _RAW}
-    judged = judge(messages).withColumns(evidence)
-    rows = judged.select(*MESSAGE_ID, *EVENT_COLUMNS, *_RAW, "verdict")
+    checked = with_verdict(messages).withColumns(evidence)
+    rows = checked.select(*MESSAGE_ID, *EVENT_COLUMNS, *_RAW, "verdict")
     return append_feed("validation", rows, output, partition_by=["verdict"])
 
 

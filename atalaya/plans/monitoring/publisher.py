@@ -10,6 +10,7 @@ from atalaya.operators.messages import encode_messages
 from atalaya.plans.monitoring.events import TIME
 from atalaya.schemas import SENSOR_PAYLOAD
 from atalaya.sources.topics import Topic
+from atalaya.streaming.feeds import ROW_INTERVAL, Feed
 
 log = logging.getLogger(__name__)
 
@@ -37,3 +38,9 @@ def publish_readings(readings: DataFrame, topic: Topic, replay: bool = False) ->
     sent = messages.count()
     log.info("messages sent: %d", sent)
     return sent
+
+
+def publishing_feed(readings: DataFrame, topic: Topic, replay: bool = False) -> Feed:
+    """Publish a stream of readings as they arrive. After a crash the last batch is sent again."""
+    writer = readings.writeStream.foreachBatch(lambda new, _: publish_readings(new, topic, replay))
+    return Feed("publisher", writer, ROW_INTERVAL)

@@ -1,6 +1,6 @@
 """Summaries of stored readings per sensor, department and day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.functions.labels import label_at, position_of
@@ -99,13 +99,17 @@ def active_sensors(readings: DataFrame) -> DataFrame:
 
 def climate_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each department's low, middle and high temperature and humidity, from a mergeable summary."""
-    values = readings.unpivot("departamento", ["temperatura", "humedad"], "measure", "value")
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), round(1 / rank_error))
+
+    def summary(measure: str) -> Column:
+        estimates = F.percentile_approx(measure, list(QUANTILES.values()), round(1 / rank_error))
+        named = (estimates[position].alias(name) for position, name in enumerate(QUANTILES))
+        return F.struct(F.count(measure).alias("n"), *named).alias(measure)
+
+    measures = ["temperatura", "humedad"]
     return (
-        values.where("value IS NOT NULL")
-        .groupBy("departamento", "measure")
-        .agg(
-            F.count("*").alias("n"),
-            *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)),
-        )
+        readings.groupBy("departamento")
+        .agg(*map(summary, measures))
+        .unpivot("departamento", measures, "measure", "summary")
+        .select("departamento", "measure", "summary.*")
+        .where("n > 0")
     )

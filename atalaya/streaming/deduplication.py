@@ -1,5 +1,9 @@
 """Removal of repeated messages from a stream."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +18,19 @@ def first_copies(
     The state holds a SHA-256 digest per value, not the value, and survives restarts. It is kept for
     ever, or with ``lateness`` for that long in ``time``; rows later than that are dropped.
 
-    Streams are deduplicated without a partial step, so a sender stuck on one message would fill one
-    task. Copies are therefore first dropped per input partition, and only the survivors meet.
+    Spark deduplicates a stream without a partial step, so a sender stuck on one message would fill
+    one task. Copies are therefore first thinned within each Arrow batch, which needs no state.
     """
-    digest = F.unhex(F.sha2(content, 256))
-    rows = stream.withColumns({"_digest": digest, "_part": F.spark_partition_id()}).drop(content)
-    if lateness:
-        rows = rows.withColumn("_instant", to_instant(time)).withWatermark("_instant", lateness)
-    for keys in (["_digest", "_part"], ["_digest"]):
-        rows = rows.dropDuplicatesWithinWatermark(keys) if lateness else rows.dropDuplicates(keys)
-    return rows.drop("_digest", "_part", "_instant")
+
+    # Defined here so that it is sent to executors whole and they need not import this package.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch.column("_digest")
+            yield batch.take(pc.index_in(digests.unique(), value_set=digests))
+
+    rows = stream.withColumn("_digest", F.unhex(F.sha2(content, 256))).drop(content)
+    rows = rows.mapInArrow(thin, rows.schema)
+    if not lateness:
+        return rows.dropDuplicates(["_digest"]).drop("_digest")
+    timed = rows.withColumn("_instant", to_instant(time)).withWatermark("_instant", lateness)
+    return timed.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest", "_instant")

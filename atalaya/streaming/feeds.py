@@ -5,6 +5,7 @@ progress folder loses nothing and counts nothing twice.
 """
 
 import time
+import zlib
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -33,9 +34,13 @@ class Feed:
     read: Callable[[], DataFrame] | None = None
 
     def start(self, progress: str, live: bool) -> StreamingQuery:
-        """Start or resume the feed, with its offsets and state in a folder of ``progress``."""
+        """Start or resume the feed, with its offsets and state in a folder of ``progress``.
+
+        The query's name ends in a tag of that folder, so one session can follow several topics.
+        """
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
-        writer = self.writer.queryName(self.name).trigger(**trigger)
+        tag = zlib.crc32(progress.encode())
+        writer = self.writer.queryName(f"{self.name}-{tag:08x}").trigger(**trigger)
         return writer.option("checkpointLocation", f"{progress}/{self.name}").start()
 
 

@@ -56,7 +56,7 @@ def session_feed(name: str, events: DataFrame, output: str, sessions: Sessions)
 
 @dataclass(frozen=True)
 class LocalRule:
-    """A rule that judges an event by the events of its keys within ``reach`` of its ``time``.
+    """A rule that decides on an event by the events of its keys within ``reach`` of its ``time``.
 
     ``find`` maps a table of events to those that match, with the columns of the schema text
     ``details`` added. ``identity`` names the columns that tell events apart.

@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows, against brute force, or by whether they find planted cases."""
+"""Models, tested on held-out rows, against brute force, or by whether they find planted cases."""
 
 from collections import Counter
 from datetime import date, timedelta

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from atalaya.plans.catalogue import equivalent_sql
 from atalaya.plans.monitoring import monitor
 from atalaya.plans.monitoring.events import events_feed
-from atalaya.plans.monitoring.publisher import publish_readings
+from atalaya.plans.monitoring.publisher import publish_readings, publishing_feed
 from atalaya.schemas import MESSAGE, SENSOR_READING
 from atalaya.sources import topics
 from atalaya.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -68,7 +68,7 @@ def test_live_feeds_all_stop_when_one_ends(spark, tmp_path):
         active = spark.streams.active
         active[0].stop()
         running.result(timeout=120)
-    assert {query.name for query in active} == {feed.name for feed in feeds}
+    assert {query.name.partition("-")[0] for query in active} == {feed.name for feed in feeds}
     assert spark.streams.active == []
     assert [feed.read().count() for feed in feeds] == [1, 1, 1]
 
@@ -119,6 +119,18 @@ def test_publishing_twice_appends_under_new_offsets(spark, tmp_path):
     assert published.where("kafka_timestamp IS NULL").isEmpty()
 
 
+def test_readings_are_published_as_they_arrive(spark, tmp_path):
+    inbox, topic = str(tmp_path / "inbox"), FolderTopic(str(tmp_path / "topic"))
+    for sent, event_type in enumerate(("HUMO", "CAÍDA"), 1):
+        arrived = frame(spark, SENSOR_READING, [{"tipo_evento": event_type}])
+        arrived.write.mode("append").parquet(inbox)
+        readings = spark.readStream.schema(SENSOR_READING).parquet(inbox)
+        run_feeds([publishing_feed(readings, topic)], str(tmp_path / "progress"))
+        assert topic.read(spark).count() == sent
+    keys = topic.read(spark).orderBy("msg_offset").selectExpr("string(msg_key)")
+    assert rows_of(keys) == [("HUMO",), ("CAÍDA",)]
+
+
 def test_a_broker_topic_starts_at_the_latest_offsets_and_tolerates_loss():
     topic = open_topic("kafka://a:9092,b:9092/sensors", options={"minPartitions": "64"})
     assert isinstance(topic, KafkaTopic)

@@ -57,6 +57,35 @@ def test_top_departments_prunes_pushes_down_and_avoids_a_full_sort(spark):
     assert "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "share_by_weapon",
+        "incident_victim_cube",
+        "incident_department_profiles",
+        "incident_rank_changes",
+        "incident_top_municipalities_by_department",
+        "sensor_lost_offsets",
+        "sensor_risk_transitions",
+    ],
+)
+def test_a_plan_with_several_branches_scans_its_table_once(spark, name):
+    result = QUERIES[name](spark, sample_folder("sf0.001"))
+    result.collect()
+    assert table_scans(result._jdf.queryExecution().executedPlan()) == 1
+
+
+def table_scans(node) -> int:
+    """The scans that an executed plan ran; a reused exchange is a leaf and runs none."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return table_scans(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return table_scans(node.plan())
+    lists = node.children(), node.subqueries()
+    below = (nodes.apply(index) for nodes in lists for index in range(nodes.size()))
+    return node.nodeName().startswith("Scan parquet") + sum(map(table_scans, below))
+
+
 def test_every_statement_belongs_to_a_documented_query():
     assert set(SQL) <= set(QUERIES)
     assert all(query.__doc__ for query in QUERIES.values())
