@@ -126,7 +126,11 @@ class StoredTable:
         layout = {"schema": self.schema.toNullable().toDDL(), "keys": self.keys}
         rows = rows.withMetadata("_instalment", layout)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
+        folder = f"{self.path}/{name}"
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        if partition_by and "=" not in "".join(filesystem.children(self.spark, folder)):
+            # No rows make no partitions, but ``open`` needs a file to find the layout in.
+            rows.limit(0).write.mode("append").parquet(folder)
         self._own_folders_last_used[name] = time.monotonic()
 
     def _current(self, folders: Sequence[_Folder]) -> DataFrame:

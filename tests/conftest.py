@@ -14,6 +14,7 @@ def spark():
         "spark.driver.memory": "4g",
         # Tests run thousands of short plans once each, which the optimising compiler only slows.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     with build_session("tests", "local[*]", overrides) as session:

@@ -23,6 +23,12 @@ def test_a_new_table_is_empty(spark, table):
         StoredTable.open(spark, table.path)
 
 
+def test_an_empty_partitioned_result_replaces_the_earlier_one(spark, table):
+    for rows in ([("a", 1)], []):
+        assert_same_rows(store(frame(spark, SCHEMA, rows), table.path, ["key"]), rows)
+        assert_same_rows(StoredTable.open(spark, table.path).read(), rows)
+
+
 def test_upserts_and_deletions_go_by_key_and_null_is_a_key(spark, table):
     table.write(frame(spark, SCHEMA, [("a", 1), ("b", 2), ("c", 3), (None, 4)]))
     gone = frame(spark, SCHEMA, [("a", 0), ("b", 0)])
