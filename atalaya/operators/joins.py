@@ -73,9 +73,9 @@ def as_of_join(
     """Give each event the latest ``history`` row of its keys from 0 to ``tolerance`` before it.
 
     That row, without its keys, becomes the struct ``latest``; events with none are left out.
-    ``time`` is a whole number, and each side must have at most one row per keys and time. Time is
-    cut into blocks of ``tolerance``, and a history row also goes to the block after its own, so a
-    task sorts a bounded number of rows per group and no pairs are formed.
+    ``time`` is a whole number, and per keys and time there must be at most one history row and few
+    events. Time is cut into blocks of ``tolerance``, and a history row also goes to the block after
+    its own, so a task sorts a bounded number of rows per group and no pairs are formed.
     """
     block = floor_div(time, max(tolerance, 1))
     payload = F.struct(*(name for name in history.columns if name not in keys)).alias("_offer")

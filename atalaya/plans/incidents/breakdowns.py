@@ -10,7 +10,7 @@ from atalaya.functions.numeric import percent
 from atalaya.operators import contingency
 from atalaya.operators.frequency import count_by, tally, with_total
 from atalaya.plans.domain import PLACE
-from atalaya.plans.incidents.preparation import HOURS, WEEKDAYS, dated, has_real_hour
+from atalaya.plans.incidents.preparation import HOURS, WEEKDAYS, dated, timed
 from atalaya.plans.incidents.reports import DISTRIBUTIONS
 
 
@@ -58,9 +58,8 @@ def weekday_counts(cleaned: DataFrame) -> DataFrame:
 
 def weekday_hour_heatmap(cleaned: DataFrame) -> DataFrame:
     """Each department's full week of 168 hours, with the count and percent of reports in each."""
-    timed = dated(cleaned).where(has_real_hour())
     hour_of_week = F.expr(f"(dia_semana - 1) * {len(HOURS)} + hora_int AS slot")
-    weeks = count_by(timed, ["departamento", hour_of_week]).groupBy("departamento")
+    weeks = count_by(timed(dated(cleaned)), ["departamento", hour_of_week]).groupBy("departamento")
     return (
         weeks.agg(
             F.expr("map_from_entries(collect_list(struct(slot, total))) AS totals"),
@@ -84,7 +83,7 @@ def peak_hours(cleaned: DataFrame, length: int = 3) -> DataFrame:
 
     Ties go to the earliest start.
     """
-    hourly = count_by(cleaned.where(has_real_hour()), [*PLACE, "hora_int"])
+    hourly = count_by(timed(cleaned), [*PLACE, "hora_int"])
     start_hour = F.expr(f"pmod(hora_int - since_start, {len(HOURS)}) AS start_hour")
     return (
         hourly.repartition(*PLACE)

@@ -74,6 +74,11 @@ def dated(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("fecha", computed_once("fecha")).where("fecha IS NOT NULL")
 
 
+def timed(cleaned: DataFrame) -> DataFrame:
+    """The cleaned reports that have an hour from 0 to 23."""
+    return cleaned.withColumn("hora_int", computed_once("hora_int")).where(has_real_hour())
+
+
 def has_real_hour() -> Column:
     """Whether an enriched report's hour is one of the day's; null if it has none."""
     return F.col("hora_int").between(HOURS[0], HOURS[-1])

@@ -1,5 +1,6 @@
 """Feeds that follow single sensors: their latest state, their silences and their rising risk."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -52,7 +53,8 @@ def silences_feed(
     """Report the sensors that send nothing for a long time, and when they come back.
 
     The feed remembers only each sensor's spans of activity, in the stored table ``activity``. The
-    report is replaced at each trigger, since every open silence has grown by then.
+    report is replaced at each trigger, since every open silence has grown by then, so triggers are
+    minutes apart.
     """
     events = decode(messages, ["sensor_id"]).select("sensor_id", TIME)
     spans = Sessions(["sensor_id"], TIME, gap=longer_than)
@@ -64,7 +66,7 @@ def silences_feed(
         activity.absorb(batch, number)
         report.replace(silences(activity.read(), longer_than), number)
 
-    return table_feed("silences", events, "append", report, deliver)
+    return replace(table_feed("silences", events, "append", report, deliver), interval="5 minutes")
 
 
 def escalations(events: DataFrame, within: timedelta) -> DataFrame:

@@ -89,6 +89,11 @@ def theft_preceding_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return thefts.thefts_after_alerts(reports, _readings(spark, data_dir))
 
 
+def alert_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often a theft follows each type and level of event within six hours."""
+    return thefts.hit_rates(_readings(spark, data_dir), _cleaned_reports(spark, data_dir))
+
+
 # Models
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions import computed_once
+from atalaya.functions.numeric import floor_div
 from atalaya.functions.temporal import SECONDS_PER_DAY, epoch_date, minute_of_day
 from atalaya.operators.cleaning import drop_incomplete
 from atalaya.operators.frequency import count_by
 from atalaya.operators.joins import as_of_join, lookup_join
-from atalaya.plans.domain import PLACE, UTC_OFFSET_HOURS, is_alert
+from atalaya.plans.domain import PLACE, RISK_LEVELS, UTC_OFFSET_HOURS, is_alert
 from atalaya.plans.incidents.preparation import dated
 from atalaya.sources.scratch import materialize
 
@@ -36,11 +37,7 @@ def thefts_after_alerts(
 
     Of several alerts the latest counts, and of simultaneous ones that of the smallest sensor.
     """
-    local_seconds = (
-        F.unix_date("fecha").cast("long") * SECONDS_PER_DAY + minute_of_day("hora_hecho") * 60
-    )
-    timed = cleaned.withColumn("epoch", computed_once(local_seconds - UTC_OFFSET_HOURS * 3600))
-    thefts = count_by(timed.where("epoch IS NOT NULL"), [*PLACE, "epoch"], "total_hurtos")
+    thefts = count_by(_with_epoch(cleaned), [*PLACE, "epoch"], "total_hurtos")
     alerts = (
         drop_incomplete(readings.where(is_alert()), [*PLACE, "event_epoch"])
         .groupBy(*PLACE, F.col("event_epoch").alias("epoch"))
@@ -53,3 +50,34 @@ def thefts_after_alerts(
         "epoch - latest.epoch AS lead_seconds",
         "latest.sensor_id",
     )
+
+
+def hit_rates(readings: DataFrame, cleaned: DataFrame, within_seconds: int = 6 * 3600) -> DataFrame:
+    """Per event type and risk level: the share of events that a theft in the same place followed.
+
+    Low-risk events give the base rate, so this shows which alerts are worth a patrol.
+    """
+    kind = ["tipo_evento", "nivel_riesgo"]
+    graded = readings.where(F.col("nivel_riesgo").isin(*RISK_LEVELS))
+    # With time running backward, the latest theft before an event is the first one after it.
+    moments = [*PLACE, *kind, F.try_subtract(F.lit(0), "event_epoch").alias("backward")]
+    events = materialize(count_by(drop_incomplete(graded, [*PLACE, "event_epoch"]), moments))
+    stretch = floor_div("backward", within_seconds)
+    sensed = events.select(F.explode(F.array(stretch, stretch - 1)).alias("stretch")).distinct()
+    thefts = _with_epoch(cleaned).selectExpr(*PLACE, "-epoch AS backward")
+    thefts = lookup_join(thefts.withColumn("stretch", stretch), sensed, ["stretch"], "semi")
+    hits = as_of_join(events, thefts.distinct(), PLACE, "backward", within_seconds)
+    return (
+        events.selectExpr(*kind, "total", "0L AS hit")
+        .union(hits.selectExpr(*kind, "0L", "total"))
+        .groupBy(kind)
+        .agg(F.sum("total").alias("total_eventos"), F.sum("hit").alias("followed_by_theft"))
+        .withColumn("hit_rate", F.expr("followed_by_theft / total_eventos"))
+    )
+
+
+def _with_epoch(cleaned: DataFrame) -> DataFrame:
+    """The reports with a real date and an exact time, and that local moment as ``epoch``."""
+    midnight = F.unix_date("fecha").cast("long") * SECONDS_PER_DAY - UTC_OFFSET_HOURS * 3600
+    epoch = computed_once(midnight + minute_of_day("hora_hecho") * 60)
+    return cleaned.withColumn("epoch", epoch).where("epoch IS NOT NULL")
