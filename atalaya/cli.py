@@ -15,7 +15,7 @@ from atalaya.plans.monitoring import alerts, backfill, events, fleet, monitor, p
 from atalaya.schemas import SENSOR_READING, THEFT_REPORT
 from atalaya.session import build_session
 from atalaya.sources import filesystem
-from atalaya.sources.csv_files import stream_csv
+from atalaya.sources.csv_files import read_deliveries, stream_csv
 from atalaya.sources.stored import StoredTable, store
 from atalaya.sources.tables import read_table
 from atalaya.sources.topics import FolderTopic, Topic, open_topic
@@ -80,8 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, run in (("analyze", _analyze), ("load", _load)):
         sub = command(name, run, source="file or folder of theft reports", output="output folder")
         sub.add_argument("--layout", choices=deliveries.LAYOUTS, default="csv")
-    command("validate", _validate, data_dir=_DATA_DIR_HELP, output="output folder")
-    sub = command("merge", _merge, data_dir=_DATA_DIR_HELP, table="the stored table of reports")
+    _add_deliveries(command("validate", _validate), output="output folder")
+    sub = _add_deliveries(command("merge", _merge), output="the table; analyze it as 'merged'")
     sub.add_argument("--compact", action="store_true", help="then drop superseded deliveries")
     _add_progress(command("count", _count, source="folder of CSV files", output="output folder"))
 
@@ -148,7 +148,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge delivered CSV files into a stored table; a re-sent file replaces its older version."""
-    table = deliveries.DeliveredReports(spark, args.table)
+    table = deliveries.DeliveredReports(spark, args.output)
     table.merge(*_deliveries(spark, args))
     if args.compact:
         table.compact()
@@ -218,8 +218,10 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
         print_table(StoredTable.open(spark, args.table).read())
 
 
-def _deliveries(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    return [read_table(spark, args.data_dir, f"theft_csv_{part}") for part in ("files", "lines")]
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+    if not args.tables:
+        return read_deliveries(spark, args.source)
+    return [read_table(spark, args.source, f"theft_csv_{part}") for part in ("files", "lines")]
 
 
 def _topic(args: argparse.Namespace) -> Topic:
@@ -237,6 +239,13 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
     )
 
 
+def _add_deliveries(parser: argparse.ArgumentParser, output: str) -> argparse.ArgumentParser:
+    parser.add_argument("source", help="folder of CSV files")
+    parser.add_argument("output", help=output)
+    parser.add_argument("--tables", action="store_true", help="the source is a data folder instead")
+    return parser
+
+
 def _add_progress(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--progress", required=True, help="folder from which a later run resumes")
     parser.add_argument("--live", action="store_true", help="keep running after catching up")

@@ -1,7 +1,7 @@
 """Intake of the CSV files in which theft reports are delivered.
 
 Deliveries are either plain files, or two tables: ``schemas.CSV_FILE`` lists them, and
-``schemas.CSV_LINE`` holds their text.
+``schemas.CSV_LINE`` holds their text. ``csv_files.read_deliveries`` makes those from plain files.
 """
 
 import logging
@@ -25,7 +25,7 @@ from atalaya.streaming.feeds import Feed, upsert_feed
 
 log = logging.getLogger(__name__)
 
-LAYOUTS = ("csv", "csv-inferred", "lines", "parquet")
+LAYOUTS = ("csv", "csv-inferred", "lines", "parquet", "loaded", "merged")
 FLAWS = ("bad_width", "incomplete", "bad_date", "bad_time", "bad_quantity")
 
 _LINE_ID = ("file_id", "line_no")
@@ -35,7 +35,8 @@ def read_reports(spark: SparkSession, source: str, layout: str = "csv") -> DataF
     """The nine columns of the reports at ``source``, bound by position.
 
     ``csv`` is files under the declared schema and ``csv-inferred`` under types found from their
-    values; ``lines`` is a Parquet table of the files' lines, and ``parquet`` one of loaded reports.
+    values; ``lines`` is a Parquet table of the files' lines, and ``parquet`` one of reports;
+    ``loaded`` and ``merged`` are the tables of ``load_reports`` and ``DeliveredReports``.
     """
     match layout:
         case "csv":
@@ -46,6 +47,10 @@ def read_reports(spark: SparkSession, source: str, layout: str = "csv") -> DataF
             return csv_files.parse_lines(spark.read.schema(CSV_LINE).parquet(source), THEFT_REPORT)
         case "parquet":
             return spark.read.schema(THEFT_REPORT).parquet(source)
+        case "loaded":
+            return StoredTable.open(spark, source).read().select(THEFT_REPORT.names)
+        case "merged":
+            return DeliveredReports(spark, source).read().select(THEFT_REPORT.names)
     raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
 
 

@@ -1,6 +1,6 @@
 """Department statistics of a monitor that started late, and the merging of what it skipped."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ class DepartmentStatistics:
 
     def __init__(self, spark: SparkSession, path: str, start: datetime) -> None:
         self._table = StoredTable(spark, path, StructType.fromDDL(_SCHEMA), _KEYS)
-        self._start = start
+        self._start = start.astimezone(UTC).replace(tzinfo=None) if start.tzinfo else start
 
     def live_feed(self, messages: DataFrame, lateness: str | None = None) -> Feed:
         """Keep the statistics of the messages from the start time on."""

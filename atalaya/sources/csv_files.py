@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from atalaya.functions import computed_once
-from atalaya.functions.temporal import is_clock_time, iso_date
+from atalaya.functions.temporal import from_instant, is_clock_time, iso_date
 from atalaya.functions.text import WHOLE_NUMBER, matches, whole_number
+from atalaya.operators.ordering import with_running_totals
 
 DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 _FILE_OPTIONS = DIALECT | {"header": "true", "encoding": "UTF-8"}
@@ -49,6 +50,28 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return _with_inferred_types(spark.read.options(**_FILE_OPTIONS).csv(path))
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files anywhere below a folder, as tables of ``schemas.CSV_FILE`` and ``CSV_LINE``.
+
+    A file was received when it was last modified, and its id is a hash of that time and its path.
+    Large files are read in splits, and their lines are numbered across them.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    file_id = F.expr("xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id")
+    received_at = from_instant("_metadata.file_modification_time").alias("received_at")
+    listed = reader.format("binaryFile").load(folder)
+    in_splits = reader.text(folder).select(
+        file_id, "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
+    )
+    numbered = with_running_totals(
+        in_splits, ["file_block_start", "row"], {"line_no": F.lit(1)}, ["file_id"]
+    )
+    return (
+        listed.select(file_id, "_metadata.file_name", received_at),
+        numbered.selectExpr("file_id", "line_no", "value AS line_text"),
+    )
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, without a byte-order mark, as ``(file_id, header)``."""
     header = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "").alias("header")

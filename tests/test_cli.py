@@ -1,5 +1,6 @@
 """The commands, on the shared session, and once as a process of their own."""
 
+import os
 import signal
 import subprocess
 import sys
@@ -41,9 +42,26 @@ def test_commands_on_csv_files(run, tmp_path):
     assert run("show", tmp_path / "monthly_counts")[1:] == ["D\t2024\t3\t1"]
 
 
+def test_plain_files_are_validated_merged_and_passed_on(run, tmp_path):
+    for day, places in ((1, ["OLD", "OLDER"]), (2, ["NEW", ""])):
+        lines = [(1, 1, odd_tables.HEADER), *((1, 2, f"D,{place},,,G,,,,") for place in places)]
+        os.utime(Path(write_csv_files(tmp_path / "inbox" / str(day), lines), "1.csv"), (day, day))
+    report = [line.split("\t") for line in run("validate", tmp_path / "inbox", tmp_path / "v")[1:]]
+    assert sorted((name, accepted) for _, name, *_, accepted in report) == [
+        ("1.csv", "1"),
+        ("1.csv", "2"),
+    ]
+    run("merge", tmp_path / "inbox", tmp_path / "merged")
+    run("load", tmp_path / "merged", tmp_path / "loaded", "--layout", "merged")
+    run("load", tmp_path / "loaded", tmp_path / "copy", "--layout", "loaded")
+    places = [line.split("\t")[1] for line in run("show", tmp_path / "copy")[1:]]
+    assert sorted(places) == ["NEW", "NULL"]
+
+
 def test_commands_on_a_data_folder(run, tmp_path, odd_folder):
-    assert len(run("validate", odd_folder, tmp_path)) == 1 + len(odd_tables.csv_files())
-    run("merge", odd_folder, tmp_path / "delivered", "--compact")
+    printed = run("validate", odd_folder, tmp_path / "validated", "--tables")
+    assert len(printed) == 1 + len(odd_tables.csv_files())
+    run("merge", odd_folder, tmp_path / "delivered", "--tables", "--compact")
     assert {line[0] for line in run("show", tmp_path / "delivered")[1:]} == set("13678")
     run("query", "top_departments", odd_folder, "--output", tmp_path / "top")
     assert run("show", tmp_path / "top") == run("query", "top_departments", odd_folder)

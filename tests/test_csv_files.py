@@ -9,7 +9,7 @@ from atalaya.plans.incidents.preparation import clean, enrich
 from atalaya.schemas import CSV_LINE, THEFT_REPORT
 from atalaya.sources import csv_files
 from tests import odd_tables
-from tests.support import assert_same_rows, frame, rows_of, write_csv_files
+from tests.support import assert_same_rows, frame, rows_of, settings, write_csv_files
 
 
 def lines_of(spark, *texts):
@@ -30,6 +30,18 @@ def test_files_and_lines_give_the_same_records(spark, tmp_path):
     assert_same_rows(from_files, csv_files.parse_lines(frame(spark, CSV_LINE, lines), THEFT_REPORT))
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, as_if_large):
+    written = odd_tables.csv_lines()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        files, lines = csv_files.read_deliveries(spark, write_csv_files(tmp_path, written))
+    found = files.join(lines, "file_id").select("file_name", "line_no", "line_text")
+    expected = [
+        (f"{file_id}.csv", number, text.removeprefix("\N{BYTE ORDER MARK}"))
+        for file_id, number, text in written
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_broken_quoting_and_long_fields_drop_no_record(spark):
     long_text = 'a "b", c' * 20_000
     lines = lines_of(spark, "a,b", '"open,x', 'x"y,"z"z', odd_tables.csv_line((long_text, "1")))
