@@ -40,7 +40,8 @@ class DepartmentStatistics:
         sums = _sums(messages.where(~self._in_backlog()), "live", lateness)
         writer = sums.writeStream.outputMode("update")
         writer = writer.foreachBatch(lambda changed, _: self._upsert(changed, carry="backlog"))
-        return Feed("department_statistics", writer, AGGREGATE_INTERVAL, self.read)
+        spark = messages.sparkSession
+        return Feed(spark, "department_statistics", writer, AGGREGATE_INTERVAL, self.read)
 
     def backfill(self, archive: DataFrame) -> None:
         """Merge in the messages before the start time; ``archive`` must hold whole minutes."""

@@ -43,4 +43,4 @@ def publish_readings(readings: DataFrame, topic: Topic, replay: bool = False) ->
 def publishing_feed(readings: DataFrame, topic: Topic, replay: bool = False) -> Feed:
     """Publish a stream of readings as they arrive. After a crash the last batch is sent again."""
     writer = readings.writeStream.foreachBatch(lambda new, _: publish_readings(new, topic, replay))
-    return Feed("publisher", writer, ROW_INTERVAL)
+    return Feed(readings.sparkSession, "publisher", writer, ROW_INTERVAL)

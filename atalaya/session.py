@@ -1,7 +1,8 @@
 """The Spark session that the command line runs on, and the settings that jobs read from one."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,22 +23,32 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def build_session(
     name: str = "atalaya", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``.
+    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
 
-    Unless told otherwise, a local session shuffles into one partition per core: a stream would open
-    a state store for each of Spark's default 200.
+@contextmanager
+def state_fitted_to_cores(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in this block a state partition per core, instead of Spark's 200.
+
+    This applies only to a local session whose user has not chosen a number of partitions.
     """
-    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return spark
+    fitted = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
+    if fitted:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if fitted:
+            spark.conf.unset(_PARTITIONS)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -47,7 +58,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from atalaya.session import state_fitted_to_cores
 from atalaya.sources.stored import StoredTable
 
 # How often a live feed delivers: single rows quickly, aggregates less often.
@@ -28,6 +29,7 @@ class Feed:
     """A streaming query that is ready to start. ``read`` gives what it has stored so far, and works
     whether or not the feed is running; a feed that stores nothing has none."""
 
+    spark: SparkSession
     name: str
     writer: DataStreamWriter
     interval: str
@@ -41,7 +43,8 @@ class Feed:
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
         tag = zlib.crc32(progress.encode())
         writer = self.writer.queryName(f"{self.name}-{tag:08x}").trigger(**trigger)
-        return writer.option("checkpointLocation", f"{progress}/{self.name}").start()
+        with state_fitted_to_cores(self.spark):
+            return writer.option("checkpointLocation", f"{progress}/{self.name}").start()
 
 
 def run_feeds(feeds: Sequence[Feed], progress: str, live: bool = False) -> None:
@@ -78,7 +81,7 @@ def append_feed(
     def read() -> DataFrame:
         return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    return Feed(name, writer.partitionBy(*partition_by), interval, read)
+    return Feed(rows.sparkSession, name, writer.partitionBy(*partition_by), interval, read)
 
 
 def upsert_feed(name: str, aggregate: DataFrame, output: str, keys: Sequence[str]) -> Feed:
@@ -96,7 +99,8 @@ def snapshot_feed(name: str, aggregate: DataFrame, output: str) -> Feed:
 def console_feed(name: str, rows: DataFrame, mode: str) -> Feed:
     """Print every row of every trigger in full. For watching a small stream by eye."""
     writer = rows.writeStream.outputMode(mode).format("console")
-    return Feed(name, writer.options(truncate=False, numRows=_ALL_ROWS), _interval(mode))
+    writer = writer.options(truncate=False, numRows=_ALL_ROWS)
+    return Feed(rows.sparkSession, name, writer, _interval(mode))
 
 
 def table_feed(
@@ -125,7 +129,7 @@ def table_feed(
             )
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(deliver_once)
-    return Feed(name, writer, _interval(mode), table.read)
+    return Feed(stream.sparkSession, name, writer, _interval(mode), table.read)
 
 
 def _interval(mode: str) -> str:
