@@ -160,6 +160,16 @@ def test_a_late_alert_of_another_sensor_corroborates_an_earlier_event(rig):
     assert [offset for _, offset, *_ in found] == [0]
 
 
+def test_a_place_can_drop_out_of_the_ranking_and_come_back_with_its_full_count(rig):
+    def leader(places):
+        sent = [message(0, 0, nivel_riesgo="ALTO", departamento="D", municipio=p) for p in places]
+        return rig.deliver(partial(alerts.top_municipalities_feed, limit=1), sent)
+
+    assert leader("BBA") == [(at(0), 1, "B", "D", 2)]
+    assert leader("A") == [(at(0), 1, "A", "D", 2)]
+    assert leader("B") == [(at(0), 1, "B", "D", 3)]
+
+
 def test_a_silence_opens_closes_and_can_turn_out_not_to_be_one(rig):
     tick = message(1, 7200.5, b"PING")
     assert rig.deliver(fleet.silences_feed, [reading(0, 0), tick]) == [(1, at(0), None, 7200.5)]

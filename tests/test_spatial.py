@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from atalaya.functions.geo import EARTH_RADIUS_KM, Box
-from atalaya.operators import graph, spatial
+from atalaya.operators import graph, kmeans, spatial
 from atalaya.operators.geometric_median import geometric_medians
 from atalaya.plans.sensors import maps, queries
 from atalaya.schemas import SENSOR_READING
@@ -100,6 +100,20 @@ def test_the_index_never_hides_the_nearest_site(spark):
     assert_same_rows(found.select(*POSITION, "km", "site.id"), expected)
 
 
+def test_a_point_midway_between_two_sites_goes_to_the_smaller_id(spark):
+    points = frame(spark, "lat double, lon double", [(5.0, -71.0), (5.0, -73.0)])
+    sites = [(2, 5.0, -70.0), (1, 5.0, -72.0), (3, 5.0, -74.0)]
+    table = frame(spark, "id int, lat double, lon double", sites)
+    found = spatial.with_nearest_site(points, table, POSITION, Box(1, 12, -79, -67), levels=2)
+    assert_same_rows(found.select("site.id"), [(1,), (1,)])
+
+
+def test_a_centre_without_points_stays_and_ties_go_to_the_first(spark):
+    points = frame(spark, "lat double, lon double", [(0.0, 0.0), (0.0, 2.0)])
+    moved = kmeans.cluster_means(points, POSITION, [[-1.0, 1.0], [1.0, 1.0]])
+    assert_same_rows(moved, [(0, 0.0, 1.0, 2), (1, 1.0, 1.0, 0)])
+
+
 def test_neighbours_are_found_across_the_date_line(spark):
     uniform = random.Random(4).uniform
     sites = [(n, uniform(60, 64), (uniform(176, 184) + 180) % 360 - 180) for n in range(60)]
