@@ -35,6 +35,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the user has not chosen."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def state_fitted_to_cores(spark: SparkSession) -> Iterator[None]:
     """Give streams that start in this block a state partition per core, instead of Spark's 200.

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,20 @@ def streamable(spark: SparkSession, location: str) -> str:
     return f"{folder}{separator}{{{name}}}"
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a new, small file; it is an error if there is one already."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, location: str, name: str) -> None:
+    """Give a file that the caller itself made in this run another name in the same folder."""
+    file_system, path = _locate(spark, location)
+    if not file_system.rename(path, _locate(spark, f"{path.getParent()}/{name}")[1]):
+        raise OSError(f"could not rename {location} to {name}")
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller itself made in this run."""
     file_system, path = _locate(spark, folder)
