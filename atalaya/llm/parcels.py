@@ -1,0 +1,86 @@
+"""Shuffling tiny fixed-size records between numbered groups, many to a row.
+
+A Spark row for each record of a few bytes would cost several times its content. Here all records
+that go from one group to another share a compressed row, a *parcel*. With very many groups each
+parcel would be down to one record, so records then travel in several shuffles, and each shuffle
+corrects one digit of their group's number.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
+
+from atalaya.llm.ragged import run_offsets
+
+PARCELS = "group bigint, parcel binary"
+
+_ARROW_SCHEMA = pa.schema([("group", pa.int64()), ("parcel", pa.binary())])
+
+
+def record_type(**fields) -> np.dtype:
+    """Records with these fields, the group that they go ``to`` and the one of their ``origin``."""
+    return np.dtype([("to", "<u4"), ("origin", "<u4"), *fields.items()])
+
+
+def make_records(dtype: np.dtype, fields: Mapping[str, np.ndarray | int]) -> np.ndarray:
+    """A record for each value of ``to``; the fields that are not given are zero."""
+    records = np.zeros(len(fields["to"]), dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way between ``groups`` groups, each of which sends to about ``fan_out`` at most."""
+
+    groups: int
+    fan_out: int = 1024
+
+    @property
+    def hops(self) -> int:
+        """The number of shuffles."""
+        return max(1, math.ceil(math.log(self.groups, self.fan_out)))
+
+    def send(self, sender: int, records: np.ndarray, hop: int = 0) -> pa.Table:
+        """The parcels in which records leave a group."""
+        base = math.floor(self.groups ** (1 / self.hops)) + 1
+        unit = base**hop
+        correction = records["to"].astype(np.int64) // unit % base - sender // unit % base
+        order = np.argsort(correction.astype(np.int16), kind="stable")
+        stops = sender + correction[order] * unit
+        columns = [records[name][order] for name in records.dtype.names]
+        bounds, compressor = run_offsets(stops), zstandard.ZstdCompressor(level=1)
+        parcels = [
+            compressor.compress(b"".join(column[first:last].tobytes() for column in columns))
+            for first, last in zip(bounds, bounds[1:])
+        ]
+        return pa.table([stops[bounds[:-1]], parcels], schema=_ARROW_SCHEMA)
+
+    def deliver(self, parcels: DataFrame, dtype: np.dtype) -> GroupedData:
+        """Sent parcels, grouped at their destinations."""
+
+        def relay(hop: int):
+            return lambda key, table: self.send(key[0].as_py(), unpack(table, dtype), hop)
+
+        for hop in range(1, self.hops):
+            parcels = parcels.groupBy("group").applyInArrow(relay(hop), PARCELS)
+        return parcels.groupBy("group")
+
+
+def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    """The records in these parcels."""
+    decompressor = zstandard.ZstdDecompressor()
+    contents = [decompressor.decompress(parcel) for parcel in parcels["parcel"].to_pylist()]
+    counts = [len(content) // dtype.itemsize for content in contents]
+    records = np.empty(sum(counts), dtype)
+    for name, (field, start) in dtype.fields.items():
+        end = start + field.itemsize
+        parts = (content[count * start : count * end] for content, count in zip(contents, counts))
+        records[name] = np.frombuffer(b"".join(parts), field)
+    return records
