@@ -1,9 +1,9 @@
 """The geometric median of each group of points on a flat map, to a proven tolerance.
 
-A group that fits in a task is solved there. A crowded group is reduced by an ordinary aggregate to
-the cells of a log-polar grid around an estimate, and solved on those. A cell's centroid is never
-further from a place than its points are on average, so the cells also give a lower bound on the
-optimum, against which the answer is checked on all points.
+Every group, whatever its size, is reduced by an ordinary aggregate to the cells of a log-polar grid
+around an estimate, and solved on those. A cell's centroid is never further from a place than its
+points are on average, so the cells also give a lower bound on the optimum, against which the answer
+is checked on all points. A group that fails the check goes on with a finer grid around its answer.
 """
 
 import math
@@ -15,91 +15,87 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.operators.joins import GROUP_ROWS_PER_TASK, lookup_join, split_crowded
+from atalaya.operators.joins import lookup_join
 from atalaya.sources.scratch import materialize
 
-# Cells span this angle and grow by the same ratio from ring to ring, down to the innermost share
-# of the group's extent: about 400,000 cells at most. They resolve tolerances from 5e-4 up.
+# At first, cells span this angle and grow by the same ratio from ring to ring, down to the
+# innermost share of the group's extent: about 400,000 cells at most. They resolve tolerances from
+# 5e-4 up. Each further pass has twice as many.
 _CELL_ANGLE = 2 * math.pi / 256
 _INNERMOST = 1e-17
 
-_MAX_PASSES = 8
-_MAX_CUTS = 300
-
 
 def geometric_medians(
-    df: DataFrame,
-    groups: Sequence[str],
-    axes: tuple[str, str],
-    tolerance: float = 1e-3,
-    rows_per_task: int = GROUP_ROWS_PER_TASK,
+    df: DataFrame, groups: Sequence[str], axes: tuple[str, str], tolerance: float = 1e-3
 ) -> DataFrame:
     """For each group: its number of ``points``, a centre under ``axes``, and ``mean_distance``.
 
     That is the mean distance from the points to the centre, and it exceeds the least possible by at
-    most the ``tolerance`` share. Coordinates must not be null.
+    most the ``tolerance`` share. Coordinates must be finite and not null.
     """
     points = df.select(*groups, *axes).toDF(*groups, "x", "y")
-    ordinary, crowded = split_crowded(points, groups, rows_per_task)
-    gathered = ordinary.groupBy(*groups).agg(
-        F.count("*").alias("points"),
-        F.expr("sort_array(collect_list(struct(x, y, 1L AS weight, 0D AS blur))) AS cells"),
-    )
-    solved = gathered.withColumn("best", _solve(F.col("cells"), tolerance / 100))
-    parts = [solved.select(*groups, "points", "best.x", "best.y", "best.mean")]
-    if crowded is not None:
-        parts += _solve_crowded(crowded, groups, tolerance)
-    return reduce(DataFrame.union, parts).toDF(*groups, "points", *axes, "mean_distance")
-
-
-def _solve_crowded(points: DataFrame, groups: Sequence[str], tolerance: float) -> list[DataFrame]:
-    """Solve on cells, check on points, and move the grid of any group that fails the check."""
+    # Lengths are measured in the group's extent, and quartered first, so that none overflows.
+    extent = "hypot(max(x) / 4 - min(x) / 4, max(y) / 4 - min(y) / 4)"
     estimates = points.groupBy(*groups).agg(
         F.percentile_approx("x", 0.5).alias("x0"),
         F.percentile_approx("y", 0.5).alias("y0"),
-        F.expr("hypot(max(x) - min(x), max(y) - min(y)) AS extent"),
+        F.expr(f"coalesce(nullif({extent}, 0), 1) AS unit"),
     )
-    proven, finished = F.col("mean") <= (1 + tolerance) * F.col("bound"), []
-    for _ in range(_MAX_PASSES):
-        proposals = _solve_on_cells(lookup_join(points, estimates, groups), groups, tolerance / 100)
+    angle, finished = _CELL_ANGLE, []
+    while not finished or not estimates.isEmpty():
+        proposals = _solve_on_cells(points, estimates, groups, angle, tolerance / 100)
         checked = materialize(
             lookup_join(points, proposals, groups)
             .groupBy(proposals.columns)
-            .agg(F.count("*").alias("points"), F.expr("avg(hypot(x - x0, y - y0)) AS mean"))
+            .agg(
+                F.count("*").alias("points"),
+                F.avg(F.hypot(*(_offset(a) - F.col(f"d{a}") for a in "xy"))).alias("mean"),
+            )
+            .selectExpr(
+                *groups,
+                "points",
+                "(x0 / 4 + dx * unit) * 4 AS x0",
+                "(y0 / 4 + dy * unit) * 4 AS y0",
+                "mean * unit * 4 AS mean_distance",
+                "unit",
+                f"mean <= {1 + tolerance}D * bound AS proven",
+            )
         )
-        finished.append(checked.where(proven).select(*groups, "points", "x0", "y0", "mean"))
-        estimates = checked.where(~proven).select(estimates.columns)
-        if estimates.isEmpty():
-            return finished
-    raise ArithmeticError(f"no geometric median within {tolerance} after {_MAX_PASSES} passes")
+        finished.append(checked.where("proven").drop("unit", "proven"))
+        estimates = checked.where("NOT proven").select(estimates.columns)
+        angle /= math.sqrt(2)
+    return reduce(DataFrame.union, finished).toDF(*groups, "points", *axes, "mean_distance")
 
 
-def _solve_on_cells(points: DataFrame, groups: Sequence[str], precision: float) -> DataFrame:
-    """A better estimate and a lower ``bound`` for each group.
+def _offset(axis: str) -> Column:
+    return F.expr(f"({axis} / 4 - {axis}0 / 4) / unit")
 
-    The estimate is sought with each cell blurred by its variance, which overstates distances and so
-    is not drawn toward cells that only look tight because they are coarse.
+
+def _solve_on_cells(
+    points: DataFrame, estimates: DataFrame, groups: Sequence[str], angle: float, precision: float
+) -> DataFrame:
+    """For each estimate, a step ``dx``, ``dy`` to a better one, and a lower ``bound``.
+
+    The step is sought with each cell blurred by its variance, which overstates distances and so is
+    not drawn toward cells that only look tight because they are coarse.
     """
-    estimate = [*groups, "x0", "y0", "extent"]
-    offsets = points.selectExpr(*estimate, "x - x0 AS x", "y - y0 AS y")
-    radius = F.greatest(F.hypot("x", "y"), F.col("extent") * _INNERMOST)
-    ring, sector = (F.floor(value / _CELL_ANGLE) for value in (F.log(radius), F.atan2("y", "x")))
-    cells = offsets.groupBy(*estimate, ring, sector).agg(
+    offsets = lookup_join(points, estimates, groups).withColumns({a: _offset(a) for a in "xy"})
+    radius = F.greatest(F.hypot("x", "y"), F.lit(_INNERMOST))
+    ring, sector = (F.floor(value / angle) for value in (F.log(radius), F.atan2("y", "x")))
+    cells = offsets.groupBy(*estimates.columns, ring, sector).agg(
         F.avg("x").alias("x"),
         F.avg("y").alias("y"),
         F.count("*").alias("weight"),
         (F.var_pop("x") + F.var_pop("y")).alias("blur"),
     )
-    gathered = cells.groupBy(estimate).agg(
+    gathered = cells.groupBy(estimates.columns).agg(
         F.expr("sort_array(collect_list(struct(x, y, weight, blur))) AS cells")
     )
     sharp = F.transform("cells", lambda cell: cell.withField("blur", F.lit(0.0)))
     solved = gathered.withColumns(
         {"step": _solve(F.col("cells"), precision), "floor": _solve(sharp, precision)}
     )
-    return solved.selectExpr(
-        *groups, "x0 + step.x AS x0", "y0 + step.y AS y0", "extent", "floor.bound"
-    )
+    return solved.selectExpr(*estimates.columns, "step.x AS dx", "step.y AS dy", "floor.bound")
 
 
 def _solve(cells: Column, precision: float) -> Column:
@@ -130,7 +126,7 @@ def _solve(cells: Column, precision: float) -> Column:
         mean, slope = mean_and_slope(middle)
         least, bound = mean, np.zeros_like(mean)
         shape = np.eye(2)[:, :, None] * (2 * mean)
-        for _ in range(_MAX_CUTS):
+        while True:
             cut = np.einsum("ijn,in->jn", shape, slope)
             reach = np.hypot(*cut)
             unsolved = least > (1 + precision) * bound

@@ -43,13 +43,13 @@ def least_mean_distance(points):
     )
 
 
-def assert_near_optimal(found, groups):
+def assert_near_optimal(found, groups, tolerance=1e-3):
     assert {row[0] for row in found} == set(groups)
     for key, size, x, y, mean_distance in found:
         points = np.array(groups[key])
         assert size == len(points)
         assert mean_distance == pytest.approx(np.hypot(*(points - (x, y)).T).mean())
-        assert mean_distance <= 1.001 * least_mean_distance(points)
+        assert mean_distance <= (1 + tolerance) * least_mean_distance(points)
 
 
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
@@ -125,8 +125,8 @@ def test_neighbours_are_found_across_the_date_line(spark):
     assert_same_rows(spatial.nearest_neighbours(table, "id", POSITION, 4, 60), expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [0, 150])
-def test_geometric_medians_of_awkward_shapes(spark, rows_per_task):
+@pytest.mark.parametrize("tolerance", [1e-3, 1e-5])
+def test_geometric_medians_of_awkward_shapes(spark, tolerance):
     normal = np.random.default_rng(5).normal
     groups = {
         "single": [(4.1, -74.3)],
@@ -140,11 +140,33 @@ def test_geometric_medians_of_awkward_shapes(spark, rows_per_task):
     }
     rows = [(key, float(x), float(y)) for key, points in groups.items() for x, y in points]
     points = frame(spark, "key string, lat double, lon double", rows)
-    found = geometric_medians(points, ["key"], POSITION, rows_per_task=rows_per_task).collect()
-    assert_near_optimal(found, groups)
+    found = geometric_medians(points, ["key"], POSITION, tolerance).collect()
+    assert_near_optimal(found, groups, tolerance)
     assert ("all equal", 7, 0.1, 0.7, 0.0) in found
 
 
+def test_a_geometric_median_does_not_depend_on_the_size_of_its_group(spark):
+    shape = np.random.default_rng(7).normal((4, -74), 0.01, (40, 2)).tolist()
+    rows = [(copies, x, y) for copies in (1, 3000) for x, y in shape]
+    points = frame(spark, "copies int, lat double, lon double", rows)
+    points = points.selectExpr("*", "explode(sequence(1, copies))")
+    few, many = sorted(geometric_medians(points, ["copies"], POSITION).collect())
+    assert many.points == 120_000
+    assert few[2:] == pytest.approx(many[2:], abs=1e-9)
+
+
+def test_geometric_medians_end_at_the_limits_of_floating_point(spark):
+    after_four = float(np.nextafter(4, 5))
+    rows = [("vast", x, y) for x, y in ((-1.7e308, 0.0), (1.7e308, 1.0), (4.0, -74.0))]
+    rows += [("minute", x, 74.0) for x in (0.0, 1e-200, 3e-200)]
+    rows += [("adjacent", x, y) for x, y in ((4.0, 4.0), (4.0, after_four), (after_four, 4.0))]
+    points = frame(spark, "key string, lat double, lon double", rows)
+    found = {key: rest for key, *rest in geometric_medians(points, ["key"], POSITION).collect()}
+    assert found["minute"][3] == pytest.approx(1e-200, rel=1e-3, abs=0)
+    assert found["vast"][3] == pytest.approx(1.7e308 / 3 * 2, rel=1e-3)
+    assert found["adjacent"][1:3] == pytest.approx([4.0, 4.0])
+
+
 def test_sensor_positions_use_every_complete_fix(spark, odd_folder):
     groups = {}
     for sensor, *_, latitude, longitude, _, _, _ in odd_tables.sensor_readings():
