@@ -5,6 +5,7 @@ number of starts advance in the same pass over the points, and only their centre
 """
 
 from collections.abc import Sequence
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,17 +48,17 @@ def refine(
     points: DataFrame,
     features: Sequence[str],
     starts: Sequence[Centres],
-    passes: int,
+    passes: int | None = None,
     tolerance: float = 0.0,
 ) -> list[Clustering]:
-    """Run Lloyd's algorithm from each start, for at most ``passes`` passes. Cache the points first.
+    """Run Lloyd's algorithm from each start, for ``passes`` or until it rests.
 
-    A start rests once its centres stop moving, or its cost falls by less than the ``tolerance``
-    share. All starts must have the same number of centres.
+    Cache the points first. A start rests once its centres stop moving, or its cost falls by less
+    than the ``tolerance`` share. All starts must have the same number of centres.
     """
     results = [Clustering(float("inf"), centres) for centres in starts]
     moving = list(range(len(starts)))
-    for _ in range(passes):
+    for _ in islice(count(), passes):
         if not moving:
             break
         before = [results[start] for start in moving]

@@ -61,7 +61,7 @@ def segment_municipalities(
     places, features = materialize(places.where(F.col("total") >= min_reports)), list(PATTERN)
     with cached(places.select(features)) as points:
         drawn = kmeans.draw_starts(points, features, segments, starts)
-        clusterings = kmeans.refine(points, features, drawn, passes=50, tolerance=0.01)
+        clusterings = kmeans.refine(points, features, drawn, tolerance=0.01)
     centres = sorted(min(clusterings).centres) if clusterings else []
     segmented = kmeans.with_cluster(places, features, centres)
     return segmented.withColumn("segment", F.col("cluster") + 1).drop("cluster")
