@@ -5,8 +5,12 @@ municipality with its nearest neighbours, and a *candidate* is a zone over a run
 expected to have the zone's long-run share of the country's reports on those days, which accounts
 for the zone's size and for weekdays, seasons and trends. After the first count, the work depends on
 the catalogue and the calendar, not on the number of reports.
+
+Candidates are small, so a long or wide outbreak shows as several *pieces*. Pieces that a
+significant candidate bridges are united and counted afresh, so an outbreak can have any size.
 """
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -14,14 +18,20 @@ from pyspark.sql import functions as F
 
 from atalaya.operators.cleaning import drop_incomplete
 from atalaya.operators.frequency import count_by
-from atalaya.operators.graph import first_without_overlap
+from atalaya.operators.graph import connected_components, first_without_overlap
 from atalaya.operators.joins import lookup_join
 from atalaya.operators.ordering import with_ordinal
 from atalaya.operators.spatial import nearest_neighbours
 from atalaya.plans.domain import PLACE, POSITION
+from atalaya.plans.incidents.places import match_places
 from atalaya.plans.incidents.preparation import dated
 from atalaya.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+_CELL = ["municipio_id", "day"]
+_SCORE = "observed * (ln(observed) - ln(expected) - 1) + expected"
+
 
 def find_outbreaks(
     cleaned: DataFrame,
@@ -32,46 +42,63 @@ def find_outbreaks(
     min_relative_risk: float = 2,
     significance: float = 0.01,
 ) -> DataFrame:
-    """One row per outbreak, the strongest first; no two share a municipality on the same day.
+    """One row per outbreak, the strongest first, named after the centre of its strongest piece.
 
     Zones have up to ``zone_size`` municipalities within ``radius_km`` of their centre, and runs up
-    to ``run_days`` days. ``p_value`` bounds the chance that any candidate scores so high by luck.
-    In large tables the slightest drift is significant, so an outbreak also needs
-    ``min_relative_risk`` times its expected count.
+    to ``run_days`` days. In large tables the slightest drift is significant, so a piece also needs
+    ``min_relative_risk`` times its expected count. An outbreak is counted over all its
+    municipalities from its first to its last day. ``p_value`` bounds the chance that any candidate
+    scores as high as the strongest piece by luck.
+
+    Reports are placed by ``match_places``. Those that it cannot place are logged, and
+    ``unplaced_reports`` counts the ones dated within the outbreak, anywhere in the country.
     """
-    daily = materialize(
-        count_by(dated(cleaned), [*PLACE, F.unix_date("fecha").alias("day")])
-        .join(municipalities, list(PLACE))
-        .select("municipio_id", "day", "total")
-    )
+    counts = materialize(_daily_counts(cleaned, municipalities))
+    daily, unplaced = counts.where("municipio_id IS NOT NULL"), counts.where("municipio_id IS NULL")
+    reports, days, lost = counts.selectExpr(
+        "sum(total) FILTER (WHERE municipio_id IS NOT NULL)",
+        "count(DISTINCT day)",
+        "zeroifnull(sum(total) FILTER (WHERE municipio_id IS NULL))",
+    ).first()
+    log.info("dated reports: %d placed, %d matching no municipality", reports or 0, lost)
     zones = materialize(_zones(municipalities, zone_size, radius_km))
-    reports, days = daily.selectExpr("sum(total)", "count(DISTINCT day)").first()
     # Chernoff's bound on one candidate, exp(-score), times the number of candidates.
     log_candidates = math.log(max(1, zones.count() * days * run_days))
     candidates = _score_candidates(daily, zones, reports or 1, zone_size, run_days).where(
         (F.col("observed") >= min_relative_risk * F.col("expected"))
         & (F.col("score") >= log_candidates - math.log(significance))
     )
+    order = [F.desc("score"), "size", "centre", "first_day", "last_day"]
+    ranked = materialize(with_ordinal(materialize(candidates), order))
+    outbreaks = _counted(_outbreak_cells(ranked, zones), daily, unplaced, reports or 1)
     return (
-        _strongest_without_overlap(materialize(candidates), zones)
+        outbreaks.join(ranked.selectExpr("ordinal AS outbreak", "centre", "score"), "outbreak")
         .join(municipalities.selectExpr("municipio_id AS centre", *PLACE), "centre")
-        .orderBy("ordinal")
         .selectExpr(
             *PLACE,
-            "array_join(members.municipio_id::array<string>, ',') AS municipio_ids",
-            "size AS municipalities",
-            "array_max(members.km) AS radius_km",
+            "array_join(members::array<string>, ',') AS municipio_ids",
+            "size(members) AS municipalities",
             "date_from_unix_date(first_day) AS first_date",
             "date_from_unix_date(last_day) AS last_date",
             "observed",
             "expected",
             "observed / expected AS relative_risk",
-            "score AS log_likelihood_ratio",
+            f"{_SCORE} AS log_likelihood_ratio",
             f"exp({log_candidates}D - score) AS p_value",
+            "unplaced_reports",
         )
+        .orderBy(F.desc("log_likelihood_ratio"), "first_date", "municipio_ids")
     )
 
 
+def _daily_counts(cleaned: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Reports per municipality and day; those of no known place under a null id."""
+    spelt = materialize(count_by(dated(cleaned), [*PLACE, F.unix_date("fecha").alias("day")]))
+    places = match_places(spelt, municipalities).select(*PLACE, "municipio_id")
+    placed = lookup_join(spelt, places, PLACE, "left")
+    return placed.groupBy(_CELL).agg(F.sum("total").alias("total"))
+
+
 def _zones(municipalities: DataFrame, size: int, radius_km: float) -> DataFrame:
     """Each centre's members in order of distance. One without coordinates is a zone by itself."""
     located = drop_incomplete(municipalities, POSITION)
@@ -81,19 +108,53 @@ def _zones(municipalities: DataFrame, size: int, radius_km: float) -> DataFrame:
     return nearest_neighbours(located, "municipio_id", POSITION, size, radius_km).unionByName(alone)
 
 
-def _strongest_without_overlap(candidates: DataFrame, zones: DataFrame) -> DataFrame:
-    """The candidates that overlap no stronger one that is kept, with their zones' ``members``."""
-    members = zones.groupBy("centre").agg(
-        F.expr("sort_array(collect_list(struct(ordinal, municipio_id, km))) AS members")
+def _outbreak_cells(ranked: DataFrame, zones: DataFrame) -> DataFrame:
+    """The municipalities and days of each ``outbreak``, which has its strongest piece's ordinal.
+
+    The pieces are the candidates that overlap no stronger piece.
+    """
+    claims = materialize(
+        ranked.join(zones.withColumnRenamed("ordinal", "nearness"), "centre")
+        .where("nearness <= size")
+        .selectExpr("ordinal", "municipio_id", "explode(sequence(first_day, last_day)) AS day")
+    )
+    pieces = claims.join(first_without_overlap(claims, "ordinal", _CELL), "ordinal")
+    pieces = materialize(pieces.selectExpr("bigint(ordinal) AS node", *_CELL))
+    touched = claims.join(pieces, _CELL).groupBy("ordinal").agg(F.collect_set("node").alias("all"))
+    bridges = touched.selectExpr("explode(all) AS node", "array_min(all) AS other").distinct()
+    return (
+        pieces.join(connected_components(bridges), "node", "left")
+        .groupBy(F.coalesce("component", "node"))
+        .agg(F.collect_set("municipio_id"), F.sequence(F.min("day"), F.max("day")))
+        .toDF("outbreak", "members", "days")
+        .selectExpr("outbreak", "explode(members) AS municipio_id", "days")
+        .selectExpr("outbreak", "municipio_id", "explode(days) AS day")
+    )
+
+
+def _counted(cells: DataFrame, daily: DataFrame, unplaced: DataFrame, reports: int) -> DataFrame:
+    """Each outbreak's members and days, and its observed, expected and unplaced reports."""
+    by_place = daily.groupBy("municipio_id").agg(F.sum("total").alias("ever"))
+    by_day = (
+        cells.join(daily, _CELL, "left")
+        .join(by_place, "municipio_id", "left")
+        .groupBy("outbreak", "day")
+        .agg(
+            F.collect_set("municipio_id").alias("members"),
+            F.sum("total").alias("observed"),
+            F.sum("ever").alias("ever"),
+        )
+        .join(daily.groupBy("day").agg(F.sum("total").alias("nation")), "day", "left")
+        .join(unplaced.selectExpr("day", "total AS unplaced"), "day", "left")
     )
-    ranked = materialize(
-        with_ordinal(candidates, [F.desc("score"), "size", "centre", "first_day", "last_day"])
-        .join(members, "centre")
-        .withColumn("members", F.expr("slice(members, 1, size)"))
+    return by_day.groupBy("outbreak").agg(
+        F.expr("sort_array(array_distinct(flatten(collect_set(members)))) AS members"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("observed").alias("observed"),
+        F.expr(f"sum(ever / {reports}D * nation) AS expected"),
+        F.expr("zeroifnull(sum(unplaced)) AS unplaced_reports"),
     )
-    claims = ranked.withColumn("municipio_id", F.explode("members.municipio_id"))
-    claims = claims.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-    return ranked.join(first_without_overlap(claims, "ordinal", ["municipio_id", "day"]), "ordinal")
 
 
 def _national_runs(daily: DataFrame, run_days: int) -> DataFrame:
@@ -145,5 +206,5 @@ def _score_candidates(
         )
         .selectExpr("* EXCEPT (ever, time_share)", "ever * time_share AS expected")
         .where("observed > expected")
-        .withColumn("score", F.expr("observed * (ln(observed) - ln(expected) - 1) + expected"))
+        .withColumn("score", F.expr(_SCORE))
     )

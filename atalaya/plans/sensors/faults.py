@@ -4,11 +4,15 @@ No faults are labelled, so the fleet defines what is normal. Each sensor is desc
 symptoms, and each symptom is scored by how many standard deviations it lies above the fleet's. The
 norm comes from the median and the upper quartile, so up to a quarter of the fleet can share a fault
 without making it normal.
+
+A position is unsteady if it usually changes from one fix to the next. A few wild fixes do not make
+it so, and neither does being moved, which is reported but is no fault.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atalaya.functions.numeric import floor_div
 from atalaya.operators.cleaning import all_present, drop_incomplete
 from atalaya.operators.medians import QUARTILE_IN_SIGMAS
 from atalaya.operators.ordering import with_ordinal
@@ -26,7 +30,7 @@ _LEVELS = {
     "chattering": "ln(readings)",
     "barely_reporting": "-ln(readings)",
     "gone_silent": "sqrt(silent_hours * readings / (active_hours + 24))",
-    "wandering_position": "ln(0.01 + position_scatter)",
+    "wandering_position": "ln(0.01 + usual_step)",
     "stuck_temperature": "-ln(0.01 + temperature_spread)",
     "stuck_humidity": "-ln(0.01 + humidity_spread)",
     "reads_hot": "temperature_mean",
@@ -37,15 +41,20 @@ _LEVELS = {
 _MIN_DEVIATION = 0.3
 _MIN_READINGS = 10
 
+# A sensor was moved if its first and last few fixes lie so many usual steps, and degrees, apart.
+_END_FIXES, _MOVE_STEPS, _MOVE_DEGREES = 5, 5, 0.01
+
 
 def fault_scores(readings: DataFrame) -> DataFrame:
     """All sensors from the most to the least suspect, in ``ordinal``.
 
     ``fault_score`` adds up, as a root of squares, what the symptoms have beyond ``NOTABLE``.
-    ``main_symptom`` is the strongest one and ``symptom_sigmas`` its score.
+    ``main_symptom`` is the strongest one and ``symptom_sigmas`` its score. ``was_moved`` tells
+    whether the sensor ends up standing somewhere else than it began.
     """
     flaws = _flaws()
-    profiles = _profiles(drop_incomplete(readings, ["sensor_id"]), flaws)
+    readings = drop_incomplete(readings, ["sensor_id"])
+    profiles = _profiles(readings, flaws).join(materialize(_tracks(readings)), "sensor_id", "left")
     # After Anscombe's transform, luck gives any share of n readings a variance of 1 / (4n + 2).
     shares = {name: f"asin(sqrt(({name} + 3 / 8) / (readings + 3 / 4)))" for name in flaws}
     noise = dict.fromkeys(shares, "sqrt(1 / (4 * readings + 2))")
@@ -64,6 +73,7 @@ def fault_scores(readings: DataFrame) -> DataFrame:
             "main.sigmas AS symptom_sigmas",
             "readings",
             "silent_hours",
+            "coalesce(was_moved, false) AS was_moved",
         )
     )
     order = [F.desc("fault_score"), F.desc("symptom_sigmas"), "sensor_id"]
@@ -102,7 +112,6 @@ def _profiles(readings: DataFrame, flaws: dict[str, Column]) -> DataFrame:
             F.count("*").alias("readings"),
             F.max(epoch).alias("last_epoch"),
             ((F.max(epoch) - F.min(epoch)) / 3600).alias("active_hours"),
-            F.hypot(*(of_normal(F.stddev, axis) for axis in POSITION)).alias("position_scatter"),
             of_normal(F.avg, "temperatura").alias("temperature_mean"),
             of_normal(F.stddev, "temperatura").alias("temperature_spread"),
             of_normal(F.stddev, "humedad").alias("humidity_spread"),
@@ -115,6 +124,32 @@ def _profiles(readings: DataFrame, flaws: dict[str, Column]) -> DataFrame:
     return sensors.withColumn("silent_hours", silent_seconds / 3600)
 
 
+def _tracks(readings: DataFrame) -> DataFrame:
+    """A row per sensor: the median ``usual_step`` between its fixes, and whether it ``was_moved``.
+
+    The last fix of each hour stands for it, so even the busiest sensor has a short track.
+    """
+    located = readings.where(domain.COUNTRY.contains(*POSITION) & F.isnotnull("event_epoch"))
+    track = Window.partitionBy("sensor_id").orderBy("hour")
+    steps = (
+        located.groupBy("sensor_id", floor_div("event_epoch", 3600).alias("hour"))
+        .agg(F.max(F.struct("event_epoch", *POSITION)).alias("fix"))
+        .select("*", "fix.*")
+        .withColumn("step", F.hypot(*(F.col(x) - F.lag(x).over(track) for x in POSITION)))
+        .withColumn("is_early", F.lag("hour", _END_FIXES).over(track).isNull())
+        .withColumn("is_late", F.lead("hour", _END_FIXES).over(track).isNull())
+    )
+
+    def at(end: str, axis: str) -> Column:
+        return F.median(F.when(F.col(end), F.col(axis)))
+
+    usual_step = F.when(F.count("*") >= _MIN_READINGS, F.median("step"))
+    shift = F.hypot(*(at("is_late", axis) - at("is_early", axis) for axis in POSITION))
+    was_moved = shift > _MOVE_DEGREES + _MOVE_STEPS * usual_step
+    sensors = steps.groupBy("sensor_id")
+    return sensors.agg(usual_step.alias("usual_step"), was_moved.alias("was_moved"))
+
+
 def _against_fleet(symptoms: DataFrame, noise: dict[str, str | float]) -> DataFrame:
     """Express each symptom in deviations, which combine the fleet's spread with its ``noise``."""
     norms = ", ".join(f"percentile_approx({name}, array(0.5, 0.75)) AS {name}" for name in noise)

@@ -187,6 +187,29 @@ def test_outbreaks_are_found_and_a_national_surge_is_not_one(spark):
     )
 
 
+def test_a_month_long_outbreak_over_eight_towns_is_one_row_and_counts_every_spelling(spark):
+    generator, first = np.random.default_rng(3), date(2024, 1, 1)
+    names = [letter * 6 + ending * 6 for letter in "BCDFGHJKLM" for ending in "NPQRSTVW"]
+    towns = [(n, "D", name, 1000, 2.0 + n // 8, -74 + n % 8 / 10) for n, name in enumerate(names)]
+    rates = np.full((len(towns), 365), 0.5)
+    rates[8:16, 100:128] = 8
+    counts = generator.poisson(rates)
+    spellings = [(name, f" {name.lower()}", name[1:]) for name in names]
+    rows = [
+        report(spellings[town][n % 3], first + timedelta(day))
+        for (town, day), count in np.ndenumerate(counts)
+        for n in range(count)
+    ]
+    rows += [report("unlisted", first + timedelta(day)) for day in (99, 100, 127)]
+    cleaned = clean(frame(spark, THEFT_REPORT, rows))
+    (found,) = find_outbreaks(cleaned, frame(spark, MUNICIPALITY, towns)).collect()
+    assert found.municipio_ids == "8,9,10,11,12,13,14,15"
+    assert (found.first_date, found.last_date) == (first + timedelta(100), first + timedelta(127))
+    assert (found.observed, found.unplaced_reports) == (counts[8:16, 100:128].sum(), 2)
+    expected = counts[8:16].sum() * counts[:, 100:128].sum() / counts.sum()
+    assert found.expected == pytest.approx(expected)
+
+
 def test_planted_faults_lead_the_ranking_with_their_symptoms(spark):
     generator, month = np.random.default_rng(9), 28 * 86_400
 
@@ -213,12 +236,18 @@ def test_planted_faults_lead_the_ranking_with_their_symptoms(spark):
         "chattering": readings(-5, count=4000),
         "wrong_clock": readings(-6, event_epoch=946_684_800),
         "constant_alerts": readings(-7, nivel_riesgo="CRITICO"),
+        "wandering_position": [r | {"latitud": generator.normal(4, 0.2)} for r in readings(-8)],
     }
     rows = [row for sensor in range(120) for row in readings(sensor, generator.integers(60, 100))]
+    rows += readings(0, count=1, latitud=7.0)
+    for row in rows:
+        if row["sensor_id"] == 1 and row["event_epoch"] > 1_731_888_000 + month // 2:
+            row["latitud"] += 0.5
     rows += [row for planted in faulty.values() for row in planted] + readings(None) + [{}]
     found = sorted(fault_scores(frame(spark, SENSOR_READING, rows)).collect())
-    assert [row.ordinal for row in found] == list(range(1, 128))
-    assert [row.needs_repair for row in found] == [True] * 7 + [False] * 120
-    assert {row.main_symptom: row.sensor_id for row in found[:7]} == {
+    assert [row.ordinal for row in found] == list(range(1, 129))
+    assert [row.needs_repair for row in found] == [True] * 8 + [False] * 120
+    assert [row.sensor_id for row in found if row.was_moved] == [1]
+    assert {row.main_symptom: row.sensor_id for row in found[:8]} == {
         symptom: planted[0]["sensor_id"] for symptom, planted in faulty.items()
     }
