@@ -39,18 +39,22 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     An absent or mistyped member nulls only itself. Members outside the schema are skipped, so a
     narrow schema is cheaper.
     """
-    # from_json stops after the first JSON value and does not tell "{}" from rubbish. As the first
-    # of two array elements, the value has to end where the text does, and rubbish gives null.
+    # from_json stops after the first JSON value and does not tell "{}" from rubbish. So the value
+    # is made the first of two array elements. The second holds a hash of the text, which a text
+    # that closes the array by itself cannot supply.
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(wrapped, ArrayType(schema), _STRICT_JSON)
+    seal = F.xxhash64("msg_value")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    sealed_schema = ArrayType(StructType([*schema]).add("_seal", "long"))
+    elements = F.from_json(wrapped, sealed_schema, _STRICT_JSON)
+    whole = (F.size("_elements") == 2) & (F.get("_elements", 1)["_seal"] == seal)
     # The parser can step over a malformed string and leave it null, so nulls get a closer look.
     first = F.get("_elements", 0)
     texts = (first[field.name] for field in schema if isinstance(field.dataType, StringType))
     intact = reduce(and_, map(F.isnotnull, texts), F.lit(True)) | matches(text, _SOUND_STRINGS)
     return (
         messages.withColumn("_elements", computed_once(elements))
-        .withColumn("_payload", computed_once(F.when((F.size("_elements") == 2) & intact, first)))
+        .withColumn("_payload", computed_once(F.when(whole & intact, first)))
         .select(*messages.columns, *map(_member, schema), F.isnotnull("_payload").alias("readable"))
     )
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from atalaya.operators.messages import decode_messages, may_mention
-from atalaya.plans.monitoring.events import decode_alerts
+from atalaya.plans.monitoring.events import decode_alerts, with_verdict
 from atalaya.plans.monitoring.queries import sensor_event_publish
 from atalaya.schemas import MESSAGE, SENSOR_PAYLOAD
 from tests import odd_tables
@@ -33,6 +33,17 @@ def test_only_one_whole_json_object_is_readable(spark):
     assert decoded(spark, values) == [UNREADABLE] * len(values)
 
 
+def test_a_payload_cannot_pass_for_an_object_by_closing_an_array(spark):
+    alert = b'{"sensor_id":1,"departamento":"D","tipo_evento":"T","nivel_riesgo":"ALTO"}'
+    endings = [b',{"sensor_id":2}]', b",null] junk", b',{"_seal":0}]', b',{"_seal":null}]']
+    rows = [message(0, 0, alert + ending) | {"msg_key": b"T"} for ending in endings]
+    messages = frame(spark, MESSAGE, rows)
+    judged = with_verdict(messages).select(*SENSOR_PAYLOAD.names, "verdict")
+    assert rows_of(judged) == [(*[None] * 12, "unreadable")] * len(endings)
+    assert decode_alerts(messages).isEmpty()
+    assert decoded(spark, [b'{"_seal": "x", "n": 1}']) == [(1, None, None, True)]
+
+
 def test_a_mistyped_member_nulls_only_itself(spark):
     expected = {
         b" {}\n": (None, None, None),
