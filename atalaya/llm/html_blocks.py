@@ -60,7 +60,7 @@ class Container:
     role: int
     parent: "Container | None" = None
     tag: str = ""
-    names: str = ""
+    classes: str = ""
     position: int = 0
     is_chrome: bool = False
     article: "Container | None" = None
@@ -99,14 +99,15 @@ def _role(parent: int, description: str) -> int:
     return xxh3_64_intdigest(description.encode(), parent) >> 1
 
 
-def _described(attributes: str) -> tuple[list[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+def _described(attributes: str) -> tuple[str, list[str], bool]:
+    """An element's classes, the words that name it on any page, and whether it is hidden."""
     if not attributes:
-        return [], False
+        return "", [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)], is_hidden
+    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
+    return values.get("class", ""), words, is_hidden
 
 
 class _Reader:
@@ -136,7 +137,7 @@ class _Reader:
             self.end_block()
         if tag in _BREAKS or tag in _VOID:
             return
-        words, is_hidden = _described(attributes)
+        classes, words, is_hidden = _described(attributes)
         is_block = tag in _CONTAINERS or tag in _PROSE
         if is_block:
             self.end_block()
@@ -149,7 +150,9 @@ class _Reader:
         # Other elements matter only if they hide their text, or are inside one like them that does.
         matters = (is_chrome or is_hidden or self._open_tags[tag]) and not attributes.endswith("/")
         if tag in _CONTAINERS:
-            self._push(tag, self._child(parent, tag, words, is_chrome), is_muted or is_hidden)
+            child = self._child(parent, tag, " ".join(words))
+            child.classes, child.is_chrome = classes, is_chrome
+            self._push(tag, child, is_muted or is_hidden)
         elif is_block or matters:
             self._push(tag, parent, is_muted or is_hidden or is_chrome)
 
@@ -161,11 +164,10 @@ class _Reader:
             while self._pop() != tag:
                 pass
 
-    def _child(self, parent: Container, tag: str, words: list[str], is_chrome: bool) -> Container:
-        names = " ".join(words)
+    def _child(self, parent: Container, tag: str, names: str) -> Container:
         parent.children[tag, names] += 1
         role = _role(parent.role, f"<{tag} {names} {parent.children[tag, names]}")
-        container = Container(role, parent, tag, names, self._position(), is_chrome, parent.article)
+        container = Container(role, parent, tag, position=self._position(), article=parent.article)
         if tag == "article":
             container.article = container
         self.containers.append(container)

@@ -9,6 +9,7 @@ What a page has between them fills its *slots*, and the article is the slot that
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -198,9 +199,10 @@ def _article_blocks(
     prose = _subtree_sums(containers, ((block.parent, block.unlinked) for block in blocks))
     text = _subtree_sums(containers, ((block.parent, len(block.text)) for block in blocks))
     inside = {slot, slot.article or slot}
-    is_section = slot.article is None and (slot.names or slot.tag == "section")
+    is_section = slot.article is None and (slot.classes or slot.tag == "section")
+    kind = attrgetter("parent", "tag", "classes")
     for x in containers:
-        is_sequel = is_section and (x.parent, x.tag, x.names) == (slot.parent, slot.tag, slot.names)
+        is_sequel = is_section and kind(x) == kind(slot)
         if (x.parent in inside or is_sequel) and prose[x] >= _LEAST_UNLINKED * text[x]:
             inside.add(x)
     article = [block for block in blocks if block.parent in inside]

@@ -96,7 +96,7 @@ def host_reputation(
             rows = lookup.join(rows, "left")
         return rows.fillna(0).withColumns({name: F.lit(total) for name, total in web.items()})
 
-    strengths = _prior_strengths(with_counts(labelled))
+    strengths = _prior_strengths(with_counts(labelled)) if web["web_pages"] else {}
     hosts = with_counts(_with_levels(hosts.select("host"), suffixes))
     hosts = hosts.withColumn("bad_share", F.lit(0.5))
     for level, narrower in zip(("web", *_LEVELS), (*_LEVELS, None)):
