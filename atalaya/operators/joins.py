@@ -13,6 +13,8 @@ from atalaya.sources.scratch import materialize
 GROUP_ROWS_PER_TASK = 100_000
 
 _BYTES_PER_FIELD = 8
+# Each key of a stream goes to this many tasks, which adaptive execution can split further.
+_STREAM_FAN_OUT = 16
 
 
 def join_groups(
@@ -29,7 +31,7 @@ class Lookup:
 
     Within the session's broadcast limit, the many rows are not shuffled at all; adaptive execution
     would find that out only after shuffling them. Beyond it, their busiest keys are salted. A
-    stream cannot be searched for busy keys in advance, so there adaptive execution splits them.
+    stream cannot be searched for busy keys in advance, so there every key is salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -42,8 +44,10 @@ class Lookup:
         if self.is_small:
             return join_groups(rows, F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
-            return join_groups(rows, self.table.hint("merge"), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, how)
+            spread = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(_STREAM_FAN_OUT)))
+            copies = self.table.withColumn("_salt", F.explode(F.lit([*range(_STREAM_FAN_OUT)])))
+            return _join_salted(spread, copies, self.keys, how)
+        return _join_by_share(rows, self.table, self.keys, how)
 
 
 def lookup_join(
@@ -99,7 +103,7 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join_by_share(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each of the busiest keys over a number of tasks that matches its share of the rows.
 
     There are as many busiest keys as tasks, so any other key holds less than one task's share. The
@@ -116,4 +120,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
     spread = with_salt(rows, F.spark_partition_id() % F.col("_fan_out"))
     copies = with_salt(table, F.explode(F.sequence(F.lit(0), F.col("_fan_out") - 1)))
+    return _join_salted(spread, copies, keys, how)
+
+
+def _join_salted(spread: DataFrame, copies: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return join_groups(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -10,14 +10,14 @@ from atalaya.functions.labels import position_of
 from atalaya.functions.temporal import interval, seconds_between
 from atalaya.operators.cleaning import drop_incomplete
 from atalaya.operators.ordering import with_previous
-from atalaya.operators.sessions import Sessions
 from atalaya.plans.domain import PLACE, RISK_LEVELS
 from atalaya.plans.monitoring.events import MESSAGE_ID, TIME, decode
-from atalaya.sources.stored import StoredTable
-from atalaya.streaming.feeds import Feed, table_feed, upsert_feed
-from atalaya.streaming.revision import LocalRule, SessionTable, rule_feed
+from atalaya.streaming.accumulation import Accumulation, accumulating_feed
+from atalaya.streaming.feeds import Feed, upsert_feed
+from atalaya.streaming.revision import LocalRule, rule_feed
 
 STATE_MEMBERS = (*PLACE, "tipo_evento", "nivel_riesgo", "temperatura", "humedad")
+SILENCE = timedelta(hours=2)
 
 
 def latest_state_feed(messages: DataFrame, output: str) -> Feed:
@@ -33,7 +33,7 @@ def latest_state_feed(messages: DataFrame, output: str) -> Feed:
     return upsert_feed("latest_state", states, output, ["sensor_id"])
 
 
-def silences(spans: DataFrame, longer_than: timedelta) -> DataFrame:
+def silences(spans: DataFrame, longer_than: timedelta = SILENCE) -> DataFrame:
     """The pauses between each sensor's spans of activity, and from its last span until now.
 
     Now is the newest record time of any message, even one that names no sensor.
@@ -47,26 +47,19 @@ def silences(spans: DataFrame, longer_than: timedelta) -> DataFrame:
     )
 
 
-def silences_feed(
-    messages: DataFrame, output: str, longer_than: timedelta = timedelta(hours=2)
-) -> Feed:
+def silences_feed(messages: DataFrame, output: str, longer_than: timedelta = SILENCE) -> Feed:
     """Report the sensors that send nothing for a long time, and when they come back.
 
-    The feed remembers only each sensor's spans of activity, in the stored table ``activity``. The
-    report is replaced at each trigger, since every open silence has grown by then, so triggers are
-    minutes apart.
+    No silence fits inside a window of that length, so the feed keeps only a sensor's first and last
+    record time in each, in the stored table ``activity``, and a trigger upserts only the windows
+    that it touches. Silences are the gaps between them. They are measured on reading, because every
+    open one grows with each message.
     """
     events = decode(messages, ["sensor_id"]).select("sensor_id", TIME)
-    spans = Sessions(["sensor_id"], TIME, gap=longer_than)
-    activity = SessionTable(f"{output}/activity", events, spans)
-    schema = silences(activity.read(), longer_than).schema
-    report = StoredTable(messages.sparkSession, f"{output}/silences", schema)
-
-    def deliver(batch: DataFrame, number: int) -> None:
-        activity.absorb(batch, number)
-        report.replace(silences(activity.read(), longer_than), number)
-
-    return replace(table_feed("silences", events, "append", report, deliver), interval="5 minutes")
+    ends = {"first_at": (F.min, F.col(TIME)), "last_at": (F.max, F.col(TIME))}
+    spans = Accumulation(TIME, longer_than, ["sensor_id"], ends)
+    feed = accumulating_feed("activity", events, output, spans)
+    return replace(feed, name="silences", read=lambda: silences(feed.read(), longer_than))
 
 
 def escalations(events: DataFrame, within: timedelta) -> DataFrame:

@@ -6,13 +6,17 @@ such as ``"6 hours"`` bounds the state and drops what comes later than that.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.functions.temporal import interval
 from atalaya.operators.sketches import distinct_estimate
 from atalaya.plans.domain import is_alert
 from atalaya.plans.monitoring.events import TIME, decode
+from atalaya.streaming.accumulation import Accumulation, accumulating_feed
 from atalaya.streaming.feeds import AGGREGATE_INTERVAL, Feed, append_feed, upsert_feed
 from atalaya.streaming.windows import window_stats
 
@@ -51,10 +55,24 @@ def by_department_feed(messages: DataFrame, output: str, lateness: str | None =
     return _upserted("window_by_department", stats, output)
 
 
-def by_sensor_feed(messages: DataFrame, output: str, lateness: str | None = None) -> Feed:
-    """Keep each sensor's mean temperature and humidity per minute."""
-    stats = minute_stats(messages, "sensor_id", lateness=lateness)
-    return _upserted("window_by_sensor", stats, output)
+def by_sensor_feed(messages: DataFrame, output: str) -> Feed:
+    """Keep each sensor's mean temperature and humidity per minute.
+
+    There are nearly as many of these windows as messages, so they are not held as streaming state:
+    the stored table also has the sums and counts from which a late message revises a mean.
+    """
+    length, measures = timedelta(minutes=1), {"total_eventos": (F.sum, F.lit(1))}
+    derived = {"window_end": F.col("window_start") + interval(length)}
+    for mean, member in MEANS.items():
+        measures[f"{member}_sum"] = (F.sum, F.col(member))
+        measures[f"{member}_count"] = (F.sum, F.isnotnull(member).cast("int"))
+        derived[mean] = F.try_divide(f"{member}_sum", f"{member}_count")
+    events = decode(messages, ["sensor_id", *MEANS.values()])
+    events = events.select(TIME, "sensor_id", *MEANS.values())
+    minutes = Accumulation(TIME, length, ["sensor_id"], measures, derived)
+    feed = accumulating_feed("window_by_sensor", events, output, minutes)
+    shown = ["window_start", "window_end", "sensor_id", "total_eventos", *MEANS]
+    return replace(feed, interval=AGGREGATE_INTERVAL, read=lambda: feed.read().select(shown))
 
 
 def alerts_by_type_feed(messages: DataFrame, output: str, lateness: str | None = None) -> Feed:

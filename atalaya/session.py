@@ -16,7 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Several feeds together run more distinct stages per trigger than the default 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Streaming state lives off the heap, and a trigger uploads only what it changed.
+}
+
+# Streaming state lives off the heap, and a trigger uploads only what it changed.
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,20 +51,13 @@ def defaults_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.unset(key)
 
 
-@contextmanager
-def state_fitted_to_cores(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start in this block a state partition per core, instead of Spark's 200.
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings under which a stream should start, in any session that has not chosen others.
 
-    This applies only to a local session whose user has not chosen a number of partitions.
+    A local session gets a state partition per core instead of Spark's 200.
     """
-    fitted = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
-    if fitted:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if fitted:
-            spark.conf.unset(_PARTITIONS)
+    cores = {_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    return _STATE_SETTINGS | cores
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -13,6 +13,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that readers do not pass over as hidden."""
+    return [name for name in children(spark, folder) if not name.startswith(("_", "."))]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
     file_system, path = _locate(spark, location)
@@ -34,17 +39,33 @@ def streamable(spark: SparkSession, location: str) -> str:
     return f"{folder}{separator}{{{name}}}"
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file; empty if it is missing."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Make a new, small file; it is an error if there is one already."""
+    """Make this the content of a small file."""
     file_system, path = _locate(spark, location)
-    with closing(file_system.create(path, False)) as stream:
+    with closing(file_system.create(path)) as stream:
         stream.write(content)
 
 
-def rename(spark: SparkSession, location: str, name: str) -> None:
-    """Give a file that the caller itself made in this run another name in the same folder."""
+def copy_content(spark: SparkSession, source: str, target: str) -> None:
+    """Make the content of one file that of another too."""
+    (reading, source_path), (writing, target_path) = _locate(spark, source), _locate(spark, target)
+    with closing(reading.open(source_path)) as old, closing(writing.create(target_path)) as new:
+        old.transferTo(new)
+
+
+def rename(spark: SparkSession, location: str, name: str, folder: str | None = None) -> None:
+    """Give a file that the caller made in this run a new name, by default in the same folder."""
     file_system, path = _locate(spark, location)
-    if not file_system.rename(path, _locate(spark, f"{path.getParent()}/{name}")[1]):
+    if not file_system.rename(path, _locate(spark, f"{folder or path.getParent()}/{name}")[1]):
         raise OSError(f"could not rename {location} to {name}")
 
 

@@ -1,5 +1,7 @@
 """Intermediate results, kept where they outlive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,19 +10,24 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from atalaya.session import is_local
+from atalaya.sources import filesystem
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="atalaya-"))
+        if not folder:
+            folder = tempfile.mkdtemp(prefix="atalaya-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -29,6 +36,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new location in ``parent`` that readers of it pass over, for the length of a block."""
+    hidden = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield f"{hidden}/files"
+    finally:
+        filesystem.remove(spark, hidden)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, and continue from that copy."""
     checkpoint_root(df.sparkSession)

@@ -10,18 +10,22 @@ import math
 import re
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from datetime import timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from atalaya.functions.temporal import time_slot
 from atalaya.sources import filesystem
 
 log = logging.getLogger(__name__)
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+_DAY = "epoch_day"
+_DAY_FOLDER = re.compile(rf"{_DAY}=(-?\d+)")
 
 # Folders below the first size are always worth merging; no merge holds up a feed for more bytes
 # than the second.
@@ -44,6 +48,9 @@ class StoredTable:
     folders are merged ``merge_count`` or more at a time, so that a feed can run for months without
     slowing its readers. Superseded folders that this object wrote are deleted after
     ``retention_seconds``; those of earlier runs are only listed by ``obsolete_folders``.
+
+    With ``dated_by``, each folder has a subfolder for each day of that timestamp column, and a read
+    of some days neither opens nor lists the others. If there are keys, it must be one of them.
     """
 
     def __init__(
@@ -54,6 +61,7 @@ class StoredTable:
         keys: Sequence[str] = (),
         merge_count: int = 16,
         retention_seconds: float = 3600,
+        dated_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -61,6 +69,7 @@ class StoredTable:
         self.keys = list(keys)
         self.merge_count = merge_count
         self.retention_seconds = retention_seconds
+        self.dated_by = dated_by
         self._own_folders_last_used: dict[str, float] = {}
 
     @classmethod
@@ -70,14 +79,16 @@ class StoredTable:
         if newest is None:
             raise FileNotFoundError(f"no complete write under {path}")
         layout = spark.read.parquet(newest.path).schema["_instalment"].metadata
-        return cls(spark, path, StructType.fromDDL(layout["schema"]), layout["keys"])
+        schema = StructType.fromDDL(layout["schema"])
+        return cls(spark, path, schema, layout["keys"], dated_by=layout.get("dated_by"))
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows as of the last complete write. Filters on the keys reach the files.
 
-    def read(self) -> DataFrame:
-        """The rows as of the last complete write. Filters on the keys reach the files."""
+        A dated table can be read for only some ``days``, counted from 1970.
+        """
         folders = list(_in_use(self.spark, self.path))
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._current(folders).where("NOT _deleted").select(self.schema.names)
+        return self._current(folders, days).where("NOT _deleted").select(self.schema.names)
 
     def next_instalment(self) -> int:
         """One more than the number of the last complete write; 0 for a new table."""
@@ -124,6 +135,9 @@ class StoredTable:
     ) -> None:
         name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex}"
         layout = {"schema": self.schema.toNullable().toDDL(), "keys": self.keys}
+        if self.dated_by:
+            layout["dated_by"], partition_by = self.dated_by, [_DAY]
+            rows = rows.withColumn(_DAY, time_slot(self.dated_by, timedelta(days=1)))
         rows = rows.withMetadata("_instalment", layout)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/{name}"
@@ -133,10 +147,22 @@ class StoredTable:
             rows.limit(0).write.mode("append").parquet(folder)
         self._own_folders_last_used[name] = time.monotonic()
 
-    def _current(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _current(
+        self, folders: Sequence[_Folder], days: Collection[int] | None = None
+    ) -> DataFrame:
         """What the folders say last about each key, deletions included."""
         stamped = StructType([*self.schema]).add("_instalment", "long").add("_deleted", "boolean")
-        rows = self.spark.read.schema(stamped).parquet(*(folder.path for folder in folders))
+        paths = [folder.path for folder in folders]
+        if self.dated_by:
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in filesystem.children(self.spark, path)
+                if (day := _DAY_FOLDER.fullmatch(name)) and (days is None or int(day[1]) in days)
+            ]
+        if not paths:
+            return self.spark.createDataFrame([], stamped).limit(0)
+        rows = self.spark.read.schema(stamped).parquet(*paths)
         if not self.keys or len(folders) == 1:
             return rows
         others = F.struct(*(name for name in rows.columns if name not in self.keys))

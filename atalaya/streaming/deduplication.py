@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.temporal import to_instant
+from atalaya.streaming.windows import with_stream_time
 
 
 def first_copies(
@@ -32,5 +32,5 @@ def first_copies(
     rows = rows.mapInArrow(thin, rows.schema)
     if not lateness:
         return rows.dropDuplicates(["_digest"]).drop("_digest")
-    timed = rows.withColumn("_instant", to_instant(time)).withWatermark("_instant", lateness)
+    timed = with_stream_time(rows, time, lateness)
     return timed.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest", "_instant")

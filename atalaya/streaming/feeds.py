@@ -4,16 +4,18 @@ Every stored sink takes each micro-batch exactly once, so a feed that is restart
 progress folder loses nothing and counts nothing twice.
 """
 
+import threading
 import time
 import zlib
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from atalaya.session import state_fitted_to_cores
+from atalaya.session import defaults_of, stream_defaults
+from atalaya.sources.console import print_table
 from atalaya.sources.stored import StoredTable
 
 # How often a live feed delivers: single rows quickly, aggregates less often.
@@ -21,7 +23,7 @@ ROW_INTERVAL = "10 seconds"
 AGGREGATE_INTERVAL = "30 seconds"
 
 _POLL_SECONDS = 0.05
-_ALL_ROWS = 2**31 - 1
+_PRINTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -43,20 +45,27 @@ class Feed:
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
         tag = zlib.crc32(progress.encode())
         writer = self.writer.queryName(f"{self.name}-{tag:08x}").trigger(**trigger)
-        with state_fitted_to_cores(self.spark):
+        with defaults_of(self.spark, stream_defaults(self.spark)):
             return writer.option("checkpointLocation", f"{progress}/{self.name}").start()
 
 
-def run_feeds(feeds: Sequence[Feed], progress: str, live: bool = False) -> None:
-    """Run the feeds together: until they have caught up, or if ``live``, until one of them ends.
-
-    A failure or an interrupt stops them all and is raised. Other queries of the session go on.
-    """
+@contextmanager
+def started(feeds: Sequence[Feed], progress: str, live: bool) -> Iterator[list[StreamingQuery]]:
+    """Start the feeds together, and stop them all however the block ends."""
     with ExitStack() as stack:
         running = []
         for feed in feeds:
             running.append(feed.start(progress, live))
             stack.callback(running[-1].stop)
+        yield running
+
+
+def run_feeds(feeds: Sequence[Feed], progress: str, live: bool = False) -> None:
+    """Run the feeds together: until they have caught up, or if ``live``, until one of them ends.
+
+    A failure or an interrupt stops them all and is raised. Other queries of the session go on.
+    """
+    with started(feeds, progress, live) as running:
         while running:
             # Waiting in the JVM instead would turn an interrupt into a broken connection.
             time.sleep(_POLL_SECONDS)
@@ -97,9 +106,14 @@ def snapshot_feed(name: str, aggregate: DataFrame, output: str) -> Feed:
 
 
 def console_feed(name: str, rows: DataFrame, mode: str) -> Feed:
-    """Print every row of every trigger in full. For watching a small stream by eye."""
-    writer = rows.writeStream.outputMode(mode).format("console")
-    writer = writer.options(truncate=False, numRows=_ALL_ROWS)
+    """Print every row of every trigger in full, fetching one partition at a time."""
+
+    def show(batch: DataFrame, number: int) -> None:
+        with _PRINTING:
+            print(f"\n# {name}, batch {number}")
+            print_table(batch)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(show)
     return Feed(rows.sparkSession, name, writer, _interval(mode))
 
 

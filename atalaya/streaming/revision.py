@@ -20,7 +20,7 @@ from atalaya.operators.sessions import Sessions
 from atalaya.sources.scratch import cached
 from atalaya.sources.stored import StoredTable
 from atalaya.streaming.feeds import Feed, table_feed
-from atalaya.streaming.windows import time_range, within_times_of
+from atalaya.streaming.windows import days_of, time_range, within_times_of
 
 
 class SessionTable(StoredTable):
@@ -74,14 +74,16 @@ def rule_feed(name: str, events: DataFrame, output: str, rule: LocalRule) -> Fee
     """Keep the events that match a rule in the stored table ``output/name``.
 
     A match appears in the micro-batch that completes it, and is withdrawn if a late event breaks
-    it. The events themselves are kept beside it, in ``output/name_events``.
+    it. The events themselves are kept beside it, in ``output/name_events``. Both tables are
+    divided by day, and a micro-batch reads only the days that its events can affect.
     """
     spark = events.sparkSession
     schema = events.schema
     if rule.details:
         schema = StructType.fromDDL(f"{schema.toDDL()}, {rule.details}")
-    history = StoredTable(spark, f"{output}/{name}_events", events.schema)
-    matches = StoredTable(spark, f"{output}/{name}", schema, [rule.time, *rule.identity])
+    history = StoredTable(spark, f"{output}/{name}_events", events.schema, dated_by=rule.time)
+    keys = [rule.time, *rule.identity]
+    matches = StoredTable(spark, f"{output}/{name}", schema, keys, dated_by=rule.time)
 
     def deliver(batch: DataFrame, number: int) -> None:
         if matches.next_instalment() == 0:
@@ -90,10 +92,10 @@ def rule_feed(name: str, events: DataFrame, output: str, rule: LocalRule) -> Fee
             return
         with cached(batch):
             history.write(batch, number)
-            near = _near(batch, rule)
+            near, days = _near(batch, rule), days_of(batch, rule.time, margin=3 * rule.reach)
             # An arrival sways events up to one slot away, and those depend on one slot more.
-            found = near(rule.find(near(history.read(), 2)), 1).select(schema.names)
-            stored = near(matches.read(), 1)
+            found = near(rule.find(near(history.read(days), 2)), 1).select(schema.names)
+            stored = near(matches.read(days), 1)
             with cached(found):
                 matches.write(found.subtract(stored), number, removing=stored.subtract(found))
 

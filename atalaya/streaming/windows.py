@@ -10,10 +10,21 @@ from atalaya.functions.temporal import (
     epoch_micros,
     from_instant,
     interval,
+    time_slot,
     to_instant,
     utc_timestamp,
 )
 
+# Spark's watermark starts in 1970 and drops whatever is older, so streams are shown times that are
+# almost 2,000 years later. This many days are a whole number of windows of any usual length.
+_AHEAD = timedelta(days=720_720)
+
+
+def with_stream_time(events: DataFrame, time: str, lateness: str | None) -> DataFrame:
+    """Add ``_instant``, by which Spark is to order events, and any watermark on it."""
+    timed = events.withColumn("_instant", to_instant(F.col(time) + interval(_AHEAD)))
+    return timed.withWatermark("_instant", lateness) if lateness else timed
+
 
 def window_stats(
     events: DataFrame,
@@ -31,15 +42,13 @@ def window_stats(
     newest event, and drops what comes for them. Without it every event counts, and state is kept
     for every window.
     """
-    timed = events.withColumn("_instant", to_instant(time))
-    if lateness:
-        timed = timed.withWatermark("_instant", lateness)
     return (
-        timed.groupBy(F.window("_instant", length, slide), *keys)
+        with_stream_time(events, time, lateness)
+        .groupBy(F.window("_instant", length, slide), *keys)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select(
-            from_instant("window.start").alias("window_start"),
-            from_instant("window.end").alias("window_end"),
+            (from_instant("window.start") - interval(_AHEAD)).alias("window_start"),
+            (from_instant("window.end") - interval(_AHEAD)).alias("window_end"),
             *keys,
             *measures,
         )
@@ -55,6 +64,13 @@ def within_times_of(batch: DataFrame, time: str, margin: timedelta = timedelta(0
     return F.col(time).between(first - interval(margin), last + interval(margin))
 
 
+def days_of(batch: DataFrame, time: str, margin: timedelta = timedelta(0)) -> set[int]:
+    """The days, counted from 1970, that lie within ``margin`` of a micro-batch's times."""
+    reach = (F.col(time) + interval(step) for step in (-margin, margin))
+    days = F.explode(F.sequence(*(time_slot(moment, timedelta(days=1)) for moment in reach)))
+    return {day for (day,) in batch.select(days).distinct().collect()}
+
+
 def time_range(batch: DataFrame, time: str) -> tuple[Column, Column]:
     """The least and greatest ``time`` in a table, as literals; null if it is empty."""
     bounds = batch.agg(epoch_micros(F.min(time)), epoch_micros(F.max(time))).first()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from atalaya.cli import FEEDS
+from atalaya.operators.joins import lookup_join
 from atalaya.plans.incidents.deliveries import monthly_counts_feed
 from atalaya.plans.incidents.preparation import kept
 from atalaya.plans.incidents.queries import stream_incident_monthly_counts
@@ -16,13 +17,14 @@ from atalaya.plans.monitoring.backfill import DepartmentStatistics
 from atalaya.schemas import SENSOR_PAYLOAD, THEFT_REPORT
 from atalaya.sources.csv_files import stream_csv
 from atalaya.sources.tables import read_table
-from atalaya.streaming.feeds import run_feeds
+from atalaya.streaming.feeds import append_feed, run_feeds
 from tests import odd_tables
 from tests.streams import Rig
 from tests.support import (
     assert_same_rows,
     at,
     exact_rows,
+    frame,
     message,
     selected_cases,
     side_by_side,
@@ -113,6 +115,60 @@ def test_a_closed_window_is_emitted_once_and_drops_what_comes_later(rig):
     assert counts([reading(5, 20), reading(6, 70)], [reading(7, 240)]) == [(at(0), 2), (at(60), 2)]
 
 
+def test_windows_before_1970_are_emitted(rig):
+    old = [datetime(1969, 12, 31, 23, 58), datetime(1, 1, 1)]
+    sent = [reading(0, 0) | {"kafka_timestamp": time} for time in old] + [reading(2, 0)]
+    assert sorted(row[0] for row in rig.deliver(statistics.finalized_feed, sent)) == sorted(old)
+
+
+@pytest.mark.parametrize("name", ["escalations", "corroborated", "silences", "window_by_sensor"])
+def test_a_stale_message_makes_a_feed_read_only_its_own_day(spark, rig, name):
+    def on_day(day, levels):
+        return [
+            reading(10 * day + n, day * 86_400 + n, level, sensor)
+            for n, (level, sensor) in enumerate(levels)
+        ]
+
+    story = [("BAJO", 1), ("MEDIO", 1), ("CRITICO", 1), ("ALTO", 2)]
+    days = [on_day(day, story) for day in range(5)]
+    held_back = [days[0].pop(2), days[4].pop(2)]
+    rig.deliver(FEEDS[name], sum(days, []))
+    today = (at(0) - datetime(1970, 1, 1)).days
+    patterns = (f"*/*/epoch_day={today + day}/*.parquet" for day in (1, 2, 3))
+    between = {file: file.read_bytes() for each in patterns for file in rig.output.glob(each)}
+    assert len(between) >= 3
+
+    # The days in between are corrupted for the test while the stale message is taken in.
+    for file in between:
+        file.write_bytes(b"not Parquet")
+    rig.send(held_back)
+    feed = FEEDS[name](rig.topic.subscribe(spark, str(rig.progress)), str(rig.output))
+    run_feeds([feed], str(rig.progress))
+    for file, content in between.items():
+        file.write_bytes(content)
+
+    whole = Rig(spark, rig.output / "whole").deliver(FEEDS[name], sum(days, held_back))
+    assert_same_rows(feed.read(), whole)
+    assert not (rig.progress / name / "state").exists()
+
+
+def test_a_stream_spreads_a_busy_key_over_tasks_when_its_table_is_large(spark, rig, as_if_large):
+    def joined(messages, output):
+        table = frame(spark, "msg_partition bigint, name string", [(0, "busy"), (1, "idle")])
+        rows = lookup_join(messages, table, ["msg_partition"])
+        return append_feed("joined", rows.selectExpr("name", "spark_partition_id() AS t"), output)
+
+    found = Counter(rig.deliver(joined, [message(n, 0) for n in range(400)]))
+    assert found.total() == 400
+    assert set(found) == {("busy", 0), ("busy", 1)}
+
+
+def test_state_is_kept_off_the_heap_in_a_session_that_chose_nothing(spark, rig):
+    rig.deliver(alerts.distinct_alerts_feed, [reading(0, 0)])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert "RocksDBStateStoreProvider" in (rig.progress / "distinct_alerts/offsets/0").read_text()
+
+
 @pytest.mark.parametrize(("lateness", "first_minute"), [(None, 2), ("2 minutes", 1)])
 def test_lateness_decides_whether_an_old_window_is_revised(rig, lateness, first_minute):
     build = partial(statistics.by_type_feed, lateness=lateness)

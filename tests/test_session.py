@@ -1,6 +1,6 @@
 import pytest
 
-from atalaya.session import broadcast_limit, shuffle_partitions, state_fitted_to_cores
+from atalaya.session import broadcast_limit, defaults_of, shuffle_partitions, stream_defaults
 from tests.support import settings
 
 
@@ -13,9 +13,9 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, limit):
 def test_state_is_fitted_to_the_cores_only_if_no_one_chose_otherwise(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "77")
-    with state_fitted_to_cores(session):
+    with defaults_of(session, stream_defaults(session)):
         assert shuffle_partitions(session) == 77
     session.conf.unset("spark.sql.shuffle.partitions")
-    with state_fitted_to_cores(session):
+    with defaults_of(session, stream_defaults(session)):
         assert shuffle_partitions(session) == spark.sparkContext.defaultParallelism
     assert shuffle_partitions(session) == 200
