@@ -1,5 +1,8 @@
 """The streaming job: statistics per minute by event type and department, and a feed of alerts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from atalaya.streaming.feeds import (
     console_feed,
     run_feeds,
     snapshot_feed,
+    started,
     upsert_feed,
 )
 
@@ -72,6 +76,24 @@ def run_monitor(
     return {feed.name: feed for feed in feeds}
 
 
+@contextmanager
+def live_monitor(
+    spark: SparkSession, topic: Topic, progress: str, output: str, interval: str | None = None
+) -> Iterator[dict[str, Feed]]:
+    """Keep the three feeds running on a topic for the length of a block, and give them by name.
+
+    When the block ends they take in all that has been published, and stop. ``interval`` replaces
+    the feeds' own times between triggers.
+    """
+    feeds = monitor_feeds(topic.subscribe(spark, progress), output)
+    feeds = [replace(feed, interval=interval or feed.interval) for feed in feeds]
+    with started(feeds, progress, live=True) as running:
+        yield {feed.name: feed for feed in feeds}
+        # The first wait can end with a trigger that looked at the topic before the block did.
+        for query in running * 2:
+            query.processAllAvailable()
+
+
 def monitor_overview(feeds: dict[str, Feed]) -> DataFrame:
     """What the feeds have stored, as one table by feed, minute and label; alerts by their level."""
     minute = slot_start(TIME, timedelta(minutes=1)).alias("window_start")

@@ -22,7 +22,7 @@ def to_messages(readings: DataFrame, replay: bool = False) -> DataFrame:
     """One message per reading.
 
     With ``replay`` a message's record time is its event's own, so windows fall as they did then;
-    readings without a time cannot be replayed and are left out.
+    readings without a time cannot be replayed and are left out. Only a folder topic takes these.
     """
     if replay:
         record_time = utc_timestamp(F.try_multiply("event_epoch", F.lit(1_000_000)))
@@ -33,9 +33,7 @@ def to_messages(readings: DataFrame, replay: bool = False) -> DataFrame:
 
 def publish_readings(readings: DataFrame, topic: Topic, replay: bool = False) -> int:
     """Send the readings to the topic, and return their number once all are delivered."""
-    messages = to_messages(readings, replay)
-    topic.publish(messages)
-    sent = messages.count()
+    sent = topic.publish(to_messages(readings, replay))
     log.info("messages sent: %d", sent)
     return sent
 

@@ -59,6 +59,19 @@ def sensor_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.monitor_overview(feeds)
 
 
+def sensor_live_topic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the live monitor at a topic's latest offsets, and relay all recorded messages to it.
+
+    The messages keep their offsets, so the monitor meets every run of them that was lost.
+    """
+    output = scratch_folder(spark, "live")
+    topic = FolderTopic(f"{output}/topic", starting_offsets="latest")
+    topic.create(spark)
+    with monitor.live_monitor(spark, topic, f"{output}/progress", output, "0.2 seconds") as feeds:
+        topic.publish(_topic(data_dir).read(spark))
+    return monitor.monitor_overview(feeds)
+
+
 def sensor_publish_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored readings through a topic into statistics and alert counts per minute."""
     topic = FolderTopic(scratch_folder(spark, "topic"))

@@ -4,6 +4,7 @@ Both give rows of ``schemas.MESSAGE`` and take rows with ``msg_key``, ``msg_valu
 ``kafka_timestamp``. Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.temporal import from_instant
 from atalaya.schemas import MESSAGE
 from atalaya.sources import filesystem
+from atalaya.sources.scratch import materialize, staging_folder
 from atalaya.sources.stored import StoredTable
 
 KAFKA_FORMAT = "kafka"
@@ -22,6 +24,7 @@ StartingOffsets = Literal["earliest", "latest"]
 
 # monotonically_increasing_id() numbers the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
+_ENDS = "_end_offsets.json"
 
 
 @dataclass(frozen=True)
@@ -59,13 +62,18 @@ class KafkaTopic:
         records = spark.readStream.format(KAFKA_FORMAT).options(**self.source_options()).load()
         return _from_kafka_records(records)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the messages and wait until the broker has them all.
+    def publish(self, messages: DataFrame) -> int:
+        """Send the messages, wait until the broker has them all, and return their number.
 
-        The producer stamps the record time. A retried task sends its messages again.
+        The producer stamps the record time, so messages that bring their own are refused. They are
+        fixed in a checkpoint first: what is counted is what was sent, and a retried task sends the
+        same messages again.
         """
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+        if "kafka_timestamp" in messages.columns:
+            raise ValueError("Spark's Kafka sink cannot set record times; replay to a folder topic")
+        records = materialize(messages.selectExpr("msg_key AS key", "msg_value AS value"))
         records.write.format(KAFKA_FORMAT).options(**self.sink_options()).mode("append").save()
+        return records.count()
 
 
 @dataclass(frozen=True)
@@ -101,29 +109,52 @@ class FolderTopic:
             .select(MESSAGE.names)
         )
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the topic if it is missing, so that it can be subscribed to before any publish."""
+        if not filesystem.exists(spark, self.path):
+            filesystem.write_bytes(spark, f"{self.path}/{_ENDS}", b"[]")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the messages. One publisher may run at a time.
+    def publish(self, messages: DataFrame) -> int:
+        """Append the messages and return their number. One publisher may run at a time.
 
         Each task is a partition of the topic, which needs no shuffle and lets no key fill one
-        partition. Offsets start above all that are stored.
+        partition. Each partition goes on from its own end, which is noted beside the messages.
+        Messages that bring a partition and offset, as those of an archive do, keep them.
         """
-        if "kafka_timestamp" not in messages.columns:
-            messages = messages.withColumn("kafka_timestamp", from_instant(F.current_timestamp()))
-        first_offset = self._next_offset(messages.sparkSession)
-        position = {
+        spark = messages.sparkSession
+        ends = self._end_offsets(spark)
+        in_order = [ends.get(number, 0) for number in range(max(ends, default=0) + 1)]
+        noted = F.from_json(F.lit(json.dumps(in_order)), "array<bigint>")
+        in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        stamps = {
             "msg_partition": F.spark_partition_id().cast("long"),
-            "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset,
+            "msg_offset": F.zeroifnull(F.get(noted, F.spark_partition_id())) + in_task,
+            "kafka_timestamp": from_instant(F.current_timestamp()),
         }
-        messages.withColumns(position).select(MESSAGE.names).write.mode("append").parquet(self.path)
-
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not filesystem.exists(spark, self.path):
-            return 0
-        return self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        missing = {name: stamp for name, stamp in stamps.items() if name not in messages.columns}
+        with staging_folder(spark, self.path) as staged:
+            messages.withColumns(missing).select(MESSAGE.names).write.parquet(staged)
+            written = _partition_summaries(FolderTopic(staged).read(spark))
+            ends |= {number: max(end, ends.get(number, 0)) for number, end, _ in written}
+            # Noted first: a crash from here on loses offsets, but never uses one twice.
+            note = json.dumps(sorted(ends.items())).encode()
+            filesystem.write_bytes(spark, f"{self.path}/{_ENDS}", note)
+            for name in filesystem.data_files(spark, staged):
+                filesystem.rename(spark, f"{staged}/{name}", name, self.path)
+        return sum(count for *_, count in written)
+
+    def _end_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """As noted by the last publish. Only a folder that lacks a whole note is scanned."""
+        try:
+            return dict(json.loads(filesystem.read_text(spark, f"{self.path}/{_ENDS}")))
+        except json.JSONDecodeError:
+            if not filesystem.data_files(spark, self.path):
+                return {}
+            return {number: end for number, end, _ in _partition_summaries(self.read(spark))}
 
 
 Topic = KafkaTopic | FolderTopic
@@ -139,6 +170,11 @@ def open_topic(address: str, **settings) -> Topic:
     return KafkaTopic(servers, name, **settings)
 
 
+def _partition_summaries(messages: DataFrame) -> list[tuple[int, int, int]]:
+    """Each partition's number, its next offset and its number of messages."""
+    return messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1, F.count("*")).collect()
+
+
 def _from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows under the names and types of ``schemas.MESSAGE``."""
     return records.select(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from atalaya.plans.catalogue import equivalent_sql
 from atalaya.plans.monitoring import monitor
+from atalaya.plans.monitoring.audit import lost_offsets
 from atalaya.plans.monitoring.events import events_feed
 from atalaya.plans.monitoring.publisher import publish_readings, publishing_feed
 from atalaya.schemas import MESSAGE, SENSOR_READING
@@ -119,6 +120,48 @@ def test_publishing_twice_appends_under_new_offsets(spark, tmp_path):
     assert published.where("kafka_timestamp IS NULL").isEmpty()
 
 
+def test_uneven_publishes_leave_no_gaps_and_do_not_read_old_messages(spark, tmp_path):
+    readings = frame(spark, SENSOR_READING, odd_tables.sensor_readings())
+    topic = FolderTopic(str(tmp_path))
+    sent = publish_readings(readings.repartition(5, "sensor_id"), topic)
+    # The first messages are corrupted for the test while the next ones are published.
+    old = {file: file.read_bytes() for file in tmp_path.glob("*.parquet")}
+    for file in old:
+        file.write_bytes(b"not Parquet")
+    sent += publish_readings(readings.repartition(7, "zona"), topic)
+    for file, content in old.items():
+        file.write_bytes(content)
+    (tmp_path / "_end_offsets.json").unlink()
+    sent += publish_readings(readings.repartition(3), topic)
+    assert lost_offsets(topic.read(spark)).isEmpty()
+    assert topic.read(spark).select("msg_partition", "msg_offset").distinct().count() == sent
+
+
+def test_the_number_reported_is_that_of_the_messages_written(spark, tmp_path):
+    readings = frame(spark, SENSOR_READING, odd_tables.sensor_readings() * 5)
+    never_the_same = readings.where("double(java_method('java.lang.Math', 'random')) < 0.5")
+    topic = FolderTopic(str(tmp_path))
+    assert publish_readings(never_the_same, topic) == topic.read(spark).count()
+
+
+def test_a_replay_to_a_broker_is_refused(spark):
+    with pytest.raises(ValueError, match="record times"):
+        publish_readings(frame(spark, SENSOR_READING, []), KafkaTopic("a:9092", "t"), replay=True)
+
+
+def test_a_live_monitor_skips_the_backlog_and_counts_all_that_follows(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), starting_offsets="latest")
+    folders = (str(tmp_path / name) for name in ("progress", "out"))
+    topic.publish(frame(spark, MESSAGE, [message(7, 0, nivel_riesgo="ALTO")]))
+    with monitor.live_monitor(spark, topic, *folders, interval="0.2 seconds") as feeds:
+        for offset in (8, 900):
+            topic.publish(frame(spark, MESSAGE, [message(offset, 60, nivel_riesgo="ALTO")]))
+            assert len(spark.streams.active) == 3
+    counted = monitor.monitor_overview(feeds).select("window_start", "total_eventos")
+    assert rows_of(counted) == [(at(60), 2)] * 3
+    assert spark.streams.active == []
+
+
 def test_readings_are_published_as_they_arrive(spark, tmp_path):
     inbox, topic = str(tmp_path / "inbox"), FolderTopic(str(tmp_path / "topic"))
     for sent, event_type in enumerate(("HUMO", "CAÍDA"), 1):
