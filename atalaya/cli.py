@@ -6,6 +6,7 @@ import logging
 import signal
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,14 @@ from atalaya.plans.incidents import analysis, deliveries, preparation, reports
 from atalaya.plans.monitoring import alerts, backfill, events, fleet, monitor, publisher, statistics
 from atalaya.schemas import SENSOR_READING, THEFT_REPORT
 from atalaya.session import build_session
-from atalaya.sources import filesystem
-from atalaya.sources.csv_files import read_deliveries, stream_csv
+from atalaya.sources.console import print_table
+from atalaya.sources.csv_files import list_files, read_lines, stream_csv
 from atalaya.sources.stored import StoredTable, store
 from atalaya.sources.tables import read_table
 from atalaya.sources.topics import FolderTopic, Topic, open_topic
 from atalaya.streaming.feeds import run_feeds
 
-# The feeds that can be attached to a topic, by the name of the table that each one keeps.
+# The feeds that can be attached to a topic, by name. Most keep a table of that name.
 FEEDS = {
     "events": events.events_feed,
     "validation": events.validation_feed,
@@ -80,6 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, run in (("analyze", _analyze), ("load", _load)):
         sub = command(name, run, source="file or folder of theft reports", output="output folder")
         sub.add_argument("--layout", choices=deliveries.LAYOUTS, default="csv")
+        if name == "analyze":
+            sub.add_argument("--by-header", action="store_true", help="go by each file's header")
     _add_deliveries(command("validate", _validate), output="output folder")
     sub = _add_deliveries(command("merge", _merge), output="the table; analyze it as 'merged'")
     sub.add_argument("--compact", action="store_true", help="then drop superseded deliveries")
@@ -116,19 +119,17 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     command("show", _show, table="the output of a job or feed")
+    command("silences", _silences, output="the output folder of the silences feed")
     return parser
 
 
-def print_table(rows: DataFrame) -> None:
-    """Print all rows in full, separated by tabs, holding only one partition at a time."""
-    print(*rows.columns, sep="\t")
-    for row in rows.toLocalIterator():
-        print(*("NULL" if value is None else value for value in row), sep="\t")
-
-
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean theft reports; print and store the ten reports, the chart series and the summary."""
-    result = analysis.run_batch_analysis(spark, args.source, args.output, args.layout)
+    job = (spark, args.source, args.output, args.layout)
+    if args.by_header:
+        result = analysis.run_batch_by_header(*job).analysis
+    else:
+        result = analysis.run_batch_analysis(*job)
     tables = {name: result.report(name) for name in reports.REPORTS}
     tables["summary"] = result.summary.orderBy("topic", "ordinal", "label")
     for name, rows in tables.items():
@@ -143,7 +144,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check delivered CSV files, quarantine bad records, and print a line per file."""
-    print_table(deliveries.validate_deliveries(*_deliveries(spark, args), args.output).report)
+    files, lines_of = _deliveries(spark, args)
+    print_table(deliveries.validate_deliveries(files, lines_of(files), args.output).report)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -211,17 +213,25 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the current rows of a stored table, or of the folder that a feed appends to."""
-    if filesystem.exists(spark, f"{args.table}/_spark_metadata"):
-        print_table(spark.read.parquet(args.table))
-    else:
-        print_table(StoredTable.open(spark, args.table).read())
+    """Print the current rows of a stored table, or of an ordinary Parquet folder."""
+    try:
+        rows = StoredTable.open(spark, args.table).read()
+    except FileNotFoundError:
+        rows = spark.read.parquet(args.table)
+    print_table(rows)
+
+
+def _silences(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the silences of sensors, as of the last message that their feed has taken."""
+    print_table(fleet.silences(StoredTable.open(spark, f"{args.output}/activity").read()))
 
 
-def _deliveries(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Callable]:
+    """The delivered files, and a function that gives at least the lines of some of them."""
     if not args.tables:
-        return read_deliveries(spark, args.source)
-    return [read_table(spark, args.source, f"theft_csv_{part}") for part in ("files", "lines")]
+        return list_files(spark, args.source), partial(read_lines, spark, args.source)
+    lines = read_table(spark, args.source, "theft_csv_lines")
+    return read_table(spark, args.source, "theft_csv_files"), lambda _: lines
 
 
 def _topic(args: argparse.Namespace) -> Topic:

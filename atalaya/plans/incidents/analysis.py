@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,8 +10,10 @@ from pyspark.sql.types import StructType
 from atalaya.operators.cleaning import all_present
 from atalaya.operators.frequency import tally
 from atalaya.plans.incidents import reports
-from atalaya.plans.incidents.deliveries import read_reports
-from atalaya.plans.incidents.preparation import REQUIRED, enrich, kept, log_row_counts
+from atalaya.plans.incidents.deliveries import OPTIONAL_FIELDS, read_reports
+from atalaya.plans.incidents.preparation import REQUIRED, clean, enrich, kept, log_row_counts
+from atalaya.schemas import CSV_LINE, THEFT_REPORT
+from atalaya.sources import csv_files
 from atalaya.sources.scratch import cached, materialize
 from atalaya.sources.stored import store
 
@@ -40,11 +43,51 @@ def run_batch_analysis(
     """Read, clean and enrich the reports at ``source``, and store all results under ``output``.
 
     ``layout`` is one of ``deliveries.LAYOUTS``. The input is scanned once: incomplete rows are
-    tallied beside the kept ones, and only that tally is cached. The stored tables ``reports``,
-    ``charts`` and ``summary`` replace an earlier run's. On an error the cache is released, the
-    error is raised, and a table that was being written keeps its earlier rows.
+    tallied beside the kept ones, and only that tally is cached. The stored tables ``reports`` and
+    ``summary`` and the files in ``charts`` replace an earlier run's. On an error the cache is
+    released, the error is raised, and a stored table that was being written keeps its earlier rows.
     """
-    enriched = enrich(read_reports(spark, source, layout))
+    return _analyze(read_reports(spark, source, layout), output)
+
+
+class HeaderAnalysis(NamedTuple):
+    """An analysis, the kept and enriched records behind it, and the files that were left out."""
+
+    analysis: BatchAnalysis
+    records: DataFrame
+    refused_files: DataFrame
+
+
+def run_batch_by_header(
+    spark: SparkSession, source: str, output: str, layout: str = "csv"
+) -> HeaderAnalysis:
+    """Run the batch job on files whose columns are found by name, each file's in its own header.
+
+    ``layout`` is ``csv`` or ``lines``. A file whose header is absent, or repeats or lacks a field,
+    is logged and listed with the reason in the stored table ``refused_files``. The records of the
+    others are parsed once, into the stored table ``records``.
+    """
+    if layout not in ("csv", "lines"):
+        raise ValueError(f"files of layout {layout!r} are not read by their own headers")
+    if layout == "csv":
+        lines = csv_files.read_lines(spark, source)
+    else:
+        lines = spark.read.schema(CSV_LINE).parquet(source)
+    bindings = materialize(csv_files.bind_headers(lines, THEFT_REPORT.names, OPTIONAL_FIELDS))
+    refused = bindings.where("reason IS NOT NULL").select("file_id", "reason")
+    if layout == "csv":
+        refused = refused.join(csv_files.list_files(spark, source), "file_id")
+    refused = store(refused, f"{output}/refused_files")
+    for file in refused.toLocalIterator():
+        log.warning("left out %s: it %s", getattr(file, "file_name", file.file_id), file.reason)
+    parsed = csv_files.parse_lines_by_name(lines, bindings, THEFT_REPORT)
+    records = store(parsed, f"{output}/records")
+    analysis = _analyze(records.select(THEFT_REPORT.names), output)
+    return HeaderAnalysis(analysis, clean(records), refused)
+
+
+def _analyze(raw: DataFrame, output: str) -> BatchAnalysis:
+    enriched = enrich(raw)
     log.info("cleaned table: %d columns\n%s", len(enriched.columns), enriched.schema.treeString())
     reports.log_previews(kept(enriched))
     flagged = enriched.withColumn("complete", all_present(REQUIRED))

@@ -1,10 +1,11 @@
 """Intake of the CSV files in which theft reports are delivered.
 
 Deliveries are either plain files, or two tables: ``schemas.CSV_FILE`` lists them, and
-``schemas.CSV_LINE`` holds their text. ``csv_files.read_deliveries`` makes those from plain files.
+``schemas.CSV_LINE`` holds their text. ``list_files`` and ``read_lines`` make those from files.
 """
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from atalaya.functions.text import matches, whole_number
 from atalaya.operators.cleaning import all_present, first_failure
 from atalaya.operators.frequency import count_by
 from atalaya.operators.joins import lookup_join
+from atalaya.operators.ordering import with_previous
 from atalaya.plans.incidents.preparation import REQUIRED, clean
 from atalaya.schemas import CSV_FILE, CSV_LINE, THEFT_REPORT
 from atalaya.sources import csv_files
@@ -27,22 +29,26 @@ log = logging.getLogger(__name__)
 
 LAYOUTS = ("csv", "csv-inferred", "lines", "parquet", "loaded", "merged")
 FLAWS = ("bad_width", "incomplete", "bad_date", "bad_time", "bad_quantity")
+# No report reads this field, so a header may leave it out.
+OPTIONAL_FIELDS = ("cantidad",)
 
 _LINE_ID = ("file_id", "line_no")
 
 
 def read_reports(spark: SparkSession, source: str, layout: str = "csv") -> DataFrame:
-    """The nine columns of the reports at ``source``, bound by position.
+    """The nine columns of the reports at ``source``.
 
-    ``csv`` is files under the declared schema and ``csv-inferred`` under types found from their
-    values; ``lines`` is a Parquet table of the files' lines, and ``parquet`` one of reports;
-    ``loaded`` and ``merged`` are the tables of ``load_reports`` and ``DeliveredReports``.
+    ``csv`` is files, and ``lines`` a Parquet table of their lines, bound by position to the
+    declared schema. ``csv-inferred`` is files bound by the names in their header, under types found
+    from their values. ``parquet`` is a table of reports, and ``loaded`` and ``merged`` are the
+    tables of ``load_reports`` and ``DeliveredReports``.
     """
     match layout:
         case "csv":
             return csv_files.read_csv(spark, source, THEFT_REPORT)
         case "csv-inferred":
-            return csv_files.read_csv_inferred(spark, source).toDF(*THEFT_REPORT.names)
+            table = csv_files.read_csv_inferred(spark, source)
+            return csv_files.select_by_name(table, THEFT_REPORT, OPTIONAL_FIELDS)
         case "lines":
             return csv_files.parse_lines(spark.read.schema(CSV_LINE).parquet(source), THEFT_REPORT)
         case "parquet":
@@ -141,8 +147,11 @@ class DeliveredReports:
         schema = StructType([*CSV_FILE, CSV_LINE["line_no"], *THEFT_REPORT])
         self._table = StoredTable(spark, path, schema)
 
-    def merge(self, files: DataFrame, lines: DataFrame) -> None:
-        """Apply deliveries in any order. Stored or superseded ones are not even parsed."""
+    def merge(self, files: DataFrame, lines: DataFrame | Callable[[DataFrame], DataFrame]) -> None:
+        """Apply deliveries in any order. Stored or superseded ones are not even parsed.
+
+        Nor are they read, if ``lines`` is a function that gives the lines of some of the files.
+        """
         offered = files.select(CSV_FILE.names)
         if self._table.next_instalment() == 0:
             fresh = materialize(_latest_per_name(offered))
@@ -151,7 +160,7 @@ class DeliveredReports:
             latest = _latest_per_name(offered.union(receipts))
             fresh = materialize(latest.join(receipts, "file_id", "anti").select(CSV_FILE.names))
         if not fresh.isEmpty():
-            own_lines = lookup_join(lines, fresh, ["file_id"])
+            own_lines = lookup_join(lines(fresh) if callable(lines) else lines, fresh, ["file_id"])
             records = csv_files.parse_lines(own_lines, THEFT_REPORT, [*CSV_FILE.names, "line_no"])
             self._table.write(records.unionByName(fresh, allowMissingColumns=True))
 
@@ -171,6 +180,32 @@ class DeliveredReports:
         return lookup_join(stored, superseded, ["file_id"], "anti")
 
 
+def delivery_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The records that each re-sent file has more or fewer copies of than the delivery before it.
+
+    Deliveries of a name go by arrival, then id. Records are equal if all nine fields are, nulls
+    included. Files that were sent only once are not parsed.
+    """
+    comparison = ["file_name", "file_id", "prev_file_id"]
+    order = ["received_at", "file_id"]
+    pairs = with_previous(files, ["file_name"], order, F.col("file_id"), ["prev_file_id"])
+    sides = pairs.where("prev_file_id IS NOT NULL").select(
+        F.struct(*comparison).alias("compared"),
+        F.explode(F.array("prev_file_id", "file_id")).alias("file_id"),
+    )
+    compared = lookup_join(lines, sides, ["file_id"])
+    return (
+        csv_files.parse_lines(compared, THEFT_REPORT, ["file_id", "compared"])
+        .selectExpr("compared.*", "file_id = compared.file_id AS is_after", *THEFT_REPORT.names)
+        .groupBy(*comparison, *THEFT_REPORT.names)
+        .agg(
+            F.count_if(~F.col("is_after")).alias("copies_before"),
+            F.count_if("is_after").alias("copies_after"),
+        )
+        .where("copies_before != copies_after")
+    )
+
+
 def monthly_counts_feed(reports: DataFrame, output: str) -> Feed:
     """Keep the number of kept reports per department and month current as reports stream in.
 

@@ -59,6 +59,13 @@ def incident_batch_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.run_batch_analysis(spark, source, output, layout="lines").reports
 
 
+def incident_batch_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job with each file's columns found by its header, and give the kept records."""
+    source, output = table_path(data_dir, "theft_csv_lines"), scratch_folder(spark, "analysis")
+    records = analysis.run_batch_by_header(spark, source, output, layout="lines").records
+    return records.select("file_id", "line_no", *THEFT_REPORT.names, "fecha", "franja_horaria")
+
+
 def incident_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered file into one table under the declared schema."""
     source, output = table_path(data_dir, "theft_csv_lines"), scratch_folder(spark, "reports")
@@ -86,6 +93,11 @@ def incident_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def incident_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the records that each re-sent file added to and removed from the delivery before it."""
+    return deliveries.delivery_changes(*_deliveries(spark, data_dir))
+
+
 def stream_incident_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into a stored table of thefts per department and month."""
     output = scratch_folder(spark, "stream")

@@ -16,7 +16,8 @@ from atalaya.functions.text import contains_any_case
 from atalaya.operators.frequency import most_frequent_first, tally
 from atalaya.operators.ordering import top_within, with_ordinal
 from atalaya.plans.incidents.preparation import CAPITAL, REQUIRED, TIME_BANDS
-from atalaya.sources.stored import store
+from atalaya.sources import filesystem
+from atalaya.sources.scratch import staging_folder
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +106,22 @@ def chart_series(ranked: DataFrame) -> DataFrame:
 
 
 def store_charts(series: DataFrame, output: str) -> DataFrame:
-    """Replace the stored table ``output/charts``, with a folder per chart, and read it back."""
-    return store(series, f"{output}/charts", partition_by=["chart"])
+    """Write each series as ``output/charts/chart=<name>/series.parquet``, and read them back.
+
+    This is ordinary partitioned Parquet, for any tool to read. Every run writes the same four
+    files, a series without rows too, so it replaces an earlier run's and touches nothing else.
+    """
+    spark, charts = series.sparkSession, f"{output}/charts"
+    with staging_folder(spark, output) as staged:
+        ordered = series.repartition("chart").sortWithinPartitions("chart", "ordinal", "label")
+        ordered.write.option("maxRecordsPerFile", 0).parquet(staged, partitionBy="chart")
+        for part in (f"chart={name}" for name in CHARTS.values()):
+            folder = f"{staged}/{part}"
+            if not filesystem.exists(spark, folder):
+                series.drop("chart").limit(0).write.parquet(folder)
+            (name,) = filesystem.data_files(spark, folder)
+            filesystem.copy_content(spark, f"{folder}/{name}", f"{charts}/{part}/series.parquet")
+    return spark.read.schema(series.schema).parquet(charts).select(series.columns)
 
 
 def quick_look(counts: DataFrame) -> DataFrame:

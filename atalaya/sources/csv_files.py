@@ -1,8 +1,9 @@
 """UTF-8 CSV with a header, read from files or from a table that holds one row per line.
 
-Both forms follow the same rules. Fields bind by position; an empty or missing field is null and
-extra fields are ignored; inside double quotes a comma is text and a doubled quote is one quote;
-nothing is trimmed. A value that does not fit its column's type nulls only itself.
+Both forms follow the same rules. Fields bind by position, except where a function says that they
+bind by name. An empty or missing field is null and extra fields are ignored; inside double quotes a
+comma is text and a doubled quote is one quote; nothing is trimmed. A value that does not fit its
+column's type nulls only itself.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,10 +15,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from atalaya.functions import computed_once
 from atalaya.functions.temporal import from_instant, is_clock_time, iso_date
 from atalaya.functions.text import WHOLE_NUMBER, matches, whole_number
-from atalaya.operators.ordering import with_running_totals
+from atalaya.operators.joins import lookup_join
+from atalaya.sources.scratch import materialize
 
 DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 _FILE_OPTIONS = DIALECT | {"header": "true", "encoding": "UTF-8"}
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
 _DECIMAL_NUMBER = rf"{WHOLE_NUMBER}(?:\.[0-9]+)?"
 
 # How text becomes each type, narrowest type first. A time is held as the interval since midnight:
@@ -46,30 +49,43 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file, named by its header, each column in its narrowest type."""
-    return _with_inferred_types(spark.read.options(**_FILE_OPTIONS).csv(path))
+    """The records of CSV files, named by their header, each column in its narrowest type.
+
+    It is an error if the files' headers differ in more than case.
+    """
+    return _with_inferred_types(spark.read.options(**_FILE_OPTIONS).csv(path, enforceSchema=False))
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The files anywhere below a folder, as tables of ``schemas.CSV_FILE`` and ``CSV_LINE``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files anywhere below a folder, as a table of ``schemas.CSV_FILE``. None is opened.
 
     A file was received when it was last modified, and its id is a hash of that time and its path.
-    Large files are read in splits, and their lines are numbered across them.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    file_id = F.expr("xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id")
+    listed = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(folder)
     received_at = from_instant("_metadata.file_modification_time").alias("received_at")
-    listed = reader.format("binaryFile").load(folder)
-    in_splits = reader.text(folder).select(
-        file_id, "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
-    )
-    numbered = with_running_totals(
-        in_splits, ["file_block_start", "row"], {"line_no": F.lit(1)}, ["file_id"]
-    )
-    return (
-        listed.select(file_id, "_metadata.file_name", received_at),
-        numbered.selectExpr("file_id", "line_no", "value AS line_text"),
-    )
+    return listed.select(F.expr(f"{_FILE_ID} AS file_id"), "_metadata.file_name", received_at)
+
+
+def read_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """The lines of the files below a folder, as a table of ``schemas.CSV_LINE``.
+
+    If ``files`` has some rows of ``list_files``, the other files are not opened. Large files are
+    read in splits. A line's number is its place in its split plus the lines of the splits before,
+    so only counts are shuffled; the text is checkpointed to hold the splits still.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(folder)
+    if files is not None:
+        # No more is collected than the listing of these files, which the session holds anyway.
+        wanted = [f"{file_id}L" for (file_id,) in files.select("file_id").collect()]
+        text = text.where(f"{_FILE_ID} IN ({', '.join(wanted) or 'NULL'})")
+    split = ["file_id", "file_block_start"]
+    place = f"{_FILE_ID} AS file_id", "_metadata.file_block_start"
+    rows = materialize(text.selectExpr(*place, "monotonically_increasing_id() AS row", "value"))
+    splits = rows.groupBy(split).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_id").orderBy("file_block_start"))
+    shifts = splits.select(*split, (last_line - F.col("last_row")).alias("shift"))
+    numbered = lookup_join(rows, shifts, split)
+    return numbered.selectExpr("file_id", "row + shift AS line_no", "value AS line_text")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -99,6 +115,59 @@ def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ())
     return with_types(split_lines(lines, schema.names), schema).select(*keep, *schema.names)
 
 
+def bind_headers(lines: DataFrame, names: Sequence[str], optional: Sequence[str]) -> DataFrame:
+    """For each file: the ``positions`` of the names in its header, and any ``reason`` to refuse it.
+
+    Case does not matter. Positions count from 1, and are 0 for an ``optional`` name that is absent.
+    """
+    header = F.transform(_fields("header"), lambda field: F.lower(_unquote(field)))
+    found = headers(lines).withColumn("header", header)
+
+    def complaint(verb: str, among: Sequence[str], is_wrong: Callable[[Column], Column]) -> Column:
+        wrong = F.filter(
+            F.lit(list(among)),
+            lambda name: is_wrong(F.size(F.filter("header", lambda field: field == name))),
+        )
+        return F.when(F.size(wrong) > 0, F.concat_ws(" ", F.lit(verb), F.array_join(wrong, ", ")))
+
+    reason = F.coalesce(
+        F.when(F.isnull("header"), "has no header"),
+        complaint("repeats", names, lambda count: count > 1),
+        complaint("lacks", [name for name in names if name not in optional], lambda n: n == 0),
+    )
+    positions = F.array(*(F.array_position("header", name).cast("int") for name in names))
+    files = lines.select("file_id").distinct().join(found, "file_id", "left")
+    return files.select("file_id", positions.alias("positions"), reason.alias("reason"))
+
+
+def parse_lines_by_name(lines: DataFrame, bindings: DataFrame, schema: StructType) -> DataFrame:
+    """``file_id``, ``line_no`` and the fields of the files that ``bind_headers`` accepts."""
+    usable = bindings.where("reason IS NULL").select("file_id", "positions")
+    records = lookup_join(_records(lines), usable, ["file_id"])
+    picked = records.withColumn("fields", computed_once(_fields("line_text"))).selectExpr(
+        "file_id",
+        "line_no",
+        *(f"get(fields, positions[{n}] - 1) AS {name}" for n, name in enumerate(schema.names)),
+    )
+    texts = {name: F.nullif(_unquote(F.col(name)), F.lit("")) for name in schema.names}
+    return with_types(picked.withColumns(texts), schema)
+
+
+def select_by_name(table: DataFrame, schema: StructType, optional: Sequence[str]) -> DataFrame:
+    """The schema's columns of a table, found in any case and order, with the table's own types."""
+    present = [name.lower() for name in table.columns]
+    numbered = _positional_names(len(present))
+
+    def column(field: StructField) -> Column:
+        if present.count(field.name) == 1:
+            return F.col(numbered[present.index(field.name)])
+        if field.name in optional and field.name not in present:
+            return F.lit(None).cast(field.dataType)
+        raise ValueError(f"expected one column named {field.name} among {table.columns}")
+
+    return table.toDF(*numbered).select(*map(column, schema)).toDF(*schema.names)
+
+
 def parse_lines_inferred(lines: DataFrame, file_id: int) -> DataFrame:
     """The records of one file in a table of lines, named and typed as ``infer_types`` finds."""
     lines = lines.where(F.col("file_id") == file_id)
@@ -157,12 +226,15 @@ def _header_fields(lines: DataFrame) -> DataFrame:
 
 
 def _explode_fields(column: str) -> Column:
-    """A row per field, still quoted, for lines whose width is not known in advance."""
+    return F.posexplode(_fields(column)).alias("position", "field")
+
+
+def _fields(column: str) -> Column:
+    """The fields, still quoted, of lines whose width is not known in advance."""
     line = F.col(column)
     field_and_comma = F.lit(r'("(?:[^"]++|"")*+"|[^,]*),')
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), field_and_comma)
-    fields = F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
-    return F.posexplode(fields).alias("position", "field")
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:

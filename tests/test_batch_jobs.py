@@ -1,14 +1,18 @@
 """The steps of the batch jobs around their results: what they log, store, replace and release."""
 
+import gzip
 import logging
+import os
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from atalaya.plans.incidents import analysis, deliveries, queries, reports
 from atalaya.schemas import CSV_FILE, CSV_LINE, THEFT_REPORT
-from atalaya.sources.stored import StoredTable
+from atalaya.sources.csv_files import list_files, read_lines
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, rows_of, write_csv_files
 
@@ -53,19 +57,62 @@ def test_the_batch_job_delivers_named_reports_and_replaces_an_earlier_run(spark,
         "genero+arma_medio": [("HOMBRE", "NINGUNA", 3), ("MUJER", "NAVAJA", 3)],
     }
     assert ("capital", None, None, 3) in rows_of(result.summary)
-    written = {folder.name for folder in Path(output).glob("charts/*/chart=*")}
+    written = {folder.name for folder in Path(output).glob("charts/*")}
     assert written == {f"chart={name}" for name in reports.CHARTS.values()}
 
     analysis.run_batch_analysis(spark, delivery(tmp_path / "second", RECORDS[:1]), output)
+    for read in (spark.read.parquet, pq.read_table):
+        assert_same_rows(
+            read(f"{output}/charts"),
+            [
+                ("CENTRO", 1, 1, None, "top_departamentos"),
+                ("MUJER", None, 1, 100.0, "distribucion_genero"),
+                ("NAVAJA", 1, 1, None, "tipo_arma"),
+                ("MAÑANA", 2, 1, None, "franja_horaria"),
+            ],
+        )
+    analysis.run_batch_analysis(spark, delivery(tmp_path / "third", []), output)
+    assert pq.read_table(f"{output}/charts").num_rows == 0
+
+
+def test_each_file_is_read_by_its_own_header_or_refused_with_a_reason(spark, tmp_path, log):
+    backward = "zona,Notas,ARMA_MEDIO,grupo_etario,genero,hora_hecho,fecha_hecho,Municipio"
+    files = {
+        1: [odd_tables.HEADER, RECORDS[0], RECORDS[-1]],
+        2: [f'{backward},"departamento"', 'Z,"a, b",A,E,G,12:00,2024-01-15,"M, ""N""",D'],
+        3: [backward, "Z,,A,E,G,12:00,2024-01-15,M"],
+        4: [f"{odd_tables.HEADER},zona", RECORDS[0]],
+    }
+    lines = [(file, 0, text) for file, texts in files.items() for text in texts]
+    inbox = write_csv_files(tmp_path / "inbox", lines)
+    result, records, refused = analysis.run_batch_by_header(spark, inbox, str(tmp_path / "out"))
+    reasons = refused.select("file_name", "reason")
+    assert_same_rows(reasons, [("3.csv", "lacks departamento"), ("4.csv", "repeats zona")])
+    assert "left out 3.csv: it lacks departamento" in log.text
+    assert (result.rows_read, result.rows_removed, result.rows_kept) == (3, 1, 2)
     assert_same_rows(
-        StoredTable.open(spark, f"{output}/charts").read(),
-        [
-            ("top_departamentos", "CENTRO", 1, 1, None),
-            ("distribucion_genero", "MUJER", None, 1, 100.0),
-            ("tipo_arma", "NAVAJA", 1, 1, None),
-            ("franja_horaria", "MAÑANA", 2, 1, None),
-        ],
+        records.select("departamento", "municipio", "zona", "cantidad", "franja_horaria"),
+        [("CENTRO", "Bogotá", "URBANA", 1, "MAÑANA"), ("D", 'M, "N"', "Z", None, "TARDE")],
     )
+    assert rows_of(result.report("zona")) == [("URBANA", 1, 50.0), ("Z", 1, 50.0)]
+
+
+def test_a_second_merge_does_not_open_the_files_that_it_has_stored(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", deliveries.DeliveredReports(spark, str(tmp_path / "table"))
+    inbox.mkdir()
+
+    def deliver_and_merge(contents):
+        for name, content in contents.items():
+            (inbox / name).write_bytes(content)
+            os.utime(inbox / name, (1, 1))
+        folder = str(inbox)
+        table.merge(list_files(spark, folder), partial(read_lines, spark, folder))
+
+    text = f"{odd_tables.HEADER}\n{RECORDS[0]}\n".encode()
+    deliver_and_merge({"a.csv.gz": gzip.compress(text)})
+    # The stored file is corrupted for the test, so that opening it again would fail.
+    deliver_and_merge({"a.csv.gz": b"not compressed", "b.csv": text})
+    assert_same_rows(table.read().select("file_name"), [("a.csv.gz",), ("b.csv",)])
 
 
 def test_a_failing_batch_job_releases_its_cache(spark, tmp_path):

@@ -9,7 +9,7 @@ from atalaya.plans.incidents.preparation import clean, enrich
 from atalaya.schemas import CSV_LINE, THEFT_REPORT
 from atalaya.sources import csv_files
 from tests import odd_tables
-from tests.support import assert_same_rows, frame, rows_of, settings, write_csv_files
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings, write_csv_files
 
 
 def lines_of(spark, *texts):
@@ -33,7 +33,8 @@ def test_files_and_lines_give_the_same_records(spark, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, as_if_large):
     written = odd_tables.csv_lines()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        files, lines = csv_files.read_deliveries(spark, write_csv_files(tmp_path, written))
+        lines = csv_files.read_lines(spark, write_csv_files(tmp_path, written))
+    files = csv_files.list_files(spark, str(tmp_path))
     found = files.join(lines, "file_id").select("file_name", "line_no", "line_text")
     expected = [
         (f"{file_id}.csv", number, text.removeprefix("\N{BYTE ORDER MARK}"))
@@ -42,6 +43,25 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, as_if_l
     assert_same_rows(found, expected)
 
 
+def test_numbering_lines_shuffles_no_text(spark, tmp_path):
+    lines = csv_files.read_lines(spark, write_csv_files(tmp_path, odd_tables.csv_lines()))
+    assert "partitioning(" not in physical_plan(lines)
+
+
+def test_inferred_files_bind_by_name_whatever_their_order_and_other_columns(spark, tmp_path):
+    def read(name, *files):
+        lines = [(file, 0, text) for file, texts in enumerate(files) for text in texts]
+        return read_reports(spark, write_csv_files(tmp_path / name, lines), "csv-inferred")
+
+    header = ",".join(["MUNICIPIO", "Departamento", "nota.1", *THEFT_REPORT.names[2:-1]])
+    swapped = [header, "CALI,VALLE,x,ayer,pronto,G,E,A,Z"]
+    assert rows_of(read("one", swapped)) == [("VALLE", "CALI", "ayer", "pronto", *"GEAZ", None)]
+    with pytest.raises(ValueError, match="one column named zona"):
+        read("lacking", [header.removesuffix(",zona")])
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read("mixed", swapped, [odd_tables.HEADER, "VALLE,CALI,ayer,pronto,G,E,A,Z,1"])
+
+
 def test_broken_quoting_and_long_fields_drop_no_record(spark):
     long_text = 'a "b", c' * 20_000
     lines = lines_of(spark, "a,b", '"open,x', 'x"y,"z"z', odd_tables.csv_line((long_text, "1")))
