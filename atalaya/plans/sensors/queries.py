@@ -4,8 +4,18 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atalaya.plans.incidents.preparation import clean
-from atalaya.plans.sensors import faults, maps, models, summaries, thefts
+from atalaya.plans.incidents.preparation import clean, kept
+from atalaya.plans.sensors import (
+    coverage,
+    faults,
+    maps,
+    models,
+    screening,
+    series,
+    summaries,
+    thefts,
+)
+from atalaya.sources.scratch import scratch_folder
 from atalaya.sources.tables import read_table
 
 
@@ -25,6 +35,17 @@ def sensor_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.daily_summary(_readings(spark, data_dir))
 
 
+def sensor_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each sensor's temperature and humidity hour by hour, with short gaps filled."""
+    return series.hourly_series(_readings(spark, data_dir))
+
+
+def sensor_fault_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the readings taken during a logged fault, and give daily statistics without."""
+    repairs, output = read_table(spark, data_dir, "sensor_repairs"), scratch_folder(spark, "screen")
+    return screening.screen_readings(_readings(spark, data_dir), repairs, output).statistics
+
+
 def sensor_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the temperatures that lie far outside their sensor's usual range."""
     return summaries.temperature_outliers(_readings(spark, data_dir))
@@ -77,6 +98,13 @@ def alert_response_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sensors and thefts
 
 
+def sensor_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sensors near each municipality, and rank those without any by their thefts."""
+    catalogue = read_table(spark, data_dir, "municipalities")
+    reports = kept(read_table(spark, data_dir, "theft_reports"))
+    return coverage.coverage_gaps(_readings(spark, data_dir), catalogue, reports)
+
+
 def alerts_vs_thefts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each municipality's daily events and alerts beside that day's thefts."""
     reports = _cleaned_reports(spark, data_dir)

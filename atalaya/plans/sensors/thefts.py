@@ -1,5 +1,11 @@
 """Sensor readings set against the thefts reported in the same municipality."""
 
+from datetime import MAXYEAR, MINYEAR
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +19,8 @@ from atalaya.plans.domain import PLACE, RISK_LEVELS, UTC_OFFSET_HOURS, is_alert
 from atalaya.plans.incidents.preparation import dated
 from atalaya.sources.scratch import materialize
 
+_DATE_RANGES = 16
+
 
 def alerts_vs_thefts_daily(readings: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Events, alerts and thefts of each place on each local day on which it has readings."""
@@ -23,10 +31,7 @@ def alerts_vs_thefts_daily(readings: DataFrame, cleaned: DataFrame) -> DataFrame
         .groupBy(place_and_day)
         .agg(F.count("*").alias("total_eventos"), F.count_if(is_alert()).alias("alertas"))
     )
-    # Reports span years and readings weeks, so most reports need not be shuffled.
-    days = events.select("fecha").distinct()
-    on_those_days = lookup_join(dated(cleaned), days, ["fecha"], "semi")
-    thefts = count_by(on_those_days, place_and_day, "total_hurtos")
+    thefts = count_by(dated(_on_days(cleaned, events)), place_and_day, "total_hurtos")
     return events.join(thefts, place_and_day, "left").fillna({"total_hurtos": 0})
 
 
@@ -37,12 +42,13 @@ def thefts_after_alerts(
 
     Of several alerts the latest counts, and of simultaneous ones that of the smallest sensor.
     """
-    thefts = count_by(_with_epoch(cleaned), [*PLACE, "epoch"], "total_hurtos")
-    alerts = (
-        drop_incomplete(readings.where(is_alert()), [*PLACE, "event_epoch"])
-        .groupBy(*PLACE, F.col("event_epoch").alias("epoch"))
-        .agg(F.min("sensor_id").alias("sensor_id"))
-    )
+    alerts = drop_incomplete(readings.where(is_alert()), [*PLACE, "event_epoch"])
+    ends = (F.try_add("event_epoch", F.lit(lead)) for lead in (0, within_seconds))
+    days = F.explode(F.sequence(*(epoch_date(end, UTC_OFFSET_HOURS) for end in ends)))
+    reachable = _on_days(cleaned, alerts.select(days.alias("fecha")))
+    thefts = count_by(_with_epoch(reachable), [*PLACE, "epoch"], "total_hurtos")
+    alerts = alerts.groupBy(*PLACE, F.col("event_epoch").alias("epoch"))
+    alerts = alerts.agg(F.min("sensor_id").alias("sensor_id"))
     return as_of_join(thefts, alerts, PLACE, "epoch", within_seconds).selectExpr(
         *PLACE,
         "epoch AS theft_epoch",
@@ -76,6 +82,21 @@ def hit_rates(readings: DataFrame, cleaned: DataFrame, within_seconds: int = 6 *
     )
 
 
+def _on_days(cleaned: DataFrame, days: DataFrame) -> DataFrame:
+    """At least the reports dated on some ``fecha`` of ``days``, by a filter that reaches the files.
+
+    Reports span years and readings weeks, but wrong clocks scatter a few readings far and wide. So
+    the days, which the calendar bounds, are covered by a few ranges that leave out the widest gaps.
+    """
+    writable = days.select("fecha").where(F.year("fecha").between(MINYEAR, MAXYEAR))
+    listed = sorted(day for (day,) in writable.distinct().collect())
+    gaps = nlargest(_DATE_RANGES - 1, pairwise(listed), key=lambda gap: gap[1] - gap[0])
+    edges = (day for gap in gaps if (gap[1] - gap[0]).days > 1 for day in gap)
+    bounds = [day.isoformat() for day in sorted([*listed[:1], *edges, *listed[-1:]])]
+    ranges = map(F.col("fecha_hecho").between, bounds[::2], bounds[1::2])
+    return cleaned.where(reduce(or_, ranges, F.lit(False)))
+
+
 def _with_epoch(cleaned: DataFrame) -> DataFrame:
     """The reports with a real date and an exact time, and that local moment as ``epoch``."""
     midnight = F.unix_date("fecha").cast("long") * SECONDS_PER_DAY - UTC_OFFSET_HOURS * 3600

@@ -61,6 +61,14 @@ SENSOR_READING = _schema(
     humedad=DoubleType(),
 )
 
+SENSOR_REPAIR = _schema(
+    repair_id=LongType(),
+    sensor_id=LongType(),
+    fault=StringType(),
+    fault_from=TimestampNTZType(),
+    fault_until=TimestampNTZType(),
+)
+
 MESSAGE = _schema(
     msg_partition=LongType(),
     msg_offset=LongType(),
@@ -91,5 +99,6 @@ TABLES = {
     "theft_csv_lines": CSV_LINE,
     "municipalities": MUNICIPALITY,
     "sensor_readings": SENSOR_READING,
+    "sensor_repairs": SENSOR_REPAIR,
     "sensor_messages": MESSAGE,
 }

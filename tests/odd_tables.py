@@ -6,7 +6,7 @@ All of it is made up for the tests, the corrupted CSV lines and payloads include
 import csv
 import io
 import random
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from atalaya.schemas import THEFT_REPORT
 from tests.support import message
@@ -46,6 +46,7 @@ MIDNIGHT = int(datetime(2024, 11, 20, 5, tzinfo=UTC).timestamp())
 def all_tables() -> dict[str, list]:
     return {
         "theft_reports": theft_reports(500),
+        "sensor_repairs": sensor_repairs(),
         "theft_csv_files": csv_files(),
         "theft_csv_lines": csv_lines(),
         "municipalities": municipalities(),
@@ -147,6 +148,18 @@ def sensor_readings() -> list[tuple]:
     return rows + rows[:5] + [(None,) * 12]
 
 
+def sensor_repairs() -> list[tuple]:
+    """Faults that overlap, never end, end before they begin, or begin or end on a reading."""
+    midnight = datetime.fromtimestamp(MIDNIGHT, UTC).replace(tzinfo=None)
+
+    def moment(seconds: float | None) -> datetime | None:
+        return None if seconds is None else midnight + timedelta(seconds=seconds)
+
+    spans = [(1, 0, 21_600), (1, 0, 21_600), (1, 0.5, 1.5), (2, 0.5, None), (3, 21_601, -1)]
+    spans += [(4, None, 0), (4, -21_600, -21_600), (-5, -2e9, 0.000001), (None, -2e9, None)]
+    return [(n, sensor, None, *map(moment, span)) for n, (sensor, *span) in enumerate(spans)]
+
+
 def sensor_messages() -> list[dict]:
     """Record times in any order, mostly on whole minutes so that they fall on every boundary."""
     pick = random.Random(5).choice

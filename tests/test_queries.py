@@ -57,6 +57,13 @@ def test_top_departments_prunes_pushes_down_and_avoids_a_full_sort(spark):
     assert "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("name", ["alerts_vs_thefts_daily", "theft_preceding_alert"])
+def test_the_days_of_the_readings_reach_the_scan_of_the_reports(spark, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = physical_plan(QUERIES[name](spark, sample_folder("sf0.001")))
+    assert "GreaterThanOrEqual(fecha_hecho,2024-11-1" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
