@@ -1,6 +1,8 @@
 """The corpus operators applied, with their production settings, to the tables of a data folder."""
 
 import os
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,3 +137,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity, its quantile within the language, and whether to keep it."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return judge_quality(docs, labels).drop("fingerprint")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every corpus query by name."""
+    listed = (
+        benchmark_contamination,
+        near_duplicates,
+        url_verdicts,
+        packed_pieces,
+        page_texts,
+        nearest_vectors,
+        archived_pages,
+        token_counts,
+        repeated_passages,
+        document_quality,
+    )
+    return {query.__name__: query for query in listed}
+
+
+def equivalent_sql() -> dict[str, str]:
+    """For each query that SQL can state, a DuckDB statement over views named like the tables."""
+    statements = files(__package__).joinpath("sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in statements}
