@@ -1,8 +1,10 @@
 """Building small tables, and comparing results."""
 
+import itertools
 import json
 import math
 import os
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -159,6 +161,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make the scheduler forget all map output, at pauses that grow so that any job can finish."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def forget() -> None:
+        for losses in itertools.count():
+            if done.wait(0.15 * 1.25**losses):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
