@@ -181,12 +181,13 @@ def _subtree_sums(
 
 
 def _without_chrome(containers: Sequence[Container], blocks: Sequence[Block]) -> list[Block]:
-    """Drop what is marked as chrome, unless it wraps the page's title and most of its prose."""
+    """Drop what is marked as chrome, unless it wraps the page's title and its article."""
     prose = _subtree_sums(containers, ((block.parent, block.unlinked) for block in blocks))
     titles = _subtree_sums(containers, ((x.parent, 1) for x in blocks if x.tag == "h1"))
     dropped = set()
     for container in containers:
-        is_wrapper = titles[container] and 2 * prose[container] > prose[containers[0]]
+        has_most = 2 * prose[container] > prose[containers[0]]
+        is_wrapper = titles[container] and (has_most or container.tag in ("article", "main"))
         if container.parent in dropped or (container.is_chrome and not is_wrapper):
             dropped.add(container)
     return [block for block in blocks if block.parent not in dropped]

@@ -43,7 +43,7 @@ def judge_quality(
     docs = docs.select("doc_id", "lang", "text")
     is_good = (F.min("quality") == 1).alias("is_good")
     is_safe = (F.zeroifnull(F.max("toxic")) == 0).alias("is_safe")
-    labels = settle(labels.groupBy("doc_id").agg(is_good, is_safe).where("is_good IS NOT NULL"))
+    labels = settle(labels.groupBy("doc_id").agg(is_good, is_safe).dropna())
     training = settle(_training_texts(docs, labels.where("is_good AND is_safe"), training_docs))
     scores = KneserNey.train(training, order).score(docs)
     scores = scores.withColumn("bin", F.floor(F.col("log_perplexity") * _BINS_PER_NAT))

@@ -26,6 +26,7 @@ SINGLE_PAGES = {
     "<section id=comments><article><p>a comment that is far longer</article></section></article>": (
         "T\na link\nb"
     ),
+    "<article class=has-comments><h1>T</h1>a</article><div id=comments>a long comment": "T\na",
     "<div>" * 5000 + "deep &#" + "9" * 5000: "deep \N{REPLACEMENT CHARACTER}",
 }
 
