@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ _IS_WORD_BYTE = np.arange(256) > ord(" ")
 _BEGIN, _END = ragged.mix(np.array([1, 2], np.uint64))
 # N-grams are known by hashes of this many bits.
 _KEY_BITS = 48
+_TURN_BITS = 5
 # Weights are whole multiples of this many nats, so that sums do not depend on their order.
 _UNIT = 2.0**-20
 _SCREEN_PROBES = 4
@@ -58,7 +60,7 @@ class KneserNey:
             weights = terms.groupBy("gram").agg(
                 F.min("length").alias("length"),
                 F.max("frequency").alias("frequency"),
-                F.sum(F.rint(F.col("term") / _UNIT).cast("bigint")).alias("weight"),
+                F.sum("term").alias("weight"),
             )
             return cls(settle(weights), order)
 
@@ -112,7 +114,7 @@ class KneserNey:
         priority = F.col("frequency") * (_LONGEST_ORDER + 1) - F.col("length")
         # In n words of text, the n-grams of one length have fewer than sqrt(2n) frequencies.
         classes = sorted(self.weights.groupBy(priority).count().collect(), reverse=True)
-        admitted = np.searchsorted(np.cumsum([count for _, count in classes]), limit, "right")
+        admitted = np.searchsorted(np.cumsum([size for _, size in classes]), limit, "right")
         is_head = priority >= classes[admitted - 1][0] if admitted else F.lit(False)
         head = self.weights.where(is_head).select("gram", "weight").toArrow()
         return pd.Series(head["weight"].to_numpy(), head["gram"].to_numpy())
@@ -136,29 +138,41 @@ def _language() -> Column:
 
 
 def _word_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each text's begin mark, words and end mark: the key of that word, of the one before, ...
-
-    A word's key depends on how far back it stands, so the XOR of keys identifies an n-gram.
-    """
+    """For each text's begin mark, words and end mark: its key, that of the one before, etc."""
     words, offsets = ragged.word_hashes(texts, _IS_WORD_BYTE)
     marks = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
     words = np.insert(words, marks, np.tile([_BEGIN, _END], len(texts)))
     repeats = ragged.places(np.diff(ragged.run_offsets(words)))
-    words, lengths = words + repeats.view(np.uint64), np.diff(offsets) + 2
-    starts, keys = ragged.offsets_of(lengths)[:-1], []
-    for distance in range(order):
-        keys.append((ragged.mix(words, distance) >> (64 - _KEY_BITS)).view(np.int64))
-        words = np.roll(words, 1)
-        words[starts] = _BEGIN
+    keys = [(ragged.mix(words, repeats) >> (64 - _KEY_BITS)).view(np.int64)]
+    lengths = np.diff(offsets) + 2
+    starts = ragged.offsets_of(lengths)[:-1]
+    for _ in range(1, order):
+        keys.append(np.roll(keys[-1], 1))
+        keys[-1][starts] = keys[0][starts]
     return keys, lengths
 
 
+def _turned(keys: np.ndarray, distance: int) -> np.ndarray:
+    """Words' keys rotated by how far back they stand, so that their XOR identifies an n-gram."""
+    turn = _TURN_BITS * distance
+    return (keys >> turn) | ((keys & (2**turn - 1)) << (_KEY_BITS - turn))
+
+
+def _gram_key(words: Sequence[str]) -> str:
+    """SQL for the key of the n-gram of these columns, last word first, as ``_turned`` makes it."""
+    turned = (
+        f"(({word} >> {turn}) | (({word} & {2**turn - 1}) << {_KEY_BITS - turn}))"
+        for word, turn in zip(words, count(0, _TURN_BITS))
+    )
+    return " ^ ".join(["language", *turned])
+
+
 def _look_up(batch: pa.RecordBatch, order: int, screen: np.ndarray, head: pd.Series) -> dict:
     """Each text's weight in the head of the model, and its n-grams that may be in the rest."""
     keys, lengths = _word_keys(batch["text"], order)
     keys[0] ^= np.repeat(batch["language"].to_numpy(), lengths)
     for length in range(1, order):
-        keys[length] ^= keys[length - 1]
+        keys[length] = _turned(keys[length], length) ^ keys[length - 1]
     grams, offsets = np.column_stack(keys).ravel(), ragged.offsets_of(lengths) * order
 
     words, passes = screen[(grams >> 6 * _SCREEN_PROBES).astype(np.uint32) % len(screen)], 1
@@ -184,39 +198,29 @@ def _adjusted_counts(docs: DataFrame, order: int, store: Store) -> list[DataFram
     Each has the keys of the n-grams without its first word, ``shorter``, and without its last,
     ``context``.
     """
-
-    def key(kind: str, length: int) -> str:
-        return f"{kind}{length}" if length else "language"
-
-    def keys_within(length: int) -> list[str]:
-        grams = [key("gram", n) for n in range(length + 1)]
-        return grams + [key("context", n) for n in range(1, length)]
+    # Words are far more repetitive than the keys of n-grams, so they are what is stored.
+    words = [f"word{distance}" for distance in range(order)]
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.bounded_batches(batches, "text"):
             keys, lengths = _word_keys(batch["text"], order)
-            languages = np.repeat(batch["language"].to_numpy(), lengths)
-            grams = np.bitwise_xor.accumulate([languages, *keys])
-            is_predicted = ragged.places(lengths) > 0
-            columns = [*grams[:, is_predicted], *grams[1:-1, np.roll(is_predicted, -1)]]
-            yield pa.record_batch(columns, names=keys_within(order))
+            columns = [np.repeat(batch["language"].to_numpy(), lengths), *keys]
+            yield pa.record_batch(columns, ["language", *words]).filter(ragged.places(lengths) > 0)
 
-    schema = ", ".join(f"{name} bigint" for name in keys_within(order))
+    schema = ", ".join(f"{name} bigint" for name in ("language", *words))
     grams = docs.select(_language(), "text").mapInArrow(list_grams, schema)
     counted, levels = grams.withColumn("frequency", F.lit(1)), []
     for length in range(order, 0, -1):
         totals = F.count("*").alias("count"), F.sum("frequency").alias("frequency")
-        counted = store(counted.groupBy(keys_within(length)).agg(*totals))
+        counted = store(counted.groupBy("language", *words[:length]).agg(*totals))
         level = counted.selectExpr(
-            "language",
-            "count",
-            "frequency",
+            "*",
             f"{length} AS length",
-            f"{key('gram', length)} AS gram",
-            f"{key('gram', length - 1)} AS shorter",
-            f"{key('context', length - 1)} AS context",
+            f"{_gram_key(words[:length])} AS gram",
+            f"{_gram_key(words[: length - 1])} AS shorter",
+            f"{_gram_key(words[1:length])} AS context",
         )
-        levels.insert(0, level)
+        levels.insert(0, level.drop(*words))
     return levels
 
 
@@ -237,10 +241,15 @@ def _discounts(levels: Sequence[DataFrame]) -> Lookup:
 
 def _weight_terms(levels: Sequence[DataFrame], store: Store) -> Iterator[DataFrame]:
     """Tables of ``gram``, ``length``, ``frequency`` and a ``term`` of the gram's weight."""
+
+    def term(factor: str) -> Column:
+        return F.expr(f"bigint(rint(ln({factor}) / {_UNIT}D)) AS term")
+
     discounts = _discounts(levels)
     # Below single words lies an even choice among the vocabulary and one unknown word.
     lower = levels[0].groupBy("shorter").agg((1 / (F.count("*") + 1)).alias("lower"))
-    yield lower.selectExpr("shorter AS gram", "0 AS length", "0L AS frequency", "ln(lower) AS term")
+    floors = lower.select("shorter", F.lit(0), F.lit(0), term("lower"))
+    yield floors.toDF("gram", "length", "frequency", "term")
     for length, level in enumerate(levels, 1):
         discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
         level = discounts.join(level).withColumn("discount", discount)
@@ -251,10 +260,11 @@ def _weight_terms(levels: Sequence[DataFrame], store: Store) -> Iterator[DataFra
         )
         contexts = store(contexts)
         level = level.join(contexts, "context").join(lower, "shorter")
-        level = level.selectExpr(
-            "gram", "frequency", "back_off * lower AS lent", "(count - discount) / total AS own"
-        )
-        level = store(level)
-        yield contexts.select("context", F.lit(length - 1), "uses", F.ln("back_off"))
-        yield level.select("gram", F.lit(length), "frequency", F.expr("log1p(own / lent)"))
-        lower = level.selectExpr("gram AS shorter", "own + lent AS lower")
+        level = level.selectExpr("*", "(count - discount) / total + back_off * lower AS estimate")
+        for_next = ["estimate"] if length < len(levels) else []
+        gain = term("estimate / (back_off * lower)")
+        level = store(level.select("gram", "frequency", gain, *for_next))
+        yield contexts.select("context", F.lit(length - 1), "uses", term("back_off"))
+        yield level.select("gram", F.lit(length), "frequency", "term")
+        if for_next:
+            lower = level.selectExpr("gram AS shorter", "estimate AS lower")
