@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from atalaya.functions.numeric import unit_hash
 from atalaya.llm.kneser_ney import KneserNey
 from atalaya.llm.runtime import match_rows, settle
 from atalaya.operators.joins import lookup_join
@@ -75,7 +76,10 @@ def _training_texts(docs: DataFrame, trusted: DataFrame, limit: int | None) -> D
     chosen = trusted.where(F.pmod(lot, F.lit(_HOLD_OUT_ONE_IN)) != 0).select("doc_id")
     if limit is not None:
         candidates = docs.select("doc_id", "lang").join(chosen, "doc_id").distinct()
-        chosen = top_within(candidates, ["lang"], [lot], limit).select("doc_id")
+        # Twice the share that is needed is drawn first, so that a language's task sorts few rows.
+        sized = lookup_join(candidates, candidates.groupBy("lang").count(), ["lang"])
+        drawn = sized.where(unit_hash("doc_id") * F.col("count") <= 2 * limit)
+        chosen = top_within(drawn, ["lang"], [unit_hash("doc_id")], limit).select("doc_id")
     texts = lookup_join(docs, chosen, ["doc_id"], "semi").select("lang", "text").distinct()
     return texts.repartition(shuffle_partitions(docs.sparkSession), "text")
 
