@@ -11,7 +11,8 @@ def within_edits(a: Sequence[Hashable], b: Sequence[Hashable], limit: int) -> bo
 
     Narrow bands are tried first, as close copies of a long text stay near the diagonal.
     """
-    if abs(len(a) - len(b)) > limit:
+    matchable = min(sum(map(set(b).__contains__, a)), sum(map(set(a).__contains__, b)))
+    if max(len(a), len(b)) - matchable > limit:
         return False
     band = min(abs(len(a) - len(b)) + _FIRST_BAND, limit)
     while banded_distance(a, b, band) > limit:

@@ -7,8 +7,9 @@ share a *bucket*, and a bucket is never expanded into all its pairs:
    buckets. That empties most buckets that boilerplate has filled.
 2. The members of a bucket are aligned with its *hub*, the member with most company. That links a
    group of near copies, however large, with one alignment a member.
-3. Members that are still outside the hub's class meet the others in tiles of bounded size. Exact
-   bounds on the edit distance reject nearly all of these inside the join, and the rest are aligned.
+3. Members that are still outside the hub's class meet the others in tiles of bounded size, and
+   only in the smallest bucket that the two share. Exact bounds on the edit distance reject nearly
+   all of these inside the join, and the rest are aligned.
 
 So no bucket is capped, and two members are left unaligned only if they are already in one class or
 provably too different.
@@ -25,11 +26,10 @@ from pyspark.sql.types import StructType
 
 from atalaya.llm import ragged
 from atalaya.llm.alignment import within_edits
-from atalaya.llm.order_minhash import PARITY_WORDS, SKETCH, OrderMinHash
+from atalaya.llm.order_minhash import SKETCH, OrderMinHash
 from atalaya.llm.runtime import Store, match_rows, scratch_tables, settle, ship_library
 from atalaya.operators.graph import connected_components
 from atalaya.operators.joins import join_groups
-from atalaya.session import shuffle_partitions
 
 _DOCUMENT = ["doc_id", "fingerprint"]
 _LINKS_PER_TASK = 250_000
@@ -60,13 +60,14 @@ def near_duplicate_classes(
     with scratch_tables(docs.sparkSession) as store:
         sketches = store(_sketched(rows, sketcher))
         forms = store(_forms(sketches))
-        members = store(_members(forms, sketcher.agreements, store))
-        linker = _Linker(store(_with_texts(forms, members, rows)), sketcher, similarity)
+        memberships = store(_memberships(forms, sketcher.agreements, store))
+        linker = _Linker(store(_with_texts(forms, memberships, rows)), sketcher, similarity)
 
+        members = memberships.select("node", "company", F.explode("buckets").alias("bucket"))
         hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("hub"))
         spokes = store(members.join(store(hubs), "bucket").where("node != hub").drop("company"))
         classes = _components(store(linker.link_to_hubs(spokes)))
-        more_links = store(linker.link_outsiders(spokes, classes, tile_rows, store))
+        more_links = store(linker.link_outsiders(_open_buckets(spokes, classes, store), tile_rows))
         if not more_links.isEmpty():
             classes = _components(classes.toDF("node", "other").union(more_links))
 
@@ -118,25 +119,25 @@ def _forms(sketches: DataFrame) -> DataFrame:
     return forms.withColumn("node", F.monotonically_increasing_id())
 
 
-def _members(forms: DataFrame, agreements: int, store: Store) -> DataFrame:
-    """A row for each form in each bucket that it shares, but for its largest few."""
+def _memberships(forms: DataFrame, agreements: int, store: Store) -> DataFrame:
+    """For each form, the ``buckets`` that it shares but for its largest few, by falling size."""
     entries = forms.select("node", F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where("count > 1"))
-    by_size = F.sort_array(F.collect_list(F.struct("count", "bucket"))).bucket
+    by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False).bucket
     return (
         entries.join(shared, "bucket")
         .groupBy("node")
         .agg(by_size.alias("buckets"), F.sum("count").alias("company"))
-        .withColumn("kept", F.greatest(F.size("buckets") - agreements + 1, F.lit(0)))
-        .select("node", "company", F.explode(F.slice("buckets", 1, "kept")).alias("bucket"))
+        .where(F.size("buckets") >= agreements)
+        .withColumn("buckets", F.slice("buckets", agreements, F.size("buckets")))
     )
 
 
-def _with_texts(forms: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
+def _with_texts(forms: DataFrame, memberships: DataFrame, rows: DataFrame) -> DataFrame:
     """The profile and text of each form that is in some bucket."""
-    wanted = forms.join(members.select("node").distinct(), "node").select(
-        "node", "first.doc_id", "first.fingerprint", F.struct("size", "parity").alias("profile")
-    )
+    profile = F.struct("size", "parity", "buckets").alias("profile")
+    wanted = forms.drop("buckets").join(memberships, "node")
+    wanted = wanted.select("node", "first.doc_id", "first.fingerprint", profile)
     return join_groups(rows, wanted, _DOCUMENT).drop(*_DOCUMENT).dropDuplicates(["node"])
 
 
@@ -152,6 +153,18 @@ def _with_class(
     return known.withColumn(name, F.coalesce(name, node))
 
 
+def _open_buckets(spokes: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
+    """For each form, those of its buckets in which some member is ``apart`` from the hub."""
+    spokes = _with_class(_with_class(spokes, classes), classes, "hub", "hub_class")
+    spokes = store(spokes.selectExpr("bucket", "node", "class", "class != hub_class AS apart"))
+    sizes = spokes.groupBy("bucket").agg(
+        F.count_if("apart").alias("outsiders"), F.count("*").alias("spokes")
+    )
+    in_open = spokes.join(store(sizes.where("outsiders > 0 AND spokes > 1")), "bucket")
+    entry = F.struct("bucket", "class", "apart", "outsiders", "spokes")
+    return in_open.groupBy("node").agg(F.collect_list(entry).alias("open"))
+
+
 @dataclass(frozen=True)
 class _Linker:
     """Turns the members of buckets into verified links between ``node`` and ``other``."""
@@ -164,16 +177,15 @@ class _Linker:
         pairs = spokes.select("node", F.col("hub").alias("other")).distinct()
         return self._aligned(self._with_both(pairs, "profile").where(self._may_be_similar()))
 
-    def link_outsiders(
-        self, spokes: DataFrame, classes: DataFrame, tile_rows: int, store: Store
-    ) -> DataFrame:
-        spokes = _with_class(_with_class(spokes, classes), classes, "hub", "hub_class")
-        spokes = store(spokes.selectExpr("bucket", "node", "class", "class != hub_class AS apart"))
-        grids = spokes.groupBy("bucket").agg(
-            F.count_if("apart").alias("outsiders"), F.count("*").alias("spokes")
+    def link_outsiders(self, open_buckets: DataFrame, tile_rows: int) -> DataFrame:
+        buckets = F.col("profile.buckets")
+        after = F.array_position(buckets, F.col("bucket")) + 1
+        spokes = (
+            open_buckets.join(self.forms.drop("text"), "node")
+            .select("node", "profile", F.inline("open"))
+            .withColumn("smaller", F.slice(buckets, after, F.size(buckets)))
+            .withColumn("profile", F.col("profile").dropFields("buckets"))
         )
-        grids = store(grids.where("outsiders > 0 AND spokes > 1"))
-        spokes = store(spokes.join(grids, "bucket").join(self.forms.drop("text"), "node"))
 
         def own_strip(count: str) -> Column:
             return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / tile_rows))
@@ -181,20 +193,20 @@ class _Linker:
         def every_strip(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / tile_rows) - 1))
 
-        tile, described = ["bucket", "row", "column"], ["node", "class", "apart", "profile"]
+        tile, described = ["bucket", "row", "column"], ["class", "apart", "smaller", "profile"]
         outsiders = spokes.where("apart").select(
-            "bucket", own_strip("outsiders"), every_strip("spokes"), *described
+            "bucket", own_strip("outsiders"), every_strip("spokes"), "node", *described
+        )
+        others = spokes.select(
+            "bucket", every_strip("outsiders"), own_strip("spokes"), "node", *described
         )
-        others = spokes.select("bucket", every_strip("outsiders"), own_strip("spokes"), *described)
-        others = others.toDF(*tile, "other", "other_class", "other_apart", "other_profile")
         pairs = (
-            outsiders.toDF(*tile, *described)
-            .join(others, tile)
+            outsiders.toDF(*tile, "node", *described)
+            .join(others.toDF(*tile, "other", *(f"other_{name}" for name in described)), tile)
             .where("class != other_class AND (node < other OR NOT other_apart)")
-            .where(self._may_be_similar())
-            .select(F.least("node", "other"), F.greatest("node", "other"))
+            .where("NOT exists(smaller, shared -> array_contains(other_smaller, shared))")
         )
-        return self._aligned(pairs.toDF("node", "other").distinct())
+        return self._aligned(pairs.where(self._may_be_similar()))
 
     def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
         own = self.forms.select("node", column)
@@ -204,13 +216,11 @@ class _Linker:
     def _may_be_similar(self) -> Column:
         """An edit changes the parity by two bits at most, or by one bit and the length by one."""
         size, other_size = F.col("profile.size"), F.col("other_profile.size")
-        flipped = " + ".join(
-            f"bit_count(profile.parity[{word}] ^ other_profile.parity[{word}])"
-            for word in range(PARITY_WORDS)
-        )
+        flips = "zip_with(profile.parity, other_profile.parity, (a, b) -> bit_count(a ^ b))"
+        flipped = F.expr(f"reduce({flips}, 0, (a, b) -> a + b)")
         gap = F.abs(size - other_size)
-        fewest_edits = F.greatest(gap, (F.expr(flipped) + gap) / 2)
-        return fewest_edits <= _allowed_edits(F.greatest(size, other_size), self.similarity)
+        allowed = _allowed_edits(F.greatest(size, other_size), self.similarity)
+        return (gap <= allowed) & (flipped + gap <= 2 * allowed)
 
     def _aligned(self, pairs: DataFrame) -> DataFrame:
         sketcher, similarity = self.sketcher, self.similarity
@@ -224,10 +234,7 @@ class _Linker:
                 sides = (sketcher.shingles(batch[name]) for name in ("text", "other_text"))
                 yield batch.select(["node", "other"]).filter(list(map(is_similar, *sides)))
 
-        # Pairs are few bytes but much work, so they are spread evenly whatever their hubs.
-        tasks = shuffle_partitions(pairs.sparkSession)
-        texts = self._with_both(pairs, "text").repartition(tasks, "node", "other")
-        return texts.mapInArrow(align, "node bigint, other bigint")
+        return self._with_both(pairs, "text").mapInArrow(align, "node bigint, other bigint")
 
 
 def _allowed_edits(longer: Column | int, similarity: float) -> Column | float:

@@ -16,8 +16,8 @@ import xxhash
 from atalaya.llm import ragged
 
 SKETCH = "digest binary, size bigint, buckets array<bigint>, parity array<bigint>"
-PARITY_WORDS = 32
 
+_PARITY_WORDS = 64
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _CELLS_AT_ONCE = 1 << 22
 
@@ -58,7 +58,7 @@ class OrderMinHash:
         seeds = ragged.mix(np.arange(self.permutations, dtype=np.uint64), 1)
         factors = (seeds >> 32).astype(np.uint32)[:, None] | 1
         picked = np.zeros((len(texts), self.permutations, self.picks), np.uint64)
-        flips = np.zeros((len(texts), 64 * PARITY_WORDS), np.uint8)
+        flips = np.zeros((len(texts), 64 * _PARITY_WORDS), np.uint8)
         digests, sizes = [], np.zeros(len(texts), np.int64)
         for row, shingles in enumerate(self.shingles(texts)):
             sizes[row] = len(shingles)
@@ -79,7 +79,7 @@ class OrderMinHash:
             "digest": pa.array(digests, pa.binary()),
             "size": pa.array(sizes),
             "buckets": _lists(buckets, (sizes > 0) * self.permutations),
-            "parity": _lists(np.packbits(flips), np.full(len(texts), PARITY_WORDS)),
+            "parity": _lists(np.packbits(flips), np.full(len(texts), _PARITY_WORDS)),
         }
 
 

@@ -47,6 +47,17 @@ def test_pairs_on_the_threshold_agree_often_enough_to_be_compared():
     assert min(found) >= OrderMinHash().agreements
 
 
+def test_two_members_are_linked_although_neither_is_like_the_hub_of_any_bucket(spark):
+    # Every bucket of the two holds the rearranged texts too, and one of those is its hub.
+    parts = [prose(n, 10) for n in range(12)]
+    texts = [" ".join(parts), " ".join([parts[1], parts[0], *parts[2:]])]
+    texts += [" ".join([*random.Random(n).sample(parts, 12), prose("more", 40)]) for n in range(9)]
+    sketcher = OrderMinHash(shingle_words=1, picks=1)
+    docs = table(spark, "documents", enumerate(texts))
+    found = near_duplicate_classes(docs, sketcher=sketcher, tile_rows=3).where("class_size > 1")
+    assert_same_rows(found.select("doc_id", "class_id"), [(0, 0), (1, 0)])
+
+
 def test_classes_are_those_of_aligning_all_pairs(spark, as_if_large):
     base, passage, places = prose("base", 104), prose("passage", 80), random.Random(1).sample
     on_threshold = edited(base, 10, 30, 50, 70)
