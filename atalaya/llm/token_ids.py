@@ -1,5 +1,6 @@
 """Token ids of batches of texts, from a ``tokenizers`` file."""
 
+import os
 from array import array
 from functools import lru_cache
 
@@ -14,52 +15,76 @@ from atalaya.llm import ragged
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_GENERATION = 250_000
-_SPACING_PROBE = " It's  a\ttest,\n\nof 12 spaces \r\n(\v\f) \N{COMBINING ACUTE ACCENT}é. "
+_TEXTS_PER_CALL = 5000
+
+# A word of Latin letters, and the marks that may follow it.
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
+_PROBE = " It's  A\tTest,\n\nOF 12 SPACES?! \r\n(\v\f) \N{COMBINING ACUTE ACCENT}é. Déjà: x&%$#*; "
 
 
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
-    If white space only separates words for the tokenizer, a text's ids are those of its words, and
-    a word is encoded only when it has not been seen lately.
+    Some tokenizers drop white space, ignore case and keep punctuation apart from letters. For those
+    a text's ids are the ids of its words and marks, and each of these goes through the tokenizer
+    only if it has not been seen lately. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        words = map(self._encode, _SPACING_PROBE.split())
-        self._by_word = self._encode(_SPACING_PROBE) == b"".join(words)
         self._recent, self._older = {}, {}
+        by_word, _ = self._encode_by_word(pa.array([_PROBE]))
+        self._goes_by_word = [by_word.tobytes()] == self._encode([_PROBE])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, and their offsets."""
-        if not self._by_word:
-            return _flattened(list(map(self._encode, texts.to_pylist())))
+        if self._goes_by_word:
+            return self._encode_by_word(texts)
+        return _flattened(self._encode(texts.to_pylist()))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids, offsets = _flattened(self._recall(words.dictionary.to_numpy(False).tolist()))
-        word = words.indices.to_numpy()
-        lengths = np.diff(offsets)[word]
-        text_offsets = ragged.offsets_of(lengths)[split.offsets.to_numpy()]
-        return ids[ragged.ranges(offsets[word], lengths)], text_offsets
+        written = words.dictionary
+        is_plain = pc.match_substring_regex(written, _PLAIN_WORD)
+        data, offsets = ragged.text_bytes(pc.if_else(is_plain, pc.ascii_lower(written), written))
+        stems = pc.binary_length(pc.if_else(is_plain, pc.ascii_rtrim(written, _MARKS), written))
+        cuts = np.insert(offsets, np.arange(1, len(offsets)), offsets[:-1] + stems.to_numpy())
+        parts = ragged.binary_array(data, cuts).view(pa.string()).dictionary_encode()
+
+        ids, offsets = _flattened(self._recall(parts.dictionary.to_numpy(False).tolist()))
+        ids, offsets = _taken(ids, offsets, parts.indices.to_numpy())
+        ids, offsets = _taken(ids, offsets[::2], words.indices.to_numpy())
+        return ids, offsets[split.offsets.to_numpy()]
 
     def _recall(self, words: list[str]) -> list[bytes]:
         if len(self._recent) > _WORDS_PER_GENERATION:
             self._recent, self._older = {}, self._recent
         recent, older = self._recent, self._older
+        missed = {word: older.pop(word, None) for word in words if word not in recent}
+        unknown = [word for word, ids in missed.items() if ids is None]
+        recent.update(missed)
+        recent.update(zip(unknown, self._encode(unknown)))
+        return list(map(recent.get, words))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         return [
-            recent.get(word) or recent.setdefault(word, older.pop(word, b"") or self._encode(word))
-            for word in words
+            array("I", encoding.ids).tobytes()
+            for first in range(0, len(texts), _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(
+                texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False
+            )
         ]
 
-    def _encode(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The encoder of a tokenizer's JSON text; one to a process, so that tasks share its words."""
+    # A task has one core, but the library would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -67,3 +92,9 @@ def _flattened(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     ids = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False)
     return ids, ragged.offsets_of(sizes // ID_TYPE.itemsize)
+
+
+def _taken(ids: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The picked sequences of ids, one after the other, and their offsets."""
+    lengths = np.diff(offsets)[picks]
+    return ids[ragged.ranges(offsets[picks], lengths)], ragged.offsets_of(lengths)
