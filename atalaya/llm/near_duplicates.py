@@ -178,14 +178,16 @@ class _Linker:
         return self._aligned(self._with_both(pairs, "profile").where(self._may_be_similar()))
 
     def link_outsiders(self, open_buckets: DataFrame, tile_rows: int) -> DataFrame:
-        buckets = F.col("profile.buckets")
-        after = F.array_position(buckets, F.col("bucket")) + 1
-        spokes = (
-            open_buckets.join(self.forms.drop("text"), "node")
-            .select("node", "profile", F.inline("open"))
-            .withColumn("smaller", F.slice(buckets, after, F.size(buckets)))
-            .withColumn("profile", F.col("profile").dropFields("buckets"))
-        )
+        profiled = open_buckets.join(self.forms.drop("text"), "node")
+
+        def spokes(entries: Column) -> DataFrame:
+            buckets = F.col("profile.buckets")
+            after = F.array_position(buckets, F.col("bucket")) + 1
+            return (
+                profiled.select("node", "profile", F.inline(entries))
+                .withColumn("smaller", F.slice(buckets, after, F.size(buckets)))
+                .withColumn("profile", F.col("profile").dropFields("buckets"))
+            )
 
         def own_strip(count: str) -> Column:
             return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / tile_rows))
@@ -194,10 +196,10 @@ class _Linker:
             return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / tile_rows) - 1))
 
         tile, described = ["bucket", "row", "column"], ["class", "apart", "smaller", "profile"]
-        outsiders = spokes.where("apart").select(
+        outsiders = spokes(F.filter("open", lambda entry: entry.apart)).select(
             "bucket", own_strip("outsiders"), every_strip("spokes"), "node", *described
         )
-        others = spokes.select(
+        others = spokes(F.col("open")).select(
             "bucket", every_strip("outsiders"), own_strip("spokes"), "node", *described
         )
         pairs = (
