@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
 
+# Text is a menu if less than this share of it is outside links.
+LEAST_UNLINKED = 0.2
+
 # Elements that lay a page out.
 _CONTAINERS = set(
     "article aside center details dialog div fieldset footer form header main menu nav section "
@@ -17,6 +20,8 @@ _PROSE = set(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p "
     "pre summary table th tr ul".split()
 )
+_BLOCKS = _CONTAINERS | _PROSE
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BREAKS = {"body", "br", "head", "hr", "html"}
 _VOID = set("area base col embed img input link meta param source track wbr".split())
 # The open elements that a start tag ends, beside a paragraph.
@@ -33,11 +38,15 @@ _CHROME_TAGS = set(
     "aside audio button canvas dialog footer form label menu nav object select svg video".split()
 )
 _CHROME_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies disqus footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply respond share sidebar signup social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
+# Names such as "has-sidebar" or "tag-social" say what an element has or is about, not what it is.
+_ATTRIBUTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -62,6 +71,7 @@ class Container:
     tag: str = ""
     classes: str = ""
     position: int = 0
+    is_anonymous: bool = False
     is_chrome: bool = False
     article: "Container | None" = None
     children: Counter = field(default_factory=Counter)
@@ -78,6 +88,11 @@ class Block:
     position: int
     unlinked: int
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether enough of the text is outside links."""
+        return self.unlinked >= LEAST_UNLINKED * len(self.text)
+
 
 def read_page(page: str, site: str) -> tuple[list[Container], list[Block]]:
     """The containers, root first, and the blocks of a page, both in page order."""
@@ -99,13 +114,15 @@ def _role(parent: int, description: str) -> int:
     return xxh3_64_intdigest(description.encode(), parent) >> 1
 
 
-def _described(attributes: str) -> tuple[str, list[str], bool]:
+def _described(tag: str, attributes: str) -> tuple[str, list[str], bool]:
     """An element's classes, the words that name it on any page, and whether it is hidden."""
     if not attributes:
         return "", [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    # A heading's id is made of its own words, for links to point at.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = _ATTRIBUTIVE_NAME.sub("", " ".join(values.get(name, "") for name in naming))
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
     return values.get("class", ""), words, is_hidden
 
@@ -129,7 +146,12 @@ class _Reader:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             tag, parent, _ = self._open[-1]
             role, unlinked = _role(parent.role, f"{tag}>{text}"), max(len(text) - self._linked, 0)
-            self.blocks.append(Block(role, parent, tag, text, self._position(), unlinked))
+            block = Block(role, parent, tag, text, self._position(), unlinked)
+            # Bare prose in an anonymous box or cell is a paragraph of the container around that.
+            is_paragraph = parent.is_anonymous and tag in ("div", "td") and block.is_prose
+            if is_paragraph and parent.parent is not self.containers[0]:
+                block.parent = parent.parent
+            self.blocks.append(block)
         self._parts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -137,32 +159,33 @@ class _Reader:
             self.end_block()
         if tag in _BREAKS or tag in _VOID:
             return
-        classes, words, is_hidden = _described(attributes)
-        is_block = tag in _CONTAINERS or tag in _PROSE
+        classes, words, is_hidden = _described(tag, attributes)
+        is_block = tag in _BLOCKS
         if is_block:
             self.end_block()
-            while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
+            self._pop_through("p")
+            while self._open[-1][0] in _ENDS.get(tag, ()):
                 self._pop()
         _, parent, is_muted = self._open[-1]
         is_header = parent.article is None and (tag == "header" or "header" in words)
-        is_chrome = is_header or tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(words)
+        # HTML defines an article within another as a comment on it, or a teaser beside it.
+        is_aside = tag in _CHROME_TAGS or (tag == "article" and parent.article is not None)
+        is_chrome = is_header or is_aside or not _CHROME_WORDS.isdisjoint(words)
         self._in_link |= tag == "a" and "href" in attributes.lower()
         # Other elements matter only if they hide their text, or are inside one like them that does.
         matters = (is_chrome or is_hidden or self._open_tags[tag]) and not attributes.endswith("/")
         if tag in _CONTAINERS:
             child = self._child(parent, tag, " ".join(words))
-            child.classes, child.is_chrome = classes, is_chrome
+            child.classes, child.is_anonymous, child.is_chrome = classes, not words, is_chrome
             self._push(tag, child, is_muted or is_hidden)
         elif is_block or matters:
             self._push(tag, parent, is_muted or is_hidden or is_chrome)
 
     def close(self, tag: str) -> None:
-        if tag in _CONTAINERS or tag in _PROSE or tag in _BREAKS:
+        if tag in _BLOCKS or tag in _BREAKS:
             self.end_block()
         self._in_link &= tag != "a" and tag not in _CONTAINERS
-        if self._open_tags[tag]:
-            while self._pop() != tag:
-                pass
+        self._pop_through(tag)
 
     def _child(self, parent: Container, tag: str, names: str) -> Container:
         parent.children[tag, names] += 1
@@ -184,3 +207,8 @@ class _Reader:
         tag, _, _ = self._open.pop()
         self._open_tags[tag] -= 1
         return tag
+
+    def _pop_through(self, tag: str) -> None:
+        if self._open_tags[tag]:
+            while self._pop() != tag:
+                pass

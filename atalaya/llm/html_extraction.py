@@ -16,13 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.llm import ragged, urls
-from atalaya.llm.html_blocks import Block, Container, read_page
+from atalaya.llm.html_blocks import LEAST_UNLINKED, Block, Container, read_page
 from atalaya.llm.runtime import scratch_tables, settle, ship_library
 from atalaya.operators.joins import Lookup, lookup_join
 
 _TOKEN_FIELDS = ("token", "parent", "count", "position", "prose")
-# A container inside the article is a menu if less than this share of its text is outside links.
-_LEAST_UNLINKED = 0.2
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -158,7 +156,7 @@ def _main_text(
         varying[block.parent] += block.unlinked * (block not in nested)
         total[block.parent] += block.unlinked
     usual = {slot: template[slot.role] if slot in nested else 0 for slot in total}
-    slots = [slot for slot in total if slot.article and total[slot]] or total
+    slots = _declared_slots(containers, blocks) or total
     best = max(slots, key=lambda slot: (usual[slot] + varying[slot] / 4, total[slot]))
 
     blocks = _article_blocks(containers, blocks, best)
@@ -169,6 +167,24 @@ def _main_text(
     return "\n".join(block.text for block in blocks)
 
 
+def _declared_slots(containers: Sequence[Container], blocks: Sequence[Block]) -> list[Container]:
+    """The slots with prose in a titled ``article``, or else in any, or else in ``main``."""
+    slots = list(dict.fromkeys(block.parent for block in blocks if block.unlinked))
+    titled = {block.parent.article for block in blocks if block.tag == "h1"}
+    if in_articles := [slot for slot in slots if slot.article]:
+        return [slot for slot in in_articles if slot.article in titled] or in_articles
+    in_main = _subtrees(containers, (x for x in containers if x.tag == "main"))
+    return [slot for slot in slots if slot in in_main]
+
+
+def _subtrees(containers: Sequence[Container], roots: Iterable[Container]) -> set[Container]:
+    inside = set(roots)
+    for container in containers:
+        if container.parent in inside:
+            inside.add(container)
+    return inside
+
+
 def _subtree_sums(
     containers: Sequence[Container], amounts: Iterable[tuple[Container, int]]
 ) -> Counter:
@@ -181,14 +197,22 @@ def _subtree_sums(
 
 
 def _without_chrome(containers: Sequence[Container], blocks: Sequence[Block]) -> list[Block]:
-    """Drop what is marked as chrome, unless it wraps the page's title and its article."""
+    """Drop what is marked as chrome, unless it wraps the page's article."""
     prose = _subtree_sums(containers, ((block.parent, block.unlinked) for block in blocks))
     titles = _subtree_sums(containers, ((x.parent, 1) for x in blocks if x.tag == "h1"))
+    mains = _subtree_sums(containers, ((x, 1) for x in containers if x.tag == "main"))
+    paragraphs = _subtree_sums(containers, ((x.parent, 1) for x in blocks if x.tag == "p"))
+    page_prose = prose[containers[0]]
+
+    def is_wrapper(x: Container) -> bool:
+        has_article = titles[x] and (2 * prose[x] > page_prose or x.tag == "article")
+        # Some frameworks put one form around every page.
+        is_page = x.tag == "form" and prose[x] == page_prose and paragraphs[x] > 1
+        return bool(has_article or is_page or mains[x])
+
     dropped = set()
     for container in containers:
-        has_most = 2 * prose[container] > prose[containers[0]]
-        is_wrapper = titles[container] and (has_most or container.tag in ("article", "main"))
-        if container.parent in dropped or (container.is_chrome and not is_wrapper):
+        if container.parent in dropped or (container.is_chrome and not is_wrapper(container)):
             dropped.add(container)
     return [block for block in blocks if block.parent not in dropped]
 
@@ -196,7 +220,7 @@ def _without_chrome(containers: Sequence[Container], blocks: Sequence[Block]) ->
 def _article_blocks(
     containers: Sequence[Container], blocks: Sequence[Block], slot: Container
 ) -> list[Block]:
-    """The blocks of the article that a slot is part of, and its title if that stands outside."""
+    """The blocks of the article that a slot is part of, with its title and lead."""
     prose = _subtree_sums(containers, ((block.parent, block.unlinked) for block in blocks))
     text = _subtree_sums(containers, ((block.parent, len(block.text)) for block in blocks))
     inside = {slot, slot.article or slot}
@@ -204,10 +228,21 @@ def _article_blocks(
     kind = attrgetter("parent", "tag", "classes")
     for x in containers:
         is_sequel = is_section and kind(x) == kind(slot)
-        if (x.parent in inside or is_sequel) and prose[x] >= _LEAST_UNLINKED * text[x]:
+        if (x.parent in inside or is_sequel) and prose[x] >= LEAST_UNLINKED * text[x]:
             inside.add(x)
     article = [block for block in blocks if block.parent in inside]
-    if any(block.tag == "h1" for block in article):
-        return article
-    titles = [x for x in blocks if x.tag == "h1" and x.position < article[0].position]
-    return titles[-1:] + article
+    if title := next((block for block in article if block.tag == "h1"), None):
+        return [block for block in article if block.is_prose or block.position >= title.position]
+    return _opening(containers, blocks[: blocks.index(article[0])], slot) + article
+
+
+def _opening(
+    containers: Sequence[Container], earlier: Sequence[Block], slot: Container
+) -> list[Block]:
+    """The last title before a slot and, if its container holds the slot, the prose between."""
+    title = next((block for block in reversed(earlier) if block.tag == "h1"), None)
+    if title is None:
+        return []
+    if title.parent is containers[0] or slot not in _subtrees(containers, [title.parent]):
+        return [title]
+    return [title, *(x for x in earlier if x.position > title.position and x.is_prose)]

@@ -27,6 +27,20 @@ SINGLE_PAGES = {
         "T\na link\nb"
     ),
     "<article class=has-comments><h1>T</h1>a</article><div id=comments>a long comment": "T\na",
+    "<div class='page has-sidebar'><div class=text><p>a<p>b</div><div class=sidebar>s": "a\nb",
+    "<div class=sidebar-layout><main><p>a</main></div><div><p>a longer text outside": "a",
+    "<form><div class=text><p>a<p>b</div></form>": "a\nb",
+    "<form><div><p>only a sign-up form</div></form>": "",
+    "<article class='post tag-social category-notice'><h2>T</h2><p>a</article>": "T\na",
+    "<div id=text><h1>T</h1><div>a long paragraph</div><div>b</div>": "T\na long paragraph\nb",
+    "<div class=text><p>a<table><tr><td>a long cell<td>x</table><p>b": "a\na long cell\nx\nb",
+    "<main><h1>T</h1><div class=lead><p>a</div><div class=text><p>the body": "T\na\nthe body",
+    "<article><h1>T</h1><p>a<section><article><p>a longer comment</article></section>": "T\na",
+    "<article><h1>T</h1><p>a</article><section><article><p>a longer comment": "T\na",
+    "<div class=post><p>a<ol class=commentlist><li>c</ol><ins class=adsbygoogle>buy</ins>": "a",
+    "<article><p>a<h2 id=related-work>Related work</h2><p>b": "a\nRelated work\nb",
+    "<p>a<label>never closed<p>b<p style='DISPLAY: None'>h<p style=visibility:hidden>h": "a\nb",
+    "<ul><li><a href=/>Home</a></ul><h1><a href=/t>T</a></h1><p>a<p><a href=/b>b</a>": "T\na\nb",
     "<div>" * 5000 + "deep &#" + "9" * 5000: "deep \N{REPLACEMENT CHARACTER}",
 }
 
