@@ -10,7 +10,8 @@ import hashlib
 import re
 import struct
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -40,6 +41,7 @@ _FRAME_HEAD = struct.Struct("<II")
 _SKIPPABLE, _DICTIONARY = 0x184D2A50, 0x184D2A5D
 _SAMPLED_CHARACTERS = 16_384
 _FEWEST_SAMPLES = 8
+_RENAMES_AT_ONCE = 32
 
 
 def write_warc(
@@ -49,6 +51,7 @@ def write_warc(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 0,
     records_per_archive: int = 10_000,
+    archive_bytes: int = 16 << 20,
     dictionary_bytes: int = 112_640,
     sample_records: int = 1000,
     level: int = 3,
@@ -60,8 +63,10 @@ def write_warc(
     that share the largest id are all responses, and a null id is the smallest. A null address is
     written as ``about:blank``, and control characters and spaces in one are percent-encoded.
 
-    The dictionary is trained on the beginnings of up to ``sample_records`` records. Files are
-    written and committed by Spark, so a lost or repeated task leaves no partial archive.
+    The dictionary is trained on the beginnings of up to ``sample_records`` records. An archive ends
+    with the record that brings it to ``records_per_archive`` or to ``archive_bytes`` of compressed
+    records, so a task can hold one however long the pages are. Files are written and committed by
+    Spark, so a lost or repeated task leaves no partial archive.
     """
     spark = pages.sparkSession
     ship_library(spark)
@@ -77,24 +82,26 @@ def write_warc(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
-        compressor, written = zstandard.ZstdCompressor(level, shared, write_checksum=True), 0
-        for batch in ragged.bounded_batches(batches, "payload"):
-            frames = []
-            for page in batch.to_pylist():
-                lead = b"" if written % records_per_archive else leading_frame
-                frames.append(lead + compressor.compress(_record(date, **page)))
-                written += 1
-            yield pa.record_batch({"frames": pa.array(frames, pa.binary())})
-
-    frames = _with_originals(pages, min_revisit_bytes).mapInArrow(compress, "frames binary")
+        compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
+        frames = (
+            compressor.compress(_record(date, **page))
+            for batch in ragged.bounded_batches(batches, "payload")
+            for page in batch.to_pylist()
+        )
+        for run in _runs(frames, records_per_archive, archive_bytes):
+            yield pa.record_batch({"archive": [b"".join([leading_frame, *run])]})
+
+    def name_archive(name: str) -> None:
+        filesystem.rename(spark, f"{folder}/{name}", name.removesuffix(".txt") + _EXTENSION)
+
+    archives = _with_originals(pages, min_revisit_bytes).mapInArrow(compress, "archive binary")
     # The text writer copies bytes as they are. It must end each row with something, and an empty
     # skippable frame is something that every Zstandard reader passes over.
-    writer = frames.select(F.col("frames").cast("string")).write
+    writer = archives.select(F.col("archive").cast("string")).write
     separator = _FRAME_HEAD.pack(_SKIPPABLE, 0).decode("ascii")
-    writer.option("maxRecordsPerFile", records_per_archive).text(folder, "none", separator)
-    for name in filesystem.children(spark, folder):
-        if name.endswith(".txt"):
-            filesystem.rename(spark, f"{folder}/{name}", name.removesuffix(".txt") + _EXTENSION)
+    writer.option("maxRecordsPerFile", 1).text(folder, "none", separator)
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(name_archive, filesystem.data_files(spark, folder)))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +146,19 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
+def _runs(frames: Iterable[bytes], count: int, size: int) -> Iterator[list[bytes]]:
+    """The frames in runs, each of which ends on reaching ``count`` frames or ``size`` bytes."""
+    run, filled = [], 0
+    for frame in frames:
+        run.append(frame)
+        filled += len(frame)
+        if len(run) >= count or filled >= size:
+            yield run
+            run, filled = [], 0
+    if run:
+        yield run
+
+
 def _train_dictionary(pages: DataFrame, date: str, size: int, records: int, level: int) -> bytes:
     lot = F.xxhash64("page_id", "url")
     beginning = F.substring("html", 1, _SAMPLED_CHARACTERS).cast("binary").alias("payload")

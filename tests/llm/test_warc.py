@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from atalaya.llm import queries
 from atalaya.llm.warc import read_warc, write_warc
 from tests.llm import brute_force
-from tests.llm.corpora import odd_texts, sample, table, write_corpus
+from tests.llm.corpora import odd_texts, prose, sample, table, write_corpus
 from tests.support import assert_same_rows
 
 
@@ -54,6 +54,17 @@ def test_any_record_can_be_read_with_the_leading_dictionary_alone(spark, tmp_pat
     assert stored < 0.8 * alone
 
 
+def test_long_pages_end_an_archive_early_and_stay_whole(spark, tmp_path):
+    pages = [(n, "http://a.test/", prose(n, 20_000 if n == 5 else 2000)) for n in range(30)]
+    folder, limit = tmp_path / "archives", 10_000
+    write_warc(table(spark, "pages", pages).coalesce(1), str(folder), archive_bytes=limit)
+    records = read_warc(spark, str(folder))
+    assert_same_rows(records.selectExpr("page_id", "url", "string(payload)"), pages)
+    offsets = records.toPandas().groupby("archive").offset
+    assert 5 < len(offsets) < len(pages)
+    assert (offsets.max() - offsets.min() < limit).all()
+
+
 def test_a_damaged_archive_fails_the_read(spark, tmp_path):
     write_warc(table(spark, "pages", [(1, None, "<p>text")]), str(tmp_path / "archives"))
     (file,) = tmp_path.glob("archives/*.warc.zst")
