@@ -27,10 +27,8 @@ _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 _DAY = "epoch_day"
 _DAY_FOLDER = re.compile(rf"{_DAY}=(-?\d+)")
 
-# Folders below the first size are always worth merging; no merge holds up a feed for more bytes
-# than the second.
+# Folders below this size are always worth merging.
 _SMALL_BYTES = 2**20
-_MERGE_BYTES = 2**35
 
 
 class _Folder(NamedTuple):
@@ -186,7 +184,7 @@ class StoredTable:
         newest, total = [], 0
         for folder in folders:
             size = filesystem.size(self.spark, folder.path)
-            if total + size > _MERGE_BYTES or (newest and size > max(2 * total, _SMALL_BYTES)):
+            if newest and size > max(2 * total, _SMALL_BYTES):
                 break
             newest.append(folder)
             total += size

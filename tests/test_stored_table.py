@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from atalaya.sources import filesystem
 from atalaya.sources.scratch import checkpoint_root, scratch_folder
 from atalaya.sources.stored import StoredTable, store
 from tests.support import assert_same_rows, frame, physical_plan
@@ -80,6 +81,15 @@ def test_a_large_backlog_is_not_rewritten_with_the_small_writes_after_it(spark,
     assert table.read().count() == 40_001
 
 
+def test_folders_of_like_size_are_merged_however_large(spark, table, monkeypatch):
+    monkeypatch.setattr(filesystem, "size", lambda *_: 2**40)
+    table.merge_count = 2
+    for key in "ab":
+        table.write(frame(spark, SCHEMA, [(key, 1)]))
+    assert len(table.obsolete_folders()) == 2
+    assert_same_rows(table.read(), [("a", 1), ("b", 1)])
+
+
 def test_folders_of_an_earlier_run_are_listed_but_never_deleted(spark, table):
     rows = frame(spark, SCHEMA, [("a", 1)])
     store(rows, table.path)
