@@ -34,19 +34,29 @@ class SessionTable(StoredTable):
 
     def absorb(self, events: DataFrame, instalment: int) -> None:
         """Start, extend and join sessions with a batch of events, in whatever order they came."""
-        keys, gap = self.sessions.keys, interval(self.sessions.gap)
         fragments = self.sessions.fragments(events)
         if self.next_instalment() == 0:
             self.write(self.sessions.merge(fragments), instalment)
             return
         with cached(fragments):
-            reach = fragments.groupBy(*keys).agg((F.min("first_at") - gap).alias("_since"))
-            earliest, _ = time_range(fragments, "first_at")
-            recent = self.read().where(F.col("last_at") >= earliest - gap)
-            touched = join_groups(recent, reach, keys).where("last_at >= _since").drop("_since")
+            touched = self._within_reach(fragments)
             merged = self.sessions.merge(touched.unionByName(fragments))
             self.write(merged, instalment, removing=touched)
 
+    def _within_reach(self, fragments: DataFrame) -> DataFrame:
+        """The stored sessions that the fragments may change.
+
+        Reach is measured day by day, so the sessions between a stale event and a fresh one stay.
+        """
+        keys, gap = self.sessions.keys, interval(self.sessions.gap)
+        reach = fragments.groupBy(*keys, time_slot("first_at", timedelta(days=1))).agg(
+            (F.min("first_at") - gap).alias("_since"), (F.max("last_at") + gap).alias("_until")
+        )
+        earliest, _ = time_range(fragments, "first_at")
+        recent = self.read().where(F.col("last_at") >= earliest - gap)
+        near = join_groups(recent, reach, keys).where("last_at >= _since AND first_at <= _until")
+        return near.select(recent.columns).distinct()
+
 
 def session_feed(name: str, events: DataFrame, output: str, sessions: Sessions) -> Feed:
     """Keep the sessions of a stream in the stored table ``output/name``."""

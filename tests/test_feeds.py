@@ -200,6 +200,16 @@ def test_a_late_alert_joins_two_episodes(rig):
     )
 
 
+def test_a_stale_alert_rewrites_only_the_episodes_that_it_touches(spark, rig):
+    day = 86_400
+    daily = [reading(n, n * day) for n in range(5)]
+    found = rig.deliver(alerts.episodes_feed, daily, [reading(5, -300), reading(6, 4 * day + 300)])
+    extended = [(1, at(-300), at(0), 2, 0), (1, at(4 * day), at(4 * day + 300), 2, 0)]
+    assert_same_rows(found, extended + [(1, at(n * day), at(n * day), 1, 0) for n in (1, 2, 3)])
+    written = spark.read.parquet(str(max((rig.output / "episodes").iterdir())))
+    assert_same_rows(written.where("NOT _deleted").drop("_instalment", "_deleted"), extended)
+
+
 def test_a_late_message_makes_and_breaks_an_escalation(rig):
     def thirds(*instalments):
         return [offset for _, offset, *_ in rig.deliver(fleet.escalations_feed, *instalments)]
