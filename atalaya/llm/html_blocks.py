@@ -133,6 +133,8 @@ class _Reader:
         # Each open element's tag, the container that its text goes to, and whether that is dropped.
         self._open = [("", self.containers[0], False)]
         self._open_tags = Counter()
+        # The articles that have more than headings so far.
+        self._begun: set[Container] = set()
         self._parts, self._linked, self._in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
@@ -151,6 +153,8 @@ class _Reader:
             is_paragraph = parent.is_anonymous and tag in ("div", "td") and block.is_prose
             if is_paragraph and parent.parent is not self.containers[0]:
                 block.parent = parent.parent
+            if parent.article and tag not in _HEADINGS:
+                self._begun.add(parent.article)
             self.blocks.append(block)
         self._parts, self._linked = [], 0
 
@@ -163,13 +167,14 @@ class _Reader:
         is_block = tag in _BLOCKS
         if is_block:
             self.end_block()
-            self._pop_through("p")
-            while self._open[-1][0] in _ENDS.get(tag, ()):
+            if tag == "p":
+                self._pop_through("p")
+            while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
                 self._pop()
         _, parent, is_muted = self._open[-1]
         is_header = parent.article is None and (tag == "header" or "header" in words)
-        # HTML defines an article within another as a comment on it, or a teaser beside it.
-        is_aside = tag in _CHROME_TAGS or (tag == "article" and parent.article is not None)
+        # An article within the text of another is a comment on it, or a teaser beside it.
+        is_aside = tag in _CHROME_TAGS or (tag == "article" and parent.article in self._begun)
         is_chrome = is_header or is_aside or not _CHROME_WORDS.isdisjoint(words)
         self._in_link |= tag == "a" and "href" in attributes.lower()
         # Other elements matter only if they hide their text, or are inside one like them that does.

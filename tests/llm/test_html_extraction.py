@@ -41,6 +41,8 @@ SINGLE_PAGES = {
     "<article><p>a<h2 id=related-work>Related work</h2><p>b": "a\nRelated work\nb",
     "<p>a<label>never closed<p>b<p style='DISPLAY: None'>h<p style=visibility:hidden>h": "a\nb",
     "<ul><li><a href=/>Home</a></ul><h1><a href=/t>T</a></h1><p>a<p><a href=/b>b</a>": "T\na\nb",
+    "<article class=page><h2>Blog</h2><article><h2>T</h2><p>the body": "T\nthe body",
+    "<article><p>a<button><div>press</div></button><p>b": "a\nb",
     "<div>" * 5000 + "deep &#" + "9" * 5000: "deep \N{REPLACEMENT CHARACTER}",
 }
 
