@@ -49,6 +49,6 @@ def counts_on_empty_tables(request, spark, tmp_path_factory):
         yield futures
 
 
-@pytest.mark.parametrize("case", reversed(JOBS))
+@pytest.mark.parametrize("case", list(reversed(JOBS)))
 def test_empty_tables_give_no_rows(counts_on_empty_tables, case):
     assert counts_on_empty_tables[case].result() == 0
