@@ -21,7 +21,7 @@ def judge_quality(
     labels: DataFrame,
     *,
     order: int = 3,
-    training_docs: int | None = 1000,
+    training_docs: int | None = None,
     quantile: float | None = None,
     rejection_cost: float = 3.0,
 ) -> DataFrame:
@@ -29,7 +29,8 @@ def judge_quality(
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0 or 1. A document is good if all its
     known quality labels are 1, and trusted if none calls it toxic either. A Kneser-Ney model of
-    each language is fitted to a sample of up to ``training_docs`` trusted ids; None takes them all.
+    each language is fitted to all trusted documents but the quarter that is held out to set the
+    threshold, so it grows with the corpus. ``training_docs`` asks for a sample of so many instead.
 
     A document is kept if its perplexity is within a quantile of those of *all* documents of its
     language. Unless ``quantile`` fixes it, each language gets the highest quantile that makes the

@@ -2,10 +2,12 @@
 
 import pytest
 
+import corpus_pipeline
+from atalaya.llm import queries
 from atalaya.llm.kneser_ney import KneserNey
 from atalaya.llm.quality import judge_quality
 from tests.llm import brute_force
-from tests.llm.corpora import odd_texts, prose, table, words
+from tests.llm.corpora import odd_texts, prose, table, words, write_corpus
 
 JUNK = (
     lambda text: " ".join(f"{word.upper()}!!" for word in text),
@@ -69,3 +71,22 @@ def test_a_fixed_quantile_applies_to_each_language(spark, labelled_corpus):
     assert found.groupby("lang").keep.mean().between(0.5, 0.55).all()
     assert (found.keep == (found.perplexity < found.max_perplexity)).all()
     assert found.max_perplexity.nunique() == 2
+
+
+@pytest.mark.parametrize("job", [queries.document_quality, corpus_pipeline.run])
+def test_every_trusted_text_that_is_not_held_out_is_trained_on(spark, tmp_path, monkeypatch, job):
+    class TrainingReached(Exception):
+        """Ends the job, with the texts that the model was given."""
+
+    def train(docs, order):
+        raise TrainingReached([row.text for row in docs.collect()])
+
+    docs = [(n, f"{prose(n, 5)} {n}", "en") for n in range(2000)]
+    data_dir = write_corpus(tmp_path, documents=docs, labels=[(n, 1, 0) for n, *_ in docs])
+    monkeypatch.setattr(KneserNey, "train", train)
+    with pytest.raises(TrainingReached) as reached:
+        job(spark, data_dir)
+    (texts,) = reached.value.args
+    not_held_out = spark.range(len(docs)).where("pmod(xxhash64(id), 4) != 0").collect()
+    assert len(texts) == len(not_held_out)
+    assert set(texts) == {docs[row.id][1] for row in not_held_out}
