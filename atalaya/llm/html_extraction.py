@@ -36,16 +36,17 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     ship_library(pages.sparkSession)
     templates = deduce_templates(pages) if templates is None else templates
-    by_host = templates.groupBy("host").agg(F.collect_list(F.struct("token", "prose")).alias("all"))
-    by_host = by_host.select("host", "all.token", "all.prose")
+    fields = ("token", "prose", "pages")
+    by_host = templates.groupBy("host").agg(F.collect_list(F.struct(*fields)).alias("all"))
+    by_host = by_host.select("host", *(f"all.{name}" for name in fields))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.bounded_batches(batches, "html"):
-            rows = zip(*(batch[name].to_pylist() for name in ("html", "host", "token", "prose")))
-            texts = [
-                _main_text(*read_page(html, host), dict(zip(tokens or (), prose or ())))
-                for html, host, tokens, prose in rows
-            ]
+            rows = zip(*(batch[name].to_pylist() for name in ("html", "host", *fields)))
+            texts = []
+            for html, host, tokens, *figures in rows:
+                template, support = (dict(zip(tokens or (), values or ())) for values in figures)
+                texts.append(_main_text(*read_page(html, host), template, support))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
     rows = lookup_join(_located(pages), by_host, ["host"], "left")
@@ -63,6 +64,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     least ``min_pages`` pages and ``min_share`` of the host's. A template therefore has no more
     tokens than 1 / ``min_share`` average pages. Vectors are compared by sums of hashes, which are
     added up before they are shuffled, so the pages of a host never meet in one task.
+
+    A host's pages with the same HTML count as one, since copies do not show what varies.
     """
     ship_library(pages.sparkSession)
     with scratch_tables(pages.sparkSession) as store:
@@ -105,7 +108,7 @@ def _located(pages: DataFrame) -> DataFrame:
 
 
 def _occurrences(pages: DataFrame) -> DataFrame:
-    """A row for each token of each page; ``prose`` counts a block's characters outside links."""
+    """A row for each token of each distinct page; ``prose`` counts characters outside links."""
     token_type = pa.list_(pa.struct([(name, pa.int64()) for name in _TOKEN_FIELDS]))
 
     def tokens_of(html: str, host: str) -> list[tuple]:
@@ -125,6 +128,7 @@ def _occurrences(pages: DataFrame) -> DataFrame:
     return (
         pages.select("host", F.xxhash64("html").alias("page"), "html")
         .mapInArrow(tokenize, f"host string, page bigint, tokens array<struct<{fields}>>")
+        .dropDuplicates(["host", "page"])
         .select("host", "page", F.inline("tokens"))
     )
 
@@ -138,7 +142,10 @@ def _ordered_classes(placed: DataFrame) -> DataFrame:
 
 
 def _main_text(
-    containers: Sequence[Container], blocks: Sequence[Block], template: Mapping[int, float]
+    containers: Sequence[Container],
+    blocks: Sequence[Block],
+    template: Mapping[int, float],
+    support: Mapping[int, int],
 ) -> str:
     blocks = _without_chrome(containers, blocks)
     if not blocks:
@@ -160,13 +167,23 @@ def _main_text(
     best = max(slots, key=lambda slot: (usual[slot] + varying[slot] / 4, total[slot]))
 
     blocks = _article_blocks(containers, blocks, best)
-    # If more of an article is constant than usually varies, the site's pages are copies of it.
-    constant = sum(block.unlinked for block in blocks if block in nested)
-    if constant <= sum(usual[slot] for slot in {block.parent for block in blocks}):
-        blocks = [block for block in blocks if block not in nested]
+    constant = nested.intersection(blocks)
+    # Text that only some of the slot's pages share, and that outweighs their own, is their article.
+    slot_pages = support[best.role] if best in nested else 0
+    shared = {block for block in constant if support[block.role] < slot_pages}
+    if _prose(shared) > _prose(blocks) - _prose(constant):
+        constant -= shared
+    # If all of an article is constant, or more than usually varies, the pages are copies of it.
+    usually_varying = sum(usual[slot] for slot in {block.parent for block in blocks})
+    if _prose(constant) < _prose(blocks) and _prose(constant) <= usually_varying:
+        blocks = [block for block in blocks if block not in constant]
     return "\n".join(block.text for block in blocks)
 
 
+def _prose(blocks: Iterable[Block]) -> int:
+    return sum(block.unlinked for block in blocks)
+
+
 def _declared_slots(containers: Sequence[Container], blocks: Sequence[Block]) -> list[Container]:
     """The slots with prose in a titled ``article``, or else in any, or else in ``main``."""
     slots = list(dict.fromkeys(block.parent for block in blocks if block.unlinked))

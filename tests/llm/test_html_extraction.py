@@ -93,3 +93,36 @@ def test_tokens_that_change_their_order_are_no_class(spark):
     rows += [(n, "http://mixed.test/", f"{''.join(parts[:: (-1) ** n])}{n}") for n in range(6)]
     classes = deduce_templates(table(spark, "pages", rows)).groupBy("host", "class_id", "pages")
     assert rows_of(classes.count().drop("class_id")) == [("steady.test", 6, 5)]
+
+
+def test_copies_of_a_page_count_once_towards_a_template(spark):
+    rows = [(n, "http://a.test/", f"<div class=a>A</div>{n}") for n in range(6)]
+    rows += [(n, "http://a.test/", "<div class=a>A</div><section>copy") for n in range(6, 12)]
+    templates = deduce_templates(table(spark, "pages", rows))
+    assert rows_of(templates.select("pages")) == [(7,)] * 3
+
+
+def test_copies_of_a_short_article_with_a_table_keep_their_text(spark):
+    story = prose("copied", 150)
+    copied = f"<h1>Copied</h1><p>{story}</p><table><tr><td>a cell</td></tr></table>"
+    rows, expected = [], []
+    # The copies are exact, or differ beside the article, or in one line of it.
+    for host in ("exact", "beside", "within"):
+        url, closing = f"http://{host}.test/", "<p>All rights reserved.</p>" * (host == "within")
+        for n in range(30):
+            lines = [f"Title {n}", prose(n, 300)]
+            article = "<h1>{}</h1><p>{}</p>".format(*lines)
+            if n % 3 == 0:
+                own = [f"Read {n} times."] * (host == "within")
+                lines, article = ["Copied", story, "a cell", *own], "<p>".join([copied, *own])
+            footer = f"<footer>{n * (host == 'beside')}</footer>"
+            rows.append((n, url, f"<nav>Home</nav><article>{article}{closing}</article>{footer}"))
+            expected.append((n, url, "\n".join(lines)))
+    assert_same_rows(extract_main_text(table(spark, "pages", rows)), expected)
+
+
+def test_an_article_without_varying_prose_keeps_its_constant_text(spark):
+    texts = ["", *(prose(n, 100) for n in range(1, 6))]
+    rows = [(n, "http://a.test/", f"<article><p>Daily news<p>{x}") for n, x in enumerate(texts)]
+    found = extract_main_text(table(spark, "pages", rows)).select("page_id", "text")
+    assert_same_rows(found, enumerate(["Daily news", *texts[1:]]))
