@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from datetime import timedelta
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,6 @@ log = logging.getLogger(__name__)
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 _DAY = "epoch_day"
-_DAY_FOLDER = re.compile(rf"{_DAY}=(-?\d+)")
 
 # Folders below this size are always worth merging.
 _SMALL_BYTES = 2**20
@@ -47,8 +47,8 @@ class StoredTable:
     slowing its readers. Superseded folders that this object wrote are deleted after
     ``retention_seconds``; those of earlier runs are only listed by ``obsolete_folders``.
 
-    With ``dated_by``, each folder has a subfolder for each day of that timestamp column, and a read
-    of some days neither opens nor lists the others. If there are keys, it must be one of them.
+    With ``dated_by``, each folder is partitioned by the day of that timestamp column, and a read of
+    some days opens no file of the others. If there are keys, it must be one of them.
     """
 
     def __init__(
@@ -151,16 +151,15 @@ class StoredTable:
         """What the folders say last about each key, deletions included."""
         stamped = StructType([*self.schema]).add("_instalment", "long").add("_deleted", "boolean")
         paths = [folder.path for folder in folders]
-        if self.dated_by:
-            paths = [
-                f"{path}/{name}"
-                for path in paths
-                for name in filesystem.children(self.spark, path)
-                if (day := _DAY_FOLDER.fullmatch(name)) and (days is None or int(day[1]) in days)
-            ]
         if not paths:
             return self.spark.createDataFrame([], stamped).limit(0)
-        rows = self.spark.read.schema(stamped).parquet(*paths)
+        if self.dated_by:
+            # Spark discovers partitions under one root at a time.
+            reader = self.spark.read.schema(StructType([*stamped]).add(_DAY, "long"))
+            rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+            rows = (rows if days is None else rows.where(F.col(_DAY).isin(list(days)))).drop(_DAY)
+        else:
+            rows = self.spark.read.schema(stamped).parquet(*paths)
         if not self.keys or len(folders) == 1:
             return rows
         others = F.struct(*(name for name in rows.columns if name not in self.keys))

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -39,6 +40,18 @@ def test_upserts_and_deletions_go_by_key_and_null_is_a_key(spark, table):
     assert "EqualTo(key,c)" in physical_plan(reopened.where("key = 'c'"))
 
 
+def test_days_are_pruned_by_a_filter_and_rows_without_a_day_are_kept(spark, tmp_path):
+    at = "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(int(nullif(id, 2))) AS at"
+    rows = spark.range(-1, 3).selectExpr("id", at)
+    table = StoredTable(spark, str(tmp_path), rows.schema, ["at"], dated_by="at")
+    for written in (rows, rows.limit(0), rows.where("id = 1")):
+        table.write(written)
+    assert_same_rows(table.read().select("id"), [(-1,), (0,), (1,), (2,)])
+    assert_same_rows(table.read({-1, 1}).select("id"), [(-1,), (1,)])
+    assert table.read(set()).isEmpty()
+    assert re.search(r"PartitionFilters: \[.*epoch_day", physical_plan(table.read({1})))
+
+
 def test_an_instalment_is_taken_once(spark, tmp_path):
     rows = frame(spark, SCHEMA, [("a", 1)])
     table = StoredTable(spark, str(tmp_path), rows.schema)
