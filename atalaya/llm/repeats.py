@@ -24,21 +24,27 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from atalaya.llm import ragged
 from atalaya.llm.bwt import sorted_suffixes
-from atalaya.llm.parcels import PARCELS, Route, make_records, record_type, unpack
 from atalaya.llm.runtime import ship_library
 from atalaya.session import shuffle_partitions
 from atalaya.sources.scratch import scratch_folder
 
 _RESULT = "n_bytes bigint, spans array<struct<start: bigint, length: bigint>>, kept binary"
-_ANCHOR = record_type(anchor="<u4", copies="<u4")
-_SPAN = record_type(start="<u4", length="<u2")
+# What passes between one block and one shard shares a row, as a row costs more than an anchor.
+_ANCHORS = "group bigint, shard bigint, anchor array<int>, copies array<int>"
+_FRAGMENTS = (
+    "group bigint, shard bigint, anchor array<int>, rank array<bigint>, start array<int>, "
+    "length array<smallint>, lost array<boolean>, text binary"
+)
+_SPANS = "group bigint, start array<int>, length array<smallint>"
+_FRAGMENT_FIELDS = {"anchor": "<i4", "rank": "<i8", "start": "<i4", "length": "<i2", "lost": "?"}
 
 _LEAST_BLOCK_BYTES = 1 << 19
 _HASHED_AT_ONCE = 1 << 16
@@ -52,7 +58,6 @@ def remove_repeats(
     whole_characters: bool = False,
     block_bytes: int = 4 << 20,
     crowded_above: int = 10_000,
-    fan_out: int = 1024,
     work_folder: str | None = None,
 ) -> DataFrame:
     """Remove each byte within ``min_length`` bytes that a document of smaller ``doc_id`` also has.
@@ -63,9 +68,9 @@ def remove_repeats(
     text is empty. Rows of one id take nothing from each other, and a null id is the greatest.
 
     ``whole_characters`` widens spans to the bounds of characters, so that what is kept is still
-    UTF-8. The other options change no result: a task holds about ``block_bytes`` of text at a time
-    and addresses up to ``fan_out`` others, an anchor is split up beyond ``crowded_above`` copies,
-    and the suffix arrays are built in ``work_folder``, by default under ``spark.checkpoint.dir``.
+    UTF-8. The other options change no result: a task holds about ``block_bytes`` of text at a time,
+    an anchor is split up beyond ``crowded_above`` copies, and the suffix arrays are built in
+    ``work_folder``, by default under ``spark.checkpoint.dir``.
     """
     if not 8 <= min_length <= 10_000:
         raise ValueError("min_length must be from 8 to 10,000 bytes")
@@ -73,15 +78,15 @@ def remove_repeats(
     ship_library(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     busy = min(shuffle_partitions(spark), math.ceil(size / _LEAST_BLOCK_BYTES))
-    route = Route(max(math.ceil(size / block_bytes), busy), fan_out)
+    groups = max(math.ceil(size / block_bytes), busy)
     folder = work_folder or scratch_folder(spark, "suffixes")
-    steps = _Steps(route, min_length, crowded_above, whole_characters, folder)
+    steps = _Steps(groups, min_length, whole_characters, folder)
 
     result = StructType.fromDDL(_RESULT)
     replaced = ("text", *result.names)
     carried = [F.col(_quoted(name)) for name in docs.columns if name.lower() not in replaced]
     blocks = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(route.groups)).alias("group"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("rank"),
         F.col("text").cast("binary").alias("text"),
         F.struct(*carried).alias("row"),
@@ -90,22 +95,26 @@ def remove_repeats(
     # All three passes over the blocks read the output of one shuffle.
     blocks = blocks.groupBy("group")
 
-    def find_repeats(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        return steps.find_repeats(key[0].as_py(), batches)
+    def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return steps.find_repeats(batches)
 
     anchors = blocks.applyInArrow(
-        lambda key, block: steps.report_anchors(key[0].as_py(), block), PARCELS
+        lambda key, block: steps.report_anchors(key[0].as_py(), block), _ANCHORS
     )
-    shared = route.deliver(anchors, _ANCHOR).applyInArrow(
-        lambda key, reports: steps.answer_shared(key[0].as_py(), reports), PARCELS
+    # A block reports an anchor once. Counting and listing then share the one shuffle by shard.
+    shared = (
+        anchors.repartition("shard")
+        .select("group", "shard", F.inline(F.arrays_zip("anchor", "copies")))
+        .withColumn("total", F.sum("copies").over(Window.partitionBy("anchor", "shard")))
+        .where("total > 1")
+        .groupBy("group", "shard", (F.col("total") > crowded_above).alias("is_crowded"))
+        .agg(F.collect_list("anchor").alias("anchor"))
     )
-    fragments = blocks.cogroup(route.deliver(shared, _ANCHOR)).applyInArrow(
-        lambda key, block, answers: steps.send_fragments(key[0].as_py(), block, answers), PARCELS
+    fragments = blocks.cogroup(shared.groupBy("group")).applyInArrow(
+        lambda key, block, answers: steps.send_fragments(key[0].as_py(), block, answers), _FRAGMENTS
     )
-    spans = route.deliver(fragments, steps.fragment_type).applyInArrow(find_repeats, PARCELS)
-    cut = blocks.cogroup(route.deliver(spans, _SPAN)).applyInArrow(
+    spans = fragments.groupBy("shard").applyInArrow(find_repeats, _SPANS)
+    cut = blocks.cogroup(spans.groupBy("group")).applyInArrow(
         lambda block, found: steps.cut_spans(block, found), schema
     )
     return cut.select("row.*", *result.names)
@@ -138,9 +147,8 @@ class _Cuts(NamedTuple):
 class _Steps:
     """What a task does with one block or one shard."""
 
-    route: Route
+    groups: int
     window: int
-    crowded_above: int
     whole_characters: bool
     folder: str
 
@@ -155,7 +163,8 @@ class _Steps:
     @property
     def fragment_type(self) -> np.dtype:
         text = ("u1", self.window + self.most_windows - 1)
-        return record_type(start="<u4", length="<u2", rank="<i8", anchor="<u4", lost="?", text=text)
+        places = [("group", "<i8"), ("shard", "<i8")]
+        return np.dtype([*places, *_FRAGMENT_FIELDS.items(), ("text", text)])
 
     def report_anchors(self, group: int, table: pa.Table) -> pa.Table:
         block = _Block(table)
@@ -165,50 +174,36 @@ class _Steps:
         bounds = ragged.run_offsets(anchors)
         firsts, copies = bounds[:-1], np.diff(bounds)
         in_several = ragged.sums(documents != np.repeat(documents[firsts], copies), bounds) > 0
-        reports = _addressed(group, anchors[firsts]) | {"copies": np.where(in_several, copies, 1)}
-        return self.route.send(group, make_records(_ANCHOR, reports))
-
-    def answer_shared(self, group: int, parcels: pa.Table) -> pa.Table:
-        reports = unpack(parcels, _ANCHOR)
-        anchor, _ = pd.factorize(reports["anchor"])
-        totals = np.bincount(anchor, reports["copies"])
-        reports["copies"] = np.minimum(totals, self.crowded_above + 2)[anchor]
-        answers = reports[reports["copies"] > 1]
-        answers["to"], answers["origin"] = answers["origin"], group
-        return self.route.send(group, answers)
-
-    def send_fragments(self, group: int, table: pa.Table, parcels: pa.Table) -> pa.Table:
-        block, answers = _Block(table), unpack(parcels, _ANCHOR)
+        anchors, copies = anchors[firsts], np.where(in_several, copies, 1).astype(np.int32)
+        shards, lists = _listed(anchors >> 32, anchor=anchors.astype(np.int32), copies=copies)
+        return pa.table({"group": np.full(len(shards), group), "shard": shards} | lists)
+
+    def send_fragments(self, group: int, table: pa.Table, answers: pa.Table) -> pa.Table:
+        block, answers = _Block(table), _unlisted(answers, "anchor")
         cuts = self._cut(block)
-        answered = pd.Index(answers["origin"].astype(np.uint64) << 32 | answers["anchor"])
+        answered = pd.Index(answers["shard"] << 32 | answers["anchor"].astype(np.uint32))
         answer = answered.get_indexer(cuts.anchors)
         cuts = _Cuts(*(column[answer >= 0] for column in cuts))
         fragments = self._read(group, block, cuts)
 
-        crowded = (answers["copies"][answer[answer >= 0]] > self.crowded_above) & ~fragments["lost"]
+        crowded = answers["is_crowded"][answer[answer >= 0]] & ~fragments["lost"]
         starts = ragged.ranges(cuts.starts[crowded], cuts.lengths[crowded] - self.window + 1)
-        sent = [self.route.send(group, fragments[~crowded])]
+        sent = [_fragment_rows(group, fragments[~crowded])]
         for first in range(0, len(starts), _HASHED_AT_ONCE):
             some = starts[first : first + _HASHED_AT_ONCE]
             lengths = np.full(len(some), self.window)
             contents = self._sharded(ragged.slice_hashes(block.data, some, lengths))
             windows = _Cuts(some, lengths, contents)
-            sent.append(self.route.send(group, self._read(group, block, windows)))
+            sent.append(_fragment_rows(group, self._read(group, block, windows)))
         return pa.concat_tables(sent)
 
-    def find_repeats(
-        self, group: int, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        def report(origins: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-            spans = make_records(_SPAN, {"to": origins, "start": starts, "length": lengths})
-            return self.route.send(group, spans).to_batches()
-
+    def find_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fragments = np.empty(0, self.fragment_type)
-        for parcels in batches:
-            fragments = np.concatenate([fragments, unpack(parcels, self.fragment_type)])
+        for rows in batches:
+            fragments = np.concatenate([fragments, self._records(rows)])
             lost = fragments["lost"].copy()
             lost[~lost] = _has_earlier_copy(fragments[~lost])
-            yield from report(*(fragments[name][lost] for name in ("origin", "start", "length")))
+            yield _span_rows(*(fragments[name][lost] for name in ("group", "start", "length")))
             fragments = fragments[~lost]
 
         # A fragment that is now alone with its anchor has no window in common with any other.
@@ -217,10 +212,10 @@ class _Steps:
         fragment, edge = np.nonzero(edges)
         fragment, first, beyond = fragment[::2], edge[::2], edge[1::2]
         starts = fragments["start"][fragment] + first
-        yield from report(fragments["origin"][fragment], starts, beyond - first + self.window - 1)
+        yield _span_rows(fragments["group"][fragment], starts, beyond - first + self.window - 1)
 
-    def cut_spans(self, table: pa.Table, parcels: pa.Table) -> pa.Table:
-        block, spans = _Block(table), unpack(parcels, _SPAN)
+    def cut_spans(self, table: pa.Table, spans: pa.Table) -> pa.Table:
+        block, spans = _Block(table), _unlisted(spans, "start", "length")
         order = np.argsort(spans["start"])
         starts = spans["start"][order].astype(np.int64)
         ends, documents = starts + spans["length"][order], block.document_at(starts)
@@ -273,21 +268,27 @@ class _Steps:
         return _Cuts(starts, windows + self.window - 1, anchors)
 
     def _sharded(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) % self.route.groups << 32 | hashes & 0xFFFFFFFF
+        return ((hashes >> 32) % self.groups << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
 
     def _read(self, group: int, block: _Block, cuts: _Cuts) -> np.ndarray:
-        """Fragment records; those already lost within the block go without their text."""
+        """Fragment records, marked ``lost`` where the block itself has an earlier copy."""
         width = self.fragment_type["text"].shape[0]
         texts = sliding_window_view(np.pad(block.data, (0, width)), width)[cuts.starts]
-        fields = _addressed(group, cuts.anchors) | {
-            "start": cuts.starts,
-            "length": cuts.lengths,
-            "rank": block.table["rank"].to_numpy()[block.document_at(cuts.starts)],
-            "text": texts * (np.arange(width) < cuts.lengths[:, None]),
-        }
-        fragments = make_records(self.fragment_type, fields)
-        fragments["lost"] = lost = _has_earlier_copy(fragments)
-        fragments["to"][lost], fragments["anchor"][lost], fragments["text"][lost] = group, 0, 0
+        fragments = np.zeros(len(texts), self.fragment_type)
+        fragments["start"], fragments["length"] = cuts.starts, cuts.lengths
+        fragments["shard"], fragments["anchor"] = cuts.anchors >> 32, cuts.anchors.astype(np.int32)
+        fragments["rank"] = block.table["rank"].to_numpy()[block.document_at(cuts.starts)]
+        fragments["text"] = texts * (np.arange(width) < cuts.lengths[:, None])
+        fragments["lost"] = _has_earlier_copy(fragments)
+        return fragments
+
+    def _records(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The reverse of ``_fragment_rows``."""
+        fields = _unlisted(rows.drop_columns("text"), *_FRAGMENT_FIELDS)
+        fragments = np.zeros(len(fields["group"]), self.fragment_type)
+        for name, values in fields.items():
+            fragments[name] = values
+        fragments["text"][_is_sent(fragments)] = ragged.text_bytes(rows["text"])[0]
         return fragments
 
     def _lost_windows(self, fragments: np.ndarray) -> np.ndarray:
@@ -306,8 +307,44 @@ class _Steps:
         return lost
 
 
-def _addressed(group: int, anchors: np.ndarray) -> dict:
-    return {"to": anchors >> 32, "origin": group, "anchor": anchors & 0xFFFFFFFF}
+def _listed(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The distinct keys in order and, for each, a list of its values in each column."""
+    order = np.argsort(keys, kind="stable")
+    bounds = ragged.run_offsets(keys[order]).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(bounds, x[order]) for name, x in columns.items()}
+    return keys[order[bounds[:-1]]], lists
+
+
+def _unlisted(rows: pa.Table | pa.RecordBatch, *lists: str) -> dict[str, np.ndarray]:
+    """The values of these parallel lists, with the other columns repeated beside them."""
+    counts = pc.list_value_length(rows[lists[0]]).to_numpy()
+    others = (name for name in rows.schema.names if name not in lists)
+    values = {name: pc.list_flatten(rows[name]).to_numpy(zero_copy_only=False) for name in lists}
+    return values | {name: np.repeat(rows[name].to_numpy(), counts) for name in others}
+
+
+def _is_sent(fragments: np.ndarray) -> np.ndarray:
+    """Which bytes of ``text`` travel: no padding, and none of a fragment that is lost already."""
+    lengths = np.where(fragments["lost"], 0, fragments["length"])
+    return np.arange(fragments["text"].shape[1], dtype=np.int16) < lengths[:, None]
+
+
+def _fragment_rows(group: int, fragments: np.ndarray) -> pa.Table:
+    """A row for each shard, with the texts end to end. Lost fragments go by block, not anchor."""
+    shards = np.where(fragments["lost"], group, fragments["shard"])
+    order = np.argsort(shards, kind="stable")
+    fragments, shards = fragments[order], shards[order]
+    is_sent = _is_sent(fragments)
+    offsets = ragged.offsets_of(is_sent.sum(axis=1))[ragged.run_offsets(shards)]
+    texts = ragged.binary_array(fragments["text"][is_sent], offsets)
+    shards, lists = _listed(shards, **{name: fragments[name] for name in _FRAGMENT_FIELDS})
+    return pa.table({"group": np.full(len(shards), group), "shard": shards, **lists, "text": texts})
+
+
+def _span_rows(groups: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+    """A row for each block that loses some of these spans."""
+    groups, lists = _listed(groups, start=starts.astype(np.int32), length=lengths.astype(np.int16))
+    return pa.record_batch({"group": groups} | lists)
 
 
 def _has_earlier_copy(fragments: np.ndarray) -> np.ndarray:

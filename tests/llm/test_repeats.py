@@ -49,10 +49,10 @@ def test_the_bytes_removed_are_those_of_comparing_every_window(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("min_length", "crowded_above"), [(13, 10_000), (20, 3)])
-def test_small_blocks_relays_and_split_anchors_change_nothing(spark, min_length, crowded_above):
+def test_small_blocks_and_split_anchors_change_nothing(spark, min_length, crowded_above):
     generator = random.Random(min_length)
     docs = [(n // 2, "".join(generator.choices(["a", "b", "ab"], k=n))) for n in range(120)]
-    options = {"block_bytes": 900, "fan_out": 4, "crowded_above": crowded_above}
+    options = {"block_bytes": 900, "crowded_above": crowded_above}
     found = remove_repeats(table(spark, "documents", docs), min_length, **options)
     assert set(CLASHING) < set(found.columns)
     rows = [(x.doc_id, x.n_bytes, list(map(tuple, x.spans)), x.kept) for x in found.collect()]
@@ -65,3 +65,10 @@ def test_spans_can_be_widened_to_whole_characters(spark):
     docs = table(spark, "documents", [(1, f"é{shared}é"), (2, f"xĩ{shared}èy")])
     kept = remove_repeats(docs.withColumn("kept", docs["lang"]), whole_characters=True)
     assert kept.where("doc_id = 2").first().kept == b"xy"
+
+
+def test_anchors_are_shuffled_and_counted_as_columns(spark, executed_plans):
+    docs = table(spark, "documents", [(n, prose("same", 40)) for n in range(2)])
+    assert sorted(len(row.spans) for row in remove_repeats(docs).collect()) == [0, 1]
+    plans = executed_plans()
+    assert "hashpartitioning(shard" in plans and "sum(copies" in plans
