@@ -4,45 +4,70 @@ The model is a table with one *weight* for each n-gram, such that the log-probab
 the sum of the weights of all its n-grams, where unseen ones weigh nothing. An n-gram's weight is
 what seeing it adds to the estimate of the next lower order, plus the log of its back-off share as a
 context (after Heafield, Koehn and Lavie, 2012). Scoring is therefore one join and one sum.
+
+The n-grams of a text take several times its bytes. So the model is estimated, and texts are scored,
+in a few slices, each of which frees the disk that its shuffles took before the next begins.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from atalaya.llm import ragged
-from atalaya.llm.runtime import Store, scratch_tables, settle, ship_library
-from atalaya.operators.joins import Lookup, lookup_join
+from atalaya.llm import ngrams, ragged, shards
+from atalaya.llm.ngrams import Layout
+from atalaya.llm.runtime import BucketedTable, SlicedTable, scratch_tables, settle, ship_library
+from atalaya.llm.shards import Entries
+from atalaya.operators.joins import lookup_join
 
-_IS_WORD_BYTE = np.arange(256) > ord(" ")
-_BEGIN, _END = ragged.mix(np.array([1, 2], np.uint64))
-# N-grams are known by hashes of this many bits.
-_KEY_BITS = 48
-_TURN_BITS = 5
 # Weights are whole multiples of this many nats, so that sums do not depend on their order.
 _UNIT = 2.0**-20
-_SCREEN_PROBES = 4
+# For any twelve bits of a key, the two bits that they set in a word of a Bloom filter.
+_BIT_PAIRS = np.bitwise_or.outer(1 << np.arange(64), 1 << np.arange(64)).ravel()
 _LONGEST_ORDER = 8
+_SHARDS_PER_BUCKET = 4
+# Counting needs less disk than estimating does, so each pass over the texts counts several slices.
+_COUNTING_PASSES = 2
+# Texts to score are worth one more slice for each so many bytes, up to the most slices.
+_SLICE_BYTES = 64 << 20
+_MOST_SLICES = 6
+# The most text, in bytes times the order, whose n-grams one copy of a shard is asked for at once.
+_ASKING_BYTES = 32 << 20
+
+# The share that the shard ``sender`` has in the counts of single words, at length 1, or of the
+# contexts of longer n-grams. The shard that a word or context belongs to is its home.
+_SHARES = (
+    "shard bigint, sender bigint, length bigint, "
+    "gram array<bigint>, count array<bigint>, frequency array<bigint>"
+)
+_HOME = -1
+# Both terms of an n-gram have its length and frequency; ``size`` counts it with the first only.
+_TERMS = (
+    "shard bigint, length bigint, frequency bigint, size bigint, "
+    "gram array<bigint>, weight array<int>"
+)
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``weights`` has ``gram``, its ``length`` in words, its ``frequency`` and its ``weight``.
+    """``terms`` holds, by shard, the one or two terms that each n-gram's weight is the sum of.
 
-    The gram of no words stands for the language, and weighs the log-probability of an unknown word.
+    ``summary`` has a row for each language and length. The model stays in shared storage until it
+    is closed.
     """
 
-    weights: DataFrame
-    order: int
+    terms: BucketedTable
+    summary: DataFrame
+    layout: Layout
 
     @classmethod
     def train(cls, docs: DataFrame, order: int = 3) -> "KneserNey":
@@ -53,16 +78,37 @@ class KneserNey:
         """
         if not 1 <= order <= _LONGEST_ORDER:
             raise ValueError(f"order must be from 1 to {_LONGEST_ORDER}")
-        ship_library(docs.sparkSession)
-        with scratch_tables(docs.sparkSession) as store:
-            levels = _adjusted_counts(docs, order, store)
-            terms = reduce(DataFrame.union, _weight_terms(levels, store))
-            weights = terms.groupBy("gram").agg(
-                F.min("length").alias("length"),
-                F.max("frequency").alias("frequency"),
-                F.sum("term").alias("weight"),
-            )
-            return cls(settle(weights), order)
+        spark = docs.sparkSession
+        ship_library(spark)
+        layout = Layout.fitting(docs, order)
+        terms = BucketedTable(spark, "shard", math.ceil(layout.shards / _SHARDS_PER_BUCKET))
+        with ExitStack() as on_failure:
+            on_failure.callback(terms.close)
+            summary = _estimate(docs, layout, terms)
+            on_failure.pop_all()
+        return cls(terms, summary, layout)
+
+    @property
+    def order(self) -> int:
+        """The number of words in the longest n-grams."""
+        return self.layout.order
+
+    @property
+    def weights(self) -> DataFrame:
+        """Each ``gram``, its ``length`` in words, its ``frequency`` and its ``weight``.
+
+        The gram of no words stands for the language, and weighs the log-probability of an unknown
+        word.
+        """
+
+        def add_up(terms: pa.Table) -> pa.Table:
+            how = {"length": np.minimum, "frequency": np.maximum, "weight": np.add}
+            entries = shards.entries_of(terms, "length", "frequency")
+            entries["weight"] = entries["weight"].astype(np.int64)
+            return pa.table(shards.combine(entries, "gram", how)[0])
+
+        schema = "gram bigint, length bigint, frequency bigint, weight bigint"
+        return self.terms.read().groupBy("shard").applyInArrow(add_up, schema).union(self._floors())
 
     def score(
         self, docs: DataFrame, head_grams: int = 1_000_000, screen_bytes: int = 32 << 20
@@ -76,157 +122,256 @@ class KneserNey:
         result, keep that join small and even: up to ``head_grams`` of the most frequent n-grams are
         looked up in place, and a Bloom filter of up to ``screen_bytes`` stops most unseen ones.
         """
-        spark, order = docs.sparkSession, self.order
+        spark = docs.sparkSession
         ship_library(spark)
         shared = spark.sparkContext.broadcast((self._screen(screen_bytes), self._head(head_grams)))
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in ragged.bounded_batches(batches, "text", ragged.BATCH_BYTES // 4):
-                keys = {name: batch[name] for name in batch.schema.names if name != "text"}
-                yield pa.record_batch(keys | _look_up(batch, order, *shared.value))
-
         fingerprint = F.xxhash64("lang", "text").alias("fingerprint")
-        rows = docs.select("doc_id", "lang", fingerprint, _language(), "text")
-        added = StructType.fromDDL("n_words bigint, head_weight bigint, grams array<bigint>")
-        schema = StructType([*rows.drop("text").schema, *added]).toNullable()
-        rows = rows.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
+        texts = docs.select("doc_id", "lang", fingerprint, ngrams.language_key(), "text")
+        texts = texts.withColumn("row", F.xxhash64("doc_id", "language", "fingerprint"))
         with scratch_tables(spark) as store:
-            rows = store(rows)
-            tails = (
-                rows.select("row", F.explode("grams").alias("gram"))
-                .join(self.weights.select("gram", "weight"), "gram")
-                .groupBy("row")
-                .agg(F.sum("weight").alias("tail_weight"))
-            )
-            floors = self.weights.where("length = 0").selectExpr("gram AS language", "weight")
-            seen = (F.col("head_weight") + F.zeroifnull("tail_weight")) / (F.col("n_words") + 1)
+            rows = store(texts.withColumn("size", F.octet_length("text") + 1).drop("text"))
+            size = rows.agg(F.sum("size")).first()[0] or 1
+            slices = min(_MOST_SLICES, math.ceil(size / _SLICE_BYTES))
+            copies = math.ceil(size * self.order / (slices * self.layout.shards * _ASKING_BYTES))
+            sums = [
+                store(self._sums(texts.where(F.pmod("row", slices) == slice_), shared, copies))
+                for slice_ in range(slices)
+            ]
+            floors = self._floors().selectExpr("gram AS language", "weight AS floor")
+            seen = F.col("weight") / (F.col("n_words") + 1)
             scores = settle(
-                lookup_join(rows.drop("grams"), floors, ["language"], "left")
-                .join(tails, "row", "left")
-                .withColumn("log_perplexity", -(seen + F.col("weight")) * _UNIT)
+                lookup_join(rows, floors, ["language"], "left")
+                .join(reduce(DataFrame.union, sums), "row")
+                .withColumn("log_perplexity", -(seen + F.col("floor")) * _UNIT)
                 .select("doc_id", "lang", "fingerprint", "n_words", "log_perplexity")
             )
-        shared.unpersist()
+        shared.destroy()
         return scores
 
+    def close(self) -> None:
+        """Free the model's storage. Scores that it has given stay readable."""
+        self.terms.close()
+
+    def _sums(self, texts: DataFrame, shared: Broadcast, copies: int) -> DataFrame:
+        """For each ``row`` key: its text's ``n_words``, and the ``weight`` of all its n-grams.
+
+        Far more text than was trained on is spread over several ``copies`` of each shard.
+        """
+        layout, terms = self.layout, self.terms.read().select("shard", "gram", "weight")
+        if copies > 1:
+            last = F.lit(copies * layout.shards - 1)
+            numbers = F.sequence("shard", last, F.lit(layout.shards))
+            terms = terms.withColumn("shard", F.explode(numbers))
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in ragged.bounded_batches(batches, "text", ragged.BATCH_BYTES // 4):
+                yield from _questions(batch, layout, copies, *shared.value).to_batches()
+
+        def answer(questions: pa.Table, terms: pa.Table) -> pa.Table:
+            return _answers(questions, terms, copies * layout.shards)
+
+        return (
+            texts.select("row", "language", "text")
+            .mapInArrow(ask, _shard_schema("row", "size", "gram", "n_words", "weight"))
+            .groupBy("shard")
+            .cogroup(terms.groupBy("shard"))
+            .applyInArrow(answer, _shard_schema("row", "n_words", "weight"))
+            .groupBy("shard")
+            .applyInArrow(_text_sums, "row bigint, n_words bigint, weight bigint")
+        )
+
+    def _floors(self) -> DataFrame:
+        """The weight of each language's gram of no words."""
+        # Below single words lies an even choice among the vocabulary and one unknown word.
+        terms = (f"bigint(rint(ln({x}) / {_UNIT}D))" for x in ("1 / (size + 1)", "freed / count"))
+        return self.summary.where("length = 1").selectExpr(
+            "language AS gram", "0L AS length", "frequency", f"{' + '.join(terms)} AS weight"
+        )
+
     def _head(self, limit: int) -> pd.Series:
         """The weights of as many whole classes of frequency and length as the limit admits."""
         priority = F.col("frequency") * (_LONGEST_ORDER + 1) - F.col("length")
         # In n words of text, the n-grams of one length have fewer than sqrt(2n) frequencies.
-        classes = sorted(self.weights.groupBy(priority).count().collect(), reverse=True)
+        classes = sorted(self.terms.read().groupBy(priority).sum("size").collect(), reverse=True)
         admitted = np.searchsorted(np.cumsum([size for _, size in classes]), limit, "right")
         is_head = priority >= classes[admitted - 1][0] if admitted else F.lit(False)
-        head = self.weights.where(is_head).select("gram", "weight").toArrow()
-        return pd.Series(head["weight"].to_numpy(), head["gram"].to_numpy())
+        terms = self.terms.read().where(is_head).select("gram", "weight").toArrow()
+        head, _ = shards.combine(shards.entries_of(terms), "gram", {"weight": np.add})
+        return pd.Series(head["weight"], head["gram"])
 
     def _screen(self, limit: int) -> np.ndarray:
-        """A Bloom filter of the n-grams in which each sets a few bits of one 64-bit word."""
-        size = max(1, min(limit // 8, math.ceil(self.weights.count() / 3)))
-        bits = " | ".join(
-            f"shiftleft(1L, int(shiftright(gram, {6 * probe}) & 63))"
-            for probe in range(_SCREEN_PROBES)
-        )
-        word = (F.shiftright("gram", 6 * _SCREEN_PROBES) % size).alias("word")
-        words = self.weights.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-        screen = np.zeros(size, np.int64)
-        screen[words["word"].to_numpy()] = words["bits"].to_numpy()
+        """A Bloom filter for each shard, in which an n-gram sets a few bits of one 64-bit word."""
+        grams = self.summary.agg(F.sum("size")).first()[0] or 0
+        size = max(1, min(limit // 8, math.ceil(grams / 3)) // self.layout.shards)
+
+        def fill(terms: pa.Table) -> pa.Table:
+            words = np.zeros(size, np.int64)
+            np.bitwise_or.at(words, *_screen_bits(shards.entries_of(terms)["gram"], size))
+            return pa.table(shards.deal(terms["shard"][0].as_py(), {"bits": words}))
+
+        by_shard = self.terms.read().select("shard", "gram").groupBy("shard")
+        filled = by_shard.applyInArrow(fill, "shard bigint, bits array<bigint>").toArrow()
+        screen = np.zeros((self.layout.shards, size), np.int64)
+        screen[filled["shard"].to_numpy()] = shards.entries_of(filled)["bits"].reshape(-1, size)
         return screen
 
 
-def _language() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("lang"), 64 - _KEY_BITS).alias("language")
+def _shard_schema(*arrays: str) -> str:
+    return ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in arrays)])
 
 
-def _word_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each text's begin mark, words and end mark: its key, that of the one before, etc."""
-    words, offsets = ragged.word_hashes(texts, _IS_WORD_BYTE)
-    marks = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
-    words = np.insert(words, marks, np.tile([_BEGIN, _END], len(texts)))
-    repeats = ragged.places(np.diff(ragged.run_offsets(words)))
-    keys = [(ragged.mix(words, repeats) >> (64 - _KEY_BITS)).view(np.int64)]
-    lengths = np.diff(offsets) + 2
-    starts = ragged.offsets_of(lengths)[:-1]
-    for _ in range(1, order):
-        keys.append(np.roll(keys[-1], 1))
-        keys[-1][starts] = keys[0][starts]
-    return keys, lengths
+def _screen_bits(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's word in a Bloom filter of ``size`` words, and its bits there."""
+    bits = _BIT_PAIRS[grams & 0xFFF] | _BIT_PAIRS[(grams >> 12) & 0xFFF]
+    return (grams >> 24).astype(np.uint32) % size, bits
 
 
-def _turned(keys: np.ndarray, distance: int) -> np.ndarray:
-    """Words' keys rotated by how far back they stand, so that their XOR identifies an n-gram."""
-    turn = _TURN_BITS * distance
-    return (keys >> turn) | ((keys & (2**turn - 1)) << (_KEY_BITS - turn))
+def _questions(
+    batch: pa.RecordBatch, layout: Layout, copies: int, screen: np.ndarray, head: pd.Series
+) -> pa.Table:
+    """Each text's ``weight`` in the head of the model, and its n-grams that may be in the rest.
 
+    Each ``row`` asks a shard for the next ``size`` of the grams.
+    """
+    words, lengths = ngrams.word_keys(batch["text"], layout.order)
+    language, offsets = np.repeat(batch["language"].to_numpy(), lengths), ragged.offsets_of(lengths)
+    rows, owners = batch["row"].to_numpy(), ragged.owners(offsets)
+    known = {"row": rows, "n_words": lengths - 2, "weight": np.zeros_like(rows)}
+    places, asked = np.arange(len(language)), []
+    for length, keys in enumerate(ngrams.gram_keys(language, words), 1):
+        if length <= 2:
+            homes = layout.shard_of(language, words[:length])
+        # An n-gram is unseen wherever its shorter ending is, so the places only get fewer.
+        word, bits = _screen_bits(keys[places], screen.shape[1])
+        places = places.compress(screen.take(homes[places] * screen.shape[1] + word) & bits == bits)
+        found = head.index.get_indexer(keys[places])
+        hit, missed = np.flatnonzero(found >= 0), places.compress(found < 0)
+        weights = head.to_numpy()[found[hit]]
+        known["weight"] += ragged.sums(weights, np.searchsorted(places[hit], offsets))
+        asked.append((homes[missed], owners[missed], keys[missed]))
+
+    homes, owners, grams = map(np.concatenate, zip(*asked))
+    # The texts of a slice are alike in the low bits of their keys.
+    groups = (rows >> 32) % (copies * layout.shards)
+    homes += (groups - groups % layout.shards)[owners]
+    pairs = homes * len(rows) + owners
+    order = np.argsort(pairs)
+    runs = ragged.run_offsets(pairs[order])
+    firsts = order[runs[:-1]]
+    questions = shards.deal(homes[firsts], {"row": rows[owners[firsts]], "size": np.diff(runs)})
+    grams = shards.lists(grams[order], ragged.run_offsets(homes[order]))
+    parts = questions.append_column("gram", grams), shards.deal(groups, known)
+    return pa.concat_tables(map(pa.table, parts), promote_options="default")
+
+
+def _answers(questions: pa.Table, terms: pa.Table, groups: int) -> pa.Table:
+    """What each text's n-grams weigh in one shard, dealt by text into so many groups."""
+    known, asked = _known_and_rest(questions, "row", "size", "gram")
+    terms = shards.entries_of(terms)
+    positions, grams = pd.factorize(asked["gram"])
+    # Terms that nobody asked for are added to a spare place at the end.
+    weights = np.zeros(len(grams) + 1, np.int64)
+    np.add.at(weights, pd.Index(grams).get_indexer(terms["gram"]), terms["weight"])
+    sums = ragged.sums(weights[positions], ragged.offsets_of(asked["size"]))
+    parts = known, {"row": asked["row"], "weight": sums}
+    parts = (shards.deal((part["row"] >> 32) % groups, part) for part in parts)
+    return pa.concat_tables(map(pa.table, parts), promote_options="default")
+
+
+def _text_sums(answers: pa.Table) -> pa.Table:
+    """Each text's weight in the head and in all shards together."""
+    known, answered = _known_and_rest(answers, "row", "weight")
+    sums, positions = shards.combine(known, "row", {"weight": np.add})
+    owners = pd.Index(sums["row"]).get_indexer(answered["row"])
+    np.add.at(sums["weight"], owners, answered["weight"])
+    # Rows that are equal in everything share a key, and have each added their weight to it.
+    sums["weight"] //= np.bincount(positions)
+    return pa.table(sums)
+
+
+def _known_and_rest(rows: pa.Table, *fields: str) -> tuple[Entries, Entries]:
+    """The entries that carry a text's words and head weight, and these fields of the others."""
+    is_known = pc.is_valid(rows["n_words"])
+    known = shards.entries_of(rows.select(["row", "n_words", "weight"]).filter(is_known))
+    return known, shards.entries_of(rows.select(fields).filter(pc.invert(is_known)))
+
+
+def _estimate(docs: DataFrame, layout: Layout, terms: BucketedTable) -> DataFrame:
+    """Add the terms of the documents' model to the table, and return its ``_summary``."""
+    spark, of_shard = docs.sparkSession, layout.slice_of(F.col("shard"))
+    with closing(SlicedTable(spark)) as counts, closing(SlicedTable(spark)) as words:
+        for first in range(min(_COUNTING_PASSES, layout.slices)):
+            slices = range(first, layout.slices, _COUNTING_PASSES)
+            counts.append(ngrams.count_grams(docs, layout, slices).withColumn("slice", of_shard))
+        totals = _word_totals(counts.read().drop("classes"), layout)
+        words.append(totals.withColumn("slice", of_shard))
+        summary = settle(_summary(counts.read(), words.read()))
+        figures = summary.toPandas().sort_values(["language", "length"])
+        for slice_ in range(layout.slices):
+            with counts.take(slice_) as own_counts, words.take(slice_) as own_words:
+                terms.append(_weight_terms(own_counts.drop("classes"), own_words, figures, layout))
+    return summary
+
+
+def _totals(shares: DataFrame) -> DataFrame:
+    """Add up the shares in each gram at its home, for that shard and for all that sent one.
+
+    However frequent a gram is, it has at most one share from each shard.
+    """
+    how = {name: np.add for name in ("count", "frequency", "freed") if name in shares.columns}
 
-def _gram_key(words: Sequence[str]) -> str:
-    """SQL for the key of the n-gram of these columns, last word first, as ``_turned`` makes it."""
-    turned = (
-        f"(({word} >> {turn}) | (({word} & {2**turn - 1}) << {_KEY_BITS - turn}))"
-        for word, turn in zip(words, count(0, _TURN_BITS))
-    )
-    return " ^ ".join(["language", *turned])
-
-
-def _look_up(batch: pa.RecordBatch, order: int, screen: np.ndarray, head: pd.Series) -> dict:
-    """Each text's weight in the head of the model, and its n-grams that may be in the rest."""
-    keys, lengths = _word_keys(batch["text"], order)
-    keys[0] ^= np.repeat(batch["language"].to_numpy(), lengths)
-    for length in range(1, order):
-        keys[length] = _turned(keys[length], length) ^ keys[length - 1]
-    grams, offsets = np.column_stack(keys).ravel(), ragged.offsets_of(lengths) * order
-
-    words, passes = screen[(grams >> 6 * _SCREEN_PROBES).astype(np.uint32) % len(screen)], 1
-    for probe in range(_SCREEN_PROBES):
-        passes = passes & (words >> ((grams >> 6 * probe) & 63))
-    passed = np.flatnonzero(passes != 0)
-    grams, offsets = grams[passed], np.searchsorted(passed, offsets)
-
-    found = head.index.get_indexer(grams)
-    missed, weights = np.flatnonzero(found < 0), head.to_numpy()[found[found >= 0]]
-    missed_offsets = np.searchsorted(missed, offsets)
-    return {
-        "n_words": lengths - 2,
-        "head_weight": ragged.sums(weights, offsets - missed_offsets),
-        "grams": pa.ListArray.from_arrays(missed_offsets.astype(np.int32), grams[missed]),
-    }
-
-
-def _adjusted_counts(docs: DataFrame, order: int, store: Store) -> list[DataFrame]:
-    """By rising length, the n-grams with their ``frequency`` and the ``count`` to estimate from.
-
-    That is the frequency for the longest, and otherwise the number of different words seen before.
-    Each has the keys of the n-grams without its first word, ``shorter``, and without its last,
-    ``context``.
+    def add_up(key: tuple, rows: pa.Table) -> pa.Table:
+        home, length = (part.as_py() for part in key)
+        entries = shards.entries_of(rows, "sender")
+        senders = entries.pop("sender")
+        totals, positions = shards.combine(entries, "gram", how)
+        returned = shards.deal(senders, shards.pick(totals, positions), sender=home, length=length)
+        kept = shards.deal(home, totals, sender=_HOME, length=length)
+        return pa.Table.from_batches([returned, kept])
+
+    return shares.groupBy("shard", "length").applyInArrow(add_up, shares.schema)
+
+
+def _word_totals(counts: DataFrame, layout: Layout) -> DataFrame:
+    """The ``count`` and ``frequency`` of single words over all shards, and their ``language``."""
+
+    def share(shard: int, levels: list[Entries]) -> Iterator[pa.RecordBatch]:
+        words = shards.only(levels[0], ["gram", "count", "frequency", "language"])
+        homes = layout.shard_of(words["language"], ngrams.words_of(levels[0]))
+        yield shards.deal(homes, words, sender=shard, length=1)
+
+    return _totals(ngrams.map_levels(counts, share, f"{_SHARES}, language array<bigint>"))
+
+
+def _context_totals(counts: DataFrame, figures: pd.DataFrame, layout: Layout) -> DataFrame:
+    """Over all that follows each context: ``count``, ``frequency`` and what discounts ``freed``."""
+
+    def share(shard: int, levels: list[Entries]) -> Iterator[pa.RecordBatch]:
+        for length, level in enumerate(levels[1:], 2):
+            context = level["language"], ngrams.words_of(level)[1:]
+            amounts = shards.only(level, ["count", "frequency"])
+            amounts["freed"] = _discounts(level, length, figures)
+            entries = {"gram": ngrams.gram_keys(*context)[-1], "home": layout.shard_of(*context)}
+            shares, _ = shards.combine(entries | amounts, "gram", dict.fromkeys(amounts, np.add))
+            yield shards.deal(shares.pop("home"), shares, sender=shard, length=length)
+
+    return _totals(ngrams.map_levels(counts, share, f"{_SHARES}, freed array<double>"))
+
+
+def _summary(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """For each language and length, the ``discounts`` that are taken off counts of 1, 2 and more.
+
+    ``size`` is the number of n-grams, and ``count``, ``frequency`` and ``freed`` are their sums.
     """
-    # Words are far more repetitive than the keys of n-grams, so they are what is stored.
-    words = [f"word{distance}" for distance in range(order)]
-
-    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.bounded_batches(batches, "text"):
-            keys, lengths = _word_keys(batch["text"], order)
-            columns = [np.repeat(batch["language"].to_numpy(), lengths), *keys]
-            yield pa.record_batch(columns, ["language", *words]).filter(ragged.places(lengths) > 0)
-
-    schema = ", ".join(f"{name} bigint" for name in ("language", *words))
-    grams = docs.select(_language(), "text").mapInArrow(list_grams, schema)
-    counted, levels = grams.withColumn("frequency", F.lit(1)), []
-    for length in range(order, 0, -1):
-        totals = F.count("*").alias("count"), F.sum("frequency").alias("frequency")
-        counted = store(counted.groupBy("language", *words[:length]).agg(*totals))
-        level = counted.selectExpr(
-            "*",
-            f"{length} AS length",
-            f"{_gram_key(words[:length])} AS gram",
-            f"{_gram_key(words[: length - 1])} AS shorter",
-            f"{_gram_key(words[1:length])} AS context",
-        )
-        levels.insert(0, level.drop(*words))
-    return levels
 
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from ngrams.count_classes(shards.entries_of(batch), 1).to_batches()
 
-def _discounts(levels: Sequence[DataFrame]) -> Lookup:
-    """What is taken off counts of 1, 2 and more, for each language and length."""
-    seen = {k: F.count_if(F.col("count") == k) for k in range(1, 5)}
+    def number_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("size")).otherwise(0))
+
+    seen = {k: number_with(F.col("count") == k) for k in range(1, 5)}
     base = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
     def discount(k: int) -> Column:
@@ -234,37 +379,107 @@ def _discounts(levels: Sequence[DataFrame]) -> Lookup:
         # Too little text leaves the estimate undefined or out of range.
         return F.when((estimate > 0) & (estimate < k), estimate).otherwise(k / 2)
 
-    discounts = F.array(*map(discount, (1, 2, 3))).alias("discounts")
-    keys = ["language", "length"]
-    return Lookup(reduce(DataFrame.union, levels).groupBy(keys).agg(discounts), keys)
-
-
-def _weight_terms(levels: Sequence[DataFrame], store: Store) -> Iterator[DataFrame]:
-    """Tables of ``gram``, ``length``, ``frequency`` and a ``term`` of the gram's weight."""
-
-    def term(factor: str) -> Column:
-        return F.expr(f"bigint(rint(ln({factor}) / {_UNIT}D)) AS term")
-
-    discounts = _discounts(levels)
-    # Below single words lies an even choice among the vocabulary and one unknown word.
-    lower = levels[0].groupBy("shorter").agg((1 / (F.count("*") + 1)).alias("lower"))
-    floors = lower.select("shorter", F.lit(0), F.lit(0), term("lower"))
-    yield floors.toDF("gram", "length", "frequency", "term")
-    for length, level in enumerate(levels, 1):
-        discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-        level = discounts.join(level).withColumn("discount", discount)
-        contexts = level.groupBy("context").agg(
-            F.sum("count").alias("total"),
-            F.sum("frequency").alias("uses"),
-            (F.sum("discount") / F.sum("count")).alias("back_off"),
+    freed = sum(discount(k) * number_with(F.least("count", F.lit(3)) == k) for k in (1, 2, 3))
+    return (
+        words.where(F.col("sender") == _HOME)
+        .select("language", "count", "frequency")
+        .mapInArrow(classify, ngrams.CLASSES)
+        .union(counts.select(F.inline("classes")))
+        .groupBy("language", "length")
+        .agg(
+            F.array(*map(discount, (1, 2, 3))).alias("discounts"),
+            freed.alias("freed"),
+            F.sum("size").alias("size"),
+            F.sum("frequency").alias("frequency"),
+            F.sum(F.col("count") * F.col("size")).alias("count"),
         )
-        contexts = store(contexts)
-        level = level.join(contexts, "context").join(lower, "shorter")
-        level = level.selectExpr("*", "(count - discount) / total + back_off * lower AS estimate")
-        for_next = ["estimate"] if length < len(levels) else []
-        gain = term("estimate / (back_off * lower)")
-        level = store(level.select("gram", "frequency", gain, *for_next))
-        yield contexts.select("context", F.lit(length - 1), "uses", term("back_off"))
-        yield level.select("gram", F.lit(length), "frequency", "term")
-        if for_next:
-            lower = level.selectExpr("gram AS shorter", "estimate AS lower")
+    )
+
+
+def _discounts(level: Entries, length: int, figures: pd.DataFrame) -> np.ndarray:
+    """What is taken off the count of each of these n-grams."""
+    figures = figures[figures["length"] == length]
+    languages = np.searchsorted(figures["language"], level["language"])
+    return np.stack(figures["discounts"].tolist())[languages, np.minimum(level["count"], 3) - 1]
+
+
+def _weight_terms(
+    counts: DataFrame, words: DataFrame, figures: pd.DataFrame, layout: Layout
+) -> DataFrame:
+    """The terms that a slice's n-grams add to their own weights and to those of their contexts."""
+
+    def estimate(
+        level: Entries, length: int, context: Entries, lower: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        own = (level["count"] - _discounts(level, length, figures)) / context["count"]
+        backed_off = context["freed"] / context["count"] * lower
+        return own + backed_off, (own + backed_off) / backed_off
+
+    def estimate_words(level: Entries) -> tuple[np.ndarray, np.ndarray]:
+        sums = {name: column.to_numpy() for name, column in figures[figures["length"] == 1].items()}
+        sums = _of_grams(sums | {"gram": sums["language"]}, level["language"], "freed", "size")
+        return estimate(level, 1, sums, 1 / (sums["size"] + 1))
+
+    def own_terms(shard: int, length: int, level: Entries, gain: np.ndarray) -> pa.RecordBatch:
+        weights = _in_units(gain)
+        if length < layout.order:
+            # Most n-grams are seen once. Their back-off is the discount of their one follower.
+            once = np.flatnonzero((level["frequency"] == 1) & (level["word0"] != ngrams.END_KEY))
+            followers = shards.pick(shards.only(level, ["language", "count"]), once)
+            weights[once] += _in_units(_discounts(followers, length + 1, figures))
+        return _term_rows(shard, length, level, weights, is_first=True)
+
+    def context_terms(shard: int, length: int, contexts: Entries) -> pa.RecordBatch:
+        starts = ngrams.gram_keys(figures["language"].unique(), [ngrams.BEGIN_KEY] * length)[-1]
+        is_left = (contexts["frequency"] > 1) | np.isin(contexts["gram"], starts)
+        contexts = shards.pick(contexts, np.flatnonzero(is_left))
+        weights = _in_units(contexts["freed"] / contexts["count"])
+        return _term_rows(shard, length, contexts, weights, is_first=False)
+
+    def weigh(key: tuple, counted: pa.Table, totals: pa.Table) -> pa.Table:
+        def received(length: int, at_home: bool) -> Entries:
+            is_kind = (totals["sender"].to_numpy() == _HOME) == at_home
+            rows = np.flatnonzero(is_kind & (totals["length"].to_numpy() == length))
+            return shards.entries_of(totals.take(rows))
+
+        shard, at_home = key[0].as_py(), received(1, True)
+        at_home["word0"] = at_home["gram"] ^ at_home["language"]
+        terms = [own_terms(shard, 1, at_home, estimate_words(at_home)[1])]
+        levels, endings = ngrams.levels_of(counted), received(1, False)
+        lower, _ = estimate_words(_of_grams(endings, levels[0]["gram"], "language"))
+        for length, (shorter, level) in enumerate(zip(levels, levels[1:]), 2):
+            terms.append(context_terms(shard, length - 1, received(length, True)))
+            contexts = ngrams.gram_keys(level["language"], ngrams.words_of(level)[1:])[-1]
+            contexts = _of_grams(received(length, False), contexts, "freed")
+            lower, gain = estimate(level, length, contexts, np.repeat(lower, shorter["count"]))
+            terms.append(own_terms(shard, length, level, gain))
+        return pa.Table.from_batches(terms)
+
+    totals = _context_totals(counts, figures, layout).unionByName(words, allowMissingColumns=True)
+    return counts.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(weigh, _TERMS)
+
+
+def _in_units(factors: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(factors) / _UNIT).astype(np.int32)
+
+
+def _term_rows(
+    shard: int, length: int, grams: Entries, weights: np.ndarray, is_first: bool
+) -> pa.RecordBatch:
+    """A term of each n-gram's weight, in a row for each frequency."""
+    terms = shards.only(grams, ["frequency", "gram"]) | {"weight": weights}
+    # Parquet stores rising keys as their differences, in about half the bytes.
+    terms = shards.pick(terms, np.argsort(terms["gram"]))
+    rows = shards.deal(terms.pop("frequency"), terms, length=length)
+    sizes = rows["gram"].value_lengths().to_numpy().astype(np.int64)
+    return (
+        rows.rename_columns({"shard": "frequency"})
+        .append_column("shard", pa.repeat(shard, len(rows)))
+        .append_column("size", pa.array(sizes * is_first))
+    )
+
+
+def _of_grams(totals: Entries, grams: np.ndarray, *fields: str) -> Entries:
+    """The ``count`` and these other fields of the totals, for each of the grams."""
+    positions = pd.Index(totals["gram"]).get_indexer(grams)
+    return shards.pick(shards.only(totals, ["count", *fields]), positions)

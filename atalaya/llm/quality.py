@@ -1,19 +1,22 @@
 """Telling prose from junk by its perplexity under a language model of trusted text."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.functions.numeric import unit_hash
 from atalaya.llm.kneser_ney import KneserNey
-from atalaya.llm.runtime import match_rows, settle
-from atalaya.operators.joins import lookup_join
+from atalaya.llm.runtime import match_rows, scratch_tables, settle
+from atalaya.operators.joins import Lookup, lookup_join
 from atalaya.operators.ordering import top_within
-from atalaya.session import shuffle_partitions
 
 # Quantiles are exact over bins of log-perplexity, each about 1% of perplexity wide.
 _BINS_PER_NAT = 100
 # One trusted text in this many is never trained on, so that some are left to set the threshold.
 _HOLD_OUT_ONE_IN = 4
+# The most 64-bit words in the broadcast bitmap of the ids to train on.
+_BITMAP_WORDS = 1 << 19
 
 
 def judge_quality(
@@ -46,12 +49,16 @@ def judge_quality(
     is_good = (F.min("quality") == 1).alias("is_good")
     is_safe = (F.zeroifnull(F.max("toxic")) == 0).alias("is_safe")
     labels = settle(labels.groupBy("doc_id").agg(is_good, is_safe).dropna())
-    training = settle(_training_texts(docs, labels.where("is_good AND is_safe"), training_docs))
-    scores = KneserNey.train(training, order).score(docs)
+    with scratch_tables(docs.sparkSession) as store:
+        training = store(_training_texts(docs, labels.where("is_good AND is_safe"), training_docs))
+        fingerprints = training.select(F.xxhash64("lang", "text").alias("fingerprint"))
+        learnt = Lookup(fingerprints, ["fingerprint"])
+        model = KneserNey.train(training, order)
+    with closing(model):
+        scores = model.score(docs)
     scores = scores.withColumn("bin", F.floor(F.col("log_perplexity") * _BINS_PER_NAT))
 
-    learnt = training.select(F.xxhash64("lang", "text").alias("fingerprint"))
-    held_out = lookup_join(scores, learnt, ["fingerprint"], "anti").join(labels, "doc_id")
+    held_out = learnt.join(scores, "anti").join(labels, "doc_id")
     bins = _judged_bins(scores, held_out, quantile, rejection_cost)
     return lookup_join(scores, bins, ["lang", "bin"], "left").select(
         "doc_id",
@@ -81,8 +88,20 @@ def _training_texts(docs: DataFrame, trusted: DataFrame, limit: int | None) -> D
         sized = lookup_join(candidates, candidates.groupBy("lang").count(), ["lang"])
         drawn = sized.where(unit_hash("doc_id") * F.col("count") <= 2 * limit)
         chosen = top_within(drawn, ["lang"], [unit_hash("doc_id")], limit).select("doc_id")
-    texts = lookup_join(docs, chosen, ["doc_id"], "semi").select("lang", "text").distinct()
-    return texts.repartition(shuffle_partitions(docs.sparkSession), "text")
+    return _listed(docs, Lookup(chosen, ["doc_id"])).select("lang", "text").distinct()
+
+
+def _listed(docs: DataFrame, ids: Lookup) -> DataFrame:
+    """The documents with these ids. If that takes a shuffle, a bitmap keeps most others from it."""
+    if not ids.is_small:
+        word = F.expr(f"pmod(xxhash64(doc_id), {_BITMAP_WORDS})")
+        bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(doc_id), 58)))")
+        # The ids are hashed as the documents have them, since equal ones may differ in type.
+        present = ids.join(docs.select("doc_id"), "semi")
+        bitmap = settle(present.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+        is_marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+        docs = docs.join(F.broadcast(bitmap), is_marked, "semi")
+    return ids.join(docs, "semi")
 
 
 def _judged_bins(

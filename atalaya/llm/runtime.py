@@ -72,6 +72,58 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         filesystem.remove(spark, folder)
 
 
+class SlicedTable:
+    """A new table in shared storage that can be freed by its column ``slice``, a part at a time."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder, self._schema = spark, scratch_folder(spark, "slices"), None
+
+    def append(self, df: DataFrame) -> None:
+        """Add the rows and free the disk that their shuffles took."""
+        self._schema = df.schema
+        with defaults_of(self._spark, _RELEASE_SHUFFLES):
+            df.write.parquet(self._folder, "append", partitionBy="slice", compression="zstd")
+
+    def read(self) -> DataFrame:
+        """All rows that have been added and not yet taken."""
+        return self._spark.read.schema(self._schema).parquet(self._folder)
+
+    @contextmanager
+    def take(self, slice_: int) -> Iterator[DataFrame]:
+        """The rows of a slice, which last as long as the block."""
+        yield self.read().where(F.col("slice") == slice_).drop("slice")
+        filesystem.remove(self._spark, f"{self._folder}/slice={slice_:d}")
+
+    def close(self) -> None:
+        """Remove what is left of the table."""
+        filesystem.remove(self._spark, self._folder)
+
+
+class BucketedTable:
+    """A new table in shared storage whose rows are grouped or joined by a key without a shuffle."""
+
+    def __init__(self, spark: SparkSession, key: str, buckets: int) -> None:
+        self._spark, self._key, self._buckets = spark, key, buckets
+        self._name = f"atalaya_{uuid.uuid4().hex}"
+        self._folder = scratch_folder(spark, "buckets")
+
+    def append(self, df: DataFrame) -> None:
+        """Add the rows and free the disk that their shuffles took."""
+        options = {"path": self._folder, "compression": "zstd", "parquet.writer.version": "v2"}
+        writer = df.write.bucketBy(self._buckets, self._key).options(**options)
+        with defaults_of(self._spark, _RELEASE_SHUFFLES):
+            writer.saveAsTable(self._name, "parquet", "append")
+
+    def read(self) -> DataFrame:
+        """All rows that have been added."""
+        return self._spark.table(self._name)
+
+    def close(self) -> None:
+        """Remove the table from the session's catalogue, and its files from storage."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+        filesystem.remove(self._spark, self._folder)
+
+
 def match_rows(docs: DataFrame, fingerprint: Column, listed: DataFrame, how: str) -> DataFrame:
     """The documents that are (``semi``) or are not (``anti``) listed by id and fingerprint.
 

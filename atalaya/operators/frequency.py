@@ -1,9 +1,10 @@
 """Counts, shares and rankings of categories.
 
-Rows are counted inside each task before any shuffle, so a dominant category costs one row per task.
+Categories are counted inside each task before any shuffle, so a dominant one costs a row per task.
 Null is a category like any other.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
@@ -14,6 +15,13 @@ from atalaya.functions import ColumnOrName
 from atalaya.functions.labels import label_at, position_of
 from atalaya.functions.numeric import percent
 from atalaya.operators.joins import join_groups
+from atalaya.session import shuffle_partitions
+
+# About so many whole rows are compared in one task, and so many bytes of text if that is fewer.
+_ROWS_PER_TASK = 400_000
+_TEXT_BYTES_PER_TASK = 48 << 20
+# Rows are tallied in this many lots by their hash, to find those that have very many copies.
+_LOTS = 1 << 15
 
 
 def count_by(df: DataFrame, keys: Sequence[ColumnOrName], name: str = "total") -> DataFrame:
@@ -90,8 +98,24 @@ def tally(
 
 
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
-    """The rows that occur more than once, each with its number of copies."""
-    return count_by(df, df.columns, name).where(F.col(name) > 1)
+    """The rows that occur more than once, each with its number of copies.
+
+    Most rows are unique, so counting them before the shuffle would hold a task's whole input in
+    memory and save nothing. They are first spread over a number of tasks that grows with the table.
+    Only the few lots with more copies than suit one task are counted where they are read.
+    """
+    columns = [df[position] for position in range(len(df.columns))]
+    lot = F.pmod(F.xxhash64(*columns), F.lit(_LOTS))
+    texts = (column for column, (_, kind) in zip(columns, df.dtypes) if kind == "string")
+    size = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(0).cast("bigint"))
+    lots = df.groupBy(lot).agg(F.count("*"), F.sum(size)).collect()
+    rows, text_bytes = (sum(each[field] for each in lots) for field in (1, 2))
+    needed = math.ceil(max(rows / _ROWS_PER_TASK, text_bytes / _TEXT_BYTES_PER_TASK))
+    tasks = max(needed, shuffle_partitions(df.sparkSession))
+    crowded = [number for number, count, _ in lots if count > rows / _LOTS + _ROWS_PER_TASK]
+    spread = df.where(~lot.isin(crowded)).repartition(tasks, *columns)
+    counts = (count_by(part, df.columns, name) for part in (spread, df.where(lot.isin(crowded))))
+    return DataFrame.union(*counts).where(F.col(name) > 1)
 
 
 def overview(df: DataFrame) -> DataFrame:

@@ -1,13 +1,19 @@
 """The language model and its thresholds. The junk documents are made up for the tests."""
 
+from contextlib import closing
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from atalaya.llm import queries
+from atalaya.llm import kneser_ney, ngrams, queries
 from atalaya.llm.kneser_ney import KneserNey
 from atalaya.llm.quality import judge_quality
+from atalaya.sources import filesystem
+from atalaya.sources.scratch import checkpoint_root
 from tests.llm import brute_force
 from tests.llm.corpora import odd_texts, prose, table, words, write_corpus
+from tests.support import AS_IF_LARGE, assert_same_rows, settings, stages_run
 
 JUNK = (
     lambda text: " ".join(f"{word.upper()}!!" for word in text),
@@ -40,6 +46,34 @@ def test_joined_weights_give_the_perplexities_of_the_plain_model(spark):
         assert found == [(id_, pytest.approx(value, abs=1e-4)) for id_, value in expected]
 
 
+@pytest.mark.parametrize("order", [1, 2, 5])
+def test_slices_and_copies_of_shards_change_no_perplexity(spark, monkeypatch, order):
+    monkeypatch.setattr(ngrams, "_SLICE_BYTES", 1)
+    monkeypatch.setattr(ngrams, "_MOST_SLICES", 3)
+    monkeypatch.setattr(kneser_ney, "_SLICE_BYTES", 1)
+    monkeypatch.setattr(kneser_ney, "_ASKING_BYTES", 200)
+    texts = [prose(n, 100) for n in range(20)] + ["a a a b", ""]
+    docs = [(n, prose(n, 100), "en") for n in range(15, 25)] + [(None, None, "en")]
+    docs += docs[-3:]
+    training = table(spark, "documents", [(0, text, "en") for text in texts])
+    with closing(KneserNey.train(training, order)) as model:
+        assert model.layout.slices == 3
+        weights = model.weights.toPandas()
+        scores = model.score(table(spark, "documents", docs), head_grams=50)
+    assert weights.gram.is_unique and set(weights.length) == set(range(order + 1))
+    plain = brute_force.kneser_ney(texts, order)[1]
+    expected = sorted((str(id_), plain(text)) for id_, text, _ in docs)
+    found = sorted((str(row.doc_id), row.log_perplexity) for row in scores.collect())
+    assert found == [(id_, pytest.approx(value, abs=1e-4)) for id_, value in expected]
+
+
+def test_the_model_shuffles_far_fewer_rows_than_there_are_words(spark):
+    docs = table(spark, "documents", [(n, prose(n, 1000), "en") for n in range(50)])
+    with stages_run(spark) as stages:
+        KneserNey.train(docs).score(docs, head_grams=0)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 5000
+
+
 @pytest.fixture(scope="module")
 def labelled_corpus():
     """Every fifth document is junk, and only the first half is labelled."""
@@ -65,6 +99,20 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, labelled_corpus):
     assert sum(row.keep for row in held_out if row.doc_id % 5 == 0) <= 4
 
 
+def test_labels_too_many_to_broadcast_give_the_same_verdicts(spark, labelled_corpus):
+    def stored_tables():
+        names = filesystem.children(spark, checkpoint_root(spark))
+        folders = {name for name in names if name.startswith(("buckets", "slices", "tables"))}
+        return folders, spark.sql("SHOW TABLES").count()
+
+    docs, labels = map(table, [spark] * 2, ("documents", "labels"), labelled_corpus)
+    before, expected = stored_tables(), judge_quality(docs, labels).collect()
+    with settings(spark, AS_IF_LARGE):
+        found = judge_quality(docs, labels.withColumn("doc_id", F.col("doc_id").cast("int")))
+        assert_same_rows(found, expected)
+    assert stored_tables() == before
+
+
 def test_a_fixed_quantile_applies_to_each_language(spark, labelled_corpus):
     tables = map(table, [spark] * 2, ("documents", "labels"), labelled_corpus)
     found = judge_quality(*tables, order=1, training_docs=None, quantile=0.5).toPandas()

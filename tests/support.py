@@ -5,6 +5,7 @@ import json
 import math
 import os
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -129,6 +130,22 @@ def physical_plan(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, after the block, Spark's metrics of each stage that the block ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages.extend(map(jvm_context.statusStore().lastStageAttempt, numbers))
+
+
 @contextmanager
 def side_by_side(spark: SparkSession, work: Callable, cases: Iterable) -> Iterator[dict]:
     """Futures of ``work(session, case)`` by case, each with a session of its own.
