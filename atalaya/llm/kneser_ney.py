@@ -440,7 +440,8 @@ def _weight_terms(
         def received(length: int, at_home: bool) -> Entries:
             is_kind = (totals["sender"].to_numpy() == _HOME) == at_home
             rows = np.flatnonzero(is_kind & (totals["length"].to_numpy() == length))
-            return shards.entries_of(totals.take(rows))
+            absent = "freed" if length == 1 else "language"
+            return shards.entries_of(totals.drop_columns(absent).take(rows))
 
         shard, at_home = key[0].as_py(), received(1, True)
         at_home["word0"] = at_home["gram"] ^ at_home["language"]

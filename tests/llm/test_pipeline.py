@@ -5,8 +5,9 @@ import pytest
 
 import corpus_pipeline
 from atalaya.llm import queries
+from atalaya.llm.tables import read_corpus_table
 from tests.llm.corpora import edited, odd_texts, prose, write_corpus
-from tests.support import rows_of, selected_cases, side_by_side
+from tests.support import rows_of, selected_cases, side_by_side, stages_run
 
 JOBS = queries.named_queries() | {"pipeline": corpus_pipeline.run}
 
@@ -38,6 +39,15 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     assert packed.where("crc32(ids) != ids_crc32 OR offset + length > 4096").isEmpty()
 
 
+def test_the_quality_stage_shuffles_far_fewer_rows_than_there_are_words(spark, tmp_path):
+    docs = [(n, prose(n, 1000), "en") for n in range(50)]
+    data_dir = write_corpus(tmp_path, documents=docs, labels=[(n, 1, 0) for n, *_ in docs])
+    documents = read_corpus_table(spark, data_dir, "documents")
+    with stages_run(spark) as stages:
+        assert corpus_pipeline.filter_quality(spark, documents, data_dir).count() == len(docs)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 5000
+
+
 @pytest.fixture(scope="module")
 def counts_on_empty_tables(request, spark, tmp_path_factory):
     data_dir = write_corpus(tmp_path_factory.mktemp("empty"))
