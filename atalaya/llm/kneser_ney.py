@@ -195,7 +195,9 @@ class KneserNey:
         classes = sorted(self.terms.read().groupBy(priority).sum("size").collect(), reverse=True)
         admitted = np.searchsorted(np.cumsum([size for _, size in classes]), limit, "right")
         is_head = priority >= classes[admitted - 1][0] if admitted else F.lit(False)
-        terms = self.terms.read().where(is_head).select("gram", "weight").toArrow()
+        terms = self.terms.read().where(is_head).select("frequency", "gram", "weight").toArrow()
+        # What is looked up most gets the first pick of hash slots, and stays in the CPU's cache.
+        terms = terms.sort_by([("frequency", "descending")])
         head, _ = shards.combine(shards.entries_of(terms), "gram", {"weight": np.add})
         return pd.Series(head["weight"], head["gram"])
 
@@ -246,7 +248,7 @@ def _questions(
         places = places.compress(screen.take(homes[places] * screen.shape[1] + word) & bits == bits)
         found = head.index.get_indexer(keys[places])
         hit, missed = np.flatnonzero(found >= 0), places.compress(found < 0)
-        weights = head.to_numpy()[found[hit]]
+        weights = head.to_numpy().take(found[hit])
         known["weight"] += ragged.sums(weights, np.searchsorted(places[hit], offsets))
         asked.append((homes[missed], owners[missed], keys[missed]))
 
@@ -255,7 +257,7 @@ def _questions(
     groups = (rows >> 32) % (copies * layout.shards)
     homes += (groups - groups % layout.shards)[owners]
     pairs = homes * len(rows) + owners
-    order = np.argsort(pairs)
+    order = shards.stable_order(pairs)
     runs = ragged.run_offsets(pairs[order])
     firsts = order[runs[:-1]]
     questions = shards.deal(homes[firsts], {"row": rows[owners[firsts]], "size": np.diff(runs)})
@@ -271,7 +273,8 @@ def _answers(questions: pa.Table, terms: pa.Table, groups: int) -> pa.Table:
     positions, grams = pd.factorize(asked["gram"])
     # Terms that nobody asked for are added to a spare place at the end.
     weights = np.zeros(len(grams) + 1, np.int64)
-    np.add.at(weights, pd.Index(grams).get_indexer(terms["gram"]), terms["weight"])
+    # NumPy adds in place some twenty times faster where it has no type to convert.
+    np.add.at(weights, pd.Index(grams).get_indexer(terms["gram"]), terms["weight"].astype(np.int64))
     sums = ragged.sums(weights[positions], ragged.offsets_of(asked["size"]))
     parts = known, {"row": asked["row"], "weight": sums}
     parts = (shards.deal((part["row"] >> 32) % groups, part) for part in parts)

@@ -26,6 +26,8 @@ _SHARD_BYTES = 8 << 20
 # Text is worth one more slice for each so many bytes, up to the most slices.
 _SLICE_BYTES = 16 << 20
 _MOST_SLICES = 8
+# These seldom change from one counted n-gram to the next, so they are stored once for each run.
+_RUN_FIELDS = {"language": "language_run", "frequency": "frequency_run"}
 
 CLASSES = "language bigint, count bigint, size bigint, frequency bigint, length bigint"
 
@@ -114,7 +116,7 @@ def count_grams(texts: DataFrame, layout: Layout, slices: Sequence[int]) -> Data
             yield shards.deal(layout.shard_of(grams["language"], words_of(grams)), grams)
 
     def count(rows: pa.Table) -> pa.Table:
-        counted = shards.deal(rows["shard"][0].as_py(), _distinct(shards.entries_of(rows)))
+        counted = _counted_row(rows["shard"][0].as_py(), _distinct(shards.entries_of(rows)))
         levels = enumerate(levels_of(counted), 1)
         classes = pa.concat_tables(count_classes(level, length) for length, level in levels)
         classes = classes.to_struct_array().combine_chunks()
@@ -123,7 +125,9 @@ def count_grams(texts: DataFrame, layout: Layout, slices: Sequence[int]) -> Data
 
     schema = ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in names)])
     grams = texts.select(language_key(), "text").mapInArrow(list_grams, schema)
-    return grams.groupBy("shard").applyInArrow(count, f"{schema}, classes array<struct<{CLASSES}>>")
+    runs = (f"{name} array<bigint>" for name in _RUN_FIELDS.values())
+    counted_schema = ", ".join([schema, *runs, f"classes array<struct<{CLASSES}>>"])
+    return grams.groupBy("shard").applyInArrow(count, counted_schema)
 
 
 def count_classes(level: Entries, length: int) -> pa.Table:
@@ -155,6 +159,8 @@ def levels_of(counts: pa.Table | pa.RecordBatch) -> list[Entries]:
     whose n-grams stand together in the next level. Single words are counted within the shard only.
     """
     level = shards.entries_of(counts)
+    for name, run in _RUN_FIELDS.items():
+        level[name] = np.repeat(level[name], level.pop(run))
     words = words_of(level)
     level |= {"gram": gram_keys(level["language"], words)[-1], "count": level["frequency"]}
     levels = [level]
@@ -166,14 +172,25 @@ def levels_of(counts: pa.Table | pa.RecordBatch) -> list[Entries]:
     return levels
 
 
+def _counted_row(shard: int, grams: Entries) -> pa.RecordBatch:
+    """A shard's distinct n-grams in the form that ``levels_of`` reads."""
+    fields = dict(grams)
+    for name, run in _RUN_FIELDS.items():
+        offsets = ragged.run_offsets(grams[name])
+        fields |= {name: grams[name][offsets[:-1]], run: np.diff(offsets)}
+    arrays = {name: shards.lists(values, [0, len(values)]) for name, values in fields.items()}
+    return pa.record_batch({"shard": [shard]} | arrays)
+
+
 def _distinct(grams: Entries) -> Entries:
-    """Each n-gram once, next to those that end like it."""
-    keys = gram_keys(grams["language"], words_of(grams))
+    """Each n-gram once, among those of its language and next to those that end like it."""
+    keys = [grams["language"], *gram_keys(grams["language"], words_of(grams))]
     ranks = np.zeros(len(keys[0]), np.int64)
-    for length, key in enumerate(keys):
-        if len(key) ** (length + 1) >= 2**63:
+    for key in keys:
+        positions, different = pd.factorize(key)
+        if (int(ranks.max(initial=0)) + 1) * len(different) >= 2**63:
             ranks = np.unique(ranks, return_inverse=True)[1]
-        ranks = ranks * len(key) + pd.factorize(key)[0]
+        ranks = ranks * len(different) + positions
     order = np.argsort(ranks)
     return _merged_runs(shards.pick(grams, order), ragged.run_offsets(keys[-1][order]))
 

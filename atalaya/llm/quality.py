@@ -80,8 +80,9 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame
 
 def _training_texts(docs: DataFrame, trusted: DataFrame, limit: int | None) -> DataFrame:
     """The distinct texts to train on; copies would distort the counts of counts."""
-    lot = F.xxhash64("doc_id")
-    chosen = trusted.where(F.pmod(lot, F.lit(_HOLD_OUT_ONE_IN)) != 0).select("doc_id")
+    # Equal ids of different types hash differently, so they are taken as the documents have them.
+    ids = trusted.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType)).dropna()
+    chosen = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(_HOLD_OUT_ONE_IN)) != 0)
     if limit is not None:
         candidates = docs.select("doc_id", "lang").join(chosen, "doc_id").distinct()
         # Twice the share that is needed is drawn first, so that a language's task sorts few rows.
@@ -96,9 +97,7 @@ def _listed(docs: DataFrame, ids: Lookup) -> DataFrame:
     if not ids.is_small:
         word = F.expr(f"pmod(xxhash64(doc_id), {_BITMAP_WORDS})")
         bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(doc_id), 58)))")
-        # The ids are hashed as the documents have them, since equal ones may differ in type.
-        present = ids.join(docs.select("doc_id"), "semi")
-        bitmap = settle(present.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+        bitmap = settle(ids.table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
         is_marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
         docs = docs.join(F.broadcast(bitmap), is_marked, "semi")
     return ids.join(docs, "semi")

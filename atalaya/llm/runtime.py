@@ -22,6 +22,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 # Once a result is in shared storage, nothing will read the shuffle files behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Parquet then stores whole numbers as their differences, without trying a dictionary first.
+_STORE_DIFFERENCES = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 _supplied_contexts = WeakSet()
 _supplying = threading.Lock()
@@ -109,7 +111,7 @@ class BucketedTable:
 
     def append(self, df: DataFrame) -> None:
         """Add the rows and free the disk that their shuffles took."""
-        options = {"path": self._folder, "compression": "zstd", "parquet.writer.version": "v2"}
+        options = {"path": self._folder, "compression": "zstd"} | _STORE_DIFFERENCES
         writer = df.write.bucketBy(self._buckets, self._key).options(**options)
         with defaults_of(self._spark, _RELEASE_SHUFFLES):
             writer.saveAsTable(self._name, "parquet", "append")

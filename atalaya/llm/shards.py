@@ -18,7 +18,7 @@ Entries = dict[str, np.ndarray]
 def deal(shards: np.ndarray | int, entries: Entries, **constants: int) -> pa.RecordBatch:
     """A row for each of the entries' shards, with the constants and with its entries in order."""
     if np.ndim(shards):
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+        order = stable_order(shards)
         shards, entries = shards[order], pick(entries, order)
     shards = np.broadcast_to(shards, len(next(iter(entries.values()))))
     offsets = ragged.run_offsets(shards)
@@ -29,6 +29,11 @@ def deal(shards: np.ndarray | int, entries: Entries, **constants: int) -> pa.Rec
     )
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The positions that sort natural numbers; small ones are sorted by radix, in linear time."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
 def lists(values: np.ndarray | pa.Array, offsets: Iterable[int]) -> pa.ListArray:
     """The sequences as a column of arrays."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -74,6 +74,16 @@ def test_the_model_shuffles_far_fewer_rows_than_there_are_words(spark):
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 5000
 
 
+def test_counts_store_a_language_and_a_frequency_once_for_each_run(spark):
+    texts = [" ".join(f"w{n}x{place}" for place in range(200)) for n in range(10)]
+    docs = [(n, text, ("en", "es")[n % 2]) for n, text in enumerate([*texts, "a b c a b c"])]
+    counts = ngrams.count_grams(table(spark, "documents", docs), ngrams.Layout(3, 1, 1), [0])
+    counts = counts.drop("classes").toArrow()
+    (row,) = counts.to_pylist()
+    assert len(row["language"]) == 2 and len(row["frequency"]) <= 3
+    assert sorted(ngrams.levels_of(counts)[-1]["frequency"]) == [1] * (10 * 201 + 5) + [2]
+
+
 @pytest.fixture(scope="module")
 def labelled_corpus():
     """Every fifth document is junk, and only the first half is labelled."""
