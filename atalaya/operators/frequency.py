@@ -6,6 +6,7 @@ Null is a category like any other.
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ _ROWS_PER_TASK = 400_000
 _TEXT_BYTES_PER_TASK = 48 << 20
 # Rows are tallied in this many lots by their hash, to find those that have very many copies.
 _LOTS = 1 << 15
+# Spark streams a shuffle into up to so many partitions. For more, a task buffers all that it reads.
+_STREAMED_PARTITIONS = 200
+# A task that reads rows may buffer as many as this number of tasks compare.
+_BUFFERED_SHARES = 4
 
 
 def count_by(df: DataFrame, keys: Sequence[ColumnOrName], name: str = "total") -> DataFrame:
@@ -103,6 +108,7 @@ def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     Most rows are unique, so counting them before the shuffle would hold a task's whole input in
     memory and save nothing. They are first spread over a number of tasks that grows with the table.
     Only the few lots with more copies than suit one task are counted where they are read.
+    Where a reading task would have to buffer too many rows, the lots are spread in several passes.
     """
     columns = [df[position] for position in range(len(df.columns))]
     lot = F.pmod(F.xxhash64(*columns), F.lit(_LOTS))
@@ -113,9 +119,26 @@ def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     needed = math.ceil(max(rows / _ROWS_PER_TASK, text_bytes / _TEXT_BYTES_PER_TASK))
     tasks = max(needed, shuffle_partitions(df.sparkSession))
     crowded = [number for number, count, _ in lots if count > rows / _LOTS + _ROWS_PER_TASK]
-    spread = df.where(~lot.isin(crowded)).repartition(tasks, *columns)
-    counts = (count_by(part, df.columns, name) for part in (spread, df.where(lot.isin(crowded))))
-    return DataFrame.union(*counts).where(F.col(name) > 1)
+    passes = _spreading_passes(df, needed, tasks)
+    parts, others = [df.where(lot.isin(crowded))], df.where(~lot.isin(crowded))
+    for number in range(passes):
+        own = others.where(lot % passes == number) if passes > 1 else others
+        # A union would merge the tasks of passes that all have the same number of them.
+        parts.append(own.repartition(math.ceil(tasks / passes) - number % 2, *columns))
+    counts = (count_by(part, df.columns, name) for part in parts)
+    return reduce(DataFrame.union, counts).where(F.col(name) > 1)
+
+
+def _spreading_passes(df: DataFrame, shares: int, tasks: int) -> int:
+    """The fewest passes in which rows of so many tasks' shares are streamed, or buffered in bounds.
+
+    The largest input partition limits that number, however many partitions the table has.
+    """
+    if tasks <= _STREAMED_PARTITIONS or shares <= _BUFFERED_SHARES:
+        return 1
+    sizes = count_by(df, [F.spark_partition_id()])
+    largest = sizes.agg(F.max("total") / F.sum("total")).first()[0]
+    return math.ceil(min(tasks / _STREAMED_PARTITIONS, largest * shares / _BUFFERED_SHARES))
 
 
 def overview(df: DataFrame) -> DataFrame:

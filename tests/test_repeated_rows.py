@@ -16,6 +16,18 @@ def test_a_task_needs_no_more_memory_for_a_larger_table(spark):
     assert peak_memory(3_000_000) < 1.2 * peak_memory(750_000)
 
 
+def test_a_shuffle_into_many_partitions_does_not_buffer_a_whole_input_partition(spark):
+    rows = 3_000_000
+    df = spark.range(0, rows, 1, 1).select(F.nullif(F.col("id") % (rows - 50), F.lit(0)).alias("n"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "202"}), stages_run(spark) as stages:
+        found = repeated_rows(df).collect()
+    assert_same_rows(found, [(n or None, 2) for n in range(50)])
+    spreading = [stage for stage in stages if stage.shuffleWriteRecords() > 100_000]
+    assert sum(stage.shuffleWriteRecords() for stage in spreading) == rows
+    assert max(stage.peakExecutionMemory() for stage in spreading) < 8 * rows
+    assert max(stage.numTasks() for stage in stages) > 200
+
+
 def test_the_copies_of_a_dominant_row_are_counted_before_the_shuffle(spark):
     rare = F.when(F.col("id") < 5, F.col("id") % 3)
     df = spark.range(1_000_000).select(rare.alias("n"), F.lit("").alias("label"))
