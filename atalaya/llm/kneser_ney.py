@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from atalaya.llm import ngrams, ragged, shards
 from atalaya.llm.ngrams import Layout
-from atalaya.llm.runtime import BucketedTable, SlicedTable, scratch_tables, settle, ship_library
+from atalaya.llm.runtime import (
+    BucketedTable,
+    SideTable,
+    SlicedTable,
+    scratch_tables,
+    settle,
+    ship_library,
+)
 from atalaya.llm.shards import Entries
 from atalaya.operators.joins import lookup_join
 
@@ -121,14 +128,17 @@ class KneserNey:
         N-grams are joined to the shards of the model. Two bounded summaries, which change no
         result, keep that join small and even: up to ``head_grams`` of the most frequent n-grams are
         looked up in place, and a Bloom filter of up to ``screen_bytes`` stops most unseen ones.
+        Tasks build both, and hand them to the scoring tasks through shared storage.
         """
         spark = docs.sparkSession
         ship_library(spark)
-        shared = spark.sparkContext.broadcast((self._screen(screen_bytes), self._head(head_grams)))
         fingerprint = F.xxhash64("lang", "text").alias("fingerprint")
         texts = docs.select("doc_id", "lang", fingerprint, ngrams.language_key(), "text")
         texts = texts.withColumn("row", F.xxhash64("doc_id", "language", "fingerprint"))
         with scratch_tables(spark) as store:
+            screen = SideTable(store(self._screen(screen_bytes)))
+            head = SideTable(store(self._head(head_grams)))
+            shared = spark.sparkContext.broadcast(_Summaries(screen, head, self.layout.shards))
             rows = store(texts.withColumn("size", F.octet_length("text") + 1).drop("text"))
             size = rows.agg(F.sum("size")).first()[0] or 1
             slices = min(_MOST_SLICES, math.ceil(size / _SLICE_BYTES))
@@ -165,7 +175,8 @@ class KneserNey:
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in ragged.bounded_batches(batches, "text", ragged.BATCH_BYTES // 4):
-                yield from _questions(batch, layout, copies, *shared.value).to_batches()
+                screen, head = shared.value.screen, shared.value.head
+                yield from _questions(batch, layout, copies, screen, head).to_batches()
 
         def answer(questions: pa.Table, terms: pa.Table) -> pa.Table:
             return _answers(questions, terms, copies * layout.shards)
@@ -188,20 +199,17 @@ class KneserNey:
             "language AS gram", "0L AS length", "frequency", f"{' + '.join(terms)} AS weight"
         )
 
-    def _head(self, limit: int) -> pd.Series:
-        """The weights of as many whole classes of frequency and length as the limit admits."""
+    def _head(self, limit: int) -> DataFrame:
+        """The terms of as many whole classes of frequency and length as the limit admits."""
         priority = F.col("frequency") * (_LONGEST_ORDER + 1) - F.col("length")
         # In n words of text, the n-grams of one length have fewer than sqrt(2n) frequencies.
         classes = sorted(self.terms.read().groupBy(priority).sum("size").collect(), reverse=True)
         admitted = np.searchsorted(np.cumsum([size for _, size in classes]), limit, "right")
         is_head = priority >= classes[admitted - 1][0] if admitted else F.lit(False)
-        terms = self.terms.read().where(is_head).select("frequency", "gram", "weight").toArrow()
-        # What is looked up most gets the first pick of hash slots, and stays in the CPU's cache.
-        terms = terms.sort_by([("frequency", "descending")])
-        head, _ = shards.combine(shards.entries_of(terms), "gram", {"weight": np.add})
-        return pd.Series(head["weight"], head["gram"])
+        terms = self.terms.read().where(is_head)
+        return terms.select("frequency", F.inline(F.arrays_zip("gram", "weight")))
 
-    def _screen(self, limit: int) -> np.ndarray:
+    def _screen(self, limit: int) -> DataFrame:
         """A Bloom filter for each shard, in which an n-gram sets a few bits of one 64-bit word."""
         grams = self.summary.agg(F.sum("size")).first()[0] or 0
         size = max(1, min(limit // 8, math.ceil(grams / 3)) // self.layout.shards)
@@ -209,14 +217,44 @@ class KneserNey:
         def fill(terms: pa.Table) -> pa.Table:
             words = np.zeros(size, np.int64)
             np.bitwise_or.at(words, *_screen_bits(shards.entries_of(terms)["gram"], size))
-            return pa.table(shards.deal(terms["shard"][0].as_py(), {"bits": words}))
+            return pa.table({"shard": terms["shard"][:1], "bits": [words.tobytes()]})
 
         by_shard = self.terms.read().select("shard", "gram").groupBy("shard")
-        filled = by_shard.applyInArrow(fill, "shard bigint, bits array<bigint>").toArrow()
-        screen = np.zeros((self.layout.shards, size), np.int64)
-        screen[filled["shard"].to_numpy()] = shards.entries_of(filled)["bits"].reshape(-1, size)
+        return by_shard.applyInArrow(fill, "shard bigint, bits binary").hint("rebalance")
+
+
+@dataclass(frozen=True)
+class _Summaries:
+    """A model's Bloom filters and head, which a worker loads when it first needs them."""
+
+    screen_rows: SideTable
+    head_rows: SideTable
+    shards: int
+
+    @cached_property
+    def screen(self) -> np.ndarray:
+        """The words of each shard's filter; a shard without n-grams has no bit set."""
+        screen = np.zeros((self.shards, 1), np.int64)
+        for batch in self.screen_rows.batches():
+            for shard, bits in zip(batch["shard"].to_pylist(), batch["bits"]):
+                words = np.frombuffer(bits.as_buffer(), np.int64)
+                if len(words) > screen.shape[1]:
+                    screen = np.zeros((self.shards, len(words)), np.int64)
+                screen[shard] = words
         return screen
 
+    @cached_property
+    def head(self) -> pd.Series:
+        """The weights by gram."""
+        schema = pa.schema({"frequency": pa.int64(), "gram": pa.int64(), "weight": pa.int32()})
+        terms = pa.Table.from_batches(self.head_rows.batches(), schema)
+        # What is looked up most gets the first pick of hash slots, and stays in the CPU's cache.
+        order = np.argsort(-terms["frequency"].to_numpy(), kind="stable")
+        terms = {name: terms[name].to_numpy()[order] for name in ("gram", "weight")}
+        pa.default_memory_pool().release_unused()
+        head, _ = shards.combine(terms, "gram", {"weight": np.add})
+        return pd.Series(head["weight"], head["gram"])
+
 
 def _shard_schema(*arrays: str) -> str:
     return ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in arrays)])

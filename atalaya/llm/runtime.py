@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +77,29 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         filesystem.remove(spark, folder)
 
 
+class SideTable:
+    """A stored table of bounded size that can be sent to tasks, each of which reads all of it.
+
+    Where shared storage is a mounted folder, only the names of the files are sent. Other storage
+    may be open to Spark alone, so from there the rows are fetched and sent along.
+    """
+
+    def __init__(self, stored: DataFrame) -> None:
+        files = sorted(stored.inputFiles())
+        is_mounted = all(location.startswith("file:") for location in files)
+        self._files = files if is_mounted else []
+        self._fetched = [] if is_mounted else stored.toArrow().to_batches()
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """All rows, for as long as the stored table lasts."""
+        yield from self._fetched
+        for files, path in map(FileSystem.from_uri, self._files):
+            with files.open_input_file(path) as source:
+                yield from pq.ParquetFile(source).iter_batches(use_threads=False)
+        # A worker outlives its task, and would keep what decoding the files took.
+        pa.default_memory_pool().release_unused()
+
+
 class SlicedTable:
     """A new table in shared storage that can be freed by its column ``slice``, a part at a time."""
 

@@ -1,12 +1,14 @@
 """The language model and its thresholds. The junk documents are made up for the tests."""
 
+import pickle
+import uuid
 from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from atalaya.llm import kneser_ney, ngrams, queries
+from atalaya.llm import kneser_ney, ngrams, queries, runtime
 from atalaya.llm.kneser_ney import KneserNey
 from atalaya.llm.quality import judge_quality
 from atalaya.sources import filesystem
@@ -74,6 +76,32 @@ def test_the_model_shuffles_far_fewer_rows_than_there_are_words(spark):
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 5000
 
 
+def test_scoring_sends_no_part_of_the_model_along_with_its_tasks(spark, monkeypatch):
+    def broadcast(value, send=spark.sparkContext.broadcast):
+        sizes.append(len(pickle.dumps(value)))
+        return send(value)
+
+    texts = [" ".join(f"w{n}x{place}" for place in range(1000)) for n in range(20)]
+    docs, sizes = table(spark, "documents", [(n, text, "en") for n, text in enumerate(texts)]), []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    with closing(KneserNey.train(docs)) as model:
+        assert model.score(docs).dropna().count() == len(texts)
+    assert sum(sizes) < 10_000
+
+
+def test_texts_score_the_same_in_storage_that_only_spark_opens(spark, tmp_path, monkeypatch):
+    def remote_folder(spark, label):
+        return f"viewfs://scores/shared/{label}-{uuid.uuid4().hex}"
+
+    link = "fs.viewfs.mounttable.scores.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    docs = table(spark, "documents", [(n, prose(n, 100), "en") for n in range(30)])
+    with closing(KneserNey.train(docs.where("doc_id < 20"))) as model:
+        expected = model.score(docs, head_grams=300).collect()
+        monkeypatch.setattr(runtime, "scratch_folder", remote_folder)
+        assert_same_rows(model.score(docs, head_grams=300), expected)
+
+
 def test_counts_store_a_language_and_a_frequency_once_for_each_run(spark):
     texts = [" ".join(f"w{n}x{place}" for place in range(200)) for n in range(10)]
     docs = [(n, text, ("en", "es")[n % 2]) for n, text in enumerate([*texts, "a b c a b c"])]
