@@ -29,6 +29,8 @@ from atalaya.llm.runtime import (
     BucketedTable,
     SideTable,
     SlicedTable,
+    map_batches,
+    release_memory,
     scratch_tables,
     settle,
     ship_library,
@@ -183,7 +185,7 @@ class KneserNey:
 
         return (
             texts.select("row", "language", "text")
-            .mapInArrow(ask, _shard_schema("row", "size", "gram", "n_words", "weight"))
+            .transform(map_batches, ask, _shard_schema("row", "size", "gram", "n_words", "weight"))
             .groupBy("shard")
             .cogroup(terms.groupBy("shard"))
             .applyInArrow(answer, _shard_schema("row", "n_words", "weight"))
@@ -251,7 +253,7 @@ class _Summaries:
         # What is looked up most gets the first pick of hash slots, and stays in the CPU's cache.
         order = np.argsort(-terms["frequency"].to_numpy(), kind="stable")
         terms = {name: terms[name].to_numpy()[order] for name in ("gram", "weight")}
-        pa.default_memory_pool().release_unused()
+        release_memory()
         head, _ = shards.combine(terms, "gram", {"weight": np.add})
         return pd.Series(head["weight"], head["gram"])
 
@@ -424,7 +426,7 @@ def _summary(counts: DataFrame, words: DataFrame) -> DataFrame:
     return (
         words.where(F.col("sender") == _HOME)
         .select("language", "count", "frequency")
-        .mapInArrow(classify, ngrams.CLASSES)
+        .transform(map_batches, classify, ngrams.CLASSES)
         .union(counts.select(F.inline("classes")))
         .groupBy("language", "length")
         .agg(

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from atalaya.llm import ragged
 from atalaya.llm.alignment import within_edits
 from atalaya.llm.order_minhash import SKETCH, OrderMinHash
-from atalaya.llm.runtime import Store, match_rows, scratch_tables, settle, ship_library
+from atalaya.llm.runtime import Store, map_batches, match_rows, scratch_tables, settle, ship_library
 from atalaya.operators.graph import connected_components
 from atalaya.operators.joins import join_groups
 
@@ -102,7 +102,7 @@ def _sketched(rows: DataFrame, sketcher: OrderMinHash) -> DataFrame:
             yield pa.record_batch(keys | sketcher.sketch(batch["text"]))
 
     schema = StructType([*rows.select(_DOCUMENT).schema, *StructType.fromDDL(SKETCH)])
-    return rows.mapInArrow(sketch, schema.toNullable())
+    return map_batches(rows, sketch, schema.toNullable())
 
 
 def _precedence() -> Column:
@@ -236,7 +236,7 @@ class _Linker:
                 sides = (sketcher.shingles(batch[name]) for name in ("text", "other_text"))
                 yield batch.select(["node", "other"]).filter(list(map(is_similar, *sides)))
 
-        return self._with_both(pairs, "text").mapInArrow(align, "node bigint, other bigint")
+        return map_batches(self._with_both(pairs, "text"), align, "node bigint, other bigint")
 
 
 def _allowed_edits(longer: Column | int, similarity: float) -> Column | float:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.llm import ragged, shards
+from atalaya.llm.runtime import map_batches
 from atalaya.llm.shards import Entries
 from atalaya.session import shuffle_partitions
 
@@ -124,7 +125,7 @@ def count_grams(texts: DataFrame, layout: Layout, slices: Sequence[int]) -> Data
         return pa.table(counted.append_column("classes", shards.lists(classes, [0, len(classes)])))
 
     schema = ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in names)])
-    grams = texts.select(language_key(), "text").mapInArrow(list_grams, schema)
+    grams = map_batches(texts.select(language_key(), "text"), list_grams, schema)
     runs = (f"{name} array<bigint>" for name in _RUN_FIELDS.values())
     counted_schema = ", ".join([schema, *runs, f"classes array<struct<{CLASSES}>>"])
     return grams.groupBy("shard").applyInArrow(count, counted_schema)
@@ -149,7 +150,7 @@ def map_levels(
             for row, shard in enumerate(batch["shard"].to_pylist()):
                 yield from work(shard, levels_of(batch.slice(row, 1)))
 
-    return counts.mapInArrow(each_shard, schema)
+    return map_batches(counts, each_shard, schema)
 
 
 def levels_of(counts: pa.Table | pa.RecordBatch) -> list[Entries]:

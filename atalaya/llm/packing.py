@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from atalaya.llm import ragged
-from atalaya.llm.runtime import settle, ship_library
-from atalaya.llm.token_ids import ID_TYPE, encoder_for
+from atalaya.llm.runtime import map_batches, settle, ship_library
+from atalaya.llm.token_ids import ID_TYPE, SharedTokenizer
 from atalaya.session import shuffle_partitions
 
 _PIECE = "piece int, start bigint, length bigint, ids binary"
@@ -47,10 +47,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     ship_library(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(definition.value)
+        encoder = tokenizer.value.encoder
         for batch in ragged.bounded_batches(batches, "text"):
             ids, offsets = encoder.encode(batch["text"])
             ids, tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -70,7 +71,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     rows = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE)])
-    return rows.mapInArrow(cut, schema.toNullable())
+    return map_batches(rows, cut, schema.toNullable())
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from atalaya.llm import ragged
 from atalaya.llm.bwt import sorted_suffixes
-from atalaya.llm.runtime import ship_library
+from atalaya.llm.runtime import release_memory, ship_library
 from atalaya.session import shuffle_partitions
 from atalaya.sources.scratch import scratch_folder
 
@@ -98,6 +98,11 @@ def remove_repeats(
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return steps.find_repeats(batches)
 
+    def cut_spans(block: pa.Table, found: pa.Table) -> pa.Table:
+        # The suffix arrays are done with, and this last pass needs far less memory than they did.
+        release_memory()
+        return steps.cut_spans(block, found)
+
     anchors = blocks.applyInArrow(
         lambda key, block: steps.report_anchors(key[0].as_py(), block), _ANCHORS
     )
@@ -114,9 +119,7 @@ def remove_repeats(
         lambda key, block, answers: steps.send_fragments(key[0].as_py(), block, answers), _FRAGMENTS
     )
     spans = fragments.groupBy("shard").applyInArrow(find_repeats, _SPANS)
-    cut = blocks.cogroup(spans.groupBy("group")).applyInArrow(
-        lambda block, found: steps.cut_spans(block, found), schema
-    )
+    cut = blocks.cogroup(spans.groupBy("group")).applyInArrow(cut_spans, schema)
     return cut.select("row.*", *result.names)
 
 

@@ -1,6 +1,8 @@
 """What the corpus jobs need from a session: their code on the executors, and scratch tables."""
 
+import ctypes
 import io
+import sys
 import threading
 import uuid
 import zipfile
@@ -14,17 +16,23 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import atalaya
+from atalaya.llm.ragged import BATCH_BYTES
 from atalaya.operators.joins import Lookup
 from atalaya.session import defaults_of
 from atalaya.sources import filesystem
 from atalaya.sources.scratch import materialize, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
+Batches = Iterator[pa.RecordBatch]
 
 # Once a result is in shared storage, nothing will read the shuffle files behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch for Python is built and copied outside the heap, where the JVM's process keeps the room.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+_WHILE_STORING = _RELEASE_SHUFFLES | _SMALL_BATCHES
 # Parquet then stores whole numbers as their differences, without trying a dictionary first.
 _STORE_DIFFERENCES = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
@@ -51,9 +59,29 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    # NumPy, pandas and the tokenizers take theirs from the C library, and glibc must be asked.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def map_batches(
+    df: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` whose workers, which outlive their tasks, do not keep what a task took."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
+    return df.mapInArrow(work_and_release, schema)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint the rows in shared storage and free the disk that their shuffles took."""
-    with defaults_of(df.sparkSession, _RELEASE_SHUFFLES):
+    with defaults_of(df.sparkSession, _WHILE_STORING):
         return materialize(df.select("*"))
 
 
@@ -67,7 +95,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(df: DataFrame) -> DataFrame:
         location = f"{folder}/{uuid.uuid4().hex}"
-        with defaults_of(spark, _RELEASE_SHUFFLES):
+        with defaults_of(spark, _WHILE_STORING):
             df.write.parquet(location, compression="zstd")
         return spark.read.schema(df.schema).parquet(location)
 
@@ -97,7 +125,7 @@ class SideTable:
             with files.open_input_file(path) as source:
                 yield from pq.ParquetFile(source).iter_batches(use_threads=False)
         # A worker outlives its task, and would keep what decoding the files took.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 class SlicedTable:
@@ -109,7 +137,7 @@ class SlicedTable:
     def append(self, df: DataFrame) -> None:
         """Add the rows and free the disk that their shuffles took."""
         self._schema = df.schema
-        with defaults_of(self._spark, _RELEASE_SHUFFLES):
+        with defaults_of(self._spark, _WHILE_STORING):
             df.write.parquet(self._folder, "append", partitionBy="slice", compression="zstd")
 
     def read(self) -> DataFrame:
@@ -139,7 +167,7 @@ class BucketedTable:
         """Add the rows and free the disk that their shuffles took."""
         options = {"path": self._folder, "compression": "zstd"} | _STORE_DIFFERENCES
         writer = df.write.bucketBy(self._buckets, self._key).options(**options)
-        with defaults_of(self._spark, _RELEASE_SHUFFLES):
+        with defaults_of(self._spark, _WHILE_STORING):
             writer.saveAsTable(self._name, "parquet", "append")
 
     def read(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import os
 from array import array
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -80,12 +81,21 @@ class Encoder:
         ]
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder of a tokenizer's JSON text; one to a process, so that tasks share its words."""
-    # A task has one core, but the library would start a thread for each core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer's JSON text, to be broadcast.
+
+    A worker's tasks share one encoder and its words, which go when the worker turns to other work.
+    """
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """The encoder, built where it is first needed."""
+        # A task has one core, but the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)
 
 
 def _flattened(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
